@@ -1,0 +1,171 @@
+"""Two ways to minimise ``|w|^2 / 2 + sum of cost * max(0, 1 - sign * (w . x + b))``, for many problems at once.
+
+Weights are arrays whose last axis holds ``w`` followed by ``b``; every leading index is a problem of its own.
+"""
+
+from collections import deque
+from collections.abc import Callable
+
+import numpy as np
+
+# The in-memory solver stops when its objective is provably within this share of the minimum,
+# or when ten iterations have moved the weights by less than the second share.
+DUALITY_GAP = 0.002
+MIN_MOVEMENT = 0.01
+
+# The pass-by-pass solver smooths the hinge's kink over these widths in turn, until that costs less than the first
+# share of the objective. It leaves a width when a step promises to gain less than the second.
+SMOOTHING_WIDTHS = (1.5, 0.3, 0.06, 0.012)
+SMOOTHING_ERROR = 0.015
+MIN_PROGRESS = 1e-4
+
+_MAX_ITERATIONS = 400
+_OVER_RELAXATION = 1.7
+_CACHE_CELLS = 150_000
+_MEMORY = 10
+
+
+def solve_in_memory(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Fit on rows that one task holds, whose two sides weigh the same.
+
+    ``features`` is (splits, rows, dims) and ``costs`` (splits, settings, rows), with cost 0 for a row that a split
+    leaves out. As many splits are solved together as fit in the processor's cache.
+    """
+    together = max(_CACHE_CELLS // features[0].size, 1)
+    parts = [slice(start, start + together) for start in range(0, len(features), together)]
+    slopes = np.concatenate([_alternating_directions(features[part], signs, costs[part]) for part in parts])
+    return np.concatenate([slopes, _best_intercept(signs - slopes @ features.mT, costs)], axis=2)
+
+
+def _alternating_directions(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """``w`` by the alternating direction method of multipliers (Boyd et al., 2011).
+
+    In the rows' principal axes the method's linear system is diagonal, so an iteration is two matrix products.
+    """
+    used = (costs[:, :1] > 0).astype(np.float32)
+    n_used = np.maximum(used.sum(axis=2, keepdims=True), 1)
+    centred = (features - used @ features / n_used) * used.mT
+    axes = _principal_axes(centred)
+    rows = (np.concatenate([centred @ axes, used.mT], axis=2) * signs[:, None]).astype(np.float32)
+    columns = np.ascontiguousarray(rows.mT)
+    curvature = np.concatenate([np.square(rows[..., :-1]).sum(axis=1, keepdims=True), n_used], axis=2)
+    penalised = np.append(np.ones(axes.shape[2], np.float32), np.float32(0))
+
+    costs = costs.astype(np.float32)
+    duals, targets, earlier = np.zeros_like(costs), np.ones_like(costs), 0
+    coupling = np.full((*costs.shape[:2], 1), 0.02, np.float32)
+    for iteration in range(1, _MAX_ITERATIONS + 1):
+        weights = (coupling * targets + duals) @ rows / (penalised + coupling * curvature)
+        margins = weights @ columns
+        targets += _OVER_RELAXATION * (margins - targets)
+        change = np.minimum(np.maximum(duals + coupling * (1 - targets), 0), costs) - duals
+        targets += change / coupling
+        duals += change
+        if iteration % 10:
+            continue
+        slopes = weights[..., :-1]
+        objective = np.vecdot(slopes, slopes) / 2 + np.vecdot(costs, np.maximum(1 - margins, 0))
+        proven = objective - _lower_bound(duals, signs, rows) <= DUALITY_GAP * objective + 1e-6
+        settled = np.linalg.norm(slopes - earlier, axis=2) <= MIN_MOVEMENT * np.linalg.norm(slopes, axis=2)
+        if (proven | settled).all():
+            break
+        balanced = 2 * np.linalg.norm(duals, axis=2) / (np.linalg.norm((targets - 1) * used, axis=2) + 1e-3)
+        coupling = np.sqrt(coupling * np.clip(balanced[..., None], coupling / 10, coupling * 10)).clip(1e-6, 1e3)
+        earlier = slopes
+    return weights[..., :-1] @ axes.mT
+
+
+def _principal_axes(centred: np.ndarray) -> np.ndarray:
+    """Orthogonal axes that span the rows, from the smaller of the two Gram matrices."""
+    if centred.shape[1] > centred.shape[2]:
+        return np.linalg.eigh(centred.mT @ centred).eigenvectors
+    spread, mixtures = np.linalg.eigh(centred @ centred.mT)
+    return centred.mT @ mixtures / np.sqrt(np.maximum(spread, 1e-9))[:, None]
+
+
+def _lower_bound(duals: np.ndarray, signs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The dual objective, after scaling the heavier side down so that both weigh the same."""
+    positive, negative = (duals[..., side].sum(axis=2, keepdims=True) for side in (signs > 0, signs < 0))
+    feasible = duals * np.minimum(positive, negative) / np.maximum(np.where(signs > 0, positive, negative), 1e-30)
+    return feasible.sum(axis=2) - np.square(feasible @ rows).sum(axis=2) / 2
+
+
+def _best_intercept(kinks: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For sides of equal weight the best intercept is the weighted median of the kinks; if not unique, the middle."""
+    order = np.argsort(kinks, axis=2)
+    kinks, passed = np.take_along_axis(kinks, order, 2), np.take_along_axis(costs, order, 2).cumsum(axis=2)
+    ends = [np.argmax(passed >= passed[..., -1:] * share, axis=2, keepdims=True) for share in (0.4999999, 0.5000001)]
+    return sum(np.take_along_axis(kinks, end, 2) for end in ends) / 2
+
+
+def hinge_sums(features: np.ndarray, weights: np.ndarray, width: float) -> np.ndarray:
+    """What a block of rows, all with sign +1 and cost 1, adds to a pass.
+
+    Along the last axis: the gradient of the smoothed hinge loss for ``w`` and ``b``, that loss, the duality gap that
+    the smoothing leaves, and the number of rows inside the smoothed kink.
+    """
+    flat = weights.reshape(-1, weights.shape[-1]).astype(features.dtype)
+    shortfall = np.maximum(1 - flat[:, -1:] - flat[:, :-1] @ features.T, 0)
+    pull = np.minimum(shortfall / width, 1)
+    gap = shortfall * (1 - pull)
+    totals = [-pull, pull * (shortfall - pull * (width / 2)), gap, gap > 0]
+    sums = np.column_stack([-pull @ features, *(values.sum(axis=1, dtype=float) for values in totals)])
+    return sums.reshape(*weights.shape[:-1], -1)
+
+
+def solve_by_passes(
+    one_pass: Callable[[np.ndarray, float], np.ndarray], variances: np.ndarray, passes_per_width: int
+) -> np.ndarray:
+    """Fit on any number of rows, by limited-memory BFGS on a hinge that is smoothed less and less.
+
+    ``one_pass(weights, width)`` returns the cost-weighted :func:`hinge_sums` of all rows for all problems. Features
+    should be uncorrelated, with the given ``variances`` (problems, dims), which scale the steps. All problems share
+    every pass; one whose step fails keeps its place and tries a shorter step in the next.
+    """
+    spread = np.column_stack([variances, np.ones(len(variances))])
+    penalised = np.append(np.ones(variances.shape[1]), 0)
+
+    def evaluate(at: np.ndarray, width: float) -> np.ndarray:
+        sums = one_pass(at, width)
+        sums[:, :-3] += at * penalised
+        sums[:, -3] += np.vecdot(at * penalised, at) / 2
+        return sums
+
+    weights = np.zeros_like(spread)
+    for width in SMOOTHING_WIDTHS:
+        here = evaluate(weights, width)
+        gradient, smooth, smoothing_gap, in_kink = here[:, :-3], *here[:, -3:].T
+        history, reach = deque(maxlen=_MEMORY), np.ones(len(weights))
+        for _ in range(passes_per_width):
+            inverse = 1 / (penalised + (in_kink + smooth / 100 + 1e-9)[:, None] / width * spread)
+            direction = _quasi_newton_direction(gradient, inverse, history)
+            promised = -np.vecdot(direction, gradient)
+            if history and (promised / 2 <= MIN_PROGRESS * smooth + 0.01 * smoothing_gap).all():
+                break
+            step = direction * reach[:, None]
+            there = evaluate(weights + step, width)
+            history.append((step, there[:, :-3] - gradient))
+            better = there[:, -3] <= smooth - 1e-4 * reach * promised
+            weights[better] += step[better]
+            here[better] = there[better]
+            reach = np.where(better, np.minimum(4 * reach, 1), 0.4 * reach)
+        if (smoothing_gap <= SMOOTHING_ERROR * smooth).all():
+            break
+    return weights
+
+
+def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion (Nocedal, 1980), starting from the diagonal inverse curvature ``inverse``."""
+    direction, scale, terms = -gradient, np.ones(len(gradient)), []
+    for step, change in history:
+        bend = np.vecdot(step, change)
+        np.divide(bend, np.vecdot(change * inverse, change), out=scale, where=bend > 1e-20)
+        terms.append((step, change, np.divide(1, bend, out=np.zeros_like(bend), where=bend > 1e-20)))
+    shares = []
+    for step, change, weight in reversed(terms):
+        shares.append(weight * np.vecdot(step, direction))
+        direction = direction - shares[-1][:, None] * change
+    direction = direction * inverse * scale[:, None]
+    for (step, change, weight), share in zip(terms, reversed(shares)):
+        direction += (share - weight * np.vecdot(change, direction))[:, None] * step
+    return direction

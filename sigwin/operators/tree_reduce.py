@@ -1,0 +1,36 @@
+"""Merge large per-partition results, such as gradients and scatter matrices, on the executors."""
+
+import math
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import itemgetter
+from typing import TypeVar
+
+from pyspark import RDD
+
+T = TypeVar("T")
+
+# No task, and not the application either, receives much more than this many bytes to merge.
+_MERGE_BYTES = 64 << 20
+_MAX_FAN_IN = 64
+
+
+def fold(values: Iterable[T], merge: Callable[[T, T], T]) -> list[T]:
+    """The merged values as a list of one, or an empty list if there are none."""
+    values = iter(values)
+    return [reduce(merge, values, first) for first in values]
+
+
+def tree_reduce(partials: RDD, merge: Callable[[T, T], T], partial_bytes: int) -> T | None:
+    """Merge an RDD with at most one value per partition; None if it is empty.
+
+    Unlike ``RDD.treeReduce`` this merges in partition order, so floating-point sums come out the same on every run.
+    """
+    fan_in = min(max(_MERGE_BYTES // partial_bytes, 2), _MAX_FAN_IN)
+    while partials.getNumPartitions() > fan_in:
+        partials = (
+            partials.mapPartitionsWithIndex(lambda index, values: ((index, value) for value in values))
+            .partitionBy(math.ceil(partials.getNumPartitions() / fan_in), lambda index: index // fan_in)
+            .mapPartitions(lambda pairs: fold(map(itemgetter(1), sorted(pairs, key=itemgetter(0))), merge))
+        )
+    return next(iter(fold(partials.collect(), merge)), None)

@@ -1,0 +1,14 @@
+"""Open a stored embedding table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sigwin.sinks.files import Files
+from sigwin.sinks.versioned import VersionedTable
+
+
+def read_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The wide table at ``path``, which is a table written by one of the jobs or any Parquet file or folder."""
+    if not Files(spark).exists(path):
+        raise FileNotFoundError(f"There is no embedding table at {path}.")
+    versioned = VersionedTable(spark, path, ["window_uid"])
+    return versioned.read() if versioned.exists() else spark.read.parquet(path)
