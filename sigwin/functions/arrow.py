@@ -68,4 +68,4 @@ def expanding_signal_udf(function: Callable[..., Any], result: pa.DataType) -> C
                 yield _apply(function, [column.slice(start, _EXPANDED_BATCH_ROWS) for column in columns], result)
 
     on_batches.__name__ = function.__name__
-    return F.arrow_udf(on_batches, from_arrow_type(result), F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(on_batches, from_arrow_type(result))

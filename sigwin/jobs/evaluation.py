@@ -16,6 +16,7 @@ from sigwin.learning.cross_validation import (
     with_accuracy,
 )
 from sigwin.learning.descriptors import describe_signal
+from sigwin.learning.layout import neighbor_layout
 from sigwin.learning.svm import LinearSvm
 from sigwin.operators.encoding import encode
 from sigwin.operators.tasks import Task, find_tasks, fold_counts, label_trials
@@ -47,10 +48,13 @@ def evaluate_trials(
     return cross_validate(_examples(represented, participants, tasks), fold_counts(tasks), classifier, refit)
 
 
-def report_evaluation(evaluation: Evaluation, groups: Mapping[str, range], output_dir: str) -> DataFrame:
+def report_evaluation(
+    evaluation: Evaluation, groups: Mapping[str, range], output_dir: str, with_layout: bool = False
+) -> DataFrame:
     """Write everything that a refitted evaluation has to tell, and return its scores.
 
-    The reports are ``scores``, ``class_counts``, ``held_out_accuracy``, ``top_features`` and ``feature_groups``.
+    The reports are ``scores``, ``class_counts``, ``held_out_accuracy``, ``top_features``, ``feature_groups`` and, if
+    asked for, ``layout``: a t-SNE map of every task's trials.
     """
     scores = evaluation.scores()
     counts = [
@@ -66,6 +70,9 @@ def report_evaluation(evaluation: Evaluation, groups: Mapping[str, range], outpu
         top_features=evaluation.top_features(groups),
         feature_groups=evaluation.group_importance(groups),
     )
+    if with_layout:
+        vectors = evaluation.examples.withColumnRenamed("features", "z")
+        write_reports(output_dir, layout=neighbor_layout(vectors, by="task_name", key="example_id"))
     return scores
 
 

@@ -93,7 +93,7 @@ class RunPlan:
         """Account for every subject, file and window."""
         n_subjects, (n_files, n_refused), outcomes = concurrently(
             self.windows.sparkSession,
-            listed_subjects(self.listing).count,
+            listed_subjects(_covered_listing(self.listing, self.options)).count,
             self.files.agg(F.count("*"), F.count("refusal")).first,
             self.windows.groupBy("outcome").agg(F.count("*"), F.sum("orig_len")).collect,
         )
@@ -117,14 +117,22 @@ def embedding_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/embeddings", ["window_uid"])
 
 
+def _covered_listing(listing: DataFrame, options: RunOptions) -> DataFrame:
+    return listing.where(F.substring_index("file_path", "/", 1).isin(*options.subjects)) if options.subjects else listing
+
+
+def covered_files(listing: DataFrame, options: RunOptions) -> DataFrame:
+    """The recordings that a run looks at, usable or not."""
+    return first_files(recordings(_covered_listing(listing, options)), options.max_files_per_subject)
+
+
 def plan_run(samples: DataFrame, listing: DataFrame, options: RunOptions = RunOptions()) -> RunPlan:
     """Check the files and judge every window, before anything expensive is done."""
     if options.strict and options.subjects:
         select_subjects(listing, options.subjects, strict=True)
     if options.subjects:
-        listing = listing.where(F.substring_index("file_path", "/", 1).isin(*options.subjects))
         samples = samples.where(F.col("subject").isin(*options.subjects))
-    files = first_files(recordings(listing), options.max_files_per_subject)
+    files = covered_files(listing, options)
     if options.strict:
         require_readable(files)
 

@@ -81,7 +81,8 @@ class _Layer:
         falling = (self.scale < 0)[:, None]
         self.floor = np.where(falling, -np.inf, self.at_rest)
         self.ceiling = np.where(falling, self.at_rest, np.inf) if falling.any() else None
-        self.folded_gradient, self.shift_gradient = np.zeros_like(folded), np.zeros_like(shift)
+        self.folded_gradient = np.zeros_like(folded)
+        self.shift_gradient, self.scale_gradient_of_offsets = np.zeros((2, len(shift)))
 
     def _taps(self, inputs: Sequence[np.ndarray]):
         """For every tap: its input, its rows in the stack, and the overlapping output and input steps."""
@@ -106,7 +107,7 @@ class _Layer:
         np.maximum(output, self.floor, out=output)
         if self.ceiling is not None:
             np.minimum(output, self.ceiling, out=output)
-        self.inputs, self.stack, self.output = inputs, stack, output
+        self.inputs, self.offset, self.stack, self.output = inputs, offset, stack, output
         return output
 
     def backward(self, gradient: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -115,6 +116,8 @@ class _Layer:
         folded_gradient = active @ self.stack.T
         self.folded_gradient += folded_gradient
         self.shift_gradient += gradient.sum(axis=1)
+        if self.offset is not None:
+            self.scale_gradient_of_offsets += folded_gradient[:, 0] * self.offset
         stacked = _product(self.folded.T, active)
         input_gradients = [np.zeros_like(values) for values in self.inputs]
         for total, rows, outputs, sources in self._taps(input_gradients):
@@ -130,7 +133,7 @@ class _Layer:
             found |= {f"{name}.weight": by_tap.transpose(0, 2, 1).reshape(shape), f"{name}.bias": unfolded[:, 0]}
             column += len(shifts) * shape[1]
         if self.norm:
-            of_scale = (self.folded_gradient * self.weights).sum(axis=1)
+            of_scale = (self.folded_gradient * self.weights).sum(axis=1) + self.scale_gradient_of_offsets
             of_scale -= self.tensors[f"{self.norm}.mean"] * self.shift_gradient
             found |= {f"{self.norm}.weight": of_scale / self.deviation, f"{self.norm}.bias": self.shift_gradient}
         return found

@@ -14,7 +14,8 @@ from sigwin.learning.network import Autoencoder, Encoder
 from sigwin.operators.pca import Scatter, project, scatter_of
 from sigwin.operators.quality import WindowSettings
 from sigwin.operators.resampling import KNOT_COLUMNS, grid_positions, grid_velocities
-from sigwin.operators.trial_cleaning import TrialSettings, signal_length
+from sigwin.operators.slicing import SliceSettings, slice_trials
+from sigwin.operators.trial_cleaning import SIGNAL_CHANNELS, TrialSettings, signal_length, stacked_signals
 
 # Any picklable function from a signal's channels to a vector of fixed size can stand in for a stored encoder.
 SignalEncoder = Callable[[Sequence[np.ndarray]], np.ndarray]
@@ -64,23 +65,41 @@ def encode_trials(
     return prepared.withColumn("z", F.coalesce(vector, F.raise_error("A trial lacks one of its signals.")))
 
 
-def signal_scatter(prepared: DataFrame, signal: str, settings: TrialSettings) -> Scatter:
-    """The scatter of padded trials, each taken as one vector of both channels."""
-    if settings.length is None:
-        raise ValueError("Principal components need signals of one length; set a viewing time.")
-    return scatter_of(prepared.select(F.flatten(signal).alias("values")), "values", 2 * settings.length)
+def encode_sliced_trials(
+    whole_trials: DataFrame, encoders: Mapping[str, SignalEncoder], slicing: str, rate: int
+) -> DataFrame:
+    """Replace each trial's signals by ``z``, the mean vector of its slices, and ``n_slices``, their number.
+
+    With several encoders the means are joined in the mapping's order, and ``n_slices`` is that of the first.
+    """
+    trial = [name for name in whole_trials.columns if name not in ("n_samples", *SIGNAL_CHANNELS)]
 
+    def pooled(signal: str) -> DataFrame:
+        settings = SliceSettings(signal, slicing, rate)
+        vector = array_to_vector(encode(encoders[signal], F.array(*settings.channels)))
+        encoded = slice_trials(whole_trials, settings).select(*trial, vector.alias("z"))
+        mean = vector_to_array(Summarizer.mean(F.col("z")), "float32")
+        return encoded.groupBy(trial).agg(F.count("*").alias("n_slices"), mean.alias(signal))
 
-def pca_features(prepared: DataFrame, signal: str, settings: TrialSettings, count: int) -> DataFrame:
-    """Add ``z``: the signal's coordinates along the first ``count`` principal components of all the trials."""
-    return prepared.withColumn("z", project(signal_scatter(prepared, signal, settings), F.flatten(signal), count))
+    first, *others = encoders
+    joined = pooled(first)
+    for signal in others:
+        joined = joined.join(pooled(signal).select("trial_id", signal), "trial_id")
+    return joined.select(*trial, "n_slices", F.concat(*encoders).alias("z"))
+
+
+def signal_scatter(prepared: DataFrame, signals: Sequence[str], settings: TrialSettings) -> Scatter:
+    """The scatter of padded trials, each taken as one vector of all the channels of ``signals``."""
+    if settings.length is None:
+        raise ValueError("Principal components need signals of one length; set a viewing time.")
+    flat = prepared.select(F.flatten(stacked_signals(signals)).alias("values"))
+    return scatter_of(flat, "values", 2 * len(signals) * settings.length)
 
 
-def pool_slices(slices: DataFrame, by: Sequence[str], vector: Column) -> DataFrame:
-    """One row per trial, identified by ``by``, with ``n_slices`` and ``z``, the mean of its slices' vectors."""
-    encoded = slices.select(*by, array_to_vector(vector).alias("z"))
-    mean = vector_to_array(Summarizer.mean(F.col("z")), "float32")
-    return encoded.groupBy(*by).agg(F.count("*").alias("n_slices"), mean.alias("z"))
+def pca_features(prepared: DataFrame, signals: Sequence[str], settings: TrialSettings, count: int) -> DataFrame:
+    """Add ``z``: the signals' coordinates along the first ``count`` principal components of all the trials."""
+    scatter = signal_scatter(prepared, signals, settings)
+    return prepared.withColumn("z", project(scatter, F.flatten(stacked_signals(signals)), count))
 
 
 def feature_groups(encoders: Mapping[str, Encoder]) -> dict[str, range]:

@@ -11,7 +11,7 @@ from sigwin.operators.screening import accepted
 from sigwin.operators.slicing import SLICE_KEY
 from sigwin.operators.trial_cleaning import TrialSettings
 from sigwin.operators.vector_stats import latent_statistics
-from sigwin.plans.trials import VELOCITY_SLICES, screened_trials, trial_slices
+from sigwin.plans.trials import VELOCITY_SLICES, screened_trials, sliceable_trials, trial_slices
 from sigwin.runtime import materialize
 from sigwin.sources.tables import read_table
 from sigwin.sources.weights import load_encoders, load_tensors
@@ -34,15 +34,15 @@ def encoded_trials(spark: SparkSession, data_dir: str, encoders: Mapping[str, en
 
 def pooled_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliced trial with ``n_slices`` and ``z``, the mean vector of its velocity slices."""
-    encoder = load_encoders(read_table(spark, data_dir, "model_weights"), vel="vel")["vel"]
-    vector = encoding.encode(encoder, F.array(*VELOCITY_SLICES.channels))
-    return encoding.pool_slices(trial_slices(spark, data_dir), TRIAL_COLUMNS, vector)
+    encoders = load_encoders(read_table(spark, data_dir, "model_weights"), vel="vel")
+    trials = sliceable_trials(spark, data_dir, VELOCITY_SLICES)
+    return encoding.encode_sliced_trials(trials, encoders, VELOCITY_SLICES.slicing, VELOCITY_SLICES.rate)
 
 
 def pca_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable trial with ``z``, the leading principal components of its position signal."""
     prepared = accepted(screened_trials(spark, data_dir))
-    return encoding.pca_features(prepared, "pos", TrialSettings(), PCA_FEATURES).select(*TRIAL_COLUMNS, "z")
+    return encoding.pca_features(prepared, ["pos"], TrialSettings(), PCA_FEATURES).select(*TRIAL_COLUMNS, "z")
 
 
 def trial_representations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def signal_pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_pca_reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of reconstructed position signals falls with the number of principal components."""
-    scatter = encoding.signal_scatter(accepted(screened_trials(spark, data_dir)), "pos", TrialSettings())
+    scatter = encoding.signal_scatter(accepted(screened_trials(spark, data_dir)), ["pos"], TrialSettings())
     return pca.reconstruction_losses(spark, scatter, PCA_LOSS_COMPONENTS).withColumnRenamed("n", "n_trials")

@@ -32,10 +32,14 @@ def screened_trials(
     return prepare_trials(trials_of(trials, corpora, request) if request else trials, corpora, settings)
 
 
+def sliceable_trials(spark: SparkSession, data_dir: str, settings: SliceSettings) -> DataFrame:
+    """The usable trials of all corpora that reach the slices' rate, prepared over their whole length."""
+    return accepted(screened_trials(spark, data_dir, settings.whole_trials, CorpusRequest(rate=settings.rate)))
+
+
 def trial_slices(spark: SparkSession, data_dir: str, settings: SliceSettings = VELOCITY_SLICES) -> DataFrame:
-    """The slices of all corpora that reach the rate, computed as they are read."""
-    screened = screened_trials(spark, data_dir, settings.whole_trials, CorpusRequest(rate=settings.rate))
-    return slice_trials(accepted(screened), settings)
+    """The slices of those trials, computed as they are read."""
+    return slice_trials(sliceable_trials(spark, data_dir, settings), settings)
 
 
 def stored_slices(

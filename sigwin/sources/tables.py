@@ -1,9 +1,11 @@
-"""Read the input tables from a folder that holds each as ``<name>.parquet``."""
+"""Read input tables: plain Parquet, or the versioned tables that the jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sigwin.runtime import spread
 from sigwin.schemas import TABLE_SCHEMAS
+from sigwin.sinks.files import Files
+from sigwin.sinks.versioned import VersionedTable
 
 # Tables with a whole trial in every row, and their keys: a few megabytes of these keep a core busy for a long time.
 _HEAVY_TABLE_KEYS = {
@@ -13,8 +15,18 @@ _HEAVY_TABLE_KEYS = {
 }
 
 
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder, or a job's table, such as its embeddings. Fails if there is nothing at ``path``."""
+    if not Files(spark).exists(path):
+        raise FileNotFoundError(f"There is no table at {path}.")
+    versioned = VersionedTable(spark, path, key=["window_uid"])
+    return versioned.read() if versioned.exists() else spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema if it has one."""
+    """The table ``<name>.parquet`` of a folder, with its declared schema; or the table ``<name>`` that a job left there."""
+    if Files(spark).exists(f"{data_dir}/{name}"):
+        return read_path(spark, f"{data_dir}/{name}")
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
