@@ -6,7 +6,7 @@ An output folder holds the versioned tables ``embeddings``, ``quarantine`` (wind
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -77,7 +77,11 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class RunPlan:
-    """The part of the input that a run covers, and the stored ``outcome`` of each of its windows."""
+    """The part of the input that a run covers, and a stored row for each of its windows.
+
+    A window's ``outcome`` is null if its file is not part of the run. Further rows, with the outcome ``no_window``,
+    count each file's samples outside any window.
+    """
 
     options: RunOptions
     listing: DataFrame
@@ -97,13 +101,13 @@ class RunPlan:
             self.files.agg(F.count("*"), F.count("refusal")).first,
             self.windows.groupBy("outcome").agg(F.count("*"), F.sum("orig_len")).collect,
         )
-        windows = {outcome: count for outcome, count, _ in outcomes if outcome}
+        windows = {outcome: count for outcome, count, _ in outcomes if outcome not in (None, "no_window")}
         drop_reasons = {reason: windows[reason] for reason in DROP_REASONS if reason in windows}
         return {
             "subjects_processed": n_subjects,
             "files_processed": n_files - n_refused,
             "files_refused": n_refused,
-            "rows_without_window": sum(n_samples for outcome, _, n_samples in outcomes if not outcome),
+            "rows_without_window": sum(n_samples for outcome, _, n_samples in outcomes if outcome == "no_window"),
             "total_candidates": sum(windows.values()),
             "total_kept": windows.get("kept", 0),
             "total_dropped": sum(drop_reasons.values()),
@@ -137,14 +141,14 @@ def plan_run(samples: DataFrame, listing: DataFrame, options: RunOptions = RunOp
         require_readable(files)
 
     # Files are matched to windows rather than to samples: a few hundred times fewer rows.
-    readable = files.where(F.isnull("refusal"))
-    windows = judge_labelled_windows(samples, options.window).join(readable, list(FILE_KEY), "left_semi")
+    readable = files.select(*FILE_KEY, F.isnull("refusal").alias("readable"))
+    windows = judge_labelled_windows(samples, options.window).join(readable, list(FILE_KEY), "left")
     windows = windows.withColumn("is_window", in_window())
     if options.max_windows_per_file:
         by = [*FILE_KEY, "is_window"]
         windows = top_per_group(windows, by, ["first_row_no"], options.max_windows_per_file, rank="window_rank")
     passed = F.when((F.size("conflicts") > 0) & options.quarantine_conflicts, "quarantined").otherwise("kept")
-    outcome = F.when(F.col("is_window"), F.coalesce("drop_reason", passed))
+    outcome = F.when(F.col("readable"), F.coalesce(F.when(~F.col("is_window"), "no_window"), "drop_reason", passed))
 
     plan = RunPlan(options, listing, files, samples, materialize(windows.withColumn("outcome", outcome)))
     if options.strict:
@@ -157,15 +161,16 @@ def _samples_of(samples: DataFrame, windows: DataFrame) -> DataFrame:
 
     Nothing follows the join in its stage, which leaves adaptive execution free to split a huge window's partition.
     """
-    signal = samples.select(*WINDOW_KEY, "row_no", "time_stamp", "gaze_point_x", "gaze_point_y", *LABEL_TYPES)
-    return materialize(signal.join(windows.select(*WINDOW_KEY), list(WINDOW_KEY), "left_semi"))
+    return materialize(samples.drop("received_at").join(windows.select(*WINDOW_KEY), list(WINDOW_KEY), "left_semi"))
 
 
-def _embed(samples: DataFrame, kept: DataFrame, encoders: Mapping[str, SignalEncoder], options: RunOptions) -> DataFrame:
-    knots = window_knots(samples, options.window).drop("subject", "axis")
-    described = knots.join(kept.select(*WINDOW_COLUMNS, *LABEL_TYPES), "window_uid")
-    settings = [F.lit(getattr(options.window, name)).cast(kind).alias(name) for name, kind in SETTING_TYPES.items()]
-    encoded = encode_windows(described, encoders, options.window)
+def _embed(plan: RunPlan, wanted: DataFrame, encoders: Mapping[str, SignalEncoder]) -> DataFrame:
+    window = plan.options.window
+    knots = window_knots(plan.samples, window, sizes=plan.windows).drop("subject", "axis")
+    # The knots stay in their partitions. Were they broadcast instead, the other side's few tasks would encode them all.
+    described = knots.join(wanted.select(*WINDOW_COLUMNS, *LABEL_TYPES).hint("shuffle_hash"), "window_uid")
+    settings = [F.lit(getattr(window, name)).cast(kind).alias(name) for name, kind in SETTING_TYPES.items()]
+    encoded = encode_windows(described, encoders, window)
     return encoded.select(*WINDOW_COLUMNS, *settings, *LABEL_TYPES, "z_pos", "z_vel")
 
 
@@ -219,15 +224,15 @@ def write_summary(plan: RunPlan, output_dir: str, parquet_folder: str | None = N
 def build_embeddings(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> dict[str, Any]:
     """Embed the plan's kept windows, store them ordered by ``window_uid``, and return the run's summary."""
     options, kept = plan.options, plan.with_outcome("kept")
-    is_partial = options.max_files_per_subject or options.max_windows_per_file
-    samples = _samples_of(plan.samples, kept) if is_partial else plan.samples
+    if options.max_files_per_subject or options.max_windows_per_file:
+        plan = replace(plan, samples=_samples_of(plan.samples.drop(*LABEL_TYPES), kept))
     # Sorting samples its input first; without the checkpoint every window would be encoded twice.
-    embedded = materialize(_embed(samples, kept, encoders, options))
+    embedded = materialize(_embed(plan, kept, encoders))
     if embedded.isEmpty():
         wide = embedded.select(*WINDOW_COLUMNS, *SETTING_TYPES)
     else:
         wide = _widen(embedded.orderBy("window_uid"), encoders, options)
-    return write_summary(plan, output_dir, embedding_table(samples.sparkSession, output_dir).replace(wide))
+    return write_summary(plan, output_dir, embedding_table(wide.sparkSession, output_dir).replace(wide))
 
 
 def refresh_embeddings(
@@ -247,17 +252,17 @@ def refresh_embeddings(
         raise ValueError("A table that holds only each file's first windows cannot be refreshed.")
     table = embedding_table(samples.sparkSession, output_dir)
     touched = _samples_of(samples, new_samples.where(in_window()).select(*WINDOW_KEY).distinct())
-    windows = plan_run(touched, listing, options).windows.where(F.col("is_window"))
+    plan = plan_run(touched, listing, options)
 
+    changed, is_kept = plan.windows, F.col("outcome").eqNullSafe("kept")
     if table.exists():
         stored = table.read().select("window_uid", F.col("orig_len").alias("stored_len"))
-        wanted_len = F.when(F.col("outcome") == "kept", F.col("orig_len"))
-        windows = materialize(windows.join(stored, "window_uid", "left").where(~wanted_len.eqNullSafe(F.col("stored_len"))))
-        if windows.isEmpty():
+        up_to_date = F.when(is_kept, F.col("orig_len")).eqNullSafe(F.col("stored_len"))
+        changed = materialize(changed.join(stored, "window_uid", "left").where(~up_to_date))
+        if changed.isEmpty():
             return
-    is_kept = F.col("outcome") == "kept"
-    embedded = _embed(touched, windows.where(is_kept), encoders, options)
-    table.upsert(_widen(embedded, encoders, options), deleted_keys=windows.where(~is_kept))
+    embedded = _embed(plan, changed.where(is_kept), encoders)
+    table.upsert(_widen(embedded, encoders, options), deleted_keys=changed.where(~is_kept))
 
 
 def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ import numpy as np
 
 Tensors = Mapping[str, np.ndarray]
 
+# What a forward pass leaves for the backward pass: every layer's inputs, offset and output.
+Tape = dict["_Layer", tuple]
+
 # The dilations of the two convolutions in each of the four blocks of encoder and decoder.
 DILATIONS = ((1, 1), (2, 4), (8, 16), (32, 64))
 NORM_EPSILON = 1e-5
@@ -51,91 +54,87 @@ def _product(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return result
 
 
-def _overlap(shift: int, steps: int) -> tuple[slice, slice]:
-    """The output steps t for which t + shift is inside the signal, and those input steps."""
-    count = max(steps - abs(shift), 0)
-    head, tail = slice(0, count), slice(steps - count, steps)
-    return (head, tail) if shift >= 0 else (tail, head)
+def _stack(parts: Sequence[tuple[np.ndarray, int]], dtype: type) -> np.ndarray:
+    """A row of ones, and below it each of the matrices as read ``shift`` steps ahead, with zeros outside the signal."""
+    stack = np.empty((1 + sum(len(values) for values, _ in parts), parts[0][0].shape[1]), dtype)
+    stack[0], free = 1, stack[1:]
+    for values, shift in parts:
+        rows, free = free[: len(values)], free[len(values) :]
+        if shift > 0:
+            rows[:, :-shift], rows[:, -shift:] = values[:, shift:], 0
+        elif shift < 0:
+            rows[:, :-shift], rows[:, -shift:] = 0, values[:, :shift]
+        else:
+            rows[:] = values
+    return stack
 
 
 class _Layer:
-    """``norm(relu(sum of linear maps))``, where each map reads its own input at some shifts in time.
-
-    ``forward`` remembers its signal so that ``backward`` can follow; gradients add up until ``gradients`` is read.
-    """
+    """``norm(relu(sum of linear maps + offset))``, where each map reads its own input at some shifts in time."""
 
     def __init__(self, tensors: Tensors, maps: dict[str, Sequence[int]], norm: str | None, dtype: type) -> None:
-        self.tensors, self.maps, self.norm = tensors, maps, norm
+        self.maps, self.norm = maps, norm
+        self.shapes = {name: tensors[f"{name}.weight"].shape for name in maps}
         bias = sum(tensors[f"{name}.bias"].astype(float) for name in maps)
-        by_tap = [np.atleast_3d(tensors[f"{name}.weight"]).transpose(0, 2, 1) for name in maps]
-        self.weights = np.column_stack([bias, *(weight.reshape(len(bias), -1) for weight in by_tap)])
+        by_tap = [np.atleast_3d(tensors[f"{name}.weight"]).transpose(2, 0, 1) for name in maps]
+        self.weights = np.column_stack([bias, *(tap for taps in by_tap for tap in taps)])
 
         self.scale, shift = np.ones_like(bias), np.zeros_like(bias)
         if norm:
-            self.deviation = np.sqrt(tensors[f"{norm}.var"].astype(float) + NORM_EPSILON)
+            self.mean, self.deviation = tensors[f"{norm}.mean"], np.sqrt(tensors[f"{norm}.var"] + np.float64(NORM_EPSILON))
             self.scale = tensors[f"{norm}.weight"] / self.deviation
-            shift = tensors[f"{norm}.bias"] - tensors[f"{norm}.mean"] * self.scale
+            shift = tensors[f"{norm}.bias"] - self.mean * self.scale
         folded = self.weights * self.scale[:, None]
         folded[:, 0] += shift
         self.folded, self.at_rest = folded.astype(dtype), shift.astype(dtype)[:, None]
+        self.transposed = [np.vstack(taps * self.scale[:, None]).T.astype(dtype) for taps in by_tap]
+
+        # Where the normalisation's scale is negative, the ReLU's floor becomes a ceiling.
         falling = (self.scale < 0)[:, None]
-        self.floor = np.where(falling, -np.inf, self.at_rest)
-        self.ceiling = np.where(falling, self.at_rest, np.inf) if falling.any() else None
+        self.floor = np.where(falling, dtype(-np.inf), self.at_rest)
+        self.ceiling = np.where(falling, self.at_rest, dtype(np.inf)) if falling.any() else None
+
         self.folded_gradient = np.zeros_like(folded)
         self.shift_gradient, self.scale_gradient_of_offsets = np.zeros((2, len(shift)))
 
-    def _taps(self, inputs: Sequence[np.ndarray]):
-        """For every tap: its input, its rows in the stack, and the overlapping output and input steps."""
-        row = 1
-        for values, shifts in zip(inputs, self.maps.values(), strict=True):
-            for shift in shifts:
-                yield values, slice(row, row + len(values)), *_overlap(shift, values.shape[1])
-                row += len(values)
-        if row != self.folded.shape[1]:
-            raise ValueError(f"The signal's channels do not fit the weights of {', '.join(self.maps)}.")
-
-    def forward(self, *inputs: np.ndarray, offset: np.ndarray | None = None) -> np.ndarray:
-        stack = np.empty((self.folded.shape[1], inputs[0].shape[1]), self.folded.dtype)
-        stack[0] = 1
-        for values, rows, outputs, sources in self._taps(inputs):
-            stack[rows, : outputs.start] = 0
-            stack[rows, outputs] = values[:, sources]
-            stack[rows, outputs.stop :] = 0
-        output = _product(self.folded, stack)
+    def forward(self, inputs: Sequence[np.ndarray], tape: Tape | None, offset: np.ndarray | None = None) -> np.ndarray:
+        parts = [(values, shift) for values, shifts in zip(inputs, self.maps.values()) for shift in shifts]
+        output = _product(self.folded, _stack(parts, self.folded.dtype))
         if offset is not None:
             output += (self.scale * offset).astype(output.dtype)[:, None]
         np.maximum(output, self.floor, out=output)
         if self.ceiling is not None:
             np.minimum(output, self.ceiling, out=output)
-        self.inputs, self.offset, self.stack, self.output = inputs, offset, stack, output
+        if tape is not None:
+            tape[self] = inputs, offset, output
         return output
 
-    def backward(self, gradient: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """From the gradient at the output, those at the inputs and at the offset."""
-        active = gradient * (self.output != self.at_rest)
-        folded_gradient = active @ self.stack.T
-        self.folded_gradient += folded_gradient
+    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[list[np.ndarray], np.ndarray]:
+        """From the gradient at the output, those at the inputs and at the offset. The layer's own are added up."""
+        inputs, offset, output = tape[self]
+        active = gradient * (output != self.at_rest)
+        of_inputs, of_weights = [], [active.sum(axis=1)]
+        for values, shifts, transposed in zip(inputs, self.maps.values(), self.transposed):
+            spread = _stack([(active, -shift) for shift in shifts], active.dtype)[1:] if any(shifts) else active
+            of_inputs.append(_product(transposed, spread))
+            of_weights.extend((spread @ values.T).reshape(len(shifts), len(active), -1))
+        self.folded_gradient += np.column_stack(of_weights)
         self.shift_gradient += gradient.sum(axis=1)
-        if self.offset is not None:
-            self.scale_gradient_of_offsets += folded_gradient[:, 0] * self.offset
-        stacked = _product(self.folded.T, active)
-        input_gradients = [np.zeros_like(values) for values in self.inputs]
-        for total, rows, outputs, sources in self._taps(input_gradients):
-            total[:, sources] += stacked[rows, outputs]
-        return input_gradients, self.scale * folded_gradient[:, 0]
+        if offset is not None:
+            self.scale_gradient_of_offsets += of_weights[0] * offset
+        return of_inputs, self.scale * of_weights[0]
 
     def gradients(self) -> dict[str, np.ndarray]:
         """The summed gradients of the unfolded tensors. The normalisation's mean and variance are constants."""
         unfolded, found, column = self.folded_gradient * self.scale[:, None], {}, 1
-        for name, shifts in self.maps.items():
-            shape = self.tensors[f"{name}.weight"].shape
+        for (name, shifts), shape in zip(self.maps.items(), self.shapes.values()):
             by_tap = unfolded[:, column : column + len(shifts) * shape[1]].reshape(shape[0], len(shifts), shape[1])
             found |= {f"{name}.weight": by_tap.transpose(0, 2, 1).reshape(shape), f"{name}.bias": unfolded[:, 0]}
             column += len(shifts) * shape[1]
         if self.norm:
-            of_scale = (self.folded_gradient * self.weights).sum(axis=1) + self.scale_gradient_of_offsets
-            of_scale -= self.tensors[f"{self.norm}.mean"] * self.shift_gradient
-            found |= {f"{self.norm}.weight": of_scale / self.deviation, f"{self.norm}.bias": self.shift_gradient}
+            of_scale = np.vecdot(self.folded_gradient, self.weights) + self.scale_gradient_of_offsets
+            found[f"{self.norm}.weight"] = (of_scale - self.mean * self.shift_gradient) / self.deviation
+            found[f"{self.norm}.bias"] = self.shift_gradient
         return found
 
 
@@ -152,12 +151,12 @@ class _Block:
         self.first = _Layer(tensors, taps("conv1", dilations[0]), f"{name}.bn1", np.float32)
         self.second = _Layer(tensors, second_maps, None if last else f"{name}.bn2", np.float32)
 
-    def forward(self, signal: np.ndarray, offset: np.ndarray | None = None) -> np.ndarray:
-        return self.second.forward(self.first.forward(signal, offset=offset), signal)
+    def forward(self, signal: np.ndarray, tape: Tape | None, offset: np.ndarray | None = None) -> np.ndarray:
+        return self.second.forward([self.first.forward([signal], tape, offset), signal], tape)
 
-    def backward(self, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        (of_hidden, around), _ = self.second.backward(gradient)
-        (through,), of_offset = self.first.backward(of_hidden)
+    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[np.ndarray, np.ndarray]:
+        (of_hidden, around), _ = self.second.backward(gradient, tape)
+        (through,), of_offset = self.first.backward(of_hidden, tape)
         return through + around, of_offset
 
     def gradients(self) -> dict[str, np.ndarray]:
@@ -182,30 +181,29 @@ class Encoder:
         """How many values each head contributes to the vector."""
         return [len(head.weights) for head, _ in self.heads]
 
-    def levels(self, signal: np.ndarray) -> list[np.ndarray]:
+    def levels(self, signal: np.ndarray, tape: Tape | None = None) -> list[np.ndarray]:
         """The output of each head."""
-        outputs = {}
+        means = {number: None for _, blocks in self.heads for number in blocks}
         for number, block in self.blocks.items():
-            signal = outputs[number] = block.forward(signal)
-        return [
-            head.forward(np.concatenate([outputs[number].mean(axis=1) for number in blocks])[:, None])[:, 0]
-            for head, blocks in self.heads
-        ]
+            signal = block.forward(signal, tape)
+            if number in means:
+                means[number] = signal.mean(axis=1, keepdims=True)
+        return [head.forward([np.concatenate([means[n] for n in blocks])], tape)[:, 0] for head, blocks in self.heads]
 
     def __call__(self, signal: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate(self.levels(np.asarray(signal, np.float32))).astype(np.float32)
 
-    def backward(self, level_gradients: Sequence[np.ndarray]) -> None:
-        """Add the gradients for the last signal, given those at its levels."""
+    def backward(self, level_gradients: Sequence[np.ndarray], tape: Tape) -> None:
+        """Add the gradients for the taped signal, given those at its levels."""
         pooled = {}
         for (head, blocks), gradient in zip(self.heads, level_gradients, strict=True):
-            (of_means,), _ = head.backward(gradient[:, None])
+            (of_means,), _ = head.backward(gradient[:, None], tape)
             for number in blocks:
-                channels, steps = self.blocks[number].second.output.shape
-                pooled[number], of_means = of_means[:channels] / steps, of_means[channels:]
-        gradient = np.zeros_like(self.blocks[len(self.blocks)].second.output)
+                channels, steps = tape[self.blocks[number].second][-1].shape
+                pooled[number], of_means = (of_means[:channels] / steps).astype(np.float32), of_means[channels:]
+        gradient = np.zeros_like(tape[self.blocks[len(self.blocks)].second][-1])
         for number, block in reversed(self.blocks.items()):
-            gradient, _ = block.backward(gradient + pooled[number] if number in pooled else gradient)
+            gradient, _ = block.backward(gradient + pooled[number] if number in pooled else gradient, tape)
 
     def gradients(self) -> dict[str, np.ndarray]:
         """The gradients summed over all calls of :meth:`backward`."""
@@ -233,10 +231,10 @@ class Autoencoder:
             for kind in ("weight", "bias")
         }
 
-    def _decode(self, shown: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
+    def _decode(self, shown: np.ndarray, levels: Sequence[np.ndarray], tape: Tape | None = None) -> np.ndarray:
         offsets = {name: weight @ levels[level] + bias for name, (weight, bias, level) in self.projections.items()}
         for name, block in self.blocks.items():
-            shown = block.forward(shown, offsets.get(name))
+            shown = block.forward(shown, tape, offsets.get(name))
         return shown
 
     def loss(self, signal: Sequence[np.ndarray]) -> float:
@@ -247,17 +245,18 @@ class Autoencoder:
 
     def backpropagate(self, signal: np.ndarray, shown: np.ndarray) -> None:
         """Add the gradients of the loss of ``signal`` when the decoder sees ``shown`` in its place."""
-        levels = self.encoder.levels(signal)
-        gradient = 2 * (self._decode(shown, levels) - signal)
+        tape: Tape = {}
+        levels = self.encoder.levels(signal, tape)
+        gradient = 2 * (self._decode(shown, levels, tape) - signal)
         level_gradients = [np.zeros_like(level) for level in levels]
         for name, block in reversed(self.blocks.items()):
-            gradient, of_offset = block.backward(gradient)
+            gradient, of_offset = block.backward(gradient, tape)
             if name in self.projections:
                 weight, _, level = self.projections[name]
                 self.projection_gradients[f"{name}.proj.weight"] += np.outer(of_offset, levels[level])
                 self.projection_gradients[f"{name}.proj.bias"] += of_offset
                 level_gradients[level] += of_offset @ weight
-        self.encoder.backward(level_gradients)
+        self.encoder.backward(level_gradients, tape)
 
     def gradients(self) -> dict[str, np.ndarray]:
         """The gradients of all trainable tensors, summed over all calls of :meth:`backpropagate`."""

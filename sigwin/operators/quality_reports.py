@@ -1,12 +1,16 @@
 """Summaries of recording quality, for choosing thresholds and spotting bad trackers before paying for inference."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwin.operators.percentiles import SKETCH_ACCURACY, exact_percentiles
+from sigwin.functions.arrow import to_values
+from sigwin.functions.interpolation import speed
+from sigwin.operators.percentiles import exact_percentiles
 from sigwin.operators.quality import (
     DROP_REASONS,
     WindowSettings,
@@ -15,6 +19,8 @@ from sigwin.operators.quality import (
     is_valid_sample,
     judge_windows,
 )
+from sigwin.operators.resampling import KNOT_COLUMNS, grid_positions, window_knots
+from sigwin.operators.sketches import approximate_quantiles
 from sigwin.runtime import materialize
 from sigwin.schemas import FILE_KEY
 
@@ -61,16 +67,19 @@ def subject_quality(samples: DataFrame, settings: WindowSettings = WindowSetting
     return counts.join(medians, "subject", "left")
 
 
-def velocity_percentiles(velocities: DataFrame, levels: dict[str, float]) -> DataFrame:
-    """Approximate percentiles of every subject's velocities per channel, without each window's closing zero."""
-    channels = velocities.select("subject", F.stack(F.lit(2), F.lit("vx"), "vx", F.lit("vy"), "vy").alias("channel", "v"))
-    values = channels.select("subject", "channel", F.explode(F.slice("v", 1, F.size("v") - 1)).alias("value"))
-    sketched = values.groupBy("subject", "channel").agg(
-        F.count("*").alias("n"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", list(levels.values()), SKETCH_ACCURACY).alias("levels"),
-    )
-    return sketched.withColumns({name: F.col("levels")[index] for index, name in enumerate(levels)}).drop("levels")
+def velocity_percentiles(
+    samples: DataFrame, levels: dict[str, float], settings: WindowSettings = WindowSettings()
+) -> DataFrame:
+    """Per subject and channel, approximate percentiles of the velocities between the grid points of kept windows."""
+    length, rate = settings.target_len, settings.target_hz
+
+    def velocities(windows: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
+        for subject, *knots in zip(*map(to_values, windows.columns)):
+            for channel, positions in zip(("vx", "vy"), grid_positions(*knots, length=length)):
+                yield (subject, channel), speed(positions, rate)
+
+    windows = window_knots(samples, settings).select("subject", *KNOT_COLUMNS)
+    return approximate_quantiles(windows, velocities, "subject string, channel string", levels)
 
 
 def arrival_coverage(samples: DataFrame) -> DataFrame:

@@ -26,11 +26,12 @@ def _axis() -> Column:
     return F.when(trusted, "time").otherwise("index")
 
 
-def window_knots(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
+def window_knots(samples: DataFrame, settings: WindowSettings, sizes: DataFrame | None = None) -> DataFrame:
     """One row per kept window, with aligned arrays of its filled samples in no particular order.
 
     ``at`` is a sample's place in grid steps. On the ``time`` axis that is the time since the window's first sample;
     on the ``index`` axis, for windows with a broken clock, the samples are spread evenly over the whole grid.
+    ``sizes`` is as in :func:`map_windows`.
     """
     step_ms = settings.window_seconds * 1000 / settings.target_len
     by_time = (F.col("stamp") - F.col("first_stamp")) / step_ms
@@ -51,7 +52,7 @@ def window_knots(samples: DataFrame, settings: WindowSettings = WindowSettings()
         arrays = [F.collect_list(name).alias(name) for name in KNOT_COLUMNS]
         return knots.groupBy("window_uid", "subject", "axis").agg(*arrays)
 
-    return map_windows(samples, settings, pack)
+    return map_windows(samples, settings, pack, sizes)
 
 
 def _next_to_grid_points(knots: DataFrame, length: int) -> DataFrame:

@@ -1,0 +1,67 @@
+"""Approximate quantiles of values that come thousands to a row.
+
+``percentile_approx`` would need a row per value. Here a task sorts the values of each group as they are, keeps evenly
+spaced ones as the group's *sketch*, and sketches are merged the same way in two further steps. Each of the three
+steps is off by at most half a spacing, so a result is within 0.0015 of its level, whatever the data.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sigwin.functions.arrow import to_matrix
+from sigwin.runtime import arrow_schema
+
+SKETCH_SIZE = 1024
+
+_LEVELS = (np.arange(SKETCH_SIZE) + 0.5) / SKETCH_SIZE
+_BUFFERED_VALUES = 4_000_000
+_PARTITIONS_PER_MERGE = 128
+
+
+def approximate_quantiles(
+    rows: DataFrame,
+    read: Callable[[pa.RecordBatch], Iterable[tuple[tuple, np.ndarray]]],
+    key_schema: str,
+    levels: dict[str, float],
+) -> DataFrame:
+    """Per group, the exact ``n`` and ``max_value``, and one column for each of ``levels``.
+
+    ``read`` turns a batch of ``rows`` into pairs of a group's key and some of its values, at least one.
+    """
+    schema = f"{key_schema}, n bigint, max_value double, sketch array<double>"
+    fields = arrow_schema(schema)
+    key = fields.names[:-3]
+
+    def sketch_buffers(buffers: dict[tuple, list[np.ndarray]]) -> pa.RecordBatch:
+        sketches = []
+        for group, parts in buffers.items():
+            values = np.sort(np.concatenate(parts))
+            sketches.append((*group, len(values), values[-1], values[(_LEVELS * len(values)).astype(int)]))
+        return pa.RecordBatch.from_struct_array(pa.array(sketches, pa.struct(fields)))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffers, buffered = {}, 0
+        for group, values in (pair for batch in batches for pair in read(batch)):
+            buffers.setdefault(group, []).append(values)
+            buffered += len(values)
+            if buffered >= _BUFFERED_VALUES:
+                yield sketch_buffers(buffers)
+                buffers, buffered = {}, 0
+        yield sketch_buffers(buffers)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        values, counts = to_matrix(parts["sketch"]).ravel(), parts["n"].to_numpy()
+        order = np.argsort(values, kind="stable")
+        passed = np.repeat(counts / counts.sum() / SKETCH_SIZE, SKETCH_SIZE)[order].cumsum()
+        merged = counts.sum(), parts["max_value"].to_numpy().max(), values[order[passed.searchsorted(_LEVELS)]]
+        return pa.table([*(parts[name][:1] for name in key), *([value] for value in merged)], schema=fields)
+
+    sketches = rows.mapInArrow(sketch, schema)
+    bundled = sketches.withColumn("bundle", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
+    merged = bundled.groupBy(*key, "bundle").applyInArrow(merge, schema).groupBy(key).applyInArrow(merge, schema)
+    places = {name: min(int(level * SKETCH_SIZE), SKETCH_SIZE - 1) for name, level in levels.items()}
+    return merged.withColumns({name: F.col("sketch")[place] for name, place in places.items()}).drop("sketch")

@@ -1,7 +1,6 @@
 """Put the samples of every window in file order, however large the window is."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +8,30 @@ from pyspark.sql import functions as F
 from sigwin.functions.scalars import finite_or_null
 from sigwin.operators.ordering import OrderedGroups
 from sigwin.operators.quality import WindowSettings, in_window, is_valid_sample, window_uid
-from sigwin.runtime import materialize
+from sigwin.runtime import small_table
+from sigwin.schemas import WINDOW_KEY
 
 MAX_BROADCAST_WINDOWS = 100_000
 
 
-def map_windows(samples: DataFrame, settings: WindowSettings, step: Callable[[OrderedGroups], DataFrame]) -> DataFrame:
+def map_windows(
+    samples: DataFrame,
+    settings: WindowSettings,
+    step: Callable[[OrderedGroups], DataFrame],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Apply ``step`` to the samples of all windows, grouped by ``window_uid`` and ordered by ``row_no``.
 
     The step also sees ``subject``, ``stamp`` (null unless finite), ``x``, ``y`` and ``valid``. Ordinary windows take
     one shuffle. Oversized ones, such as a recording whose window id got stuck, are set apart and cut into ranges; if
-    there are too many of them to broadcast their names, all windows are.
+    there are too many of them to broadcast their names, all windows are. They are found by a count over the key
+    columns, unless the caller already has ``sizes``: the key and ``orig_len`` of every window in ``samples``.
     """
+    if sizes is None:
+        sizes = samples.groupBy(*WINDOW_KEY).agg(F.count("*").alias("orig_len"))
+    too_long = sizes.where(in_window() & (F.col("orig_len") > settings.max_task_samples))
+    oversized = too_long.select(window_uid()).take(MAX_BROADCAST_WINDOWS + 1)
+
     rows = samples.where(in_window()).select(
         window_uid(),
         "subject",
@@ -31,15 +42,10 @@ def map_windows(samples: DataFrame, settings: WindowSettings, step: Callable[[Or
         is_valid_sample().alias("valid"),
     )
     by, order = ["window_uid"], ["row_no"]
-    oversized = materialize(rows.groupBy(by).count().where(F.col("count") > settings.max_task_samples).select(by))
-    n_oversized = oversized.count()
-    if n_oversized == 0:
-        parts = [OrderedGroups(rows, by, order)]
-    elif n_oversized <= MAX_BROADCAST_WINDOWS:
-        parts = [
-            OrderedGroups(rows.join(F.broadcast(oversized), by, "left_anti"), by, order),
-            OrderedGroups.in_ranges(rows.join(F.broadcast(oversized), by, "left_semi"), by, order),
-        ]
-    else:
-        parts = [OrderedGroups.in_ranges(rows, by, order)]
-    return reduce(DataFrame.unionByName, map(step, parts))
+    if not oversized:
+        return step(OrderedGroups(rows, by, order))
+    if len(oversized) > MAX_BROADCAST_WINDOWS:
+        return step(OrderedGroups.in_ranges(rows, by, order))
+    names = F.broadcast(small_table(samples.sparkSession, oversized, "window_uid string"))
+    ordinary = step(OrderedGroups(rows.join(names, by, "left_anti"), by, order))
+    return ordinary.unionByName(step(OrderedGroups.in_ranges(rows.join(names, by, "left_semi"), by, order)))

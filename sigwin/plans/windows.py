@@ -83,8 +83,7 @@ def subject_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_velocity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject's approximate velocity percentiles, which show noisy trackers."""
-    velocities = resampling.window_velocities(_samples(spark, data_dir))
-    return quality_reports.velocity_percentiles(velocities, {"p50": 0.5, "p90": 0.9, "p995": 0.995})
+    return quality_reports.velocity_percentiles(_samples(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p995": 0.995})
 
 
 def approx_subject_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
