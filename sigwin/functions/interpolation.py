@@ -5,13 +5,18 @@ import numpy as np
 MIN_SPLINE_SAMPLES = 4
 
 
-def fill_gaps(values: np.ndarray) -> np.ndarray:
-    """Replace what is not finite by the straight line between its neighbours; the ends hold the nearest value."""
-    known = np.isfinite(values)
-    if known.all():
+def fill_gaps(values: np.ndarray, limit: int | None = None) -> np.ndarray:
+    """Replace what is not finite by the straight line between its neighbours; the ends hold the nearest value.
+
+    With a ``limit``, a gap follows the line for that many samples and then stays flat.
+    """
+    is_known = np.isfinite(values)
+    if is_known.all():
         return values
+    known, lost = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+    along = lost if limit is None else np.minimum(lost, known[known.searchsorted(lost) - 1] + limit)
     filled = values.copy()
-    filled[~known] = np.interp(np.flatnonzero(~known), np.flatnonzero(known), values[known])
+    filled[lost] = np.interp(along, known, values[known])
     return filled
 
 

@@ -20,7 +20,8 @@ def merge_runs(runs: DataFrame, output_dir: str) -> None:
     winners = top_per_group(runs, table.key, [F.desc("run_at"), F.desc("vector_id")], 1, rank="_rank").drop("_rank")
     if table.exists():
         recency = F.struct("run_at", "vector_id")
-        compared = winners.join(table.read().select("window_uid", recency.alias("_stored")), "window_uid", "left")
+        stored = table.read().select("window_uid", recency.alias("_stored"))
+        compared = winners.join(stored.hint("merge"), "window_uid", "left")
         winners = compared.where(F.isnull("_stored") | (recency > F.col("_stored"))).to(runs.schema)
     table.upsert(winners)
 

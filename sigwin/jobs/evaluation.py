@@ -135,7 +135,7 @@ def classify_windows(table: DataFrame, label: str, n_folds: int = 5, classifier:
     return predictions.selectExpr("example_id AS vector_id", "label", "fold", "predicted", "accuracy AS fold_accuracy")
 
 
-def verify_top_subject(table: DataFrame, svm: LinearSvm = LinearSvm((0.1,), passes_per_width=300)) -> DataFrame:
+def verify_top_subject(table: DataFrame, svm: LinearSvm = LinearSvm((0.1,), max_iterations=1200)) -> DataFrame:
     """Fit one classifier that tells the subject with most complete vectors from all others; no row without others.
 
     ``coefficients`` apply to standardised vectors, and ``objective`` is what the fit minimises, at the result.

@@ -26,7 +26,7 @@ from sigwin.operators.quality import (
 )
 from sigwin.operators.resampling import window_knots
 from sigwin.operators.wide import as_array, family_columns, metadata_columns, to_wide
-from sigwin.runtime import concurrently, materialize
+from sigwin.runtime import broadcast_if_small, concurrently, materialize
 from sigwin.schemas import FILE_KEY, LABEL_TYPES, WINDOW_KEY
 from sigwin.sinks.files import Files
 from sigwin.sinks.reports import write_reports
@@ -161,7 +161,8 @@ def _samples_of(samples: DataFrame, windows: DataFrame) -> DataFrame:
 
     Nothing follows the join in its stage, which leaves adaptive execution free to split a huge window's partition.
     """
-    return materialize(samples.drop("received_at").join(windows.select(*WINDOW_KEY), list(WINDOW_KEY), "left_semi"))
+    keys = broadcast_if_small(materialize(windows.select(*WINDOW_KEY)))
+    return materialize(samples.drop("received_at").join(keys, list(WINDOW_KEY), "left_semi"))
 
 
 def _embed(plan: RunPlan, wanted: DataFrame, encoders: Mapping[str, SignalEncoder]) -> DataFrame:
@@ -258,7 +259,7 @@ def refresh_embeddings(
     if table.exists():
         stored = table.read().select("window_uid", F.col("orig_len").alias("stored_len"))
         up_to_date = F.when(is_kept, F.col("orig_len")).eqNullSafe(F.col("stored_len"))
-        changed = materialize(changed.join(stored, "window_uid", "left").where(~up_to_date))
+        changed = materialize(changed.join(stored.hint("merge"), "window_uid", "left").where(~up_to_date))
         if changed.isEmpty():
             return
     embedded = _embed(plan, changed.where(is_kept), encoders)

@@ -19,13 +19,12 @@ SMOOTHING_WIDTHS = (1.5, 0.3, 0.06, 0.012)
 SMOOTHING_ERROR = 0.015
 MIN_PROGRESS = 1e-4
 
-_MAX_ITERATIONS = 400
 _OVER_RELAXATION = 1.7
 _CACHE_CELLS = 150_000
 _MEMORY = 10
 
 
-def solve_in_memory(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def solve_in_memory(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, max_iterations: int) -> np.ndarray:
     """Fit on rows that one task holds, whose two sides weigh the same.
 
     ``features`` is (splits, rows, dims) and ``costs`` (splits, settings, rows), with cost 0 for a row that a split
@@ -33,11 +32,11 @@ def solve_in_memory(features: np.ndarray, signs: np.ndarray, costs: np.ndarray)
     """
     together = max(_CACHE_CELLS // features[0].size, 1)
     parts = [slice(start, start + together) for start in range(0, len(features), together)]
-    slopes = np.concatenate([_alternating_directions(features[part], signs, costs[part]) for part in parts])
+    slopes = np.concatenate([_alternate(features[part], signs, costs[part], max_iterations) for part in parts])
     return np.concatenate([slopes, _best_intercept(signs - slopes @ features.mT, costs)], axis=2)
 
 
-def _alternating_directions(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _alternate(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, max_iterations: int) -> np.ndarray:
     """``w`` by the alternating direction method of multipliers (Boyd et al., 2011).
 
     In the rows' principal axes the method's linear system is diagonal, so an iteration is two matrix products.
@@ -47,16 +46,15 @@ def _alternating_directions(features: np.ndarray, signs: np.ndarray, costs: np.n
     centred = (features - used @ features / n_used) * used.mT
     axes = _principal_axes(centred)
     rows = (np.concatenate([centred @ axes, used.mT], axis=2) * signs[:, None]).astype(np.float32)
-    columns = np.ascontiguousarray(rows.mT)
     curvature = np.concatenate([np.square(rows[..., :-1]).sum(axis=1, keepdims=True), n_used], axis=2)
     penalised = np.append(np.ones(axes.shape[2], np.float32), np.float32(0))
 
     costs = costs.astype(np.float32)
     duals, targets, earlier = np.zeros_like(costs), np.ones_like(costs), 0
     coupling = np.full((*costs.shape[:2], 1), 0.02, np.float32)
-    for iteration in range(1, _MAX_ITERATIONS + 1):
-        weights = (coupling * targets + duals) @ rows / (penalised + coupling * curvature)
-        margins = weights @ columns
+    for iteration in range(1, max_iterations + 1):
+        weights = np.vecmat(coupling * targets + duals, rows[:, None]) / (penalised + coupling * curvature)
+        margins = (rows @ np.ascontiguousarray(weights.mT)).mT
         targets += _OVER_RELAXATION * (margins - targets)
         change = np.minimum(np.maximum(duals + coupling * (1 - targets), 0), costs) - duals
         targets += change / coupling
@@ -87,7 +85,7 @@ def _lower_bound(duals: np.ndarray, signs: np.ndarray, rows: np.ndarray) -> np.n
     """The dual objective, after scaling the heavier side down so that both weigh the same."""
     positive, negative = (duals[..., side].sum(axis=2, keepdims=True) for side in (signs > 0, signs < 0))
     feasible = duals * np.minimum(positive, negative) / np.maximum(np.where(signs > 0, positive, negative), 1e-30)
-    return feasible.sum(axis=2) - np.square(feasible @ rows).sum(axis=2) / 2
+    return feasible.sum(axis=2) - np.square(np.vecmat(feasible, rows[:, None])).sum(axis=2) / 2
 
 
 def _best_intercept(kinks: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -114,7 +112,7 @@ def hinge_sums(features: np.ndarray, weights: np.ndarray, width: float) -> np.nd
 
 
 def solve_by_passes(
-    one_pass: Callable[[np.ndarray, float], np.ndarray], variances: np.ndarray, passes_per_width: int
+    one_pass: Callable[[np.ndarray, float], np.ndarray], variances: np.ndarray, max_passes: int
 ) -> np.ndarray:
     """Fit on any number of rows, by limited-memory BFGS on a hinge that is smoothed less and less.
 
@@ -136,7 +134,7 @@ def solve_by_passes(
         here = evaluate(weights, width)
         gradient, smooth, smoothing_gap, in_kink = here[:, :-3], *here[:, -3:].T
         history, reach = deque(maxlen=_MEMORY), np.ones(len(weights))
-        for _ in range(passes_per_width):
+        for _ in range(max_passes // len(SMOOTHING_WIDTHS) - 1):
             inverse = 1 / (penalised + (in_kink + smooth / 100 + 1e-9)[:, None] / width * spread)
             direction = _quasi_newton_direction(gradient, inverse, history)
             promised = -np.vecdot(direction, gradient)

@@ -40,11 +40,10 @@ def encode_windows(knots: DataFrame, encoders: Mapping[str, SignalEncoder], sett
 
     Resampling, velocity and both encoders run in one call, so the dense signals exist for one window at a time.
     """
-    length, rate = settings.target_len, settings.target_hz
 
     def encode_window(*window: np.ndarray) -> list[np.ndarray]:
-        positions = grid_positions(*window, length=length)
-        vectors = encoders["pos"](positions), encoders["vel"](grid_velocities(positions, rate))
+        positions = grid_positions(*window, settings)
+        vectors = encoders["pos"](positions), encoders["vel"](grid_velocities(positions, settings.target_hz))
         return [np.asarray(vector, np.float32) for vector in vectors]
 
     vectors = signal_udf(encode_window, pa.list_(EMBEDDING))(*KNOT_COLUMNS)
@@ -84,7 +83,7 @@ def encode_sliced_trials(
     first, *others = encoders
     joined = pooled(first)
     for signal in others:
-        joined = joined.join(pooled(signal).select("trial_id", signal), "trial_id")
+        joined = joined.join(pooled(signal).select("trial_id", signal).hint("merge"), "trial_id")
     return joined.select(*trial, "n_slices", F.concat(*encoders).alias("z"))
 
 

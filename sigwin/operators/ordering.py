@@ -86,13 +86,18 @@ class OrderedGroups:
     rows: DataFrame
     by: Sequence[str]
     order: Sequence[str]
-    split: bool = False
+    n_ranges: int = 0
+
+    @property
+    def split(self) -> bool:
+        """Whether the groups may be of any size."""
+        return self.n_ranges > 0
 
     @classmethod
     def in_ranges(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Self:
         """Groups of any size. The ranges come from a sample, so they are stored: all readers see the same ones."""
-        ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(materialize(ranged), by, order, split=True)
+        ranged = materialize(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+        return cls(ranged, by, order, max(ranged.rdd.getNumPartitions(), 1))
 
     def reordered(self, *order: str) -> Self:
         """The same groups in another order."""
@@ -107,7 +112,7 @@ class OrderedGroups:
         unit = [*self.by, _RANGE] if self.split else list(self.by)
         within = Window.partitionBy(*unit).orderBy(*self.order)
         local = {name: scan.over(scan.column, within) for name, scan in scans.items()}
-        if not self.split:
+        if self.n_ranges <= 1:
             return self.with_columns(**local)
 
         sort_key = F.struct(*self.order)
@@ -118,7 +123,7 @@ class OrderedGroups:
             .select(*unit, *(scan.over(name, across).alias(f"_carried_{name}") for name, scan in scans.items()))
         )
         combined = {name: scan.combine(local[name], F.col(f"_carried_{name}")) for name, scan in scans.items()}
-        rows = self.rows.join(carried, unit).withColumns(combined)
+        rows = self.rows.join(carried.hint("shuffle_hash"), unit).withColumns(combined)
         return replace(self, rows=rows.drop(*(f"_carried_{name}" for name in scans)))
 
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from sigwin.functions.scalars import is_finite
 from sigwin.operators.ordering import with_position
 
-# Approximate percentiles are off by at most one in this many ranks.
-SKETCH_ACCURACY = 2000
-
 # Outliers lie more than this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
 

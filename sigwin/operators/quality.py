@@ -45,6 +45,11 @@ class WindowSettings:
         """The number of grid points in a resampled window."""
         return round(self.target_hz * self.window_seconds)
 
+    @property
+    def step_ms(self) -> float:
+        """The time between two grid points."""
+        return self.window_seconds * 1000 / self.target_len
+
     @property
     def max_interpolated(self) -> int:
         """For how many samples a filled gap follows the line to its far end before it stays flat."""

@@ -71,12 +71,11 @@ def velocity_percentiles(
     samples: DataFrame, levels: dict[str, float], settings: WindowSettings = WindowSettings()
 ) -> DataFrame:
     """Per subject and channel, approximate percentiles of the velocities between the grid points of kept windows."""
-    length, rate = settings.target_len, settings.target_hz
 
     def velocities(windows: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
         for subject, *knots in zip(*map(to_values, windows.columns)):
-            for channel, positions in zip(("vx", "vy"), grid_positions(*knots, length=length)):
-                yield (subject, channel), speed(positions, rate)
+            for channel, positions in zip(("vx", "vy"), grid_positions(*knots, settings)):
+                yield (subject, channel), speed(positions, settings.target_hz)
 
     windows = window_knots(samples, settings).select("subject", *KNOT_COLUMNS)
     return approximate_quantiles(windows, velocities, "subject string, channel string", levels)

@@ -1,9 +1,10 @@
 """Bring windows of any rate and length onto one fixed grid, and derive their velocity.
 
-Spark fills the gaps, places every sample on the grid's axis and packs a window's samples into one row of *knots*.
-The grid is about eight times denser than the samples, so it is only expanded at the very end, inside the task.
+Spark gathers a window's samples into one row of *knots*, and decides whether it is kept and whether its clock can be
+used. The grid is about eight times denser than the samples, so it is only expanded at the very end, inside the task.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -11,68 +12,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.functions.arrow import SIGNAL, expanding_signal_udf
-from sigwin.functions.interpolation import speed, zero_padded
+from sigwin.functions.interpolation import fill_gaps, speed, zero_padded
 from sigwin.operators.gap_fill import fill_kept_windows
 from sigwin.operators.ordering import OrderedGroups, first_of_group, last_before, of_group
-from sigwin.operators.quality import WindowSettings
+from sigwin.operators.quality import WindowSettings, drop_reason
 from sigwin.operators.window_order import map_windows
 
-KNOT_COLUMNS = ("at", "sample_no", "x", "y")
+KNOT_COLUMNS = ("row_no", "stamp", "x", "y")
 
 
-def _axis() -> Column:
+def _axis(any_bad_stamp: Column, first_stamp: Column, max_stamp: Column) -> Column:
     """``time`` if the window's clock can be trusted: no stamp is missing and it moves on from the first sample."""
-    trusted = ~F.col("any_bad_stamp") & (F.col("max_stamp") > F.col("first_stamp"))
-    return F.when(trusted, "time").otherwise("index")
+    return F.when(~any_bad_stamp & (max_stamp > first_stamp), "time").otherwise("index")
+
+
+def _axis_of_group() -> Column:
+    return _axis(F.max(F.isnull("stamp")), F.min_by("stamp", "row_no"), F.max("stamp")).alias("axis")
 
 
 def window_knots(samples: DataFrame, settings: WindowSettings, sizes: DataFrame | None = None) -> DataFrame:
-    """One row per kept window, with aligned arrays of its filled samples in no particular order.
+    """One row of bounded size per kept window, with its ``axis`` and the arguments of :func:`grid_positions`.
 
-    ``at`` is a sample's place in grid steps. On the ``time`` axis that is the time since the window's first sample;
-    on the ``index`` axis, for windows with a broken clock, the samples are spread evenly over the whole grid.
     ``sizes`` is as in :func:`map_windows`.
     """
-    step_ms = settings.window_seconds * 1000 / settings.target_len
-    by_time = (F.col("stamp") - F.col("first_stamp")) / step_ms
-    by_index = F.col("sample_no") * (settings.target_len - 1) / F.greatest(F.col("orig_len") - 1, F.lit(1))
 
     def pack(windows: OrderedGroups) -> DataFrame:
-        filled = fill_kept_windows(
-            windows.with_columns(bad_stamp=F.isnull("stamp")),
-            settings,
-            first_stamp=first_of_group("stamp"),
-            max_stamp=of_group(F.max, "stamp"),
-            any_bad_stamp=of_group(F.max, "bad_stamp"),
-        )
-        knots = filled.withColumn("axis", _axis())
-        knots = knots.withColumn("at", F.when(F.col("axis") == "time", by_time).otherwise(by_index))
-        if windows.split:
-            knots = _next_to_grid_points(knots, settings.target_len)
-        arrays = [F.collect_list(name).alias(name) for name in KNOT_COLUMNS]
-        return knots.groupBy("window_uid", "subject", "axis").agg(*arrays)
+        packed = _pack_thinned(windows, settings) if windows.split else _pack_whole(windows.rows, settings)
+        return packed.select("window_uid", "subject", "axis", *KNOT_COLUMNS)
 
     return map_windows(samples, settings, pack, sizes)
 
 
-def _next_to_grid_points(knots: DataFrame, length: int) -> DataFrame:
-    """Only the first and last knot between two grid points: interpolation reads no others, and these are few."""
-    knot = F.struct(*KNOT_COLUMNS)
-    cell = F.floor(F.least(F.greatest("at", F.lit(-1.0)), F.lit(length - 1.0))).alias("cell")
-    ends = F.array(
-        F.min_by(knot, F.struct("at", "sample_no")),
-        F.min_by(knot, F.struct(-F.col("at"), "sample_no")),
+def _pack_whole(rows: DataFrame, settings: WindowSettings) -> DataFrame:
+    """Ordinary windows keep all their samples. Those are packed before the shuffle, which then moves few rows."""
+    packed = rows.groupBy("window_uid").agg(
+        F.first("subject").alias("subject"),
+        F.count("*").alias("orig_len"),
+        F.count_if("valid").alias("valid_count"),
+        _axis_of_group(),
+        *(F.collect_list(name).alias(name) for name in ("row_no", "stamp")),
+        *(F.collect_list(F.when(F.col("valid"), F.col(name)).otherwise(math.nan)).alias(name) for name in ("x", "y")),
     )
-    cells = knots.groupBy("window_uid", "subject", "axis", cell).agg(ends.alias("ends"))
-    return cells.select("window_uid", "subject", "axis", F.inline("ends"))
+    return packed.where(drop_reason(settings).isNull()).withColumn("stamp", F.expr("if(axis = 'time', stamp, NULL)"))
+
 
+def _pack_thinned(windows: OrderedGroups, settings: WindowSettings) -> DataFrame:
+    """Oversized windows are filled and placed on their axis by many tasks.
 
-def grid_positions(at: np.ndarray, sample_no: np.ndarray, *axes: np.ndarray, length: int) -> list[np.ndarray]:
-    """Interpolate one window's knots at 0, 1, ..., ``length - 1``. Of knots in one place the earliest sample counts."""
-    order = np.lexsort((sample_no, at))
-    order = order[np.append(True, at[order][1:] != at[order][:-1])]
-    grid = np.arange(length, dtype=float)
-    return [np.interp(grid, at[order], values[order]) for values in axes]
+    Only the first and the last sample between two grid points are then kept, because interpolation reads no others.
+    """
+    filled = fill_kept_windows(
+        windows.with_columns(bad_stamp=F.isnull("stamp")),
+        settings,
+        any_bad_stamp=of_group(F.max, "bad_stamp"),
+        first_stamp=first_of_group("stamp"),
+        max_stamp=of_group(F.max, "stamp"),
+    )
+    last_point, step = settings.target_len - 1, settings.step_ms
+    by_time = F.col("stamp") - F.col("first_stamp")
+    by_index = F.col("sample_no") * last_point / F.greatest(F.col("orig_len") - 1, F.lit(1)) * step
+    placed = filled.withColumn("axis", _axis(*map(F.col, ("any_bad_stamp", "first_stamp", "max_stamp"))))
+    placed = placed.withColumn("stamp", F.when(F.col("axis") == "time", by_time).otherwise(by_index))
+
+    cell = F.floor(F.least(F.greatest(F.col("stamp") / step, F.lit(-1)), F.lit(last_point)))
+    ends = [F.min_by(F.struct(*KNOT_COLUMNS), F.struct(sign * F.col("stamp"), "row_no")) for sign in (1, -1)]
+    window = ["window_uid", "subject", "axis"]
+    knots = placed.groupBy(*window, cell).agg(F.array(*ends).alias("ends")).select(*window, F.inline("ends"))
+    return knots.groupBy(window).agg(*(F.collect_list(name).alias(name) for name in KNOT_COLUMNS))
+
+
+def grid_positions(
+    row_no: np.ndarray, stamp: np.ndarray | None, x: np.ndarray, y: np.ndarray, settings: WindowSettings
+) -> list[np.ndarray]:
+    """One window's positions on the grid, from aligned arrays in any order, with NaN for invalid coordinates.
+
+    The grid starts at the first sample, and of samples with one stamp the earliest counts. Without stamps, the
+    samples are spread evenly over the whole grid.
+    """
+    in_file_order, points = np.argsort(row_no), np.arange(settings.target_len)
+    if stamp is None:
+        grid, times, distinct = points * (len(row_no) - 1) / max(points[-1], 1), np.arange(len(row_no)), slice(None)
+    else:
+        grid = points * settings.step_ms
+        times, distinct = np.unique(stamp[in_file_order] - stamp[in_file_order[0]], return_index=True)
+    filled = (fill_gaps(values[in_file_order], settings.max_interpolated) for values in (x, y))
+    return [np.interp(grid, times, values[distinct]) for values in filled]
 
 
 def grid_velocities(positions: list[np.ndarray], rate: int) -> list[np.ndarray]:
@@ -86,24 +110,21 @@ def _with_signal(samples: DataFrame, settings: WindowSettings, signal: Callable[
 
 def resample_windows(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """One row per kept window with its positions ``x`` and ``y`` on the grid; past the last sample its value holds."""
-    length = settings.target_len
 
     def positions(*knots: np.ndarray) -> list[np.ndarray]:
-        return grid_positions(*knots, length=length)
+        return grid_positions(*knots, settings)
 
     resampled = _with_signal(samples, settings, positions)
-    return resampled.selectExpr("window_uid", "subject", "axis", "signal[0] AS x", "signal[1] AS y")
+    return resampled.selectExpr("window_uid", "axis", "signal[0] AS x", "signal[1] AS y")
 
 
 def window_velocities(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """One row per kept window with its velocities ``vx`` and ``vy`` on the grid."""
-    length, rate = settings.target_len, settings.target_hz
 
     def velocities(*knots: np.ndarray) -> list[np.ndarray]:
-        return grid_velocities(grid_positions(*knots, length=length), rate)
+        return grid_velocities(grid_positions(*knots, settings), settings.target_hz)
 
-    derived = _with_signal(samples, settings, velocities)
-    return derived.selectExpr("window_uid", "subject", "signal[0] AS vx", "signal[1] AS vy")
+    return _with_signal(samples, settings, velocities).selectExpr("window_uid", "signal[0] AS vx", "signal[1] AS vy")
 
 
 def audit_clocks(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
@@ -120,10 +141,7 @@ def audit_clocks(samples: DataFrame, settings: WindowSettings = WindowSettings()
             F.count_if(step == 0).alias("n_repeated"),
             F.count_if(stamp < F.col("stamp_above")).alias("n_backward"),
             F.max(F.when(step > 0, step)).alias("largest_step"),
-            F.max(stamp.isNull()).alias("any_bad_stamp"),
-            F.min_by("stamp", "row_no").alias("first_stamp"),
-            F.max("stamp").alias("max_stamp"),
+            _axis_of_group(),
         )
 
-    audited = map_windows(samples, settings, audit)
-    return audited.withColumn("axis", _axis()).drop("any_bad_stamp", "first_stamp", "max_stamp")
+    return map_windows(samples, settings, audit)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigwin.runtime import materialize
+from sigwin.runtime import broadcast_if_small, materialize
 
 SECTORS = 64
 
@@ -35,7 +35,7 @@ def _grid_cells(points: DataFrame) -> DataFrame:
     ring = F.expr(f"floor(asinh(try_divide(hypot(x - centre_x, y - centre_y), core)) / {width}D) AS ring")
     sector = F.expr(f"floor(atan2(y - centre_y, x - centre_x) / {width}D) AS sector")
     cells = (
-        points.join(centres, _GROUP)
+        points.join(broadcast_if_small(materialize(centres)), _GROUP)
         .groupBy(*_GROUP, "n_points", ring, sector)
         .agg(
             F.count("*").alias("n"),

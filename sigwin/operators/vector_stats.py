@@ -3,19 +3,20 @@
 A *complete* vector is one whose values are all finite.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.functions.arrays import all_finite, euclidean_norm, let
+from sigwin.functions.arrow import to_matrix
 from sigwin.functions.scalars import finite_or_null, is_finite
-from sigwin.operators.percentiles import SKETCH_ACCURACY, fences, ranked_values
+from sigwin.operators.percentiles import fences, ranked_values
+from sigwin.operators.sketches import approximate_quantiles
 from sigwin.operators.wide import FAMILIES, as_array, family_columns
-from sigwin.runtime import materialize
+from sigwin.runtime import broadcast_if_small, materialize
 
 # The families that make up a stored window's vector, in order.
 WINDOW_FAMILIES = ("z_pos", "z_vel")
@@ -102,7 +103,8 @@ def histogram(rows: DataFrame, measures: Sequence[str], bins: int) -> DataFrame:
 
 def _cells(vectors: DataFrame, *columns: str) -> DataFrame:
     """One row per element of ``z``, with its ``dim`` and its ``value``, which is null unless finite."""
-    cells = vectors.select(*columns, F.posexplode("z").alias("dim", "value"))
+    # For a plain posexplode Catalyst adds a filter on the array's size, which would run an encoder a second time.
+    cells = vectors.select(*columns, F.posexplode_outer("z").alias("dim", "value")).where(F.isnotnull("dim"))
     return cells.withColumn("value", finite_or_null(F.col("value").cast("double")))
 
 
@@ -121,17 +123,6 @@ def dimension_moments(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def group_moments(rows: DataFrame, by: Sequence[str], vector: str = "z") -> DataFrame:
-    """Per group of complete vectors, ``n`` and the arrays ``mean``, ``variance`` (sample), ``min`` and ``max``."""
-    metrics = ("mean", "variance", "min", "max")
-    summaries = (
-        rows.select(*by, array_to_vector(F.col(vector)).alias("vector"))
-        .groupBy(*by)
-        .agg(F.count("*").alias("n"), Summarizer.metrics(*metrics).summary(F.col("vector")).alias("summary"))
-    )
-    return summaries.select(*by, "n", *(vector_to_array(F.col("summary")[name]).alias(name) for name in metrics))
-
-
 def standardize(vectors: DataFrame) -> DataFrame:
     """Add ``z_scaled`` to complete vectors: mean 0 and population deviation 1 per dimension, 0 where it is constant."""
     stats = sorted(dimension_moments(vectors).collect(), key=lambda row: row.dim)
@@ -151,15 +142,17 @@ def latent_statistics(vectors: DataFrame) -> DataFrame:
 
 def dimension_fences(vectors: DataFrame, dims: int) -> DataFrame:
     """Per dimension, approximate quartiles of its finite values, the outlier fences, and the exact count outside."""
-    cells = _cells(vectors)
-    sketched = cells.groupBy("dim").agg(
-        F.count("value").alias("n"), F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("q")
-    )
+
+    def by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
+        for dim, values in enumerate(np.ascontiguousarray(to_matrix(batch["z"]).T)):
+            if len(finite := values[np.isfinite(values)]):
+                yield (dim,), finite
+
+    quartiles = approximate_quantiles(vectors.select("z"), by_dimension, "dim int", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     lower, upper = fences(F.col("p25"), F.col("p75"))
-    quartiles = sketched.selectExpr("dim", "n", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75")
-    # Sketches depend on the order in which they are merged; storing them keeps the counts true to the fences shown.
-    bounds = materialize(quartiles.withColumns({"lower_fence": lower, "upper_fence": upper}))
-    outliers = cells.join(F.broadcast(bounds), "dim").where("value < lower_fence OR value > upper_fence")
+    # Sketches depend on how the rows are batched; storing them keeps the counts true to the fences shown.
+    bounds = materialize(quartiles.drop("max_value").withColumns({"lower_fence": lower, "upper_fence": upper}))
+    outliers = _cells(vectors).join(F.broadcast(bounds), "dim").where("value < lower_fence OR value > upper_fence")
     counted = bounds.join(outliers.groupBy("dim").agg(F.count("*").alias("n_outside")), "dim", "left")
     return every_dim(counted, dims, "n", "n_outside")
 
@@ -167,26 +160,20 @@ def dimension_fences(vectors: DataFrame, dims: int) -> DataFrame:
 def eta_squared(labelled: DataFrame) -> DataFrame:
     """Per ``column_name`` and dimension of ``z``, the share of variance that lies between its ``group_label`` groups.
 
-    It is null for fewer than three rows and for a constant dimension. Vectors are reduced per group before they are
-    taken apart by dimension.
+    It is null for fewer than three rows and for a constant dimension. The vectors are read once.
     """
     key = ["column_name", "dim"]
-    groups = (
-        materialize(group_moments(labelled, ["column_name", "group_label"]).drop("group_label"))
-        .select("column_name", "n", F.posexplode(F.arrays_zip("mean", "variance", "min", "max")).alias("dim", "cell"))
-        .select(*key, "n", "cell.*")
-    )
-    overall = groups.groupBy(key).agg(F.expr("sum(n * mean) / sum(n) AS overall"))
-    between, within = "sum(n * pow(mean - overall, 2))", "sum((n - 1) * variance)"
+    groups = materialize(dimension_moments(labelled, ["column_name", "group_label"]).select(*key, "n", "z_mean", "z_std"))
+    overall = groups.groupBy(key).agg(F.expr("sum(n * z_mean) / sum(n) AS overall"))
+    between, within = "sum(n * pow(z_mean - overall, 2))", "sum(n * z_std * z_std)"
+    defined = "sum(n) >= 3 AND (max(z_std) > 0 OR min(z_mean) < max(z_mean))"
     return (
         groups.join(F.broadcast(overall), key)
         .groupBy(key)
         .agg(
             F.sum("n").alias("n"),
             F.count("*").alias("n_groups"),
-            F.expr(
-                f"if(sum(n) >= 3 AND min(min) < max(max), try_divide({between}, {between} + {within}), NULL)"
-            ).alias("eta_squared"),
+            F.expr(f"if({defined}, try_divide({between}, {between} + {within}), NULL) AS eta_squared"),
         )
     )
 
@@ -200,7 +187,7 @@ def rank_correlations(vectors: DataFrame, against: str) -> DataFrame:
     rows = vectors.where(F.isnotnull(against))
     centred_rank = F.expr("position + (ties - group_size) / 2")
     other_ranks = ranked_values(rows, [], against).select(against, centred_rank.alias("other"))
-    cells = _cells(rows.join(other_ranks, against), "other")
+    cells = _cells(rows.join(broadcast_if_small(materialize(other_ranks)), against), "other")
     sums = F.sum("other").alias("other"), F.expr("sum(other * other) AS other_squares")
     ranked = ranked_values(cells, ["dim"], "value", *sums).withColumn("own", centred_rank)
     rho = "try_divide(sum(own * other), sqrt(sum(ties * own * own)) * sqrt(sum(other_squares)))"

@@ -62,7 +62,8 @@ def smoke_run_embeddings(spark: SparkSession, data_dir: str, output_dir: str | N
     summary = window_embeddings.build_embeddings(plan, encoders, output_dir)
     stored = embedding_table(spark, output_dir).read()
     window_embeddings.verify_run(stored, summary, SMOKE_DIMS)
-    ranked = with_vector_arrays(stored, "z_concat").join(plan.windows.select("window_uid", "window_rank"), "window_uid")
+    ranks = plan.windows.select("window_uid", "window_rank")
+    ranked = with_vector_arrays(stored, "z_concat").join(ranks.hint("merge"), "window_uid")
     return ranked.select("window_uid", "subject", "source_file", "window_rank", "orig_len", "valid_count", "z_concat")
 
 

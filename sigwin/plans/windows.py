@@ -45,12 +45,12 @@ def window_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept window's positions on a grid of three seconds at 500 Hz."""
-    return resampling.resample_windows(_samples(spark, data_dir)).drop("subject")
+    return resampling.resample_windows(_samples(spark, data_dir))
 
 
 def window_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept window's velocities on that grid, in pixels per millisecond."""
-    return resampling.window_velocities(_samples(spark, data_dir)).drop("subject")
+    return resampling.window_velocities(_samples(spark, data_dir))
 
 
 def encode_window_signals(spark: SparkSession, data_dir: str) -> DataFrame:

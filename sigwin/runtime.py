@@ -9,11 +9,14 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SEED = 123
 
+MAX_BROADCAST_ROWS = 500_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +74,15 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key)
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """A stored, narrow join side that grows with the data: broadcast if its counted rows allow it, else shuffled.
+
+    Spark's own choice goes by estimates that take an array for a single value, and could broadcast the other side.
+    In the shuffled join, adaptive execution splits the partition of a very frequent key.
+    """
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow.hint("merge")
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a result that has to be small, and fail rather than run out of memory if it is not."""
     rows = frame.limit(max_rows + 1).collect()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwin.operators.ordering import top_per_group
+from sigwin.runtime import broadcast_if_small
 from sigwin.sinks.files import Files
 
 _FOLDER_NAME = re.compile(r"v(\d{9})-(?:snapshot|changes)")
@@ -61,7 +62,7 @@ class VersionedTable:
         changes = self.spark.read.parquet(*folders[1:])
         latest = top_per_group(changes, self.key, [F.desc("_version")], 1, rank="_rank")
         upserted = latest.where(~F.col("_deleted")).drop("_version", "_deleted", "_rank")
-        untouched = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
+        untouched = snapshot.join(broadcast_if_small(changes.select(*self.key)), list(self.key), "left_anti")
         return upserted.unionByName(untouched, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame) -> str:

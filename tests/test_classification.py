@@ -64,7 +64,7 @@ def test_both_solvers_predict_like_exact_fits(spark, max_task_rows):
 def test_very_many_classes_are_fitted_one_against_the_rest(spark, monkeypatch):
     monkeypatch.setattr(svm, "MAX_PAIRWISE_CLASSES", 3)
     rows = examples(spark, own=blobs([30] * 4, spread=0.1))
-    result = cross_validate(rows, {"own": 2}, LinearSvm((1.0,), passes_per_width=6))
+    result = cross_validate(rows, {"own": 2}, LinearSvm((1.0,), max_iterations=28))
     assert len(result.models["own"].signs) == 4
     assert result.scores().first().accuracy > 0.95
 
@@ -209,7 +209,7 @@ def test_the_verification_model_is_near_the_minimum(spark, data_dir):
 
 def test_separable_subjects_reach_the_minimum_by_passes_too(spark):
     features, subjects = blobs([150, 100, 50], spread=0.3, dims=12)
-    by_passes = LinearSvm((0.1,), max_task_rows=100, passes_per_width=300)
+    by_passes = LinearSvm((0.1,), max_task_rows=100, max_iterations=1200)
     model = evaluation.verify_top_subject(archive(spark, features, subject=subjects), by_passes).first()
     assert_near_the_minimum(model, features, subjects)
     assert evaluation.verify_top_subject(archive(spark, features)).count() == 0
