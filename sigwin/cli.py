@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigwin.jobs import archive, autoencoder, evaluation, ingestion, inspection, trial_stores, window_embeddings
+from sigwin.learning.initialization import LayerWidths
 from sigwin.learning.network import Architecture, Encoder
 from sigwin.learning.svm import LinearSvm
 from sigwin.learning.training import DECODER_DROPOUT, TrainingSettings
@@ -24,6 +26,8 @@ from sigwin.runtime import build_session
 from sigwin.schemas import TABLE_SCHEMAS
 from sigwin.sinks.reports import quarantine, read_report, write_reports
 from sigwin.sources.corpora import CorpusRequest
+from sigwin.sources.extractors import CORPUS_READERS
+from sigwin.sources.raw_folders import read_face_folder, read_scene_folder
 from sigwin.sources.recording_tree import list_tree, read_samples
 from sigwin.sources.recordings import parse_subjects
 from sigwin.sources.tables import read_path, read_signals, read_table
@@ -100,7 +104,9 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 
 def inspect(spark: SparkSession, args: Arguments) -> None:
-    """Report on the health of an embedding table."""
+    """Report on the health of an embedding table, with the summary of the run that wrote it if there is one."""
+    if summary := window_embeddings.read_summary(spark, posixpath.dirname(args.input.rstrip("/")) or "."):
+        print(json.dumps(summary, indent=2))
     inspection.inspect_table(read_path(spark, args.input), args.output).show(vertical=True)
     _show(spark, args.output, "metadata_columns", "rows_per_subject")
 
@@ -112,8 +118,17 @@ def probe(spark: SparkSession, args: Arguments) -> None:
 
 
 def extract(spark: SparkSession, args: Arguments) -> None:
-    """Extract the raw corpora into a cache of trials; corpora that are already there are reused."""
-    trials = trial_stores.cache_trials(spark, partial(read_signals, spark, args.input), args.output)
+    """Extract the raw corpora into the table trials; corpora that were extracted before are reused."""
+
+    def raw_table(name: str) -> DataFrame:
+        if name == "scene_files" and args.scene_folder:
+            return read_scene_folder(spark, args.scene_folder)
+        if name == "face_lines" and args.face_folder:
+            return read_face_folder(spark, args.face_folder)
+        return read_signals(spark, args.input, name)
+
+    trials = trial_stores.cache_trials(spark, raw_table, args.output, {name: CORPUS_READERS[name] for name in args.corpora})
+    write_reports(args.output, trials=trial_stores.with_trial_ids(trials, list(CORPUS_READERS)))
     trials.groupBy("corpus").count().show()
 
 
@@ -167,7 +182,10 @@ def train(spark: SparkSession, args: Arguments) -> None:
     settings = TrainingSettings(
         args.learning_rate, args.batch_size, DECODER_DROPOUT[signal], args.seed, args.workers, architecture=architecture
     )
-    tensors = load_tensors(_weights(spark, args), getattr(args, f"model_{signal}"))[0]
+    if args.new_model is None:
+        start = load_tensors(_weights(spark, args), getattr(args, f"model_{signal}"))[0]
+    else:
+        start = LayerWidths(*args.new_model)
     hook = {}
     if args.score_every:
         trials, register = _prepared(spark, args, slicing.whole_trials), read_table(spark, args.input, "participants")
@@ -175,7 +193,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
             trials, register, signal, args.output, every=args.score_every, architecture=architecture
         )
     training_set = stored_slices(spark, args.input, slicing, args.output, args.corpora)
-    history = autoencoder.train_autoencoder(training_set, signal, tensors, args.output, args.epochs, settings, **hook)
+    history = autoencoder.train_autoencoder(training_set, signal, start, args.output, args.epochs, settings, **hook)
     history.orderBy(F.desc("epoch")).show(SHOWN_ROWS)
 
 
@@ -269,7 +287,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for run in (merge, export, inspect, probe):
         command(run, "path of the embedding table")
-    command(extract, tables)
+
+    add = command(extract, tables)
+    add("--corpora", nargs="+", default=list(CORPUS_READERS), choices=list(CORPUS_READERS))
+    add("--scene-folder", help="read the scenes from <viewer>/*.csv under this folder, not from their table")
+    add("--face-folder", help="read the faces from <batch>/*.csv under this folder, not from their table")
+
     command(slices, tables, _slice_arguments)
 
     add = command(evaluate, tables, _trial_arguments, _model_arguments)
@@ -285,6 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     defaults = TrainingSettings()
     add = command(train, tables, _slice_arguments, _model_arguments)
+    add("--new-model", nargs="*", type=int, metavar="WIDTH", help=f"start from random weights; default {LayerWidths()}")
     add("--batch-size", type=int, default=defaults.batch_size)
     add("--learning-rate", type=float, default=defaults.learning_rate)
     add("--epochs", type=int, help=f"default: as many as {autoencoder.FULL_TRAINING_STEPS} batches take")

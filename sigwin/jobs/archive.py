@@ -28,6 +28,8 @@ def merge_runs(runs: DataFrame, output_dir: str) -> None:
 
 def export_concat(wide: DataFrame, output_dir: str) -> str:
     """Store the table ordered by window with both vectors joined as ``z_concat``, and return its Parquet folder."""
-    ordered = wide.drop(*family_columns(wide, "z_concat")).orderBy("window_uid")
+    # The row id lets the range partitioner split a window that the table holds very many times.
+    order = [name for name in ("window_uid", "vector_id") if name in wide.columns]
+    ordered = wide.drop(*family_columns(wide, "z_concat")).orderBy(order)
     joined = ordered.withColumn("z_concat", null_non_finite(as_array(wide, *WINDOW_FAMILIES)))
     return embedding_table(wide.sparkSession, output_dir).replace(to_wide(joined, {"z_concat": stored_dims(wide)}))

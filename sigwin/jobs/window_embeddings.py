@@ -219,7 +219,12 @@ def write_summary(plan: RunPlan, output_dir: str, parquet_folder: str | None = N
     }
     Files(spark).write_json(path, document)
     log.info("Window counters: %s", counters)
-    return Files(spark).read_json(path)
+    return read_summary(spark, output_dir)
+
+
+def read_summary(spark: SparkSession, output_dir: str) -> dict[str, Any] | None:
+    """The summary of the last run into ``output_dir``, if there was one."""
+    return Files(spark).read_json(f"{output_dir}/{SUMMARY_FILE}")
 
 
 def build_embeddings(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> dict[str, Any]:

@@ -243,6 +243,12 @@ class Autoencoder:
         error = self._decode(signal, self.encoder.levels(signal)) - signal
         return float(np.square(error, dtype=float).sum())
 
+    def normalised_outputs(self, signal: np.ndarray) -> dict[str, np.ndarray]:
+        """What every normalisation layer puts out for a signal, in the order in which the signal passes them."""
+        tape: Tape = {}
+        self._decode(signal, self.encoder.levels(signal, tape), tape)
+        return {layer.norm: output for layer, (_, _, output) in tape.items() if layer.norm}
+
     def backpropagate(self, signal: np.ndarray, shown: np.ndarray) -> None:
         """Add the gradients of the loss of ``signal`` when the decoder sees ``shown`` in its place."""
         tape: Tape = {}

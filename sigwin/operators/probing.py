@@ -95,6 +95,12 @@ def _separation(grouped: DataFrame) -> DataFrame:
     )
 
 
+def grouped_points(inliers: DataFrame, counts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every point, once for each categorical label that it has, with that label's main group."""
+    values = labels.label_values(inliers, labels.categorical_columns(inliers), *columns)
+    return labels.merge_rare_groups(values, materialize(labels.main_groups(counts)))
+
+
 def probe_labels(inliers: DataFrame) -> DataFrame:
     """One row per label column with its coverage and its effect on pc1, pc2 and the residual, strongest first.
 
@@ -103,8 +109,7 @@ def probe_labels(inliers: DataFrame) -> DataFrame:
     """
     columns = labels.label_columns(inliers)
     counts = materialize(labels.value_counts(inliers, columns))
-    values = labels.label_values(inliers, labels.categorical_columns(inliers), *MEASURES)
-    grouped = labels.merge_rare_groups(values, materialize(labels.main_groups(counts)))
+    grouped = grouped_points(inliers, counts, *MEASURES)
     categorical, continuous, separation = concurrently(
         inliers.sparkSession,
         lambda: _categorical_effects(grouped),

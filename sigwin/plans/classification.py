@@ -109,6 +109,11 @@ def evaluate_sliced_representations(spark: SparkSession, data_dir: str) -> DataF
     return evaluate_trials(representations.pooled_trials(spark, data_dir), _participants(spark, data_dir)).scores()
 
 
+def evaluate_full_length_representations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of vectors of whole trials, which shows what trimming to two seconds costs."""
+    return evaluate_trials(representations.whole_trials(spark, data_dir), _participants(spark, data_dir)).scores()
+
+
 def evaluate_velocity_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the velocity encoder alone on single corpora, each at its own nominal rate."""
     encoders = load_encoders(read_table(spark, data_dir, "model_weights"), vel="vel")

@@ -32,6 +32,14 @@ def encoded_trials(spark: SparkSession, data_dir: str, encoders: Mapping[str, en
     return encoding.encode_trials(accepted(screened_trials(spark, data_dir)), encoders).select(*TRIAL_COLUMNS, "z")
 
 
+def whole_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable trial with ``n_samples`` and ``z``, the stored encoders' vector of all of them."""
+    settings = TrialSettings(viewing_seconds=None)
+    prepared = accepted(screened_trials(spark, data_dir, settings))
+    encoded = encoding.encode_trials(prepared, trial_encoders(spark, data_dir), settings)
+    return encoded.select(*TRIAL_COLUMNS, "n_samples", "z")
+
+
 def pooled_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliced trial with ``n_slices`` and ``z``, the mean vector of its velocity slices."""
     encoders = load_encoders(read_table(spark, data_dir, "model_weights"), vel="vel")
@@ -52,10 +60,7 @@ def trial_representations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_length_representations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per trial over its whole viewing time, without padding."""
-    settings = TrialSettings(viewing_seconds=None)
-    whole = accepted(screened_trials(spark, data_dir, settings))
-    encoded = encoding.encode_trials(whole, trial_encoders(spark, data_dir), settings)
-    return encoded.select("trial_id", "corpus", "n_samples", "z")
+    return whole_trials(spark, data_dir).select("trial_id", "corpus", "n_samples", "z")
 
 
 def slice_pooled_representations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sigwin.jobs import inspection
 from sigwin.operators import labels, pca, percentiles, vector_stats
-from sigwin.operators.probing import find_inliers, principal_plane
+from sigwin.operators.probing import find_inliers, grouped_points, principal_plane
 from sigwin.operators.sampling import seeded_sample
 from sigwin.operators.silhouette import silhouettes
 from sigwin.operators.vector_stats import WINDOW_FAMILIES, complete_vectors, stored_dims
@@ -108,6 +108,14 @@ def top_subject_scatter(spark: SparkSession, data_dir: str, n_subjects: int = 10
     return points.select("vector_id", "subject", "subject_rank", "subject_rows", "pc1", "pc2")
 
 
+def label_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inliers with their group in every categorical label, as data for one scatter plot per label."""
+    table = _archive(spark, data_dir)
+    columns = labels.categorical_columns(table)
+    inliers = find_inliers(principal_plane(table, "vector_id", *columns).points).points
+    return grouped_points(inliers, labels.value_counts(inliers, columns), "vector_id", "pc1", "pc2")
+
+
 def subject_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every subject's inliers stand apart from the other subjects' in the principal plane."""
     inliers = find_inliers(vector_pca_projection(spark, data_dir)).points

@@ -17,6 +17,11 @@ class Files:
         located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return located.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), located
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme; one without is on the cluster's default file system."""
+        filesystem, located = self._locate(path)
+        return filesystem.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         filesystem, located = self._locate(path)

@@ -13,15 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwin.operators.ordering import top_per_group
+from sigwin.operators.wide import FAMILIES, family_columns
 from sigwin.runtime import broadcast_if_small
 from sigwin.sinks.files import Files
 
 _FOLDER_NAME = re.compile(r"v(\d{9})-(?:snapshot|changes)")
+_KEY_FILE = "_key.json"
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    """Embedding values do not repeat; trying a dictionary on hundreds of such columns would triple the time."""
+    writer = rows.write
+    if family_columns(rows, *FAMILIES):
+        texts = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
+        writer = writer.option("parquet.enable.dictionary", False).options(**texts)
+    writer.parquet(folder)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The table in the folder ``path``. Upserts need its non-null ``key``.
+    """The table in the folder ``path``. Upserts need its non-null ``key``, and store it for later readers.
 
     After ``max_changes`` upserts the table is rewritten as a new snapshot, which keeps reads cheap.
     """
@@ -59,16 +70,17 @@ class VersionedTable:
         snapshot = self.spark.read.parquet(folders[0])
         if len(folders) == 1:
             return snapshot
+        key = list(self.key) or Files(self.spark).read_json(f"{self.path}/{_KEY_FILE}")
         changes = self.spark.read.parquet(*folders[1:])
-        latest = top_per_group(changes, self.key, [F.desc("_version")], 1, rank="_rank")
+        latest = top_per_group(changes, key, [F.desc("_version")], 1, rank="_rank")
         upserted = latest.where(~F.col("_deleted")).drop("_version", "_deleted", "_rank")
-        untouched = snapshot.join(broadcast_if_small(changes.select(*self.key)), list(self.key), "left_anti")
+        untouched = snapshot.join(broadcast_if_small(changes.select(key)), key, "left_anti")
         return upserted.unionByName(untouched, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the table's content, and return the Parquet folder that holds them."""
         folder = f"{self.path}/v{self._next_version():09d}-snapshot"
-        rows.write.parquet(folder)
+        _write(rows, folder)
         return folder
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
@@ -82,7 +94,9 @@ class VersionedTable:
             tombstones = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         version = self._next_version()
-        changes.withColumn("_version", F.lit(version)).write.parquet(f"{self.path}/v{version:09d}-changes")
+        if len(folders) == 1:
+            Files(self.spark).write_json(f"{self.path}/{_KEY_FILE}", list(self.key))
+        _write(changes.withColumn("_version", F.lit(version)), f"{self.path}/v{version:09d}-changes")
         if len(folders) >= self.max_changes:
             self.compact()
 

@@ -5,9 +5,9 @@ file and a double in the next. So tasks list the subjects' folders, read the foo
 group each, which also splits a very large recording over many tasks. No file list passes through the application.
 """
 
-import os
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 
 from sigwin.runtime import arrow_schema, materialize
 from sigwin.schemas import FILE_KEY, TABLE_SCHEMAS
+from sigwin.sinks.files import Files
 from sigwin.sources.recordings import LABEL_COLUMNS, RECORDING_FOLDER, RECORDING_SUFFIX, REQUIRED_COLUMNS
 
 _FILE_COLUMNS = REQUIRED_COLUMNS | LABEL_COLUMNS
 
 
-def open_filesystem(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system that holds ``root``, which is a URI or a mounted path, and the root's path in it."""
-    if root.startswith("file:"):
-        root = "/" + root.removeprefix("file:").lstrip("/")
-    if "://" in root:
-        return pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1).rstrip("/"))
-    return pyarrow.fs.LocalFileSystem(), os.path.abspath(root)
+def open_filesystem(spark: SparkSession, root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's client for the file system on which Spark would look for ``root``, and the root's path in it."""
+    scheme, _, location = Files(spark).qualified(root).partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), location
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
 def _task_count(spark: SparkSession) -> int:
@@ -52,7 +52,7 @@ def _footer(filesystem: pyarrow.fs.FileSystem, path: str) -> list[tuple[str, str
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """A listing, in the form of ``recording_files``, of every subject folder and the recordings in it."""
-    filesystem, base = open_filesystem(root)
+    filesystem, base = open_filesystem(spark, root)
     if filesystem.get_file_info(base).type != pyarrow.fs.FileType.Directory:
         raise FileNotFoundError(f"The recordings' root {root} is not a folder.")
     listing_schema = arrow_schema(TABLE_SCHEMAS["recording_files"])
@@ -91,7 +91,7 @@ def read_samples(root: str, files: DataFrame) -> DataFrame:
     Only required and label columns are read. Labels that a file lacks are null, ``row_no`` is the position in the
     file and ``received_at`` the time the file was last written.
     """
-    filesystem, base = open_filesystem(root)
+    filesystem, base = open_filesystem(files.sparkSession, root)
     sample_schema = arrow_schema(TABLE_SCHEMAS["gaze_samples"])
 
     def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder, or a job's table, such as its embeddings. Fails if there is nothing at ``path``."""
     if not Files(spark).exists(path):
         raise FileNotFoundError(f"There is no table at {path}.")
-    versioned = VersionedTable(spark, path, key=["window_uid"])
+    versioned = VersionedTable(spark, path)
     return versioned.read() if versioned.exists() else spark.read.parquet(path)
 
 

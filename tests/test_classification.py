@@ -140,6 +140,7 @@ def task_data(data_dir, vectors, task, split="train"):
         (classification.evaluate_representations, representations.trial_representations),
         (classification.evaluate_pca_baseline, representations.pca_trials),
         (classification.evaluate_sliced_representations, representations.pooled_trials),
+        (classification.evaluate_full_length_representations, representations.whole_trials),
     ],
 )
 def test_evaluations_reach_the_accuracy_of_exact_fits(spark, data_dir, query, represent):
@@ -251,3 +252,15 @@ def test_layouts_keep_clusters_together_with_few_landmarks(spark):
     assert {task: len(points) for task, points in maps.items()} == {"large": 400, "small": 40, "single": 1}
     for points in (maps["large"], maps["small"]):
         assert brute_force.silhouettes(points[["x", "y"]].to_numpy(), points.label).mean() > 0.6
+
+
+def test_neighbours_in_a_task_layout_are_near_in_the_embedding(spark, data_dir):
+    vectors = by_key(representations.trial_representations(spark, data_dir), "trial_id")
+    for task, points in classification.representation_neighbor_layout(spark, data_dir).toPandas().groupby("task_name"):
+        assert (points.split == "train").sum() == len(task_data(data_dir, vectors, task)[1])
+        z, places = np.array([vectors[trial_id]["z"] for trial_id in points.trial_id]), points[["x", "y"]].to_numpy()
+        z, closer = brute_force.standardize(z, z), []
+        for vector, place in zip(z, places):
+            distances = np.linalg.norm(z - vector, axis=1)
+            closer.append(np.mean(distances < distances[np.linalg.norm(places - place, axis=1).argsort()[1]]))
+        assert np.median(closer) < 0.15, task

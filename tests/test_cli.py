@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sigwin.cli import main
-from sigwin.sources.tables import read_path
+from sigwin.sources.tables import read_path, read_table
 from tests.building import TRACKER_COLUMNS, wandering, window, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -33,6 +33,25 @@ def test_from_a_tree_of_recordings_to_an_inspected_export(spark, tiny_dir, tmp_p
     assert (health.n_rows, health.n_columns, health.concat_dims, health.any_missing) == (2, 537, 256, False)
 
 
+def test_text_corpora_are_extracted_from_their_folders(spark, tmp_path, out):
+    files = {
+        "scenes/é +1%/v_1_FreeViewing_Blank_a.csv": "LXpix,RXpix,LYpix,RYpix\r\n1,3,5,7\r\n",
+        "faces/batch/train.csv": "\n".join(f"u{number},true,0,0,{number},1" for number in range(300)),
+    }
+    for path, text in files.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(text)
+    folders = f"--scene-folder {tmp_path}/scenes --face-folder {tmp_path}/faces"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        run(f"extract --input {tmp_path} --output {out} --corpora scenes faces {folders}")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    scene, *faces = read_table(spark, out, "trials").orderBy("trial_id").collect()
+    assert (scene.subj, scene.x, scene.y) == ("é +1%", [2], [6])
+    assert [face.x for face in faces] == [[0, number] for number in range(300)]
+
+
 def test_evaluation_of_pooled_slices_of_one_corpus(spark, tiny_dir, out):
     options = "--corpora pics --rate 250 --slicing disjoint --tasks identity_pictures sex --layout"
     run(f"evaluate --input {tiny_dir} --output {out} {options}")

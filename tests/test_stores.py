@@ -25,7 +25,7 @@ def test_upserts_and_deletes_apply_in_order_and_get_compacted(spark, out):
     first = stored.read()
     stored.upsert(pairs(spark, a=2, d=2), deleted_keys=pairs(spark, b=0))
     stored.upsert(pairs(spark, b=3), deleted_keys=pairs(spark, d=0))
-    assert dict(stored.read().collect()) == {"a": 2, "b": 3, "c": 1}
+    assert dict(read_path(spark, out).collect()) == {"a": 2, "b": 3, "c": 1}
     stored.upsert(pairs(spark))
     assert len(stored.current_folders()) == 1
     assert dict(stored.read().collect()) == {"a": 2, "b": 3, "c": 1}

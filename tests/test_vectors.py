@@ -69,15 +69,25 @@ def test_subject_silhouettes(spark, data_dir, inliers):
     assert_same_rows(vectors.subject_silhouette(spark, data_dir), expected.to_dict("records"), tolerance=0.005)
 
 
+def main_groups(values):
+    text = values.map(lambda value: value if isinstance(value, str) else f"{value:.15g}")
+    counts = text.groupby(text).size().sort_values(ascending=False, kind="stable")
+    return text.where(text.isin((counts[counts >= 15] if counts.max() >= 15 else counts).index[:12]), "Other")
+
+
+def test_scatter_data_of_every_categorical_label(spark, data_dir, inliers):
+    names = ["subject", "sleep_feedback", "prompt_id", *(f"q{number}" for number in range(1, 10))]
+    plots = [inliers.assign(column_name=name, group_label=main_groups(inliers[name].dropna())) for name in names]
+    assert_matches(vectors.label_scatter_points(spark, data_dir), pd.concat(plots).dropna(subset="group_label"))
+
+
 def probe_column(inliers, name):
     rows, measures = inliers[inliers[name].notna()], list(probing.MEASURES)
     kind, groups, effects, silhouette = "insufficient", None, [None] * 3, None
     if len(rows) >= 100 and name == "prompt_time":
         kind, effects = "continuous", rows[measures].rank().corrwith(rows[name].rank()).tolist()
     elif len(rows) >= 100:
-        text = rows[name].map(lambda value: value if isinstance(value, str) else f"{value:.15g}")
-        counts = text.groupby(text).size().sort_values(ascending=False, kind="stable")
-        label = text.where(text.isin((counts[counts >= 15] if counts.max() >= 15 else counts).index[:12]), "Other")
+        label = main_groups(rows[name])
         kind, groups = "categorical", len(set(label) - {"Other"})
         effects = (rows[measures].groupby(label).transform("mean").var() / rows[measures].var()).tolist()
         if label.nunique() > 1 and label.value_counts().min() >= 15:
