@@ -127,7 +127,8 @@ def extract(spark: SparkSession, args: Arguments) -> None:
             return read_face_folder(spark, args.face_folder)
         return read_signals(spark, args.input, name)
 
-    trials = trial_stores.cache_trials(spark, raw_table, args.output, {name: CORPUS_READERS[name] for name in args.corpora})
+    readers = {name: CORPUS_READERS[name] for name in args.corpora}
+    trials = trial_stores.cache_trials(spark, raw_table, args.output, readers)
     write_reports(args.output, trials=trial_stores.with_trial_ids(trials, list(CORPUS_READERS)))
     trials.groupBy("corpus").count().show()
 

@@ -1,7 +1,7 @@
 """Expressions on arrays of numbers, all evaluated in the JVM."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def array_literal(values: Iterable[float]) -> Column:
+    """Finite numbers as one constant. ``F.lit`` would call into the JVM once for each of them."""
+    return F.expr(f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)")
+
+
 def null_non_finite(values: Column | str) -> Column:
     """The array with null in place of NaN and infinite elements."""
     return F.transform(values, lambda value: finite_or_null(value))

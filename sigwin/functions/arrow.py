@@ -30,10 +30,12 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_values(column: pa.Array) -> list[Any]:
+def to_values(column: pa.Array | pa.ChunkedArray) -> list[Any]:
     """A column row by row. Arrays become NumPy views with NaN for null, and nested arrays lists of those."""
     if not pa.types.is_nested(column.type):
         return column.to_pylist()
+    if isinstance(column, pa.ChunkedArray):
+        return [row for chunk in column.chunks for row in to_values(chunk)]
     inner = column.flatten()
     elements = to_values(inner) if pa.types.is_nested(inner.type) else inner.to_numpy(zero_copy_only=False)
     lengths = column.value_lengths().to_pylist()

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigwin.functions.arrays import array_literal
 from sigwin.functions.scalars import is_finite
 from sigwin.learning.cross_validation import (
     Classifier,
@@ -130,7 +130,8 @@ def _window_examples(vectors: DataFrame, task: str, label: Column) -> DataFrame:
 
 def classify_windows(table: DataFrame, label: str, n_folds: int = 5, classifier: Classifier = FIXED_SVM) -> DataFrame:
     """Predict a numeric label of stored embeddings by cross-validation; every distinct value is a class."""
-    examples = _window_examples(complete_vectors(table.where(is_finite(label)), "vector_id", label), label, F.col(label))
+    vectors = complete_vectors(table.where(is_finite(label)), "vector_id", label)
+    examples = _window_examples(vectors, label, F.col(label))
     predictions = with_accuracy(cross_validate(examples, {label: n_folds}, classifier).fold_predictions(), "c", "fold")
     return predictions.selectExpr("example_id AS vector_id", "label", "fold", "predicted", "accuracy AS fold_accuracy")
 
@@ -150,7 +151,7 @@ def verify_top_subject(table: DataFrame, svm: LinearSvm = LinearSvm((0.1,), max_
     is_subject = F.col("subject") == subject
     model = fit_once(_window_examples(vectors, task, is_subject), task, svm).models[task]
     profile, (*slopes, intercept) = model.profile, model.weights[0, 0, 0].tolist()
-    mean, scaled_slopes = F.lit(profile.mean[0]), F.lit(slopes / profile.scale[0])
+    mean, scaled_slopes = array_literal(profile.mean[0]), array_literal(slopes / profile.scale[0])
     terms = F.transform("z", lambda value, dim: (value - mean[dim]) * scaled_slopes[dim])
     score = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
     other_weight, own_weight = profile.class_weights[0].tolist()
@@ -159,7 +160,7 @@ def verify_top_subject(table: DataFrame, svm: LinearSvm = LinearSvm((0.1,), max_
         F.lit(subject).alias("subject"),
         F.count("*").alias("n_rows"),
         F.count_if(is_subject).alias("n_positive"),
-        F.lit(np.array(slopes)).alias("coefficients"),
+        array_literal(slopes).alias("coefficients"),
         F.lit(intercept).alias("intercept"),
-        (svm.settings[0] * F.sum(loss) + float(np.dot(slopes, slopes)) / 2).alias("objective"),
+        (svm.settings[0] * F.sum(loss) + sum(slope * slope for slope in slopes) / 2).alias("objective"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.operators.labels import label_columns
-from sigwin.operators.percentiles import describe
+from sigwin.operators.percentiles import QUARTILES, describe
 from sigwin.operators.probing import MEASURES, Inliers, find_inliers, principal_plane, probe_labels
 from sigwin.operators.vector_stats import health_report
 from sigwin.operators.wide import metadata_columns
@@ -31,7 +31,7 @@ def inspect_table(table: DataFrame, output_dir: str) -> DataFrame:
 
 def describe_inliers(inliers: Inliers) -> DataFrame:
     """The count, mean, sample deviation, quartiles and extremes of pc1, pc2 and the residual."""
-    return describe(inliers.points, MEASURES, {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("population_std")
+    return describe(inliers.points, MEASURES, QUARTILES).drop("population_std")
 
 
 def probe_table(table: DataFrame, output_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def probe_table(table: DataFrame, output_dir: str) -> DataFrame:
     facts = small_table(
         table.sparkSession,
         [(*plane.explained_shares(), plane.scatter.count, inliers.count, inliers.slope, inliers.intercept)],
-        "explained_pc1 double, explained_pc2 double, n_vectors bigint, n_inliers bigint, slope double, intercept double",
+        "explained_pc1 double, explained_pc2 double, n_vectors bigint, n_inliers bigint, "
+        "slope double, intercept double",
     )
     summary = materialize(probe_labels(inliers.points))
     write_reports(output_dir, probe_summary=summary, principal_plane=facts)

@@ -122,7 +122,8 @@ def embedding_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def _covered_listing(listing: DataFrame, options: RunOptions) -> DataFrame:
-    return listing.where(F.substring_index("file_path", "/", 1).isin(*options.subjects)) if options.subjects else listing
+    subject = F.substring_index("file_path", "/", 1)
+    return listing.where(subject.isin(*options.subjects)) if options.subjects else listing
 
 
 def covered_files(listing: DataFrame, options: RunOptions) -> DataFrame:

@@ -19,6 +19,10 @@ SMOOTHING_WIDTHS = (1.5, 0.3, 0.06, 0.012)
 SMOOTHING_ERROR = 0.015
 MIN_PROGRESS = 1e-4
 
+# What a pass sums up for a problem: the gradient, followed by three totals of which the loss is the first.
+N_TOTALS = 3
+GRADIENT, LOSS = slice(-N_TOTALS), -N_TOTALS
+
 _OVER_RELAXATION = 1.7
 _CACHE_CELLS = 150_000
 _MEMORY = 10
@@ -67,6 +71,7 @@ def _alternate(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, max_i
         settled = np.linalg.norm(slopes - earlier, axis=2) <= MIN_MOVEMENT * np.linalg.norm(slopes, axis=2)
         if (proven | settled).all():
             break
+        # The coupling that converges fastest is about the ratio of the duals' size to the margins'.
         balanced = 2 * np.linalg.norm(duals, axis=2) / (np.linalg.norm((targets - 1) * used, axis=2) + 1e-3)
         coupling = np.sqrt(coupling * np.clip(balanced[..., None], coupling / 10, coupling * 10)).clip(1e-6, 1e3)
         earlier = slopes
@@ -125,16 +130,17 @@ def solve_by_passes(
 
     def evaluate(at: np.ndarray, width: float) -> np.ndarray:
         sums = one_pass(at, width)
-        sums[:, :-3] += at * penalised
-        sums[:, -3] += np.vecdot(at * penalised, at) / 2
+        sums[:, GRADIENT] += at * penalised
+        sums[:, LOSS] += np.vecdot(at * penalised, at) / 2
         return sums
 
     weights = np.zeros_like(spread)
     for width in SMOOTHING_WIDTHS:
         here = evaluate(weights, width)
-        gradient, smooth, smoothing_gap, in_kink = here[:, :-3], *here[:, -3:].T
+        gradient, smooth, smoothing_gap, in_kink = here[:, GRADIENT], *here[:, LOSS:].T
         history, reach = deque(maxlen=_MEMORY), np.ones(len(weights))
         for _ in range(max_passes // len(SMOOTHING_WIDTHS) - 1):
+            # Only rows in the kink bend the loss; the small second term stands in while there are none.
             inverse = 1 / (penalised + (in_kink + smooth / 100 + 1e-9)[:, None] / width * spread)
             direction = _quasi_newton_direction(gradient, inverse, history)
             promised = -np.vecdot(direction, gradient)
@@ -142,8 +148,8 @@ def solve_by_passes(
                 break
             step = direction * reach[:, None]
             there = evaluate(weights + step, width)
-            history.append((step, there[:, :-3] - gradient))
-            better = there[:, -3] <= smooth - 1e-4 * reach * promised
+            history.append((step, there[:, GRADIENT] - gradient))
+            better = there[:, LOSS] <= smooth - 1e-4 * reach * promised
             weights[better] += step[better]
             here[better] = there[better]
             reach = np.where(better, np.minimum(4 * reach, 1), 0.4 * reach)

@@ -81,7 +81,8 @@ class _Layer:
 
         self.scale, shift = np.ones_like(bias), np.zeros_like(bias)
         if norm:
-            self.mean, self.deviation = tensors[f"{norm}.mean"], np.sqrt(tensors[f"{norm}.var"] + np.float64(NORM_EPSILON))
+            self.mean = tensors[f"{norm}.mean"]
+            self.deviation = np.sqrt(tensors[f"{norm}.var"].astype(float) + NORM_EPSILON)
             self.scale = tensors[f"{norm}.weight"] / self.deviation
             shift = tensors[f"{norm}.bias"] - self.mean * self.scale
         folded = self.weights * self.scale[:, None]

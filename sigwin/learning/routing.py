@@ -1,0 +1,54 @@
+"""Send the examples of each class to the tasks that need them, in groups of bounded size called *units*."""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from sigwin.functions.arrow import to_matrix
+from sigwin.learning.profiles import TaskProfile
+from sigwin.runtime import small_table
+
+
+class Route(NamedTuple):
+    """Deal the examples of a task's class at random to ``n_units`` units, numbered from ``first_unit``."""
+
+    task: str
+    class_no: int
+    first_unit: int
+    n_units: int = 1
+
+
+class Unit(NamedTuple):
+    """The examples that have met in one unit, in an order that does not depend on the shuffle."""
+
+    number: int
+    task: str
+    classes: np.ndarray
+    folds: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Self:
+        """From one of the groups of :func:`route`."""
+        rows = rows.sort_by("example_id")
+        number, task = rows["unit"][0].as_py(), rows["task_name"][0].as_py()
+        return cls(number, task, rows["class_no"].to_numpy(), rows["fold"].to_numpy(), to_matrix(rows["features"]))
+
+
+def route(training: DataFrame, profiles: Mapping[str, TaskProfile], routes: Sequence[Route]) -> GroupedData:
+    """The examples grouped by unit, with the units spread evenly over the cores. A class may have several routes."""
+    spark, label_type = training.sparkSession, training.schema["label"].dataType.simpleString()
+    table = small_table(
+        spark,
+        [(*way, profiles[way.task].labels[way.class_no]) for way in routes],
+        f"task_name string, class_no int, first_unit int, n_units int, label {label_type}",
+    )
+    unit = F.expr("int(first_unit + pmod(xxhash64(example_id), n_units)) AS unit")
+    routed = training.join(F.broadcast(table), ["task_name", "label"])
+    rows = routed.select(unit, "task_name", "class_no", "fold", "example_id", "features")
+    n_units = max(way.first_unit + way.n_units for way in routes)
+    return rows.repartitionById(min(n_units, spark.sparkContext.defaultParallelism), "unit").groupBy("unit")

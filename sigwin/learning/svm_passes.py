@@ -1,0 +1,142 @@
+"""Fit two-class problems of any size, all together, by passes over cached blocks of their rows.
+
+In a pass every task adds up the gradients of its blocks, and only those sums travel. The blocks are an RDD of NumPy
+matrices, as in Spark's own iterative algorithms: a pass then needs no planning and no conversion.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+
+from sigwin.learning.hinge_solvers import GRADIENT, N_TOTALS, hinge_sums, solve_by_passes
+from sigwin.learning.profiles import TaskProfile
+from sigwin.learning.routing import Route, Unit, route
+from sigwin.operators.tree_reduce import fold, tree_reduce
+
+
+class _Block(NamedTuple):
+    """Rows of one class and fold, standardised as for the task's last split, and a row's weight in each split."""
+
+    task: str
+    class_no: int
+    row_weights: np.ndarray
+    features: np.ndarray
+
+
+class _Basis(NamedTuple):
+    """A task's principal axes: the variances along them, and per split the map from weights on them to blocks.
+
+    Turning the axes leaves the objective as it is, but lets the solver scale every axis on its own.
+    """
+
+    variances: np.ndarray
+    to_blocks: np.ndarray
+
+
+def fit_by_passes(
+    training: DataFrame,
+    profiles: Mapping[str, TaskProfile],
+    signs: Mapping[str, np.ndarray],
+    c_values: Sequence[float],
+    block_rows: int,
+    max_passes: int,
+) -> dict[str, np.ndarray]:
+    """By task, the weights (splits, values of C, problems, dims + 1) of the problems that ``signs`` describes."""
+    profiles = {task: profiles[task] for task in signs}
+    blocks = _blocks(training, profiles, signs, block_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _solve(blocks, _principal_bases(blocks, profiles), signs, c_values, max_passes)
+    finally:
+        blocks.unpersist()
+
+
+def _blocks(
+    training: DataFrame, profiles: Mapping[str, TaskProfile], signs: Mapping[str, np.ndarray], block_rows: int
+) -> RDD:
+    routes, next_unit = [], 0
+    for task, sides in signs.items():
+        for class_no in np.flatnonzero(sides.any(axis=0)):
+            n_units = math.ceil(profiles[task].class_sizes[class_no] / block_rows)
+            routes.append(Route(task, class_no, next_unit, n_units))
+            next_unit += n_units
+
+    def pack(rows: pa.Table) -> pa.Table:
+        unit = Unit.of(rows)
+        profile, common = profiles[unit.task], {"task": unit.task, "class_no": int(unit.classes[0])}
+        cells = ((unit.features - profile.mean[-1]) / profile.scale[-1]).astype(np.float32)
+        by_fold = {fold: cells[unit.folds == fold].tobytes() for fold in np.unique(unit.folds).tolist()}
+        return pa.Table.from_pylist([{**common, "fold": fold, "cells": own} for fold, own in by_fold.items()])
+
+    def unpack(packed: Row) -> tuple:
+        profile = profiles[packed.task]
+        row_weights = profile.class_weights[:, packed.class_no] * (profile.left_out != packed.fold)
+        features = np.frombuffer(packed.cells, np.float32).reshape(-1, profile.dims)
+        return packed.task, packed.class_no, row_weights, features
+
+    schema = "task string, class_no bigint, fold bigint, cells binary"
+    return route(training, profiles, routes).applyInArrow(pack, schema).rdd.map(unpack)
+
+
+def _add(left: dict, right: dict) -> dict:
+    return left | {key: left.get(key, 0) + value for key, value in right.items()}
+
+
+def _sum_over(blocks: RDD, term: Callable[[_Block], dict], total_bytes: int) -> dict:
+    """The sum, key by key, of what ``term`` gives for every block."""
+
+    def add_up(partition: Iterator[tuple]) -> list[dict]:
+        return fold((term(_Block(*fields)) for fields in partition), _add)
+
+    return tree_reduce(blocks.mapPartitions(add_up), _add, total_bytes)
+
+
+def _principal_bases(blocks: RDD, profiles: Mapping[str, TaskProfile]) -> dict[str, _Basis]:
+    def second_moments(block: _Block) -> dict:
+        return {block.task: block.row_weights.max() * (block.features.T @ block.features)}
+
+    totals = _sum_over(blocks, second_moments, sum(8 * profile.dims**2 for profile in profiles.values()))
+    bases = {}
+    for task, profile in profiles.items():
+        variances, axes = np.linalg.eigh(totals[task] / profile.class_sizes.sum())
+        maps = np.zeros((len(profile.left_out), profile.dims + 1, profile.dims + 1))
+        maps[:, :-1, :-1] = axes.T * (profile.scale[-1] / profile.scale)[:, None]
+        maps[:, :-1, -1] = (profile.mean[-1] - profile.mean) / profile.scale @ axes
+        maps[:, -1, -1] = 1
+        bases[task] = _Basis(variances.clip(0), maps[:, None])
+    return bases
+
+
+def _solve(
+    blocks: RDD, bases: dict[str, _Basis], signs: Mapping[str, np.ndarray], c_values: Sequence[float], max_passes: int
+) -> dict[str, np.ndarray]:
+    """The solver sees every combination of task, split, C and problem as one row of a matrix."""
+    shapes = {task: (len(basis.to_blocks), len(c_values), len(signs[task])) for task, basis in bases.items()}
+    ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
+
+    def by_task(rows: np.ndarray) -> dict[str, np.ndarray]:
+        return {task: part.reshape(*shapes[task], -1) for task, part in zip(shapes, np.split(rows, ends[:-1]))}
+
+    def one_pass(turned: np.ndarray, width: float) -> np.ndarray:
+        weights = {task: (part @ bases[task].to_blocks).astype(np.float32) for task, part in by_task(turned).items()}
+
+        def weighted_sums(block: _Block) -> dict:
+            sides = signs[block.task][:, block.class_no]
+            in_favour = weights[block.task][:, :, sides != 0] * sides[sides != 0, None]
+            costs = np.outer(block.row_weights, c_values)[..., None, None]
+            return {(block.task, block.class_no): hinge_sums(block.features, in_favour, width) * costs}
+
+        total = np.zeros((len(turned), turned.shape[1] + N_TOTALS))
+        for (task, class_no), sums in _sum_over(blocks, weighted_sums, 2 * total.nbytes).items():
+            sides = signs[task][:, class_no]
+            sums[..., GRADIENT] = sums[..., GRADIENT] * sides[sides != 0, None] @ bases[task].to_blocks.mT
+            by_task(total)[task][:, :, sides != 0] += sums
+        return total
+
+    variances = [np.tile(bases[task].variances, (math.prod(shape), 1)) for task, shape in shapes.items()]
+    solved = by_task(solve_by_passes(one_pass, np.concatenate(variances), max_passes))
+    return {task: turned @ bases[task].to_blocks[-1] for task, turned in solved.items()}

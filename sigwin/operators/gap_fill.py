@@ -69,6 +69,5 @@ def find_gaps(samples: DataFrame, settings: WindowSettings = WindowSettings()) -
     at_start, at_end = F.isnull("before"), F.isnull("after")
     kind = F.when(at_start & at_end, "whole").when(at_start, "leading").when(at_end, "trailing").otherwise("inner")
     interpolated = F.when(at_start | at_end, 0).otherwise(F.least("n_samples", F.lit(settings.max_interpolated)))
-    return map_windows(samples, settings, runs).select(
-        "window_uid", "first_row_no", "last_row_no", "n_samples", kind.alias("kind"), interpolated.alias("n_interpolated")
-    )
+    gaps = map_windows(samples, settings, runs)
+    return gaps.withColumns({"kind": kind, "n_interpolated": interpolated}).drop("before", "after")

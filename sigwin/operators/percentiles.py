@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sigwin.functions.scalars import is_finite
 from sigwin.operators.ordering import with_position
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 # Outliers lie more than this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
 

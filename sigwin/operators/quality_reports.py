@@ -41,12 +41,9 @@ def sweep_thresholds(samples: DataFrame, percents: Sequence[int], frame_counts:
 
     low_fraction = 100 * F.col("valid_count") < F.col("min_valid_percent") * F.col("orig_len")
     outcome = F.coalesce(first_drop_reason(low_fraction, F.col("min_valid_frames")), F.lit("kept"))
-    return (
-        shapes.unionByName(no_windows)
-        .select("*", each_pair)
-        .groupBy("min_valid_percent", "min_valid_frames")
-        .agg(*(F.sum(F.when(outcome == name, F.col("count")).otherwise(0)).alias(name) for name in ("kept", *DROP_REASONS)))
-    )
+    totals = [F.sum(F.col("count") * (outcome == name).cast("int")).alias(name) for name in ("kept", *DROP_REASONS)]
+    swept = shapes.unionByName(no_windows).select("*", each_pair)
+    return swept.groupBy("min_valid_percent", "min_valid_frames").agg(*totals)
 
 
 def subject_quality(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:

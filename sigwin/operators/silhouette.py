@@ -47,23 +47,33 @@ def _grid_cells(points: DataFrame) -> DataFrame:
     return materialize(cells.drop("ring", "sector").repartition(points.sparkSession.sparkContext.defaultParallelism))
 
 
+class _Groups:
+    """The cells of some groups of one label column."""
+
+    def __init__(self, cells: pd.DataFrame) -> None:
+        cells = cells.sort_values("group_label")
+        self.labels, self.starts = np.unique(cells.group_label, return_index=True)
+        self.x, self.y, self.blur = cells.x.to_numpy(), cells.y.to_numpy(), cells.blur.to_numpy()
+        self.share = (cells.n / cells.n_points).to_numpy()
+
+    def mean_distances(self, x: np.ndarray, y: np.ndarray, blur: np.ndarray) -> np.ndarray:
+        """From every given cell to every group. ``blur`` makes up for the spread of the points within a cell."""
+        squares = np.square(x - self.x) + np.square(y - self.y) + blur + self.blur
+        return np.add.reduceat(np.sqrt(squares) * self.share, self.starts, axis=1)
+
+
 def _distances_to(chunk: pd.DataFrame) -> Column:
     """A cell's mean distance to its ``own`` group and to the ``nearest`` other, among the groups in ``chunk``."""
-    targets = {}
-    for column_name, cells in chunk.sort_values("group_label").groupby("column_name"):
-        labels, starts = np.unique(cells.group_label, return_index=True)
-        arrays = [values.to_numpy() for values in (cells.x, cells.y, cells.blur, cells.n / cells.n_points)]
-        targets[column_name] = labels, starts, *arrays
+    by_column = {column_name: _Groups(cells) for column_name, cells in chunk.groupby("column_name")}
 
     @F.pandas_udf("own double, nearest double")
     def mean_distances(cells: pd.DataFrame) -> pd.DataFrame:
         own, nearest = np.full((2, len(cells)), np.inf)
         label, x, y, blur = (cells[name].to_numpy()[:, None] for name in ("group_label", "x", "y", "blur"))
-        for column_name, (labels, starts, other_x, other_y, other_blur, share) in targets.items():
-            indexes = np.flatnonzero(cells.column_name == column_name)
-            for part in np.array_split(indexes, min(len(indexes) * len(share) // _CACHED_DISTANCES, len(indexes)) + 1):
-                distances = np.sqrt(np.square(x[part] - other_x) + np.square(y[part] - other_y) + blur[part] + other_blur)
-                means, is_own = np.add.reduceat(distances * share, starts, axis=1), label[part] == labels
+        for column_name, groups in by_column.items():
+            rows, step = np.flatnonzero(cells.column_name == column_name), max(_CACHED_DISTANCES // len(groups.x), 1)
+            for part in (rows[start : start + step] for start in range(0, len(rows), step)):
+                means, is_own = groups.mean_distances(x[part], y[part], blur[part]), label[part] == groups.labels
                 own[part] = means.min(axis=1, where=is_own, initial=np.inf)
                 nearest[part] = means.min(axis=1, where=~is_own, initial=np.inf)
         return pd.DataFrame({"own": own, "nearest": nearest})
@@ -82,7 +92,7 @@ def silhouettes(points: DataFrame, max_broadcast_cells: int = MAX_BROADCAST_CELL
     for number in range(n_chunks):
         chunk = cells.where(F.pmod(F.xxhash64(*_GROUP), F.lit(n_chunks)) == number).toArrow().to_pandas()
         so_far = (materialize(measured) if number else measured).withColumn("found", _distances_to(chunk))
-        measured = so_far.withColumns({name: F.least(name, f"found.{name}") for name in ("own", "nearest")}).drop("found")
+        measured = so_far.withColumns({name: F.least(name, f"found.{name}") for name in ("own", "nearest")})
 
     # Distances that are mere rounding errors of the coordinates count as zero.
     silhouette = """CASE

@@ -81,8 +81,9 @@ def label_trials(trials: DataFrame, participants: DataFrame | None, tasks: Seque
 
 def register_gaps(trials: DataFrame, participants: DataFrame) -> DataFrame:
     """The viewers whose trials the age or sex task has to leave out, with the reason and the number of trials."""
-    viewers = trials.where(F.col("corpus").isin(*TASKS["sex"].corpora)).groupBy("subj").agg(F.count("*").alias("n_trials"))
-    gaps = _with_register(viewers, participants).where(F.isnull(F.expr(TASKS["sex"].label)))
+    task = TASKS["sex"]
+    viewers = trials.where(F.col("corpus").isin(*task.corpora)).groupBy("subj").agg(F.count("*").alias("n_trials"))
+    gaps = _with_register(viewers, participants).where(F.isnull(F.expr(task.label)))
     problem = F.when(F.isnull("entry_no"), "not_registered").otherwise("no_valid_sex_code")
     return gaps.select("subj", problem.alias("problem"), "n_trials")
 
@@ -95,7 +96,9 @@ def training_rows(labelled: DataFrame) -> DataFrame:
 def class_weights(labelled: DataFrame) -> DataFrame:
     """Per task and training label, its trials and the weight that makes all the task's classes count the same."""
     classes = training_rows(labelled).groupBy("task_name", "label").agg(F.count("*").alias("class_trials"))
-    totals = classes.groupBy("task_name").agg(F.sum("class_trials").alias("task_trials"), F.count("*").alias("n_classes"))
+    totals = classes.groupBy("task_name").agg(
+        F.sum("class_trials").alias("task_trials"), F.count("*").alias("n_classes")
+    )
     return classes.join(F.broadcast(totals), "task_name").withColumn(
         "weight", F.col("task_trials") / (F.col("n_classes") * F.col("class_trials"))
     )

@@ -154,7 +154,9 @@ def stacked_signals(signals: Sequence[str]) -> Column:
 def screen_fractions(positions: Column) -> Column:
     """Prepared positions as one ``(x, y)`` point per time step, in fractions of the standard screen."""
     width, height = STANDARD_SCREEN
-    return F.zip_with(positions[0], positions[1], lambda x, y: F.struct((x / width).alias("x"), (y / height).alias("y")))
+    return F.zip_with(
+        positions[0], positions[1], lambda x, y: F.struct((x / width).alias("x"), (y / height).alias("y"))
+    )
 
 
 def fill_trial_gaps(trials: DataFrame) -> DataFrame:

@@ -4,23 +4,27 @@ A *complete* vector is one whose values are all finite.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwin.functions.arrays import all_finite, euclidean_norm, let
+from sigwin.functions.arrays import all_finite, array_literal, euclidean_norm, let
 from sigwin.functions.arrow import to_matrix
 from sigwin.functions.scalars import finite_or_null, is_finite
-from sigwin.operators.percentiles import fences, ranked_values
+from sigwin.operators.percentiles import QUARTILES, fences, ranked_values
 from sigwin.operators.sketches import approximate_quantiles
 from sigwin.operators.wide import FAMILIES, as_array, family_columns
-from sigwin.runtime import broadcast_if_small, materialize
+from sigwin.runtime import broadcast_if_small, collect_bounded, materialize
 
 # The families that make up a stored window's vector, in order.
 WINDOW_FAMILIES = ("z_pos", "z_vel")
 
+MAX_SCALED_GROUPS = 64
+
 
 def stored_vectors(table: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of a wide embedding table, and its position and velocity values joined as the array ``z``."""
@@ -123,19 +127,27 @@ def dimension_moments(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def standardize(vectors: DataFrame) -> DataFrame:
-    """Add ``z_scaled`` to complete vectors: mean 0 and population deviation 1 per dimension, 0 where it is constant."""
-    stats = sorted(dimension_moments(vectors).collect(), key=lambda row: row.dim)
-    mean = F.lit(np.array([row.z_mean for row in stats], float))
-    scale = F.lit(np.array([row.z_std or 1.0 for row in stats], float))
-    return vectors.withColumn("z_scaled", F.transform("z", lambda value, dim: (value - mean[dim]) / scale[dim]))
+def standardize(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``z_scaled`` to complete vectors: mean 0 and population deviation 1 per dimension, 0 where it is constant.
+
+    With ``by``, each of a few groups is scaled on its own.
+    """
+    scaling = F.array("dim", "z_mean", F.expr("if(z_std > 0, z_std, 1)"))
+    by_group = dimension_moments(vectors, by).groupBy(*by).agg(F.sort_array(F.collect_list(scaling)))
+    scaled = F.lit(None).cast("array<double>")
+    for *group, dims in collect_bounded(by_group, MAX_SCALED_GROUPS, "groups to standardise"):
+        _, mean, scale = map(array_literal, np.reshape(dims, (-1, 3)).T)
+        in_group = reduce(and_, (F.col(name) == value for name, value in zip(by, group)), F.lit(True))
+        scaled = F.when(in_group, F.transform("z", lambda v, dim: (v - mean[dim]) / scale[dim])).otherwise(scaled)
+    return vectors.withColumn("z_scaled", scaled)
 
 
 def latent_statistics(vectors: DataFrame) -> DataFrame:
     """:func:`dimension_moments` of all vectors, with the mean of the means and of the deviations in every row."""
-    per_dim = F.struct("dim", "n", "z_mean", "z_std")
     overall = dimension_moments(vectors).agg(
-        F.collect_list(per_dim).alias("dims"), F.avg("z_mean").alias("mean_of_means"), F.avg("z_std").alias("mean_of_stds")
+        F.collect_list(F.struct("dim", "n", "z_mean", "z_std")).alias("dims"),
+        F.avg("z_mean").alias("mean_of_means"),
+        F.avg("z_std").alias("mean_of_stds"),
     )
     return overall.select(F.inline("dims"), "mean_of_means", "mean_of_stds")
 
@@ -148,7 +160,7 @@ def dimension_fences(vectors: DataFrame, dims: int) -> DataFrame:
             if len(finite := values[np.isfinite(values)]):
                 yield (dim,), finite
 
-    quartiles = approximate_quantiles(vectors.select("z"), by_dimension, "dim int", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    quartiles = approximate_quantiles(vectors.select("z"), by_dimension, "dim int", QUARTILES)
     lower, upper = fences(F.col("p25"), F.col("p75"))
     # Sketches depend on how the rows are batched; storing them keeps the counts true to the fences shown.
     bounds = materialize(quartiles.drop("max_value").withColumns({"lower_fence": lower, "upper_fence": upper}))
@@ -163,7 +175,8 @@ def eta_squared(labelled: DataFrame) -> DataFrame:
     It is null for fewer than three rows and for a constant dimension. The vectors are read once.
     """
     key = ["column_name", "dim"]
-    groups = materialize(dimension_moments(labelled, ["column_name", "group_label"]).select(*key, "n", "z_mean", "z_std"))
+    moments = dimension_moments(labelled, ["column_name", "group_label"])
+    groups = materialize(moments.select(*key, "n", "z_mean", "z_std"))
     overall = groups.groupBy(key).agg(F.expr("sum(n * z_mean) / sum(n) AS overall"))
     between, within = "sum(n * pow(z_mean - overall, 2))", "sum(n * z_std * z_std)"
     defined = "sum(n) >= 3 AND (max(z_std) > 0 OR min(z_mean) < max(z_mean))"

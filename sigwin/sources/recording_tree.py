@@ -73,7 +73,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     def entry(file_path: str) -> dict:
         info = filesystem.get_file_info(f"{base}/{file_path}")
         footer = _footer(filesystem, info.path) if file_path.endswith(RECORDING_SUFFIX) else None
-        return {"file_path": file_path, "size_bytes": info.size or 0, "modified_at": _modified_at(info), "footer": footer}
+        return dict(zip(listing_schema.names, (file_path, info.size or 0, _modified_at(info), footer)))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder, with its declared schema; or the table ``<name>`` that a job left there."""
+    """The table ``<name>.parquet`` of a folder, with its declared schema; or a job's table ``<name>`` there."""
     if Files(spark).exists(f"{data_dir}/{name}"):
         return read_path(spark, f"{data_dir}/{name}")
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read

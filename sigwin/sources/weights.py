@@ -39,7 +39,7 @@ def load_tensors(weights: DataFrame, *models: str) -> list[Tensors]:
         raise ValueError(f"Expected at most {MAX_TENSORS} tensors in {', '.join(models)}.")
 
     found = {model: _ModelTensors(model) for model in models}
-    for tensor, shape, values in zip(*(to_values(column.combine_chunks()) for column in table.columns)):
+    for tensor, shape, values in zip(*map(to_values, table.columns)):
         model, _, name = tensor.partition(".")
         found[model][name] = values.reshape(shape).copy()
     if absent := [model for model in models if not found[model]]:

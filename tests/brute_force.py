@@ -56,7 +56,9 @@ def positions(trial: dict, corpus: dict | None, rate: int, seconds: int | None,
         if capped:
             values[finite & (values > edge)] = edge
         values = fill(values) * 35 / (corpus.get("px_per_dva") or 35)
-        axes.append(values[:: hz // rate] if hz - rate > 10 else spline(values, rate // hz) if rate - hz > 10 else values)
+        if hz - rate > 10:
+            values = values[:: hz // rate]
+        axes.append(spline(values, rate // hz) if rate - hz > 10 else values)
     return None if seconds and len(axes[0]) > seconds * rate else np.array(axes)
 
 
@@ -70,7 +72,8 @@ def prepare(trials: list[dict], corpora: list[dict], rate: int = 500, seconds: i
     for trial in trials:
         capped, free = (positions(trial, by_name.get(trial["corpus"]), rate, seconds, cap) for cap in (True, False))
         if capped is not None:
-            pos, vel = (pad(signal, seconds and seconds * rate) for signal in (capped, abs(np.diff(free)) * rate / 1000))
+            length = seconds and seconds * rate
+            pos, vel = pad(capped, length), pad(abs(np.diff(free)) * rate / 1000, length)
             prepared.append({**trial, "n_samples": capped.shape[1], "pos": pos, "vel": vel})
     return prepared
 
@@ -122,7 +125,9 @@ def encode(model: dict, signal: np.ndarray, heads: str = "hierarchical", causal:
 
 def reconstruction_loss(model: dict, signal: np.ndarray, shown: np.ndarray | None = None) -> float:
     levels = dict(zip(("dec1", "dec3"), np.split(encode(model, signal), 2)))
-    added = {name: (model[f"{name}.proj.weight"] @ z + model[f"{name}.proj.bias"])[:, None] for name, z in levels.items()}
+    added = {
+        name: (model[f"{name}.proj.weight"] @ z + model[f"{name}.proj.bias"])[:, None] for name, z in levels.items()
+    }
     return float(np.square(_blocks(model, "dec", signal if shown is None else shown, True, added)[-1] - signal).sum())
 
 
@@ -146,12 +151,14 @@ def svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarra
     while (gap := dual @ surplus + room @ shortfall) > 1e-7 * (penalty @ weights**2 / 2 + costs @ shortfall):
         aim, give = 0.075 * gap / len(signs), 1 / (shortfall / room + surplus / dual)
         pull = 1 - rows @ weights - aim / room + aim / dual
-        move = np.linalg.solve(np.diag(penalty) + rows.T * give @ rows, rows.T @ (dual + give * pull) - penalty * weights)
+        curvature = np.diag(penalty) + rows.T * give @ rows
+        move = np.linalg.solve(curvature, rows.T @ (dual + give * pull) - penalty * weights)
         change = give * (pull - rows @ move)
         values = np.array([dual, room, surplus, shortfall])
-        steps = [change, -change, (aim - surplus * change) / dual - surplus, (aim + shortfall * change) / room - shortfall]
-        length = 0.99 / max((-np.array(steps) / values).max(), 0.99)
-        weights, (dual, room, surplus, shortfall) = weights + length * move, values + length * np.array(steps)
+        slacks = (aim - surplus * change) / dual, (aim + shortfall * change) / room
+        steps = np.array([dual + change, room - change, *slacks]) - values
+        length = 0.99 / max((-steps / values).max(), 0.99)
+        weights, (dual, room, surplus, shortfall) = weights + length * move, values + length * steps
     return np.r_[span @ weights[:-1], weights[-1]]
 
 

@@ -33,7 +33,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def window(window_id: float | None, x: Sequence, y: Sequence = (), t: Sequence = (), first_row: int = 0, **columns) -> list[dict]:
+def window(
+    window_id: float | None, x: Sequence, y: Sequence = (), t: Sequence = (), first_row: int = 0, **columns
+) -> list[dict]:
     """The samples of one window; by default y equals x and the clock ticks every 16 ms."""
     stamps = t or [16.0 * (first_row + index) for index in range(len(x))]
     common = {"subject": "s", "source_file": "a.parquet", "window_id": window_id, "received_at": NOON, **columns}

@@ -35,7 +35,9 @@ def examples(spark, **tasks):
         for name, (features, labels) in tasks.items()
         for number, (vector, label) in enumerate(zip(features, labels))
     ]
-    return small_table(spark, rows, "task_name string, example_id bigint, label string, split string, features array<double>")
+    return small_table(
+        spark, rows, "task_name string, example_id bigint, label string, split string, features array<double>"
+    )
 
 
 def assert_accuracy_is_that_of_exact_fits(score, features, labels):
@@ -94,7 +96,8 @@ def test_further_tasks_and_classifiers_plug_in(spark):
 
     trials = spark.range(12).selectExpr("id AS trial_id", "'own' AS corpus", "'v' AS subj", "array(double(id)) AS z")
     task = Task("late", ("own",), label="trial_id >= 8", n_folds=2)
-    assert evaluation.evaluate_trials(trials, None, [task], Commonest()).scores().first().accuracy == pytest.approx(2 / 3)
+    scores = evaluation.evaluate_trials(trials, None, [task], Commonest()).scores()
+    assert scores.first().accuracy == pytest.approx(2 / 3)
 
 
 def test_top_features_are_ranked_by_signed_coefficients(spark):
@@ -109,9 +112,23 @@ def test_top_features_are_ranked_by_signed_coefficients(spark):
 
 @pytest.mark.parametrize("name", ["labels", "class_weights", "stratified_folds", "one_hot_targets", "chance_baseline"])
 def test_unusual_viewers_give_what_sql_gives(spark, tmp_path, name):
-    viewers = [("faces", "test-a"), ("faces", "pretest"), ("scenes", "é"), ("scenes", "Z"), ("pictures", "p"), ("pilot", "x")]
+    viewers = [
+        ("faces", "test-a"),
+        ("faces", "pretest"),
+        ("scenes", "é"),
+        ("scenes", "Z"),
+        ("pictures", "p"),
+        ("pilot", "x"),
+    ]
     viewers += [("sessions", subj) for subj in "aaaaaaabbbcd"]
-    register = [(1, "a", 20, 1), (5, "a", None, 0), (2, "b", 22, 9), (3, "c", 17, 1), (4, None, 20, 1), (6, "d ", 20, 1)]
+    register = [
+        (1, "a", 20, 1),
+        (5, "a", None, 0),
+        (2, "b", 22, 9),
+        (3, "c", 17, 1),
+        (4, None, 20, 1),
+        (6, "d ", 20, 1),
+    ]
     data = write_tables(
         tmp_path,
         trials=[trial(number, own, subj=subj) for number, (own, subj) in enumerate(viewers)],
@@ -125,7 +142,10 @@ def test_viewers_that_the_register_lacks_are_reported(spark, tmp_path, out):
     register = [{"entry_no": 1, "subj": "a", "sex": 1}, {"entry_no": 2, "subj": "b", "sex": 9}]
     trials = [trial(number, "sessions", subj=subj) for number, subj in enumerate("abcc")]
     classification.task_labels(spark, write_tables(tmp_path, trials=trials, participants=register), out)
-    assert sorted(read_report(spark, out, "register_gaps").collect()) == [("b", "no_valid_sex_code", 1), ("c", "not_registered", 2)]
+    assert sorted(read_report(spark, out, "register_gaps").collect()) == [
+        ("b", "no_valid_sex_code", 1),
+        ("c", "not_registered", 2),
+    ]
 
 
 def task_data(data_dir, vectors, task, split="train"):
@@ -153,7 +173,9 @@ def test_evaluations_reach_the_accuracy_of_exact_fits(spark, data_dir, query, re
 def test_single_corpora_are_evaluated_at_their_own_rate(spark, data_dir):
     model = brute_force.tensors(data_dir, "vel")
     for task, score in by_key(classification.evaluate_velocity_by_corpus(spark, data_dir), "task_name").items():
-        prepared = [row for row in brute_force.prepared_trials(data_dir, score["rate"]) if row["corpus"] == score["corpus"]]
+        prepared = [
+            row for row in brute_force.prepared_trials(data_dir, score["rate"]) if row["corpus"] == score["corpus"]
+        ]
         vectors = {row["trial_id"]: {"z": brute_force.encode(model, row["vel"])} for row in prepared}
         assert_accuracy_is_that_of_exact_fits(score, *task_data(data_dir, vectors, task))
 
@@ -163,8 +185,11 @@ def test_reports_of_an_evaluation_agree_with_the_separate_queries(spark, data_di
     top = rows_of(classification.task_top_features(spark, data_dir))
     assert len(top) == 51 * sum(score["status"] == "scored" for score in scores.values())
     assert_same_rows(read_report(spark, out, "top_features"), top)
-    assert_same_rows(read_report(spark, out, "feature_groups"), classification.feature_group_importance(spark, data_dir))
-    assert sum(row.n for row in read_report(spark, out, "class_counts").collect()) == sum(s["n_trials"] for s in scores.values())
+    assert_same_rows(
+        read_report(spark, out, "feature_groups"), classification.feature_group_importance(spark, data_dir)
+    )
+    counted = read_report(spark, out, "class_counts").groupBy("task_name").sum("n")
+    assert dict(counted.collect()) == {task: score["n_trials"] for task, score in scores.items()}
 
 
 def test_held_out_trials_are_identified_as_by_an_exact_refit(spark, data_dir):
@@ -190,14 +215,18 @@ def test_sleep_feedback_is_predicted_as_by_exact_fits(spark, data_dir):
     if rows:
         features, labels = (np.array([row[name] for row in rows]) for name in ("z", "sleep_feedback"))
         accuracies = dict(sorted((row.fold, row.fold_accuracy) for row in found))
-        assert list(accuracies.values()) == pytest.approx(brute_force.fold_accuracies(features, labels, 5, 0.1), abs=0.03)
+        assert list(accuracies.values()) == pytest.approx(
+            brute_force.fold_accuracies(features, labels, 5, 0.1), abs=0.03
+        )
 
 
 def assert_near_the_minimum(model, features, subjects):
     signs = np.where(subjects == model.subject, 1.0, -1.0)
     problem = brute_force.standardize(features, features), signs, 0.1 * len(signs) / (len(signs) + signs * signs.sum())
     assert (model.n_rows, model.n_positive) == (len(signs), np.unique(subjects, return_counts=True)[1].max())
-    assert model.objective == pytest.approx(brute_force.svm_objective(*problem, np.r_[model.coefficients, model.intercept]))
+    assert model.objective == pytest.approx(
+        brute_force.svm_objective(*problem, np.r_[model.coefficients, model.intercept])
+    )
     assert model.objective <= 1.04 * brute_force.svm_objective(*problem, brute_force.svm(*problem))
 
 
@@ -220,7 +249,9 @@ def test_supervised_baselines_learn_from_signals_and_ignore_held_out_labels(spar
     def prepared(held_out_names):
         random = np.random.default_rng(0)
         viewers = [("calm", 1), ("shaky", 4)] * 12 + list(zip(held_out_names, (1, 4)))
-        rows = [trial(no, "faces", 500 + random.normal(0, size, 300), subj=subj) for no, (subj, size) in enumerate(viewers)]
+        rows = [
+            trial(no, "faces", 500 + random.normal(0, size, 300), subj=subj) for no, (subj, size) in enumerate(viewers)
+        ]
         return accepted(prepare_trials(table(spark, "trials", rows), table(spark, "corpora", [corpus("faces", 500)])))
 
     task, signals = TASKS["identity_faces"], ["pos", "vel"]
@@ -246,8 +277,12 @@ def test_supervised_baselines_beat_guessing_on_the_tables(spark, data_dir):
 
 def test_layouts_keep_clusters_together_with_few_landmarks(spark):
     features, labels = blobs([150, 150, 100], spread=0.1, dims=10)
-    rows = examples(spark, large=(features, labels), small=(features[:40], labels[:40]), single=(features[:1], labels[:1]))
-    laid_out = neighbor_layout(rows.withColumnRenamed("features", "z"), "task_name", "example_id", LayoutSettings(landmarks=120))
+    rows = examples(
+        spark, large=(features, labels), small=(features[:40], labels[:40]), single=(features[:1], labels[:1])
+    )
+    laid_out = neighbor_layout(
+        rows.withColumnRenamed("features", "z"), "task_name", "example_id", LayoutSettings(landmarks=120)
+    )
     maps = dict(list(laid_out.toPandas().groupby("task_name")))
     assert {task: len(points) for task, points in maps.items()} == {"large": 400, "small": 40, "single": 1}
     for points in (maps["large"], maps["small"]):

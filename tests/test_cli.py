@@ -17,7 +17,9 @@ def run(command):
 
 
 def test_from_a_tree_of_recordings_to_an_inspected_export(spark, tiny_dir, tmp_path, out, capsys):
-    recording = pa.table(dict(zip(TRACKER_COLUMNS, ([1] * 40 + [2] * 10, range(0, 800, 16), wandering(50), wandering(50)))))
+    recording = pa.table(
+        dict(zip(TRACKER_COLUMNS, ([1] * 40 + [2] * 10, range(0, 800, 16), wandering(50), wandering(50))))
+    )
     for subject in "ab":
         (tmp_path / "tree" / subject / "tracker").mkdir(parents=True)
         pq.write_table(recording, tmp_path / "tree" / subject / "tracker" / "one.parquet")

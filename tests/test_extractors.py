@@ -24,11 +24,24 @@ def test_scene_files_are_read_by_their_own_header(spark):
         ("v", "BLANK/b.bmp", "Blank_free-viewing", [], []),
     ]
     reasons = {path.split("_")[1]: reason for path, reason in rejected(screened, ["file_path"]).collect()}
-    assert reasons == {"5": "bad_file_name", "6": "bad_file_name", "7": "missing_eye_columns", "8": "missing_eye_columns"}
+    assert reasons == {
+        "5": "bad_file_name",
+        "6": "bad_file_name",
+        "7": "missing_eye_columns",
+        "8": "missing_eye_columns",
+    }
 
 
 def test_face_lines_alternate_x_and_y_from_their_minimum(spark):
-    lines = ["u1,true, -3,10,1, 12,0\r", " ", "u2,false", "u3,false,1", "u4,true,1,lost", "u5,true,1,2,", "u6,true,1,1e999"]
+    lines = [
+        "u1,true, -3,10,1, 12,0\r",
+        " ",
+        "u2,false",
+        "u3,false,1",
+        "u4,true,1,lost",
+        "u5,true,1,2,",
+        "u6,true,1,1e999",
+    ]
     rows = [
         {"file_path": path, "line_no": number, "line_text": text}
         for path in ("b/test.csv", "b/notes.csv")
@@ -46,7 +59,12 @@ def test_only_natural_pictures_at_full_resolution_count(spark):
     rows = [{"file_path": path, "eye_data": samples} for path in ("v/a_512.mat.bak", *skipped)]
     screened = extractors.extract_pictures(table(spark, "picture_files", [*rows, {"file_path": "v/b_512.mat"}]))
     (found,) = accepted(screened).collect()
-    assert (found.stim, found.x[:3], found.y[:3], len(found.x)) == ("a_512.jpeg.bak", [None, -4, 1], [None, None, 2], 720)
+    assert (found.stim, found.x[:3], found.y[:3], len(found.x)) == (
+        "a_512.jpeg.bak",
+        [None, -4, 1],
+        [None, None, 2],
+        720,
+    )
     assert rejected(screened, ["file_path"]).collect() == [("v/b_512.mat", "no_data")]
 
 

@@ -51,7 +51,9 @@ def test_every_gradient_matches_finite_differences(model):
     for name, gradient in gradients.items():
         nudge = random.normal(0, 1e-7, gradient.shape)
         up, down = (
-            brute_force.reconstruction_loss(model | {name: model[name] + step}, signal, shown) for step in (nudge, -nudge)
+            brute_force.reconstruction_loss(
+                model | {name: model[name] + step}, signal, shown
+            ) for step in (nudge, -nudge)
         )
         assert abs((gradient * nudge).sum() - (up - down) / 2) <= 1e-10 * np.linalg.norm(gradient), name
 

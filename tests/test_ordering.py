@@ -44,10 +44,16 @@ def test_positions_have_no_gaps(skewed):
 
 
 def test_percentiles_are_exact_with_ties_and_unusable_values(spark):
-    values = {"tied": [5.0] * 400 + np.random.default_rng(0).normal(5, 2, 300).tolist(), "one": [3.0], "two": [1.0, 2.0]}
+    values = {
+        "tied": [5.0] * 400 + np.random.default_rng(0).normal(5, 2, 300).tolist(),
+        "one": [3.0],
+        "two": [1.0, 2.0],
+    }
     rows = [(key, value) for key, finite in values.items() for value in [*finite, None, NAN, INF]]
     levels = {"low": 0.0, "p10": 0.1, "median": 0.5, "p995": 0.995, "high": 1.0}
-    found = by_key(exact_percentiles(small_table(spark, rows, "key string, value double"), ["key"], "value", levels), "key")
+    found = by_key(
+        exact_percentiles(small_table(spark, rows, "key string, value double"), ["key"], "value", levels), "key"
+    )
     for key, finite in values.items():
         assert [found[key][name] for name in levels] == pytest.approx(np.quantile(finite, list(levels.values())))
 

@@ -16,7 +16,10 @@ def listing(spark):
     paths = ["a/tracker/rec_2.parquet", "a/tracker/rec_10.parquet", "a/tracker/rec_10.parquet", "a/tracker/.h.parquet"]
     strays = ["a/tracker/old/x.parquet", "a/Tracker/x.parquet", "a/tracker/X.PARQUET", "b/notes.txt", "c.parquet"]
     rows = [listed(path) for path in paths + strays]
-    rows += [listed("d/tracker/cut.parquet", None), listed("d/tracker/case.parquet", ["9", "timestamp", "window_id", "1"])]
+    rows += [
+        listed("d/tracker/cut.parquet", None),
+        listed("d/tracker/case.parquet", ["9", "timestamp", "window_id", "1"]),
+    ]
     return table(spark, "recording_files", rows)
 
 

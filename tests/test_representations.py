@@ -42,7 +42,13 @@ def test_trial_vectors_and_their_statistics(spark, data_dir):
     overall = {"mean_of_means": z.mean(), "mean_of_stds": z.std(axis=0).mean()}
     groups = np.repeat(["vel-2", "vel-1", "pos-2", "pos-1"], 64)
     stats = [
-        {"dim": dim, "feature_group": groups[dim], "n_trials": len(z), "z_mean": values.mean(), "z_std": values.std()} | overall
+        {
+            "dim": dim,
+            "feature_group": groups[dim],
+            "n_trials": len(z),
+            "z_mean": values.mean(),
+            "z_std": values.std(),
+        } | overall
         for dim, values in enumerate(z.T)
     ]
     assert_same_rows(representations.latent_dimension_stats(spark, data_dir), stats, TOLERANCE)
@@ -59,7 +65,12 @@ def test_whole_trials_are_encoded_over_their_own_length(spark, data_dir):
 
 def test_causal_multiscale_vectors(spark, data_dir):
     expected = [
-        pick(trial, "trial_id", "corpus", z=brute_force.encode(model(data_dir, "multi"), trial["vel"], "multiscale", True))
+        pick(
+            trial,
+            "trial_id",
+            "corpus",
+            z=brute_force.encode(model(data_dir, "multi"), trial["vel"], "multiscale", True),
+        )
         for trial in brute_force.prepared_trials(data_dir)
     ]
     assert_same_rows(representations.causal_multiscale_representations(spark, data_dir), expected, TOLERANCE)
@@ -85,7 +96,9 @@ def test_reconstruction_losses(spark, data_dir):
         for start, part in parts.items()
     ]
     mean = {"mean_loss": np.mean([row["loss"] for row in expected])}
-    assert_same_rows(representations.slice_reconstruction_loss(spark, data_dir), [row | mean for row in expected], TOLERANCE)
+    assert_same_rows(
+        representations.slice_reconstruction_loss(spark, data_dir), [row | mean for row in expected], TOLERANCE
+    )
 
 
 @pytest.fixture(scope="module")

@@ -86,4 +86,6 @@ def test_slices_are_reused_per_setting_unless_their_build_was_stopped(spark, out
     assert store(2, overlap) == [2] * 8
     assert store(3, disjoint) == [3] * 2
     assert store(4, overlap) == [2] * 8
-    assert trial_stores.slice_store(spark, out, overlap).quarantined(["own"]).collect() == [(9, "own", "no_finite_values")]
+    assert trial_stores.slice_store(spark, out, overlap).quarantined(["own"]).collect() == [
+        (9, "own", "no_finite_values")
+    ]

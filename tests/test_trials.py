@@ -30,7 +30,9 @@ ODD_TRIALS = [
 
 
 def columns(rows, *names, **derived):
-    return [{**{name: row[name] for name in names}, **{name: get(row) for name, get in derived.items()}} for row in rows]
+    return [
+        {**{name: row[name] for name in names}, **{name: get(row) for name, get in derived.items()}} for row in rows
+    ]
 
 
 def test_unusable_trials_are_told_apart_and_the_others_prepared(spark):
@@ -64,7 +66,11 @@ def test_prepared_positions_and_their_quarantine(spark, data_dir, out):
 
 
 def test_prepared_velocities(spark, data_dir):
-    derived = {"n_values": lambda row: row["n_samples"] - 1, "vx": lambda row: row["vel"][0], "vy": lambda row: row["vel"][1]}
+    derived = {
+        "n_values": lambda row: row["n_samples"] - 1,
+        "vx": lambda row: row["vel"][0],
+        "vy": lambda row: row["vel"][1],
+    }
     expected = columns(brute_force.prepared_trials(data_dir), "trial_id", "corpus", **derived)
     assert_same_rows(trials.prepare_velocity_trials(spark, data_dir), expected)
 
@@ -96,7 +102,9 @@ def test_upsampled_trials_follow_the_spline(spark, data_dir):
 
 def test_the_first_slice_is_always_kept_and_later_ones_if_half_full(spark):
     rows = [trial(length, "own", range(length)) for length in (1, 29, 30)]
-    prepared = prepare_trials(table(spark, "trials", rows), table(spark, "corpora", [corpus("own", 10)]), TrialSettings(10, None))
+    prepared = prepare_trials(
+        table(spark, "trials", rows), table(spark, "corpora", [corpus("own", 10)]), TrialSettings(10, None)
+    )
     sliced = slice_trials(accepted(prepared), SliceSettings("pos", "disjoint", 10))
     assert sorted(sliced.select("trial_id", "slice_start", "n_values").collect()) == [
         (1, 0, 1),
@@ -109,10 +117,14 @@ def test_the_first_slice_is_always_kept_and_later_ones_if_half_full(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_fifty_slices_of_every_larger_corpus_are_held_out(spark):
     keys = spark.range(401).selectExpr(
-        "id DIV 3 AS trial_id", "int(id % 3) AS slice_start", "CASE WHEN id < 50 THEN 'a' WHEN id < 101 THEN 'b' ELSE 'c' END AS corpus"
+        "id DIV 3 AS trial_id",
+        "int(id % 3) AS slice_start",
+        "CASE WHEN id < 50 THEN 'a' WHEN id < 101 THEN 'b' ELSE 'c' END AS corpus",
     )
     indexed = sorted(index_slices(keys).collect())
-    assert [row.sample_id for row in indexed] == [f"{name}|{no}" for name, n in (("a", 50), ("b", 51), ("c", 300)) for no in range(n)]
+    assert [row.sample_id for row in indexed] == [
+        f"{name}|{no}" for name, n in (("a", 50), ("b", 51), ("c", 300)) for no in range(n)
+    ]
     held_out = [row for row in indexed if row.split == "val"]
     assert [row.corpus for row in held_out] == ["b"] * 50 + ["c"] * 50
     assert 60 < np.mean([row.trial_id for row in held_out[50:]]) < 105

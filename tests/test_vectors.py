@@ -45,7 +45,12 @@ def test_projection_and_explained_variance(spark, data_dir, plane):
     assert_matches(vectors.vector_pca_projection(spark, data_dir), plane)
     variances = np.linalg.eigvalsh(np.cov(plane.filter(regex="^z_").T))[::-1]
     shares = 100 * variances / variances.sum()
-    expected = {"component": range(1, 257), "eigenvalue": variances, "explained_pct": shares, "cumulative_pct": shares.cumsum()}
+    expected = {
+        "component": range(1, 257),
+        "eigenvalue": variances,
+        "explained_pct": shares,
+        "cumulative_pct": shares.cumsum(),
+    }
     assert_matches(vectors.vector_explained_variance(spark, data_dir), pd.DataFrame(expected))
 
 
@@ -93,7 +98,15 @@ def probe_column(inliers, name):
         if label.nunique() > 1 and label.value_counts().min() >= 15:
             silhouette = brute_force.silhouettes(rows[["pc1", "pc2"]].to_numpy(), label).mean()
     score = None if kind == "insufficient" else max(map(abs, effects))
-    return [len(rows), round(100 * len(rows) / len(inliers), 2), rows[name].nunique(), kind, groups, *effects, score], silhouette
+    return [
+        len(rows),
+        round(100 * len(rows) / len(inliers), 2),
+        rows[name].nunique(),
+        kind,
+        groups,
+        *effects,
+        score,
+    ], silhouette
 
 
 def test_the_probe_scores_every_label(spark, data_dir, inliers, out):
@@ -141,13 +154,17 @@ def test_scatter_is_exact_despite_a_huge_mean_and_many_partitions(spark):
 
 
 def test_constant_dimensions_have_no_scale_effect_or_correlation(spark):
-    table = archive(spark, np.column_stack([[0.1] * 6, [1.0, 1, 2, 2, 5, 9]]), time=[1, 1, 2, 3, 4, None]).repartition(3)
+    table = archive(
+        spark, np.column_stack([[0.1] * 6, [1.0, 1, 2, 2, 5, 9]]), time=[1, 1, 2, 3, 4, None]
+    ).repartition(3)
     complete = vector_stats.complete_vectors(table, "time")
     assert {row.z_scaled[0] for row in vector_stats.standardize(complete).collect()} == {0}
     grouped = complete.selectExpr("'c' AS column_name", "z[1] AS group_label", "z")
     assert {row.dim: row.eta_squared for row in vector_stats.eta_squared(grouped).collect()} == {0: None, 1: 1}
     rho = np.corrcoef([1.5, 1.5, 3.5, 3.5, 5], [1.5, 1.5, 3, 4, 5])[0, 1]
-    assert sorted(vector_stats.rank_correlations(complete, "time").collect()) == [(0, 5, None), (1, 5, pytest.approx(rho))]
+    assert sorted(
+        vector_stats.rank_correlations(complete, "time").collect()
+    ) == [(0, 5, None), (1, 5, pytest.approx(rho))]
 
 
 @pytest.mark.parametrize("values", [np.linspace(0.1, 0.7, 61), np.full(3, 2.0)], ids=["on_the_edges", "all_equal"])
@@ -160,7 +177,9 @@ def test_histograms_agree_with_numpy(spark, values):
 
 def test_rare_values_merge_with_a_real_other(spark):
     words = ["fine"] * 15 + ["Other"] * 15 + ["Fine"] * 14 + [None] * 6
-    table = small_table(spark, [(word, 9.0 + number % 25) for number, word in enumerate(words)], "word string, number double")
+    table = small_table(
+        spark, [(word, 9.0 + number % 25) for number, word in enumerate(words)], "word string, number double"
+    )
     counts = labels.value_counts(table, table.columns)
     merged = labels.merge_rare_groups(counts, labels.main_groups(counts)).groupBy(labels.GROUP_KEY).sum("n")
     assert sorted(merged.collect()) == [
@@ -180,8 +199,12 @@ def test_silhouettes_hold_for_awkward_shapes(spark, max_cells):
         "nested": [np.r_[normal(-5, 0.1, (400, 2)), normal(5, 0.1, (400, 2))], normal(5, 0.02, (200, 2))],
         "coincident": [np.full((7, 2), 0.1), np.full((3, 2), 0.1)],
     }
-    rows = [(name, str(no), x, y) for name, groups in shapes.items() for no, group in enumerate(groups) for x, y in group]
-    points = small_table(spark, [*rows, ("alone", "0", 1, 1)], "column_name string, group_label string, x double, y double")
+    rows = [
+        (name, str(no), x, y) for name, groups in shapes.items() for no, group in enumerate(groups) for x, y in group
+    ]
+    points = small_table(
+        spark, [*rows, ("alone", "0", 1, 1)], "column_name string, group_label string, x double, y double"
+    )
     found = by_key(silhouettes(points, max_cells), "column_name", "group_label")
     assert found["alone", "0"]["silhouette"] is None
     for name, groups in shapes.items():

@@ -35,7 +35,11 @@ LATE = [*window(10, [900], first_row=50), *window(2, [1], first_row=51, q1=2), *
 
 @pytest.fixture
 def listing(spark):
-    rows = [listed("s/tracker/a.parquet"), listed("s/tracker/refused.parquet", ["window_id"]), listed("t/notes.txt", None)]
+    rows = [
+        listed("s/tracker/a.parquet"),
+        listed("s/tracker/refused.parquet", ["window_id"]),
+        listed("t/notes.txt", None),
+    ]
     return table(spark, "recording_files", rows)
 
 
@@ -58,7 +62,9 @@ def test_a_run_accounts_for_everything_and_a_rerun_replaces_it(spark, listing, o
     }
     written = pq.read_table(summary["outputs"]["embeddings_parquet"])
     assert written["window_id_str"].to_pylist() == ["10", "3", "4"]
-    assert written.column_names[25:] == [f"z_{kind}_00{dim}" for kind, n in (("pos", 2), ("vel", 2), ("concat", 4)) for dim in range(n)]
+    assert written.column_names[25:] == [
+        f"z_{kind}_00{dim}" for kind, n in (("pos", 2), ("vel", 2), ("concat", 4)) for dim in range(n)
+    ]
     assert read_report(spark, out, "quarantine").collect() == [("s|a.parquet|2", ["q1"])]
     assert read_report(spark, out, "refused_files").first().file_path == "s/tracker/refused.parquet"
     with pytest.raises(RuntimeError, match="Expected 128"):
@@ -88,7 +94,9 @@ def test_first_windows_are_first_by_position_and_dropped_ones_count(spark, listi
 
 def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     build(spark, EARLY, listing, out)
-    stored, (everything, late) = job.embedding_table(spark, out), (table(spark, "gaze_samples", r) for r in (EARLY + LATE, LATE))
+    stored, (everything, late) = job.embedding_table(spark, out), (
+        table(spark, "gaze_samples", r) for r in (EARLY + LATE, LATE)
+    )
     before = stored.read()
 
     def failing(channels):
@@ -99,7 +107,9 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     assert_same_rows(stored.read(), before)
 
     job.refresh_embeddings(everything, late, listing, MEANS, out, OPTIONS)
-    actions = {row.window_uid.split("|")[2]: row.action for row in job.compare_versions(before, stored.read()).collect()}
+    actions = {
+        row.window_uid.split("|")[2]: row.action for row in job.compare_versions(before, stored.read()).collect()
+    }
     assert actions == {"10": "updated", "2": "deleted", "3": "inserted", "4": "unchanged"}
     assert spark.read.parquet(stored.current_folders()[-1]).count() == 3
 

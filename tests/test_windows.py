@@ -39,7 +39,12 @@ def awkward_samples():
             {**row, "row_no": 10 * row["row_no"] + number}
             for row in window(window_id, x.tolist(), y.tolist(), stamps.tolist())
         ]
-    return [*rows, *window(7, [-1] * 90, first_row=5000), *window(8, wandering(40), subject="t"), *window(9, [3], subject="u")]
+    return [
+        *rows,
+        *window(7, [-1] * 90, first_row=5000),
+        *window(8, wandering(40), subject="t"),
+        *window(9, [3], subject="u"),
+    ]
 
 
 def test_one_bad_coordinate_voids_the_sample(spark):
@@ -63,7 +68,9 @@ def test_drop_reasons_apply_in_order(spark):
 
 
 def test_long_gaps_follow_the_line_and_then_stay_flat(spark):
-    rows = samples(spark, window(1, [100, NAN, 120], [200, NAN, 240]), window(2, [-1, 0, -1, -1, -1, -1, 50, 7, -1], first_row=9))
+    rows = samples(
+        spark, window(1, [100, NAN, 120], [200, NAN, 240]), window(2, [-1, 0, -1, -1, -1, -1, 50, 7, -1], first_row=9)
+    )
     filled = gap_fill.fill_window_gaps(rows, replace(LENIENT, max_invalid_frames=3)).orderBy("row_no").collect()
     assert (filled[1].x, filled[1].y) == (110, 220)
     assert [row.x for row in filled[3:]] == [0, 0, 10, 20, 20, 20, 50, 7, 7]
