@@ -19,14 +19,13 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(F.abs(column) < math.inf, column)
 
 
-def number_text(value: Column) -> Column:
-    """A double as text without an exponent: whole numbers as integer digits, others in shortest decimal form."""
-    text = value.cast("string")
-    return (
-        F.when((F.abs(value) < 2.0**63) & (value == F.rint(value)), value.cast("bigint").cast("string"))
-        .when(text.contains("E"), F.regexp_replace(F.format_string("%.340f", value), r"\.?0*$", ""))
-        .otherwise(text)
-    )
+def number_text(name: str) -> Column:
+    """A numeric column as text without an exponent: whole numbers as integers, others in shortest decimal form."""
+    value = f"double(`{name}`)"
+    return F.expr(f"""CASE
+        WHEN abs({value}) < pow(2, 63) AND {value} = rint({value}) THEN string(bigint({value}))
+        WHEN contains(string({value}), 'E') THEN regexp_replace(format_string('%.340f', {value}), '[.]?0*$', '')
+        ELSE string({value}) END""")
 
 
 def parse_decimal(text: Column) -> Column:

@@ -1,7 +1,10 @@
 """Judge representations, and raw signals, by how well classifiers can learn the tasks from them."""
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from sigwin.operators.vector_stats import complete_vectors
 from sigwin.runtime import SEED, materialize, small_table
 from sigwin.sinks.reports import write_reports
 
+log = logging.getLogger(__name__)
+
 # The tasks that a representation of all corpora is scored on.
 STANDARD_TASKS = find_tasks("identity_all", "identity_faces", "identity_pictures", "stimulus_type", "age_group", "sex")
 
@@ -44,8 +49,24 @@ def evaluate_trials(
     classifier: Classifier = LinearSvm(),
     refit: bool = False,
 ) -> Evaluation:
-    """Cross-validate ``classifier`` on the vectors ``z`` of trials, for all ``tasks`` together."""
-    return cross_validate(_examples(represented, participants, tasks), fold_counts(tasks), classifier, refit)
+    """Cross-validate ``classifier`` on the vectors ``z`` of trials, for all ``tasks`` together.
+
+    A task whose labels cannot be derived from these tables is skipped, like one with too few trials.
+    """
+
+    def derivable(task: Task) -> Task:
+        try:
+            _examples(represented, participants, [task])
+        except AnalysisException as error:
+            log.warning("Skipping task %s: %s", task.name, error.getMessage())
+            return replace(task, label="NULL", is_test="false")
+        return task
+
+    try:
+        examples = _examples(represented, participants, tasks)
+    except AnalysisException:
+        examples = _examples(represented, participants, [derivable(task) for task in tasks])
+    return cross_validate(examples, fold_counts(tasks), classifier, refit)
 
 
 def report_evaluation(

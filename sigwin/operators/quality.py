@@ -63,13 +63,13 @@ def in_window() -> Column:
 
 def is_valid_sample() -> Column:
     """Whether both coordinates are finite and neither is the tracker's mark for lost eyes; never null."""
-    x, y = F.col("gaze_point_x"), F.col("gaze_point_y")
-    return is_finite(x) & is_finite(y) & (x != LOST_COORDINATE) & (y != LOST_COORDINATE)
+    x, y = (f"abs({name}) < double('inf') AND {name} != {LOST_COORDINATE}" for name in ("gaze_point_x", "gaze_point_y"))
+    return F.expr(f"({x} AND {y}) IS TRUE")
 
 
 def window_uid() -> Column:
     """The window's name, ``subject|file|id``."""
-    return F.concat_ws("|", *FILE_KEY, number_text(F.col("window_id"))).alias("window_uid")
+    return F.concat_ws("|", *FILE_KEY, number_text("window_id")).alias("window_uid")
 
 
 def first_drop_reason(low_fraction: Column, min_valid_frames: Column | int) -> Column:
@@ -100,7 +100,7 @@ def _verdicts(tallies: DataFrame, settings: WindowSettings, *others: Column) ->
     return tallies.select(
         window_uid(),
         *WINDOW_KEY,
-        number_text(F.col("window_id")).alias("window_id_str"),
+        number_text("window_id").alias("window_id_str"),
         "orig_len",
         "valid_count",
         (F.col("valid_count") / F.col("orig_len")).alias("valid_fraction"),

@@ -23,6 +23,11 @@ def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def behind_barrier(rows: DataFrame) -> DataFrame:
+    """The same rows, with all their columns :func:`computed_once`."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The rows that passed."""
     return screened.where(F.isnull(REJECT_REASON)).drop(REJECT_REASON)

@@ -16,8 +16,6 @@ from sigwin.sinks.reports import write_reports
 from sigwin.sources.tables import read_table
 
 HISTOGRAM_BINS = 60
-LARGE_SAMPLE = 50_000
-SMALL_SAMPLE = 5_000
 EXPLAINING_LABELS = ("subject", "sleep_feedback", "prompt_id")
 
 
@@ -67,11 +65,11 @@ def vector_norm_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_stats.histogram(norms, WINDOW_FAMILIES, HISTOGRAM_BINS).withColumnRenamed("measure", "family")
 
 
-def vector_seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_seeded_sample(spark: SparkSession, data_dir: str, large: int = 50_000, small: int = 5_000) -> DataFrame:
     """A repeatable random sample for heavy analysis, with a smaller one for plots marked inside it."""
     rows = _archive(spark, data_dir).select("vector_id", "window_uid", "subject")
-    drawn = seeded_sample(rows, "vector_id", LARGE_SAMPLE)
-    return drawn.select(*rows.columns, (F.col("draw_no") < SMALL_SAMPLE).alias("in_small_sample"))
+    drawn = seeded_sample(rows, "vector_id", large)
+    return drawn.select(*rows.columns, (F.col("draw_no") < small).alias("in_small_sample"))
 
 
 def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

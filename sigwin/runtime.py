@@ -28,6 +28,11 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Stores are partitioned by a handful of corpora, which needs no sort of the signals before writing.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streaming aggregates keep a row per window for good, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

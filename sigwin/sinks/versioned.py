@@ -1,8 +1,9 @@
 """A Parquet table that can be replaced and upserted while others read it.
 
 Every write goes to a new numbered folder, and counts once Spark has put ``_SUCCESS`` there. A *snapshot* holds the
-whole table as plain Parquet; a *changes* folder holds the rows upserted and deleted since. So an update costs what
-it changes, not what the table holds, and a job that stops midway leaves the table as it was. One writer at a time.
+whole table as plain Parquet, a *changes* folder the rows that one upsert wrote or deleted, and a *digest* the net
+effect of all changes since the snapshot. So an update costs what it changes, not what the table holds, and a job that
+stops midway leaves the table as it was. There is one writer at a time.
 """
 
 import re
@@ -17,24 +18,15 @@ from sigwin.operators.wide import FAMILIES, family_columns
 from sigwin.runtime import broadcast_if_small
 from sigwin.sinks.files import Files
 
-_FOLDER_NAME = re.compile(r"v(\d{9})-(?:snapshot|changes)")
+_FOLDER_NAME = re.compile(r"v(?P<version>\d{9})-(?P<kind>snapshot|changes|digest)")
 _KEY_FILE = "_key.json"
 
 
-def _write(rows: DataFrame, folder: str) -> None:
-    """Embedding values do not repeat; trying a dictionary on hundreds of such columns would triple the time."""
-    writer = rows.write
-    if family_columns(rows, *FAMILIES):
-        texts = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-        writer = writer.option("parquet.enable.dictionary", False).options(**texts)
-    writer.parquet(folder)
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """The table in the folder ``path``. Upserts need its non-null ``key``, and store it for later readers.
 
-    After ``max_changes`` upserts the table is rewritten as a new snapshot, which keeps reads cheap.
+    The table is compacted whenever a read would have to combine ``max_changes`` folders with the snapshot.
     """
 
     spark: SparkSession
@@ -42,19 +34,15 @@ class VersionedTable:
     key: Sequence[str] = ()
     max_changes: int = 32
 
-    def _folders(self) -> list[str]:
-        return [name for name in Files(self.spark).names(self.path) if _FOLDER_NAME.fullmatch(name)]
-
-    def _next_version(self) -> int:
-        return max((int(_FOLDER_NAME.fullmatch(name)[1]) for name in self._folders()), default=0) + 1
-
     def current_folders(self) -> list[str]:
-        """The latest complete snapshot and the complete changes after it. All other folders are safe to expire."""
-        current = []
-        for name in reversed(self._folders()):
-            if Files(self.spark).exists(f"{self.path}/{name}/_SUCCESS"):
-                current.insert(0, f"{self.path}/{name}")
-                if name.endswith("snapshot"):
+        """The folders that make up the table now, the snapshot first. All others are safe to expire."""
+        current, digested = [], False
+        for folder in reversed(self._folders()):
+            is_snapshot, path = folder["kind"] == "snapshot", f"{self.path}/{folder.string}"
+            if (is_snapshot or not digested) and Files(self.spark).exists(f"{path}/_SUCCESS"):
+                current.insert(0, path)
+                digested = folder["kind"] == "digest"
+                if is_snapshot:
                     break
         return current
 
@@ -70,36 +58,57 @@ class VersionedTable:
         snapshot = self.spark.read.parquet(folders[0])
         if len(folders) == 1:
             return snapshot
-        key = list(self.key) or Files(self.spark).read_json(f"{self.path}/{_KEY_FILE}")
-        changes = self.spark.read.parquet(*folders[1:])
-        latest = top_per_group(changes, key, [F.desc("_version")], 1, rank="_rank")
-        upserted = latest.where(~F.col("_deleted")).drop("_version", "_deleted", "_rank")
+        key, changes = self._stored_key(), self.spark.read.parquet(*folders[1:])
+        upserted = self._latest(changes).where(~F.col("_deleted")).drop("_version", "_deleted")
         untouched = snapshot.join(broadcast_if_small(changes.select(key)), key, "left_anti")
         return upserted.unionByName(untouched, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the table's content, and return the Parquet folder that holds them."""
-        folder = f"{self.path}/v{self._next_version():09d}-snapshot"
-        _write(rows, folder)
-        return folder
+        return self._write(rows, "snapshot")
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``, all at once. No key may occur twice in them."""
-        folders = self.current_folders()
-        if not folders:
+        n_folders = len(self.current_folders())
+        if n_folders == 0:
             self.replace(rows)
             return
+        if n_folders == 1:
+            Files(self.spark).write_json(f"{self.path}/{_KEY_FILE}", list(self.key))
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             tombstones = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        version = self._next_version()
-        if len(folders) == 1:
-            Files(self.spark).write_json(f"{self.path}/{_KEY_FILE}", list(self.key))
-        _write(changes.withColumn("_version", F.lit(version)), f"{self.path}/v{version:09d}-changes")
-        if len(folders) >= self.max_changes:
-            self.compact()
+        self._write(changes.withColumn("_version", F.lit(self._next_version())), "changes")
+        if n_folders >= self.max_changes:
+            self._compact()
+
+    def _compact(self) -> None:
+        """Write a digest; or a new snapshot, once the changes are half as many as its rows and so pay for it."""
+        snapshot, *others = self.current_folders()
+        changes = self.spark.read.parquet(*others)
+        if 2 * changes.count() < self.spark.read.parquet(snapshot).count():
+            self._write(self._latest(changes), "digest")
+        else:
+            self.replace(self.read().orderBy(*self.key))
+
+    def _stored_key(self) -> list[str]:
+        return list(self.key) or Files(self.spark).read_json(f"{self.path}/{_KEY_FILE}")
 
-    def compact(self) -> str:
-        """Rewrite the table as one snapshot in key order, and return its folder."""
-        return self.replace(self.read().orderBy(*self.key))
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return top_per_group(changes, self._stored_key(), [F.desc("_version")], 1, rank="_rank").drop("_rank")
+
+    def _folders(self) -> list[re.Match]:
+        return list(filter(None, map(_FOLDER_NAME.fullmatch, Files(self.spark).names(self.path))))
+
+    def _next_version(self) -> int:
+        return max((int(folder["version"]) for folder in self._folders()), default=0) + 1
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        folder, writer = f"{self.path}/v{self._next_version():09d}-{kind}", rows.write
+        if family_columns(rows, *FAMILIES):
+            # Embedding values do not repeat; trying a dictionary on hundreds of such columns would triple the time.
+            texts = {f"parquet.enable.dictionary#{name}": True for name, dtype in rows.dtypes if dtype == "string"}
+            writer = writer.option("parquet.enable.dictionary", False).options(**texts)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return folder

@@ -1,7 +1,7 @@
 """Running aggregates over arriving samples and embeddings, kept current in the table ``<output_dir>/current``.
 
 They are the batch operators, run as stateful aggregations. Uploads can be weeks late and must still count, so there
-is no watermark: the state keeps one small row per key. For many keys, configure Spark's RocksDB state store.
+is no watermark: the state keeps one small row per key. The recommended session settings keep it in RocksDB.
 """
 
 from collections.abc import Sequence

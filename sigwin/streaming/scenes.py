@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigwin.operators.screening import REJECT_REASON, computed_once
+from sigwin.operators.screening import REJECT_REASON, behind_barrier
 from sigwin.operators.slicing import SliceSettings, slice_trials
 from sigwin.operators.trial_cleaning import prepare_trials
 from sigwin.schemas import ddl
@@ -26,10 +26,7 @@ def slice_scenes_continuously(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the slices of every arriving file, or the reason why it has none, to ``<output_dir>/slices``."""
-    extracted = extract_scenes(files).withColumnsRenamed({"x": "parsed_x", "y": "parsed_y"})
-    trials = computed_once(extracted, F.col("parsed_x").alias("x"), F.col("parsed_y").alias("y")).select(
-        "file_path", F.lit("scenes").alias("corpus"), "subj", "task", "x", "y", REJECT_REASON
-    )
+    trials = behind_barrier(extract_scenes(files).withColumn("corpus", F.lit("scenes")).drop("stim"))
     slices = slice_trials(prepare_trials(trials, corpora, settings.whole_trials), settings).drop("corpus")
     outcome = F.when(F.isnull(REJECT_REASON), "accepted").otherwise("quarantined")
     writer = slices.withColumn("outcome", outcome).writeStream.format("parquet").partitionBy("outcome")

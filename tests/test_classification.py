@@ -96,8 +96,10 @@ def test_further_tasks_and_classifiers_plug_in(spark):
 
     trials = spark.range(12).selectExpr("id AS trial_id", "'own' AS corpus", "'v' AS subj", "array(double(id)) AS z")
     task = Task("late", ("own",), label="trial_id >= 8", n_folds=2)
-    scores = evaluation.evaluate_trials(trials, None, [task], Commonest()).scores()
-    assert scores.first().accuracy == pytest.approx(2 / 3)
+    result = evaluation.evaluate_trials(trials, None, [task, TASKS["sex"]], Commonest())
+    own, without_register = result.scores().collect()
+    assert own.accuracy == pytest.approx(2 / 3)
+    assert without_register.status == "skipped"
 
 
 def test_top_features_are_ranked_by_signed_coefficients(spark):

@@ -19,7 +19,7 @@ def apply(spark, function, values, kind):
 def test_numbers_are_written_without_exponent_or_trailing_zero(spark):
     texts = {7.0: "7", 7.5: "7.5", -0.0: "0", 20000001.0: "20000001", 20000001.5: "20000001.5", -0.00025: "-0.00025"}
     texts |= {1e20: "100000000000000000000", 0.1: "0.1", None: None}
-    assert apply(spark, scalars.number_text, texts, "double") == list(texts.values())
+    assert apply(spark, lambda _: scalars.number_text("value"), texts, "double") == list(texts.values())
 
 
 def test_only_decimal_numbers_are_parsed(spark):

@@ -32,6 +32,16 @@ def test_upserts_and_deletes_apply_in_order_and_get_compacted(spark, out):
     assert dict(first.collect()) == {"a": 1, "b": 1, "c": 1}
 
 
+def test_few_changes_to_a_large_table_never_rewrite_it(spark, out):
+    stored = VersionedTable(spark, out, ["key"], max_changes=2)
+    snapshot = stored.replace(pairs(spark, **dict.fromkeys("abcdefghijklmnop", 0)))
+    stored.upsert(pairs(spark, a=1), deleted_keys=pairs(spark, b=0))
+    stored.upsert(pairs(spark, a=2))
+    stored.upsert(pairs(spark, c=3))
+    assert stored.current_folders() == [snapshot, f"{out}/v000000006-digest"]
+    assert sorted(stored.read().collect())[:3] == [("a", 2), ("c", 3), ("d", 0)]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, out):
     stored = VersionedTable(spark, out, ["key"])
     stored.replace(pairs(spark, a=1))

@@ -98,15 +98,8 @@ def probe_column(inliers, name):
         if label.nunique() > 1 and label.value_counts().min() >= 15:
             silhouette = brute_force.silhouettes(rows[["pc1", "pc2"]].to_numpy(), label).mean()
     score = None if kind == "insufficient" else max(map(abs, effects))
-    return [
-        len(rows),
-        round(100 * len(rows) / len(inliers), 2),
-        rows[name].nunique(),
-        kind,
-        groups,
-        *effects,
-        score,
-    ], silhouette
+    coverage = [len(rows), round(100 * len(rows) / len(inliers), 2), rows[name].nunique()]
+    return [*coverage, kind, groups, *effects, score], silhouette
 
 
 def test_the_probe_scores_every_label(spark, data_dir, inliers, out):
@@ -131,6 +124,13 @@ def test_fences_come_from_close_quartiles_and_count_exactly(spark, data_dir, sto
         assert (row["n"], row["n_outside"]) == (len(values), outside.sum())
 
 
+def test_the_small_sample_is_drawn_from_the_large_one(spark, data_dir, stored):
+    sample = vectors.vector_seeded_sample(spark, data_dir, large=40, small=15).toPandas()
+    assert (sample.vector_id.nunique(), sample.in_small_sample.sum()) == (40, 15)
+    assert len(sample.merge(stored)) == 40
+    assert vectors.vector_seeded_sample(spark, data_dir).count() == min(len(stored), 50_000)
+
+
 def test_inspection_reports_columns_a_preview_and_subjects(spark, out):
     table = archive(spark, np.array([[3.0, 4], [0, 0], [1, INF], [NAN, 1]]), subject=["b", "a", "b", "b"])
     health = inspection.inspect_table(table, out).first()

@@ -94,9 +94,8 @@ def test_first_windows_are_first_by_position_and_dropped_ones_count(spark, listi
 
 def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     build(spark, EARLY, listing, out)
-    stored, (everything, late) = job.embedding_table(spark, out), (
-        table(spark, "gaze_samples", r) for r in (EARLY + LATE, LATE)
-    )
+    stored = job.embedding_table(spark, out)
+    everything, late = table(spark, "gaze_samples", EARLY + LATE), table(spark, "gaze_samples", LATE)
     before = stored.read()
 
     def failing(channels):
