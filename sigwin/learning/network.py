@@ -1,28 +1,19 @@
-"""The temporal convolutional autoencoder, applied to one signal at a time inside a Spark task.
+"""The temporal convolutional autoencoder that Spark tasks apply to their rows.
 
-A signal is a matrix of channels by time steps. Tensors are named ``<block>.<layer>.<kind>`` and decide all layer
-widths. Each convolution, with its ReLU and the batch normalisation after it, is folded into one matrix product and
-one clamp. Signals are never stacked, so a result does not depend on what else is in the batch, and a signal's
-activations stay in the processor's cache.
+Tensors are named ``<block>.<layer>.<kind>`` and decide all layer widths. Signals are never stacked into a batch, so a
+result does not depend on which other signals are processed with it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 
-Tensors = Mapping[str, np.ndarray]
-
-# What a forward pass leaves for the backward pass: every layer's inputs, offset and output.
-Tape = dict["_Layer", tuple]
+from sigwin.learning.layers import Block, Chain, Layer, Tape, Tensors
 
 # The dilations of the two convolutions in each of the four blocks of encoder and decoder.
 DILATIONS = ((1, 1), (2, 4), (8, 16), (32, 64))
-NORM_EPSILON = 1e-5
-
-# OpenBLAS multiplies matrices up to this many operations without repacking them, which is over twice as fast.
-_SMALL_PRODUCT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,179 +28,63 @@ class Architecture:
     causal: bool = False
 
     @property
-    def head_inputs(self) -> dict[str, tuple[int, ...]]:
+    def head_inputs(self) -> dict[str, tuple[str, ...]]:
         """The blocks whose time means feed each head, in the order in which the heads make up the vector."""
         return {
-            "hierarchical": {"head2": (4,), "head1": (2,)},
-            "multiscale": {"head1": (2, 4)},
-            "single": {"head1": (4,)},
+            "hierarchical": {"head2": ("enc4",), "head1": ("enc2",)},
+            "multiscale": {"head1": ("enc2", "enc4")},
+            "single": {"head1": ("enc4",)},
         }[self.heads]
 
 
-def _product(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    result = np.empty((len(matrix), columns.shape[1]), matrix.dtype)
-    width = max(512, _SMALL_PRODUCT // matrix.size)
-    for start in range(0, columns.shape[1], width):
-        np.matmul(matrix, columns[:, start : start + width], out=result[:, start : start + width])
-    return result
-
-
-def _stack(parts: Sequence[tuple[np.ndarray, int]], dtype: type) -> np.ndarray:
-    """A row of ones, and below it each of the matrices as read ``shift`` steps ahead, with zeros outside the signal."""
-    stack = np.empty((1 + sum(len(values) for values, _ in parts), parts[0][0].shape[1]), dtype)
-    stack[0], free = 1, stack[1:]
-    for values, shift in parts:
-        rows, free = free[: len(values)], free[len(values) :]
-        if shift > 0:
-            rows[:, :-shift], rows[:, -shift:] = values[:, shift:], 0
-        elif shift < 0:
-            rows[:, :-shift], rows[:, -shift:] = 0, values[:, :shift]
-        else:
-            rows[:] = values
-    return stack
-
-
-class _Layer:
-    """``norm(relu(sum of linear maps + offset))``, where each map reads its own input at some shifts in time."""
-
-    def __init__(self, tensors: Tensors, maps: dict[str, Sequence[int]], norm: str | None, dtype: type) -> None:
-        self.maps, self.norm = maps, norm
-        self.shapes = {name: tensors[f"{name}.weight"].shape for name in maps}
-        bias = sum(tensors[f"{name}.bias"].astype(float) for name in maps)
-        by_tap = [np.atleast_3d(tensors[f"{name}.weight"]).transpose(2, 0, 1) for name in maps]
-        self.weights = np.column_stack([bias, *(tap for taps in by_tap for tap in taps)])
-
-        self.scale, shift = np.ones_like(bias), np.zeros_like(bias)
-        if norm:
-            self.mean = tensors[f"{norm}.mean"]
-            self.deviation = np.sqrt(tensors[f"{norm}.var"].astype(float) + NORM_EPSILON)
-            self.scale = tensors[f"{norm}.weight"] / self.deviation
-            shift = tensors[f"{norm}.bias"] - self.mean * self.scale
-        folded = self.weights * self.scale[:, None]
-        folded[:, 0] += shift
-        self.folded, self.at_rest = folded.astype(dtype), shift.astype(dtype)[:, None]
-        self.transposed = [np.vstack(taps * self.scale[:, None]).T.astype(dtype) for taps in by_tap]
-
-        # Where the normalisation's scale is negative, the ReLU's floor becomes a ceiling.
-        falling = (self.scale < 0)[:, None]
-        self.floor = np.where(falling, dtype(-np.inf), self.at_rest)
-        self.ceiling = np.where(falling, self.at_rest, dtype(np.inf)) if falling.any() else None
-
-        self.folded_gradient = np.zeros_like(folded)
-        self.shift_gradient, self.scale_gradient_of_offsets = np.zeros((2, len(shift)))
-
-    def forward(self, inputs: Sequence[np.ndarray], tape: Tape | None, offset: np.ndarray | None = None) -> np.ndarray:
-        parts = [(values, shift) for values, shifts in zip(inputs, self.maps.values()) for shift in shifts]
-        output = _product(self.folded, _stack(parts, self.folded.dtype))
-        if offset is not None:
-            output += (self.scale * offset).astype(output.dtype)[:, None]
-        np.maximum(output, self.floor, out=output)
-        if self.ceiling is not None:
-            np.minimum(output, self.ceiling, out=output)
-        if tape is not None:
-            tape[self] = inputs, offset, output
-        return output
-
-    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[list[np.ndarray], np.ndarray]:
-        """From the gradient at the output, those at the inputs and at the offset. The layer's own are added up."""
-        inputs, offset, output = tape[self]
-        active = gradient * (output != self.at_rest)
-        of_inputs, of_weights = [], [active.sum(axis=1)]
-        for values, shifts, transposed in zip(inputs, self.maps.values(), self.transposed):
-            spread = _stack([(active, -shift) for shift in shifts], active.dtype)[1:] if any(shifts) else active
-            of_inputs.append(_product(transposed, spread))
-            of_weights.extend((spread @ values.T).reshape(len(shifts), len(active), -1))
-        self.folded_gradient += np.column_stack(of_weights)
-        self.shift_gradient += gradient.sum(axis=1)
-        if offset is not None:
-            self.scale_gradient_of_offsets += of_weights[0] * offset
-        return of_inputs, self.scale * of_weights[0]
-
-    def gradients(self) -> dict[str, np.ndarray]:
-        """The summed gradients of the unfolded tensors. The normalisation's mean and variance are constants."""
-        unfolded, found, column = self.folded_gradient * self.scale[:, None], {}, 1
-        for (name, shifts), shape in zip(self.maps.items(), self.shapes.values()):
-            by_tap = unfolded[:, column : column + len(shifts) * shape[1]].reshape(shape[0], len(shifts), shape[1])
-            found |= {f"{name}.weight": by_tap.transpose(0, 2, 1).reshape(shape), f"{name}.bias": unfolded[:, 0]}
-            column += len(shifts) * shape[1]
-        if self.norm:
-            of_scale = np.vecdot(self.folded_gradient, self.weights) + self.scale_gradient_of_offsets
-            found[f"{self.norm}.weight"] = (of_scale - self.mean * self.shift_gradient) / self.deviation
-            found[f"{self.norm}.bias"] = self.shift_gradient
-        return found
-
-
-class _Block:
-    """Two dilated convolutions with a one-tap connection around both."""
-
-    def __init__(self, tensors: Tensors, name: str, dilations: Sequence[int], causal: bool, last: bool = False) -> None:
-        def taps(conv: str, dilation: int) -> dict[str, list[int]]:
-            count = tensors[f"{name}.{conv}.weight"].shape[2]
-            present = count - 1 if causal else count // 2
-            return {f"{name}.{conv}": [(tap - present) * dilation for tap in range(count)]}
-
-        second_maps = taps("conv2", dilations[1]) | {f"{name}.skip": [0]}
-        self.first = _Layer(tensors, taps("conv1", dilations[0]), f"{name}.bn1", np.float32)
-        self.second = _Layer(tensors, second_maps, None if last else f"{name}.bn2", np.float32)
-
-    def forward(self, signal: np.ndarray, tape: Tape | None, offset: np.ndarray | None = None) -> np.ndarray:
-        return self.second.forward([self.first.forward([signal], tape, offset), signal], tape)
-
-    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[np.ndarray, np.ndarray]:
-        (of_hidden, around), _ = self.second.backward(gradient, tape)
-        (through,), of_offset = self.first.backward(of_hidden, tape)
-        return through + around, of_offset
-
-    def gradients(self) -> dict[str, np.ndarray]:
-        return self.first.gradients() | self.second.gradients()
-
-
 class Encoder:
     """Turns a signal of any length into a vector. Raises ``KeyError`` if a tensor is missing."""
 
     def __init__(self, tensors: Tensors, architecture: Architecture = Architecture()) -> None:
-        self.blocks = {
-            number: _Block(tensors, f"enc{number}", dilations, architecture.causal)
-            for number, dilations in enumerate(DILATIONS, start=1)
-        }
+        self.chain = Chain(
+            [Block(tensors, f"enc{no}", pair, architecture.causal) for no, pair in enumerate(DILATIONS, start=1)]
+        )
         self.heads = [
-            (_Layer(tensors, {f"{head}.linear": [0]}, f"{head}.bn", np.float64), blocks)
+            (Layer(tensors, {f"{head}.linear": [0]}, f"{head}.bn", np.float64), blocks)
             for head, blocks in architecture.head_inputs.items()
         ]
+        self.pooled_blocks = {name for _, blocks in self.heads for name in blocks}
 
     @property
     def level_sizes(self) -> list[int]:
         """How many values each head contributes to the vector."""
-        return [len(head.weights) for head, _ in self.heads]
+        return [head.width for head, _ in self.heads]
 
     def levels(self, signal: np.ndarray, tape: Tape | None = None) -> list[np.ndarray]:
         """The output of each head."""
-        means = {number: None for _, blocks in self.heads for number in blocks}
-        for number, block in self.blocks.items():
-            signal = block.forward(signal, tape)
-            if number in means:
-                means[number] = signal.mean(axis=1, keepdims=True)
-        return [head.forward([np.concatenate([means[n] for n in blocks])], tape)[:, 0] for head, blocks in self.heads]
+        outputs = self.chain.run(signal, {}, tape)
+        means = {name: output.sum(axis=1) / signal.shape[1] for name, output in outputs if name in self.pooled_blocks}
+        levels = []
+        for head, blocks in self.heads:
+            stacked = np.concatenate([[1.0], *(means[name] for name in blocks)])[:, None]
+            level = head.activate(head.folded @ stacked, np.empty((head.width, 1)))
+            if tape is not None:
+                tape[head] = [stacked[1:]], None, level
+            levels.append(level[:, 0])
+        return levels
 
     def __call__(self, signal: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate(self.levels(np.asarray(signal, np.float32))).astype(np.float32)
 
     def backward(self, level_gradients: Sequence[np.ndarray], tape: Tape) -> None:
         """Add the gradients for the taped signal, given those at its levels."""
-        pooled = {}
+        outputs = {block.name: tape[block.second][-1] for block in self.chain.blocks}
+        of_means = {}
         for (head, blocks), gradient in zip(self.heads, level_gradients, strict=True):
-            (of_means,), _ = head.backward(gradient[:, None], tape)
-            for number in blocks:
-                channels, steps = tape[self.blocks[number].second][-1].shape
-                pooled[number], of_means = (of_means[:channels] / steps).astype(np.float32), of_means[channels:]
-        gradient = np.zeros_like(tape[self.blocks[len(self.blocks)].second][-1])
-        for number, block in reversed(self.blocks.items()):
-            gradient, _ = block.backward(gradient + pooled[number] if number in pooled else gradient, tape)
-
-    def gradients(self) -> dict[str, np.ndarray]:
-        """The gradients summed over all calls of :meth:`backward`."""
-        parts = [*self.blocks.values(), *(head for head, _ in self.heads)]
-        return {name: gradient for part in parts for name, gradient in part.gradients().items()}
+            (joined,), _ = head.backward(gradient[:, None], tape)
+            for name in blocks:
+                channels, steps = outputs[name].shape
+                of_means[name], joined = (joined[:channels] / steps).astype(np.float32), joined[channels:]
+        gradient = np.zeros_like(outputs[self.chain.blocks[-1].name])
+        for block in reversed(self.chain.blocks):
+            if block.name in of_means:
+                gradient += of_means[block.name]
+            gradient, _ = block.backward(gradient, tape)
 
 
 class Autoencoder:
@@ -217,10 +92,12 @@ class Autoencoder:
 
     def __init__(self, tensors: Tensors, architecture: Architecture = Architecture()) -> None:
         self.encoder = Encoder(tensors, architecture)
-        self.blocks = {
-            f"dec{number}": _Block(tensors, f"dec{number}", dilations, causal=True, last=number == len(DILATIONS))
-            for number, dilations in enumerate(DILATIONS, start=1)
-        }
+        self.decoder = Chain(
+            [
+                Block(tensors, f"dec{no}", pair, causal=True, last=no == len(DILATIONS))
+                for no, pair in enumerate(DILATIONS, start=1)
+            ]
+        )
         # The first block is steered by the first level and the third by the last; with one head they are the same.
         self.projections = {
             name: (tensors[f"{name}.proj.weight"], tensors[f"{name}.proj.bias"], level)
@@ -234,9 +111,8 @@ class Autoencoder:
 
     def _decode(self, shown: np.ndarray, levels: Sequence[np.ndarray], tape: Tape | None = None) -> np.ndarray:
         offsets = {name: weight @ levels[level] + bias for name, (weight, bias, level) in self.projections.items()}
-        for name, block in self.blocks.items():
-            shown = block.forward(shown, tape, offsets.get(name))
-        return shown
+        *_, (_, reconstruction) = self.decoder.run(shown, offsets, tape)
+        return reconstruction
 
     def loss(self, signal: Sequence[np.ndarray]) -> float:
         """The sum of squared differences between the signal and its reconstruction."""
@@ -256,16 +132,18 @@ class Autoencoder:
         levels = self.encoder.levels(signal, tape)
         gradient = 2 * (self._decode(shown, levels, tape) - signal)
         level_gradients = [np.zeros_like(level) for level in levels]
-        for name, block in reversed(self.blocks.items()):
+        for block in reversed(self.decoder.blocks):
             gradient, of_offset = block.backward(gradient, tape)
-            if name in self.projections:
-                weight, _, level = self.projections[name]
-                self.projection_gradients[f"{name}.proj.weight"] += np.outer(of_offset, levels[level])
-                self.projection_gradients[f"{name}.proj.bias"] += of_offset
+            if block.name in self.projections:
+                weight, _, level = self.projections[block.name]
+                self.projection_gradients[f"{block.name}.proj.weight"] += np.outer(of_offset, levels[level])
+                self.projection_gradients[f"{block.name}.proj.bias"] += of_offset
                 level_gradients[level] += of_offset @ weight
         self.encoder.backward(level_gradients, tape)
 
     def gradients(self) -> dict[str, np.ndarray]:
         """The gradients of all trainable tensors, summed over all calls of :meth:`backpropagate`."""
-        parts = [self.encoder, *self.blocks.values()]
-        return self.projection_gradients | {name: value for part in parts for name, value in part.gradients().items()}
+        found = dict(self.projection_gradients)
+        for layer in (*self.encoder.chain.layers, *(head for head, _ in self.encoder.heads), *self.decoder.layers):
+            found |= layer.gradients()
+        return found

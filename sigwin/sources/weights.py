@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwin.functions.arrow import to_values
-from sigwin.learning.network import Architecture, Encoder, Tensors
+from sigwin.learning.layers import Tensors
+from sigwin.learning.network import Architecture, Encoder
 from sigwin.schemas import TABLE_SCHEMAS
 
 # Weights are sent to every task, so their size is checked as they are read.

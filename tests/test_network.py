@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from sigwin.learning.network import Architecture, Autoencoder, Encoder
 from sigwin.operators.encoding import feature_groups
@@ -37,6 +38,15 @@ def test_encoder_variants(tiny_dir, name, heads, causal):
     assert feature_groups({"vel": encoder}) == {"vel": range(len(encoder(signal)))}
 
 
+def test_a_vector_does_not_depend_on_earlier_signals_or_on_pickling(model):
+    encoder, signal = Encoder(model), velocities(200)
+    first = encoder(signal)
+    for other in (velocities(200, seed=1) * 1e6, velocities(90)):
+        encoder(other)
+        assert np.array_equal(encoder(signal), first)
+    assert np.array_equal(cloudpickle.loads(cloudpickle.dumps(encoder))(signal), first)
+
+
 def test_a_signal_with_other_channels_is_refused(model):
     with pytest.raises(ValueError):
         Encoder(model)(np.ones((1, 50)))
