@@ -93,6 +93,10 @@ class RunPlan:
         """The windows that are ``kept``, ``quarantined``, or dropped for the given reason."""
         return self.windows.where(F.col("outcome") == outcome)
 
+    def quarantined(self) -> DataFrame:
+        """The windows that pass the gate but are left out, with their conflicting labels."""
+        return self.with_outcome("quarantined").select("window_uid", "conflicts")
+
     def counters(self) -> dict[str, Any]:
         """Account for every subject, file and window."""
         n_subjects, (n_files, n_refused), outcomes = concurrently(
@@ -153,7 +157,7 @@ def plan_run(samples: DataFrame, listing: DataFrame, options: RunOptions = RunOp
 
     plan = RunPlan(options, listing, files, samples, materialize(windows.withColumn("outcome", outcome)))
     if options.strict:
-        require_constant_labels(plan.with_outcome("quarantined"))
+        require_constant_labels(plan.quarantined())
     return plan
 
 
@@ -198,12 +202,11 @@ def write_summary(plan: RunPlan, output_dir: str, parquet_folder: str | None = N
     Without ``parquet_folder``, the place of the embeddings, this is a dry run that says what a run would keep.
     """
     spark, path = plan.windows.sparkSession, f"{output_dir}/{SUMMARY_FILE}"
-    quarantined = plan.with_outcome("quarantined").select("window_uid", "conflicts")
     counters, rows_written, _ = concurrently(
         spark,
         plan.counters,
         lambda: parquet_folder and spark.read.schema("window_uid string").parquet(parquet_folder).count(),
-        lambda: write_reports(output_dir, quarantine=quarantined, refused_files=refused_files(plan.files)),
+        lambda: write_reports(output_dir, quarantine=plan.quarantined(), refused_files=refused_files(plan.files)),
     )
     settings = asdict(plan.options)
     document = {
@@ -252,16 +255,20 @@ def refresh_embeddings(
 ) -> None:
     """Judge and embed anew, from all their ``samples``, the windows that ``new_samples`` fall in; touch no others.
 
-    Samples are only ever added, so a stored row with the window's current sample count is up to date. That makes a
-    repeated refresh do nothing; and as all changes are committed at once, a stopped one can simply be run again.
+    Samples are only ever added, so a stored row with the window's current sample count is up to date. A repeated
+    refresh thus encodes nothing; and as all changes are committed at once, a stopped one can simply be run again.
     """
     if options.max_windows_per_file:
         raise ValueError("A table that holds only each file's first windows cannot be refreshed.")
-    table = embedding_table(samples.sparkSession, output_dir)
+    spark = samples.sparkSession
+    table = embedding_table(spark, output_dir)
     touched = _samples_of(samples, new_samples.where(in_window()).select(*WINDOW_KEY).distinct())
     plan = plan_run(touched, listing, options)
 
-    changed, is_kept = plan.windows, F.col("outcome").eqNullSafe("kept")
+    changed, is_kept = plan.windows.where(F.isnotnull("outcome")), F.col("outcome") == "kept"
+    VersionedTable(spark, f"{output_dir}/quarantine", table.key).upsert(
+        plan.quarantined(), deleted_keys=changed.where(F.isnotnull("drop_reason"))
+    )
     if table.exists():
         stored = table.read().select("window_uid", F.col("orig_len").alias("stored_len"))
         up_to_date = F.when(is_kept, F.col("orig_len")).eqNullSafe(F.col("stored_len"))

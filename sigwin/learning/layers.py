@@ -169,6 +169,8 @@ class Chain:
         self.blocks, self.layers = blocks, [layer for block in blocks for layer in (block.first, block.second)]
         ones = max(max(len(block.first_shifts) * block.channels, block.second.width) for block in blocks)
         self.height = ones + 1 + max(len(block.second_shifts) * block.first.width for block in blocks)
+        # How many steps away an input can still affect an output.
+        self.reach = sum(max(map(abs, b.first_shifts)) + max(map(abs, b.second_shifts)) for b in blocks)
         self.input_rows, self.input, self.steps = slice(ones - blocks[0].channels, ones), None, {}
         for block in blocks:
             inputs = _tap_rows(block.first_shifts, block.channels, ones - len(block.first_shifts) * block.channels)

@@ -15,6 +15,8 @@ from sigwin.learning.layers import Block, Chain, Layer, Tape, Tensors
 # The dilations of the two convolutions in each of the four blocks of encoder and decoder.
 DILATIONS = ((1, 1), (2, 4), (8, 16), (32, 64))
 
+_STRETCH_STEPS = 1536
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -55,11 +57,21 @@ class Encoder:
         """How many values each head contributes to the vector."""
         return [head.width for head, _ in self.heads]
 
+    def _time_means(self, signal: np.ndarray, tape: Tape | None) -> dict[str, np.ndarray]:
+        """A long signal passes in stretches, each with all the context that it can see, so memory stays bounded."""
+        length, reach = signal.shape[1], self.chain.reach
+        stretch = length if tape is not None or length < 2 * _STRETCH_STEPS else _STRETCH_STEPS
+        means = dict.fromkeys(self.pooled_blocks, np.zeros(1))
+        for start in range(0, length, stretch):
+            lead = min(start, reach)
+            for name, output in self.chain.run(signal[:, start - lead : start + stretch + reach], {}, tape):
+                if name in means:
+                    means[name] = means[name] + output[:, lead : lead + stretch].sum(axis=1) / length
+        return means
+
     def levels(self, signal: np.ndarray, tape: Tape | None = None) -> list[np.ndarray]:
         """The output of each head."""
-        outputs = self.chain.run(signal, {}, tape)
-        means = {name: output.sum(axis=1) / signal.shape[1] for name, output in outputs if name in self.pooled_blocks}
-        levels = []
+        means, levels = self._time_means(signal, tape), []
         for head, blocks in self.heads:
             stacked = np.concatenate([[1.0], *(means[name] for name in blocks)])[:, None]
             level = head.activate(head.folded @ stacked, np.empty((head.width, 1)))

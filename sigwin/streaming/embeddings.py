@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sigwin.jobs.window_embeddings import RunOptions, embedding_table, refresh_embeddings
 from sigwin.operators.encoding import SignalEncoder
 from sigwin.operators.quality import in_window, window_uid
+from sigwin.runtime import broadcast_if_small, materialize
 from sigwin.schemas import WINDOW_KEY
 from sigwin.sinks.versioned import VersionedTable
 from sigwin.streaming.monitors import Monitor
@@ -28,20 +29,22 @@ class SampleLog:
     path: str
 
     def append(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Return it as stored, and the samples of all batches that share a window with it.
+        """Store a batch. Return the keys of its windows, and the samples of all batches that share a window with it.
 
         A replayed batch goes to a new folder and takes over its own entries in the index, so it still counts once.
         """
-        name = f"batch-{batch_id:09d}-{uuid.uuid4().hex}"
+        name, reader = f"batch-{batch_id:09d}-{uuid.uuid4().hex}", self.spark.read.schema(batch.schema)
         batch.where(in_window()).write.parquet(f"{self.path}/{name}")
-        stored = self.spark.read.schema(batch.schema).parquet(f"{self.path}/{name}")
+        windows = materialize(reader.parquet(f"{self.path}/{name}").select(*WINDOW_KEY).distinct())
+        entries = windows.select(window_uid(), F.lit(batch_id).cast("bigint").alias("batch_id"))
 
-        index = VersionedTable(self.spark, f"{self.path}/index", ["window_uid", "batch_id"])
-        windows = stored.select(*WINDOW_KEY).distinct().select(window_uid())
-        index.upsert(windows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "folder": F.lit(name)}))
-        related = index.read().join(windows, "window_uid", "left_semi").select("folder").distinct().collect()
-        folders = sorted(f"{self.path}/{folder}" for folder in {name, *(row.folder for row in related)})
-        return stored, self.spark.read.schema(batch.schema).parquet(*folders)
+        index, names = VersionedTable(self.spark, f"{self.path}/index", entries.columns), [name]
+        if index.exists():
+            earlier = index.read().where(F.col("batch_id") != batch_id)
+            related = earlier.join(broadcast_if_small(entries), "window_uid", "left_semi")
+            names += [row.folder for row in related.select("folder").distinct().collect()]
+        index.upsert(entries.withColumn("folder", F.lit(name)))
+        return windows, reader.parquet(*(f"{self.path}/{folder}" for folder in names))
 
 
 def embed_continuously(
@@ -57,8 +60,8 @@ def embed_continuously(
     sample_log = SampleLog(spark, f"{output_dir}/samples")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived, related = sample_log.append(batch, batch_id)
-        refresh_embeddings(related, arrived, listing, encoders, output_dir, options)
+        touched, related = sample_log.append(batch.drop("received_at"), batch_id)
+        refresh_embeddings(related, touched, listing, encoders, output_dir, options)
 
     query = start(samples.writeStream.foreachBatch(refresh), output_dir, interval)
     return Monitor(query, embedding_table(spark, output_dir))

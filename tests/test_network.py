@@ -23,7 +23,7 @@ def model(tiny_dir):
     return tensors
 
 
-@pytest.mark.parametrize("steps", [1, 3, 64, 129, 2500])
+@pytest.mark.parametrize("steps", [1, 3, 64, 129, 2500, 3072, 7700])
 def test_signals_shorter_and_longer_than_the_dilations(model, steps):
     signal = velocities(steps)
     assert is_close(Encoder(model)(signal), brute_force.encode(model, signal), 1e-4)
@@ -32,7 +32,7 @@ def test_signals_shorter_and_longer_than_the_dilations(model, steps):
 
 @pytest.mark.parametrize(("name", "heads", "causal"), [("multi", "multiscale", True), ("vel", "single", False)])
 def test_encoder_variants(tiny_dir, name, heads, causal):
-    tensors, signal = brute_force.tensors(tiny_dir, name), velocities(300)
+    tensors, signal = brute_force.tensors(tiny_dir, name), velocities(4000)
     encoder = Encoder(tensors, Architecture(heads, causal))
     assert is_close(encoder(signal), brute_force.encode(tensors, signal, heads, causal), 1e-4)
     assert feature_groups({"vel": encoder}) == {"vel": range(len(encoder(signal)))}

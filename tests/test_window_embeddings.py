@@ -1,4 +1,5 @@
 import json
+import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -6,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from sigwin.jobs import archive
@@ -111,6 +113,7 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     }
     assert actions == {"10": "updated", "2": "deleted", "3": "inserted", "4": "unchanged"}
     assert spark.read.parquet(stored.current_folders()[-1]).count() == 3
+    assert read_report(spark, out, "quarantine").collect() == [("s|a.parquet|2", ["q1"])]
 
     folders = stored.current_folders()
     job.refresh_embeddings(everything, late, listing, MEANS, out, OPTIONS)
@@ -119,6 +122,18 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     assert_same_rows(stored.read(), job.embedding_table(spark, f"{out}-full").read())
 
 
+def test_workers_that_die_while_writing_lose_and_double_nothing(spark, listing, out):
+    def dying_once(channels):
+        if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return np.mean(channels, axis=1)
+
+    samples = table(spark, "gaze_samples", EARLY)
+    for name, encoders in (("calm", MEANS), ("troubled", dict.fromkeys(MEANS, dying_once))):
+        job.refresh_embeddings(samples, samples, listing, encoders, f"{out}/{name}", OPTIONS)
+    assert_same_rows(*(job.embedding_table(spark, f"{out}/{name}").read() for name in ("troubled", "calm")))
+
+
 def test_a_table_without_rows_can_be_refreshed(spark, listing, out):
     build(spark, [], listing, out)
     samples = table(spark, "gaze_samples", EARLY)
