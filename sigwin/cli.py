@@ -266,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="sigwin", description="Eye-tracking signal jobs on Apache Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--checkpoint-dir", help="folder that all executors share, unless spark.checkpoint.dir is set")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, input_help: str, *groups: Callable) -> Callable:
@@ -331,5 +331,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sigwin").setLevel(logging.INFO)
-    settings = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    settings = dict(setting.split("=", 1) for setting in args.conf)
     args.run(SparkSession.getActiveSession() or build_session(args.master, settings), args)

@@ -18,10 +18,11 @@ _EXPANDED_BATCH_ROWS = 256
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as one matrix with a row each."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    """A non-empty column of arrays of one shape, nested or not, as a matrix with a row each."""
+    cells = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    while pa.types.is_nested(cells.type):
+        cells = cells.flatten()
+    return cells.to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -91,14 +91,14 @@ def signal_scatter(prepared: DataFrame, signals: Sequence[str], settings: TrialS
     """The scatter of padded trials, each taken as one vector of all the channels of ``signals``."""
     if settings.length is None:
         raise ValueError("Principal components need signals of one length; set a viewing time.")
-    flat = prepared.select(F.flatten(stacked_signals(signals)).alias("values"))
-    return scatter_of(flat, "values", 2 * len(signals) * settings.length)
+    stacked = prepared.select(stacked_signals(signals).alias("values"))
+    return scatter_of(stacked, "values", 2 * len(signals) * settings.length)
 
 
 def pca_features(prepared: DataFrame, signals: Sequence[str], settings: TrialSettings, count: int) -> DataFrame:
     """Add ``z``: the signals' coordinates along the first ``count`` principal components of all the trials."""
     scatter = signal_scatter(prepared, signals, settings)
-    return prepared.withColumn("z", project(scatter, F.flatten(stacked_signals(signals)), count))
+    return prepared.withColumn("z", project(scatter, stacked_signals(signals), count))
 
 
 def feature_groups(encoders: Mapping[str, Encoder]) -> dict[str, range]:

@@ -148,6 +148,8 @@ def channels_of(signal: str) -> list[Column]:
 def stacked_signals(signals: Sequence[str]) -> Column:
     """The channels of several prepared signals as one. A trial that lacks one of them fails the job."""
     require_signal_types(signals)
+    if len(signals) == 1:
+        return F.col(signals[0])
     return F.coalesce(F.concat(*signals), F.raise_error(f"A trial lacks one of the signals {', '.join(signals)}."))
 
 

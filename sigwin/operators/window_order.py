@@ -48,4 +48,6 @@ def map_windows(
         return step(OrderedGroups.in_ranges(rows, by, order))
     names = F.broadcast(small_table(samples.sparkSession, oversized, "window_uid string"))
     ordinary = step(OrderedGroups(rows.join(names, by, "left_anti"), by, order))
-    return ordinary.unionByName(step(OrderedGroups.in_ranges(rows.join(names, by, "left_semi"), by, order)))
+    # Choosing ranges reads its input twice; stored, these rows cost one scan of the whole table instead.
+    set_apart = materialize(rows.join(names, by, "left_semi"))
+    return ordinary.unionByName(step(OrderedGroups.in_ranges(set_apart, by, order)))

@@ -34,6 +34,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative and streaming jobs cycle through more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
