@@ -1,4 +1,4 @@
-"""Judge representations, and raw signals, by how well classifiers can learn the tasks from them."""
+"""Score representations, and raw signals, by how well classifiers can learn the tasks from them."""
 
 import logging
 from collections.abc import Mapping, Sequence

@@ -20,8 +20,8 @@ from sigwin.operators.ordering import top_per_group
 from sigwin.operators.quality import (
     DROP_REASONS,
     WindowSettings,
+    assess_labelled_windows,
     in_window,
-    judge_labelled_windows,
     require_constant_labels,
 )
 from sigwin.operators.resampling import window_knots
@@ -136,7 +136,7 @@ def covered_files(listing: DataFrame, options: RunOptions) -> DataFrame:
 
 
 def plan_run(samples: DataFrame, listing: DataFrame, options: RunOptions = RunOptions()) -> RunPlan:
-    """Check the files and judge every window, before anything expensive is done."""
+    """Check the files and assess every window, before anything expensive is done."""
     if options.strict and options.subjects:
         select_subjects(listing, options.subjects, strict=True)
     if options.subjects:
@@ -147,7 +147,7 @@ def plan_run(samples: DataFrame, listing: DataFrame, options: RunOptions = RunOp
 
     # Files are matched to windows rather than to samples: a few hundred times fewer rows.
     readable = files.select(*FILE_KEY, F.isnull("refusal").alias("readable"))
-    windows = judge_labelled_windows(samples, options.window).join(readable, list(FILE_KEY), "left")
+    windows = assess_labelled_windows(samples, options.window).join(readable, list(FILE_KEY), "left")
     windows = windows.withColumn("is_window", in_window())
     if options.max_windows_per_file:
         by = [*FILE_KEY, "is_window"]
@@ -253,7 +253,7 @@ def refresh_embeddings(
     output_dir: str,
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Judge and embed anew, from all their ``samples``, the windows that ``new_samples`` fall in; touch no others.
+    """Assess and embed anew, from all their ``samples``, the windows that ``new_samples`` fall in; touch no others.
 
     Samples are only ever added, so a stored row with the window's current sample count is up to date. A repeated
     refresh thus encodes nothing; and as all changes are committed at once, a stopped one can simply be run again.

@@ -143,7 +143,7 @@ def top_per_group(
     """The first ``count`` rows of every group, with their ``rank`` from 1.
 
     Spark drops all but a partition's own first rows before the shuffle (for a count up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default), so a huge group never meets in one task.
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default), so a huge group sends only those to its task.
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col(rank) <= count)

@@ -24,7 +24,7 @@ class LabelConflictError(ValueError):
 
 @dataclass(frozen=True)
 class WindowSettings:
-    """How windows are judged and resampled.
+    """How windows are assessed and resampled.
 
     ``max_task_samples`` changes no result: a window with more samples is processed by several tasks.
     """
@@ -112,7 +112,7 @@ def _verdicts(tallies: DataFrame, settings: WindowSettings, *others: Column) ->
     )
 
 
-def judge_windows(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
+def assess_windows(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """One row per window, with its sample counts, first and last time stamp and ``drop_reason``.
 
     The samples of a file that lie outside any window are counted in one more row, whose ``window_id`` is null.
@@ -121,8 +121,8 @@ def judge_windows(samples: DataFrame, settings: WindowSettings = WindowSettings(
     return _verdicts(_tally(samples), settings)
 
 
-def judge_labelled_windows(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
-    """:func:`judge_windows` with the window's one value of every label, and the labels with several in ``conflicts``.
+def assess_labelled_windows(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
+    """:func:`assess_windows` with the window's one value of every label, and the labels with several in ``conflicts``.
 
     Null and NaN are no values, and a conflicting label is null. Samples are first counted per combination of labels:
     that aggregate has fixed-width state and needs no sort, unlike the minimum of a text.

@@ -14,10 +14,10 @@ from sigwin.operators.percentiles import exact_percentiles
 from sigwin.operators.quality import (
     DROP_REASONS,
     WindowSettings,
+    assess_windows,
     first_drop_reason,
     in_window,
     is_valid_sample,
-    judge_windows,
 )
 from sigwin.operators.resampling import KNOT_COLUMNS, grid_positions, window_knots
 from sigwin.operators.sketches import approximate_quantiles
@@ -35,7 +35,7 @@ def sweep_thresholds(samples: DataFrame, percents: Sequence[int], frame_counts:
         for percent, frames in product(percents, frame_counts)
     )
     each_pair = F.expr(f"inline(array({pairs}))")
-    shapes = judge_windows(samples).where(in_window()).groupBy("orig_len", "valid_count").count()
+    shapes = assess_windows(samples).where(in_window()).groupBy("orig_len", "valid_count").count()
     # A shape without windows keeps every pair in the result, even for an empty table.
     no_windows = samples.sparkSession.range(1).selectExpr("0 AS orig_len", "0 AS valid_count", "0 AS count")
 
@@ -49,7 +49,7 @@ def sweep_thresholds(samples: DataFrame, percents: Sequence[int], frame_counts:
 def subject_quality(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """Per subject: files, samples, windows by outcome, and the exact median share of valid samples in a window."""
     windows = materialize(
-        judge_windows(samples, settings).select(*FILE_KEY, "window_id", "orig_len", "valid_fraction", "drop_reason")
+        assess_windows(samples, settings).select(*FILE_KEY, "window_id", "orig_len", "valid_fraction", "drop_reason")
     )
     is_window, reason = in_window(), F.col("drop_reason")
     counts = windows.groupBy("subject").agg(

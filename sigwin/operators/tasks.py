@@ -1,4 +1,4 @@
-"""The classification tasks that representations are judged by: their trials, labels, folds and baselines."""
+"""The classification tasks that representations are scored on: their trials, labels, folds and baselines."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -26,12 +26,12 @@ def recording_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window with its counts of samples and valid samples, and the reason if it is dropped."""
-    return quality.judge_windows(_samples(spark, data_dir).where(quality.in_window())).drop("first_row_no")
+    return quality.assess_windows(_samples(spark, data_dir).where(quality.in_window())).drop("first_row_no")
 
 
 def window_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every kept window with its one value of each label, and the labels that conflict; ``strict`` stops at those."""
-    windows = quality.judge_labelled_windows(_samples(spark, data_dir).where(quality.in_window()))
+    windows = quality.assess_labelled_windows(_samples(spark, data_dir).where(quality.in_window()))
     kept = windows.where(F.isnull("drop_reason"))
     if strict:
         quality.require_constant_labels(kept)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sigwin.operators.quality import WindowSettings, in_window, judge_windows
+from sigwin.operators.quality import WindowSettings, assess_windows, in_window
 from sigwin.operators.quality_reports import tracking_loss
 from sigwin.operators.vector_stats import dimension_moments, stored_vectors
 from sigwin.sinks.versioned import VersionedTable
@@ -35,7 +35,7 @@ def monitor_window_quality(
     samples: DataFrame, output_dir: str, settings: WindowSettings = WindowSettings(), interval: str | None = None
 ) -> Monitor:
     """Keep every window's counts and verdict current; late samples can turn a verdict either way."""
-    verdicts = judge_windows(samples.where(in_window()), settings)
+    verdicts = assess_windows(samples.where(in_window()), settings)
     shown = verdicts.select("window_uid", "orig_len", "valid_count", "start_t", "end_t", "drop_reason")
     return _keep_current(shown, ["window_uid"], output_dir, interval)
 

@@ -61,9 +61,9 @@ def test_drop_reasons_apply_in_order(spark):
         window(4, [1, 1, 1] + [-1] * 7, first_row=30),
         window(5, [-1], first_row=40),
     )
-    reasons = {row.window_id: row.drop_reason for row in quality.judge_windows(rows, LENIENT).collect()}
+    reasons = {row.window_id: row.drop_reason for row in quality.assess_windows(rows, LENIENT).collect()}
     assert reasons == {1: None, 2: "low_valid_fraction", 3: "too_few_valid_frames", 4: None, 5: "low_valid_fraction"}
-    open_gate = quality.judge_windows(rows, WindowSettings(min_valid_fraction=0, min_valid_frames=0))
+    open_gate = quality.assess_windows(rows, WindowSettings(min_valid_fraction=0, min_valid_frames=0))
     assert by_key(open_gate, "window_id")[5]["drop_reason"] == "nan_after_interpolation"
 
 
