@@ -4,6 +4,7 @@ A convolution, its ReLU and the batch normalisation after it are folded into one
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import takewhile
 
 import numpy as np
 
@@ -107,17 +108,19 @@ class Layer:
 class Block:
     """Two dilated convolutions with a one-tap connection around both."""
 
-    def __init__(self, tensors: Tensors, name: str, dilations: Sequence[int], causal: bool, last: bool = False) -> None:
+    def __init__(
+        self, tensors: Tensors, name: str, dilations: Sequence[int], causal: bool, dtype: type, last: bool = False
+    ) -> None:
         def shifts(conv: str, dilation: int) -> list[int]:
             count = tensors[f"{name}.{conv}.weight"].shape[2]
             present = count - 1 if causal else count // 2
             return [(tap - present) * dilation for tap in range(count)]
 
-        self.name, self.channels = name, tensors[f"{name}.conv1.weight"].shape[1]
+        self.name, self.dtype, self.channels = name, dtype, tensors[f"{name}.conv1.weight"].shape[1]
         self.first_shifts, self.second_shifts = shifts("conv1", dilations[0]), shifts("conv2", dilations[1])
         second_maps = {f"{name}.conv2": self.second_shifts, f"{name}.skip": [0]}
-        self.first = Layer(tensors, {f"{name}.conv1": self.first_shifts}, f"{name}.bn1", np.float32)
-        self.second = Layer(tensors, second_maps, None if last else f"{name}.bn2", np.float32)
+        self.first = Layer(tensors, {f"{name}.conv1": self.first_shifts}, f"{name}.bn1", dtype)
+        self.second = Layer(tensors, second_maps, None if last else f"{name}.bn2", dtype)
 
     def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[np.ndarray, np.ndarray]:
         """From the gradient at the output, those at the input and at the first layer's offset."""
@@ -162,15 +165,20 @@ class Chain:
     """Blocks that run one after the other inside one buffer, which stays in the processor's cache. Not thread-safe.
 
     Above a row of ones lie a block's input and its shifted copies, below it the hidden layer with its own. So what
-    each convolution reads is one run of rows, and each layer writes straight to where the next one reads.
+    each convolution reads is one run of rows, and each layer writes straight to where the next one reads. Where
+    the blocks' precision changes, a chain with a buffer of its own takes over.
     """
 
     def __init__(self, blocks: Sequence[Block]) -> None:
         self.blocks, self.layers = blocks, [layer for block in blocks for layer in (block.first, block.second)]
-        ones = max(max(len(block.first_shifts) * block.channels, block.second.width) for block in blocks)
-        self.height = ones + 1 + max(len(block.second_shifts) * block.first.width for block in blocks)
         # How many steps away an input can still affect an output.
         self.reach = sum(max(map(abs, b.first_shifts)) + max(map(abs, b.second_shifts)) for b in blocks)
+        self.dtype = blocks[0].dtype
+        blocks = list(takewhile(lambda block: block.dtype == self.dtype, blocks))
+        self.rest = Chain(self.blocks[len(blocks) :]) if len(blocks) < len(self.blocks) else None
+
+        ones = max(max(len(block.first_shifts) * block.channels, block.second.width) for block in blocks)
+        self.height = ones + 1 + max(len(block.second_shifts) * block.first.width for block in blocks)
         self.input_rows, self.input, self.steps = slice(ones - blocks[0].channels, ones), None, {}
         for block in blocks:
             inputs = _tap_rows(block.first_shifts, block.channels, ones - len(block.first_shifts) * block.channels)
@@ -186,8 +194,8 @@ class Chain:
         return type(self), (self.blocks,)
 
     def _resize(self, length: int) -> None:
-        buffer = np.ones((self.height, length), np.float32)
-        products = np.empty((max(layer.width for layer in self.layers), length), np.float32)
+        buffer = np.ones((self.height, length), self.dtype)
+        products = np.empty((max(layer.width for layer in self.layers), length), self.dtype)
         for first, second in self.steps.values():
             first.bind(buffer, products)
             second.bind(buffer, products)
@@ -203,8 +211,10 @@ class Chain:
         for name, (first, second) in self.steps.items():
             hidden, output = first.run(offsets.get(name)), second.run()
             if tape is not None:
-                hidden, output = hidden.copy(), output.copy()
+                signal, hidden, output = signal.astype(self.dtype, copy=False), hidden.copy(), output.copy()
                 tape[first.layer] = [signal], offsets.get(name), hidden
                 tape[second.layer] = [hidden, signal], None, output
             signal = output
             yield name, output
+        if self.rest:
+            yield from self.rest.run(signal, offsets, tape)

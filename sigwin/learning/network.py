@@ -43,8 +43,12 @@ class Encoder:
     """Turns a signal of any length into a vector. Raises ``KeyError`` if a tensor is missing."""
 
     def __init__(self, tensors: Tensors, architecture: Architecture = Architecture()) -> None:
+        # Raw pixel values nearly cancel in the first block, which in single precision causes most of the error.
         self.chain = Chain(
-            [Block(tensors, f"enc{no}", pair, architecture.causal) for no, pair in enumerate(DILATIONS, start=1)]
+            [
+                Block(tensors, f"enc{no}", pair, architecture.causal, np.float64 if no == 1 else np.float32)
+                for no, pair in enumerate(DILATIONS, start=1)
+            ]
         )
         self.heads = [
             (Layer(tensors, {f"{head}.linear": [0]}, f"{head}.bn", np.float64), blocks)
@@ -81,7 +85,7 @@ class Encoder:
         return levels
 
     def __call__(self, signal: Sequence[np.ndarray]) -> np.ndarray:
-        return np.concatenate(self.levels(np.asarray(signal, np.float32))).astype(np.float32)
+        return np.concatenate(self.levels(np.asarray(signal))).astype(np.float32)
 
     def backward(self, level_gradients: Sequence[np.ndarray], tape: Tape) -> None:
         """Add the gradients for the taped signal, given those at its levels."""
@@ -106,7 +110,7 @@ class Autoencoder:
         self.encoder = Encoder(tensors, architecture)
         self.decoder = Chain(
             [
-                Block(tensors, f"dec{no}", pair, causal=True, last=no == len(DILATIONS))
+                Block(tensors, f"dec{no}", pair, causal=True, dtype=np.float32, last=no == len(DILATIONS))
                 for no, pair in enumerate(DILATIONS, start=1)
             ]
         )
@@ -128,7 +132,7 @@ class Autoencoder:
 
     def loss(self, signal: Sequence[np.ndarray]) -> float:
         """The sum of squared differences between the signal and its reconstruction."""
-        signal = np.asarray(signal, np.float32)
+        signal = np.asarray(signal)
         error = self._decode(signal, self.encoder.levels(signal)) - signal
         return float(np.square(error, dtype=float).sum())
 
