@@ -28,6 +28,15 @@ def _shifted(target: np.ndarray, source: np.ndarray, shift: int) -> list[tuple[n
     return [(target, source)]
 
 
+def _stack_reversed(values: np.ndarray, shifts: Sequence[int]) -> np.ndarray:
+    """One copy of ``values`` below the other, each shifted against one of ``shifts``."""
+    stacked = np.empty((len(shifts), *values.shape), values.dtype)
+    for tap, shift in enumerate(shifts):
+        for target, source in _shifted(stacked[tap], values, -shift):
+            target[...] = source
+    return stacked.reshape(-1, values.shape[1])
+
+
 class Layer:
     """``norm(relu(sum of linear maps + offset))``, where each map reads its own input at some shifts in time.
 
@@ -57,8 +66,8 @@ class Layer:
         self.floor = np.where(falling, dtype(-np.inf), self.at_rest)
         self.ceiling = np.where(falling, self.at_rest, dtype(np.inf)) if falling.any() else None
 
-        self.folded_gradient = np.zeros_like(folded)
-        self.shift_gradient, self.scale_gradient_of_offsets = np.zeros((2, len(shift)))
+        self.tap_gradients = [np.zeros(matrix.T.shape, dtype) for matrix in self.transposed]
+        self.bias_gradient, self.shift_gradient, self.scale_gradient_of_offsets = np.zeros((3, len(shift)), dtype)
 
     @property
     def width(self) -> int:
@@ -72,34 +81,32 @@ class Layer:
         np.maximum(product, self.floor, out=output)
         return output if self.ceiling is None else np.minimum(output, self.ceiling, out=output)
 
-    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[list[np.ndarray], np.ndarray]:
+    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[list[np.ndarray], np.ndarray | None]:
         """From the gradient at the output, those at the inputs and at the offset. The layer's own are added up."""
         inputs, offset, output = tape[self]
-        active, ones = gradient * (output != self.at_rest), np.ones_like(output[0])
-        of_inputs, of_weights = [np.empty_like(values) for values in inputs], [active @ ones]
-        for values, of_input, shifts, transposed in zip(inputs, of_inputs, self.maps.values(), self.transposed):
-            by_tap = np.empty((len(shifts), *active.shape), active.dtype)
-            for rows, shift in zip(by_tap, shifts):
-                for target, source in _shifted(rows, active, -shift):
-                    target[...] = source
-            stacked = by_tap.reshape(-1, len(ones))
-            np.matmul(transposed, stacked, out=of_input)
-            of_weights.extend((stacked @ values.T).reshape(len(shifts), self.width, -1))
-        self.folded_gradient += np.column_stack(of_weights)
+        active, ones = gradient * (output != self.at_rest), np.ones(output.shape[1], output.dtype)
+        of_inputs, of_bias = [], active @ ones
+        for values, shifts, transposed, total in zip(inputs, self.maps.values(), self.transposed, self.tap_gradients):
+            stacked = _stack_reversed(active, shifts) if any(shifts) else active
+            of_inputs.append(transposed @ stacked)
+            total += stacked @ values.T
+        self.bias_gradient += of_bias
         self.shift_gradient += gradient @ ones
-        if offset is not None:
-            self.scale_gradient_of_offsets += of_weights[0] * offset
-        return of_inputs, self.scale * of_weights[0]
+        if offset is None:
+            return of_inputs, None
+        self.scale_gradient_of_offsets += of_bias * offset
+        return of_inputs, self.scale * of_bias
 
     def gradients(self) -> dict[str, np.ndarray]:
         """The summed gradients of the unfolded tensors. The normalisation's mean and variance are constants."""
-        unfolded, found, column = self.folded_gradient * self.scale[:, None], {}, 1
-        for (name, shifts), shape in zip(self.maps.items(), self.shapes.values()):
-            by_tap = unfolded[:, column : column + len(shifts) * shape[1]].reshape(shape[0], len(shifts), shape[1])
-            found |= {f"{name}.weight": by_tap.transpose(0, 2, 1).reshape(shape), f"{name}.bias": unfolded[:, 0]}
-            column += len(shifts) * shape[1]
+        by_tap = [total.reshape(-1, self.width, total.shape[1]) for total in self.tap_gradients]
+        found = {}
+        for (name, shape), taps in zip(self.shapes.items(), by_tap):
+            found[f"{name}.weight"] = (taps * self.scale[:, None]).transpose(1, 2, 0).reshape(shape)
+            found[f"{name}.bias"] = self.bias_gradient * self.scale
         if self.norm:
-            of_scale = np.vecdot(self.folded_gradient, self.weights) + self.scale_gradient_of_offsets
+            of_folded = np.column_stack([self.bias_gradient, *(tap for taps in by_tap for tap in taps)])
+            of_scale = np.vecdot(of_folded, self.weights) + self.scale_gradient_of_offsets
             found[f"{self.norm}.weight"] = (of_scale - self.mean * self.shift_gradient) / self.deviation
             found[f"{self.norm}.bias"] = self.shift_gradient
         return found
@@ -122,11 +129,12 @@ class Block:
         self.first = Layer(tensors, {f"{name}.conv1": self.first_shifts}, f"{name}.bn1", dtype)
         self.second = Layer(tensors, second_maps, None if last else f"{name}.bn2", dtype)
 
-    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[np.ndarray, np.ndarray]:
+    def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[np.ndarray, np.ndarray | None]:
         """From the gradient at the output, those at the input and at the first layer's offset."""
         (of_hidden, around), _ = self.second.backward(gradient, tape)
         (through,), of_offset = self.first.backward(of_hidden, tape)
-        return through + around, of_offset
+        through += around
+        return through, of_offset
 
 
 def _tap_rows(shifts: Sequence[int], channels: int, start: int) -> dict[int, slice]:

@@ -40,13 +40,16 @@ class Architecture:
 
 
 class Encoder:
-    """Turns a signal of any length into a vector. Raises ``KeyError`` if a tensor is missing."""
+    """Turns a signal of any length into a vector. Raises ``KeyError`` if a tensor is missing.
 
-    def __init__(self, tensors: Tensors, architecture: Architecture = Architecture()) -> None:
-        # Raw pixel values nearly cancel in the first block, which in single precision causes most of the error.
+    Blocks compute in single precision. Raw pixel values nearly cancel in the first, which causes most of the vector's
+    rounding error; so with ``precise`` that block uses double precision.
+    """
+
+    def __init__(self, tensors: Tensors, architecture: Architecture = Architecture(), precise: bool = True) -> None:
         self.chain = Chain(
             [
-                Block(tensors, f"enc{no}", pair, architecture.causal, np.float64 if no == 1 else np.float32)
+                Block(tensors, f"enc{no}", pair, architecture.causal, np.float64 if precise and no == 1 else np.float32)
                 for no, pair in enumerate(DILATIONS, start=1)
             ]
         )
@@ -106,8 +109,8 @@ class Encoder:
 class Autoencoder:
     """An encoder, and a causal decoder that redraws the signal from the signal itself and the encoder's levels."""
 
-    def __init__(self, tensors: Tensors, architecture: Architecture = Architecture()) -> None:
-        self.encoder = Encoder(tensors, architecture)
+    def __init__(self, tensors: Tensors, architecture: Architecture = Architecture(), precise: bool = True) -> None:
+        self.encoder = Encoder(tensors, architecture, precise)
         self.decoder = Chain(
             [
                 Block(tensors, f"dec{no}", pair, causal=True, dtype=np.float32, last=no == len(DILATIONS))
