@@ -166,7 +166,7 @@ def evaluate(spark: SparkSession, args: Arguments) -> None:
 
 def supervised(spark: SparkSession, args: Arguments) -> None:
     """Learn a task straight from the signals, and measure it by cross-validation or on its held-out trials."""
-    prepared = _prepared(spark, args, TrialSettings(args.rate, args.viewing_time or None))
+    prepared = _prepared(spark, args, TrialSettings(args.rate, args.viewing_time))
     problem = prepared, read_table(spark, args.input, "participants"), TASKS[args.task], args.signal_types
     if args.holdout:
         write_reports(args.output, predictions=evaluation.supervised_holdout(*problem))
@@ -252,7 +252,7 @@ def _corpus_arguments(add: Callable) -> None:
 def _trial_arguments(add: Callable) -> None:
     _corpus_arguments(add)
     add("--extra-corpus", help="one more corpus, whatever its rate")
-    add("--viewing-time", type=float, default=2, help="seconds of each trial to use; 0 for whole trials")
+    add("--viewing-time", type=float, default=2, help="seconds of each trial to use; evaluate takes 0 for all")
     add("--signal-types", nargs="+", default=["vel", "pos"], choices=list(SIGNAL_CHANNELS))
 
 

@@ -79,6 +79,11 @@ def test_a_stream_catches_up_and_stops(spark, tiny_dir, tmp_path, out):
     assert read_path(spark, f"{out}/current").first().valid_fraction == 0.5
 
 
+def test_the_supervised_baseline_needs_signals_of_one_length():
+    with pytest.raises(ValueError, match="viewing time must be positive"):
+        run("supervised --input in --output out --task sex --viewing-time 0")
+
+
 @pytest.mark.parametrize("options", ["--task mood", "--task sex --signal-types acc"])
 def test_unknown_tasks_and_signals_are_refused(options, capsys):
     with pytest.raises(SystemExit):
