@@ -1,0 +1,21 @@
+"""Column expressions over arrays of spans: structs with ``kind``, ``start`` and ``end``, in code points."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is not computed again for each element of an array that ``use`` visits."""
+    return F.transform(F.array(value), use)[0]
+
+
+def describe(spans: Column) -> Column:
+    """The spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def count_where(spans: Column, field: str, value: str) -> Column:
+    """How many spans have this value in a field."""
+    return F.size(F.filter(spans, lambda span: span[field] == value)).cast("long")
