@@ -13,10 +13,8 @@ def document_key() -> Column:
 
     So rows that agree in both are one document, and different texts under one id or without any stay apart.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("number"),
-        F.xxhash64("text").alias("digest"),
+    return F.expr(
+        "named_struct('unnumbered', doc_id IS NULL, 'number', coalesce(bigint(doc_id), 0), 'digest', xxhash64(text))"
     )
 
 
