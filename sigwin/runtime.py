@@ -23,10 +23,14 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes a checkpoint of this session once nothing refers to it, so long jobs do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Gaze signals compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # One row can hold a whole trial; the default of 4096 rows per batch could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task keeps a percentile sketch per dimension or subject; beyond the default of 128 it would sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Stores are partitioned by a handful of corpora, which needs no sort of the signals before writing.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streaming aggregates keep a row per window for good, which belongs on disk and not on the heap.
@@ -75,6 +79,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: columns can be read alone, and Spark learns the true size.
+
+    Loops that join their state with itself need this. A checkpoint keeps its plan's estimated size, which is squared
+    by every such join until planning is busy with the digits.
+    """
+    folder = new_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a table whose few files hide a lot of work. Large tables are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
