@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.llm.documents import join_side
-from sigwin.runtime import materialize
+from sigwin.runtime import as_table, materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -60,7 +60,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
     moved = links.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
-    return materialize(moved.distinct())
+    return as_table(moved.distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def connected_components(neighbours: DataFrame, links_per_task: int = LINKS_PER_
     """``node`` and ``root``, the smallest node of its component, for every linked node that is no root itself.
 
     ``neighbours`` has two columns without nulls: a long, and an array of the longs it is linked to. A node may have
-    many rows. No task holds much more than ``links_per_task`` links at once, and the rounds go on until all is joined.
+    many rows. No task holds much more than ``links_per_task`` links at once, and the steps repeat until all is joined.
     """
     links = _contract(neighbours, links_per_task)
     tasks = max(math.ceil(links.count() / links_per_task), 1)

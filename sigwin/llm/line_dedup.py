@@ -13,9 +13,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigwin.functions.arrays import let
 from sigwin.llm.batches import as_bytes, map_texts, whole_text
 from sigwin.llm.documents import attach, document_key, join_side
-from sigwin.llm.spans import evaluated_once
 from sigwin.runtime import materialize
 
 _CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "lines": pa.int32(), "hash": pa.int64()}))
@@ -68,7 +68,7 @@ class Chunker:
 
 def _contents(byte_ranges: Column) -> Column:
     """What stands in each byte range of the text with a line break appended."""
-    return evaluated_once(
+    return let(
         F.concat(whole_text(), F.lit("\n")).cast("binary"),
         lambda data: F.transform(byte_ranges, lambda part: F.substring(data, part.start + 1, part.end - part.start)),
     )
@@ -115,7 +115,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
         F.array_append(removed["start"], F.octet_length(whole_text()) + 1),
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
-    remainder = evaluated_once(
+    remainder = let(
         F.array_join(_contents(gaps).cast("array<string>"), ""), lambda kept: F.left(kept, F.length(kept) - 1)
     )
     listed = F.coalesce(removed, F.array())

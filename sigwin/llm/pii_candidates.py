@@ -12,6 +12,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn", "birth_date", "address", "name")
 
 _CONTEXT_CHARACTERS = 40
+_YEAR = "(?:19|20)[0-9]{2}"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 
 
@@ -53,7 +54,7 @@ _SOURCES = {
         ("phone", r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])?[0-9]{3,5}[ .-][0-9]{4,8}(?![\w-]|\.\d)", None),
         ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", None),
         ("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", None),
-        ("birth_date", r"\b(?:[0-3]?[0-9][./][0-3]?[0-9][./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])\b", None),
+        ("birth_date", rf"\b(?:[0-3]?[0-9][./][0-3]?[0-9][./]{_YEAR}|{_YEAR}-[01][0-9]-[0-3][0-9])\b", None),
         ("address", rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}\b", None),
     ],
 }

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigwin.functions.arrays import count_where
 from sigwin.llm import secret_scan
 from sigwin.llm.bpe import Tokenizer, read_ranks, tokenize
 from sigwin.llm.decontamination import mark_contaminated
@@ -14,7 +15,6 @@ from sigwin.llm.personal_data import fit_personal_data_model, with_personal_data
 from sigwin.llm.pii_candidates import BASE_KINDS
 from sigwin.llm.quality import QualityModel, fit_quality_model, with_quality
 from sigwin.llm.simhash import near_duplicate_groups
-from sigwin.llm.spans import count_where, describe
 from sigwin.llm.substring_dedup import remove_repeated_passages
 from sigwin.llm.top_k import quantized, top_k_inner_products
 from sigwin.runtime import spread
@@ -30,11 +30,20 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _listed(spans: Column) -> Column:
+    """The spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _count(spans: Column, field: str, value: str) -> Column:
+    return count_where(spans, lambda span: span[field] == value).cast("long")
+
+
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     """The base spans counted by kind and as a digest, and then all spans as text."""
     base = F.filter(spans, lambda span: span.base)
-    counts = [count_where(base, "kind", kind).alias(f"n_{kind}") for kind in base_kinds]
-    return [*counts, F.sha2(describe(base), 256).alias("base_sha256"), describe(spans).alias("spans")]
+    counts = [_count(base, "kind", kind).alias(f"n_{kind}") for kind in base_kinds]
+    return [*counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans")]
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,7 +65,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir).withColumn("held_out", _in_fold(4, 2))
     predicted = with_languages(docs, fit_language_model(docs.where("NOT held_out")))
     spans = F.transform("lang_spans", lambda span: span.withField("kind", span.lang))
-    return predicted.select("doc_id", "held_out", "lang_pred", "score", describe(spans).alias("spans"))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", _listed(spans).alias("spans"))
 
 
 def token_digests(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -108,8 +117,8 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         *_span_report(secrets, [rule.kind for rule in secret_scan.RULES if rule.base]),
-        count_where(secrets, "verdict", secret_scan.LIVE).alias("n_live"),
-        count_where(secrets, "verdict", secret_scan.EXAMPLE).alias("n_example"),
+        _count(secrets, "verdict", secret_scan.LIVE).alias("n_live"),
+        _count(secrets, "verdict", secret_scan.EXAMPLE).alias("n_example"),
     )
 
 

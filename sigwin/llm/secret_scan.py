@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigwin.functions.arrays import let
 from sigwin.llm.documents import attach, document_key, join_side
-from sigwin.llm.spans import evaluated_once
 from sigwin.runtime import materialize
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
@@ -98,7 +98,7 @@ def _matches(number: int, rule: Rule) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         return F.when(F.size(matches) > 0, F.zip_with(both, gaps, measured))
 
-    found = evaluated_once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
+    found = let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
     return F.coalesce(F.when(text.contains(rule.marker), found), F.array())
 
 
@@ -132,7 +132,8 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
     Each step is a partial aggregate, so a secret that stands in every document is no burden to any one task.
     """
-    by_owner = candidates.select("secret_hash", "owner", "repository").distinct().groupBy("secret_hash", "owner").count()
+    holders = candidates.select("secret_hash", "owner", "repository").distinct()
+    by_owner = holders.groupBy("secret_hash", "owner").count()
     return by_owner.groupBy("secret_hash").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
 
 

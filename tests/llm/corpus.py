@@ -28,7 +28,7 @@ def lines(count: int, seed: int) -> list[str]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Rows of ``doc_id`` and ``text``, with nulls in the other usual columns, and extra ones of clashing names."""
-    nulls = {name: F.lit(None).cast(kind) for name, kind in dict(lang="string", source="string", n_chars="long").items()}
+    nulls = {"lang": F.expr("string(NULL)"), "source": F.expr("string(NULL)"), "n_chars": F.expr("bigint(NULL)")}
     extras = {name: F.lit("extra") for name in CLASHING_NAMES}
     return small_table(spark, rows, "doc_id long, text string").withColumns(nulls | extras)
 

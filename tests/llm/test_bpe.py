@@ -52,7 +52,7 @@ def test_awkward_texts_are_encoded_as_by_tiktoken(vocabulary, ranks, expected_id
     texts = [
         *random_texts(2000),
         *("".join(draw.choices(tokens, k=8)).replace(" ", "") for _ in range(2000)),
-        *(start + unit * count for start in ("", " ", "b") for unit in ("a", "ab", " ", "=", "0") for count in (7, 301)),
+        *(start + unit * count for start in ("", " ", "b") for unit in ("ab", *"a =0") for count in (7, 301)),
         "".join(filter(str.isalpha, LONG))[:30_000],
     ]
     assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))

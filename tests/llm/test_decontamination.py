@@ -55,9 +55,11 @@ def corpus():
 
 
 def test_reordered_passages_are_caught_and_tokens_count_once(spark, items):
-    found = in_order(mark_contaminated(documents(spark, corpus()), items), "contaminated", "item_id", "coverage", "tiles")
+    marked = mark_contaminated(documents(spark, corpus()), items)
+    found = in_order(marked, "contaminated", "item_id", "coverage", "tiles")
     clean, whole = (False, None, None), (True, 7, 1)
-    assert [row[:3] for row in found] == [whole, (True, 7, 0.5), clean, clean, (True, None, 1), *[clean] * 3, *[whole] * 4]
+    assert [row[:3] for row in found[:5]] == [whole, (True, 7, 0.5), clean, clean, (True, None, 1)]
+    assert [row[:3] for row in found[5:]] == [clean] * 3 + [whole] * 4
     assert found[0][3] == [(10, 20, 20), (0, 49, 10), (30, 9, 10)]
 
 
