@@ -131,14 +131,16 @@ def _memberships(docs: DataFrame, shingle_words: int, max_distance: int) -> Data
     )
     # Replication multiplies these rows, so they must not be merged into few partitions for being small.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = rows.groupBy("fingerprint").agg(F.min("document").alias("first"))
+    distinct = rows.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("copies"))
     distinct = materialize(distinct.repartition(partitions))
     roots = connected_components(near_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(join_side(roots, 32), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = join_side(roots.union(roots.select("root", "root").distinct()), 32)
+    # Most documents are alone in their group, and need not pass through the joins below.
+    accompanied = distinct.join(linked, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
+    rooted = accompanied.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     groups = rooted.drop("first").join(join_side(firsts), "root").drop("root")
-    return rows.join(join_side(groups), "fingerprint")
+    return rows.join(join_side(groups), "fingerprint", "left").withColumn("first", F.coalesce("first", "document"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
