@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigwin.functions.arrays import array_literal
 from sigwin.functions.scalars import is_finite
 from sigwin.learning.cross_validation import (
     Classifier,
@@ -19,12 +18,13 @@ from sigwin.learning.cross_validation import (
     with_accuracy,
 )
 from sigwin.learning.descriptors import describe_signal
-from sigwin.learning.layout import neighbor_layout
-from sigwin.learning.svm import LinearSvm
+from sigwin.learning.hard_rows import fit_on_hard_rows
+from sigwin.learning.layout import LayoutSettings, neighbor_layout
+from sigwin.learning.svm import LinearSvm, SvmModel
 from sigwin.operators.encoding import encode
 from sigwin.operators.tasks import Task, find_tasks, fold_counts, label_trials
 from sigwin.operators.trial_cleaning import stacked_signals
-from sigwin.operators.vector_stats import complete_vectors
+from sigwin.operators.vector_stats import complete_vectors, standardize
 from sigwin.runtime import SEED, materialize, small_table
 from sigwin.sinks.reports import write_reports
 
@@ -70,12 +70,12 @@ def evaluate_trials(
 
 
 def report_evaluation(
-    evaluation: Evaluation, groups: Mapping[str, range], output_dir: str, with_layout: bool = False
+    evaluation: Evaluation, groups: Mapping[str, range], output_dir: str, layout: LayoutSettings | None = None
 ) -> DataFrame:
     """Write everything that a refitted evaluation has to tell, and return its scores.
 
-    The reports are ``scores``, ``class_counts``, ``held_out_accuracy``, ``top_features``, ``feature_groups`` and, if
-    asked for, ``layout``: a t-SNE map of every task's trials.
+    The reports are ``scores``, ``class_counts``, ``held_out_accuracy``, ``top_features``, ``feature_groups``,
+    ``convergence`` and, if asked for, ``layout``: a t-SNE map of every task's trials.
     """
     scores = evaluation.scores()
     counts = [
@@ -83,17 +83,23 @@ def report_evaluation(
         for task, profile in evaluation.profiles.items()
         for label, size in zip(profile.labels, profile.class_sizes)
     ]
+    fits = [
+        (task, model.converged.size, (~model.converged).sum())
+        for task, model in evaluation.models.items()
+        if isinstance(model, SvmModel)
+    ]
     write_reports(
         output_dir,
+        convergence=small_table(scores.sparkSession, fits, "task_name string, n_fits int, n_failed int").coalesce(1),
         scores=scores.coalesce(1),
         class_counts=small_table(scores.sparkSession, counts, "task_name string, label string, n bigint").coalesce(1),
         held_out_accuracy=accuracy_by(evaluation.held_out_predictions(), "task_name", "c"),
         top_features=evaluation.top_features(groups),
         feature_groups=evaluation.group_importance(groups),
     )
-    if with_layout:
+    if layout:
         vectors = evaluation.examples.withColumnRenamed("features", "z")
-        write_reports(output_dir, layout=neighbor_layout(vectors, by="task_name", key="example_id"))
+        write_reports(output_dir, layout=neighbor_layout(vectors, "task_name", "example_id", layout))
     return scores
 
 
@@ -157,31 +163,24 @@ def classify_windows(table: DataFrame, label: str, n_folds: int = 5, classifier:
     return predictions.selectExpr("example_id AS vector_id", "label", "fold", "predicted", "accuracy AS fold_accuracy")
 
 
-def verify_top_subject(table: DataFrame, svm: LinearSvm = LinearSvm((0.1,), max_iterations=1200)) -> DataFrame:
+def verify_top_subject(table: DataFrame, svm: LinearSvm = FIXED_SVM) -> DataFrame:
     """Fit one classifier that tells the subject with most complete vectors from all others; no row without others.
 
-    ``coefficients`` apply to standardised vectors, and ``objective`` is what the fit minimises, at the result.
+    ``coefficients`` apply to standardised vectors, and ``objective`` is what the fit minimises, over all rows.
     """
     schema = "subject string, n_rows bigint, n_positive bigint, coefficients array<double>, intercept double"
-    vectors = materialize(complete_vectors(table, "vector_id", "subject"))
+    vectors, found = materialize(complete_vectors(table, "vector_id", "subject")), []
     leaders = vectors.groupBy("subject").count().orderBy(F.desc("count"), "subject").take(2)
-    if len(leaders) < 2:
-        return small_table(table.sparkSession, [], f"{schema}, objective double")
-
-    subject, task = leaders[0].subject, "verification"
-    is_subject = F.col("subject") == subject
-    model = fit_once(_window_examples(vectors, task, is_subject), task, svm).models[task]
-    profile, (*slopes, intercept) = model.profile, model.weights[0, 0, 0].tolist()
-    mean, scaled_slopes = array_literal(profile.mean[0]), array_literal(slopes / profile.scale[0])
-    terms = F.transform("z", lambda value, dim: (value - mean[dim]) * scaled_slopes[dim])
-    score = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
-    other_weight, own_weight = profile.class_weights[0].tolist()
-    loss = F.greatest(F.when(is_subject, own_weight * (1 - score)).otherwise(other_weight * (1 + score)), F.lit(0.0))
-    return vectors.agg(
-        F.lit(subject).alias("subject"),
-        F.count("*").alias("n_rows"),
-        F.count_if(is_subject).alias("n_positive"),
-        array_literal(slopes).alias("coefficients"),
-        F.lit(intercept).alias("intercept"),
-        (svm.settings[0] * F.sum(loss) + sum(slope * slope for slope in slopes) / 2).alias("objective"),
-    )
+    if len(leaders) == 2:
+        (subject, n_positive), n_rows = leaders[0], vectors.count()
+        is_subject = F.col("subject") == subject
+        class_size = F.when(is_subject, n_positive).otherwise(n_rows - n_positive)
+        rows = standardize(vectors).select(
+            F.col("vector_id").alias("id"),
+            F.col("z_scaled").alias("z"),
+            F.when(is_subject, 1).otherwise(-1).alias("sign"),
+            (svm.settings[0] * n_rows / 2 / class_size).alias("cost"),
+        )
+        weights, objective = fit_on_hard_rows(rows, svm)
+        found.append((subject, n_rows, n_positive, weights[:-1], weights[-1], objective))
+    return small_table(table.sparkSession, found, f"{schema}, objective double")

@@ -1,0 +1,66 @@
+"""Bring one two-class hinge objective over all rows close to its minimum, by fitting on the rows that decide it.
+
+Rows far on their right side add nothing to the objective. So each fit uses a weighted sample of bounded size that
+favours the rows which some earlier fit left near its margin, and Spark then evaluates the result on every row.
+"""
+
+import logging
+from bisect import bisect_left
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sigwin.functions.arrays import array_literal
+from sigwin.functions.arrow import to_matrix
+from sigwin.learning.hinge import minimise_hinge
+from sigwin.learning.svm import LinearSvm
+
+log = logging.getLogger(__name__)
+
+# The search ends once the objective on all rows exceeds the sample's by no more than this share.
+SAMPLING_GAP = 0.03
+MAX_FITS = 8
+
+_HARD_MARGIN = 1.5
+_EASY_IMPORTANCE = 0.01
+
+
+def _margin(weights: np.ndarray) -> Column:
+    terms = F.zip_with("z", array_literal(weights[:-1]), lambda value, slope: value * slope)
+    return F.col("sign") * F.aggregate(terms, F.lit(float(weights[-1])), lambda total, term: total + term)
+
+
+def _fit_sample(rows: DataFrame, is_hard: Column, svm: LinearSvm) -> tuple[np.ndarray, float]:
+    """Weights from about ``svm.max_rows`` rows at most, and a lower bound of that sample's objective."""
+    weighed = rows.withColumn("importance", F.col("cost") * F.when(is_hard, 1).otherwise(_EASY_IMPORTANCE))
+    importance, counts = np.array(weighed.groupBy("importance").count().collect()).T
+    rates = np.geomspace(1 / (importance @ counts), 2 / importance.min(), 10_000)
+    rate = rates[bisect_left(rates, svm.max_rows, key=lambda rate: np.minimum(rate * importance, 1) @ counts) - 1]
+    chance = F.least(F.col("importance") * rate, F.lit(1.0))
+    drawn = weighed.where(F.xxhash64("id") / 2.0**64 + 0.5 <= chance).select("id", "z", "sign", F.col("cost") / chance)
+    _, vectors, signs, costs = drawn.toArrow().sort_by("id").columns
+    features, signs, costs = to_matrix(vectors), signs.to_numpy(), costs.to_numpy()
+
+    (weights,), (gap,) = minimise_hinge(features, signs[None], costs[None], svm.tolerance, svm.max_iterations)
+    losses = np.maximum(1 - signs * (features @ weights[:-1] + weights[-1]), 0)
+    return weights, (1 - gap) * (weights[:-1] @ weights[:-1] / 2 + costs @ losses)
+
+
+def fit_on_hard_rows(rows: DataFrame, svm: LinearSvm) -> tuple[np.ndarray, float]:
+    """The best weights found, with the intercept last, and their objective on all rows.
+
+    ``rows`` has a unique ``id``, the features ``z``, a ``sign`` of 1 or -1, and a ``cost`` that depends on the sign.
+    """
+    fits, margins, is_hard = [], [], F.lit(True)
+    for _ in range(MAX_FITS):
+        weights, sampled = _fit_sample(rows, is_hard, svm)
+        margins.append(_margin(weights))
+        loss = rows.agg(F.sum(F.col("cost") * F.greatest(1 - margins[-1], F.lit(0.0)))).first()[0]
+        fits.append((weights, objective := float(weights[:-1] @ weights[:-1] / 2 + loss)))
+        if objective <= (1 + SAMPLING_GAP) * sampled:
+            break
+        is_hard = F.array_min(F.array(*margins)) < _HARD_MARGIN
+    else:
+        log.warning("The objective %g is still far above the sample's %g; raise max_rows.", objective, sampled)
+    return min(fits, key=lambda fit: fit[1])

@@ -1,7 +1,6 @@
 """Slow and obvious NumPy versions of what SQL cannot state. They share no code with the library."""
 
 from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -123,12 +122,46 @@ def encode(model: dict, signal: np.ndarray, heads: str = "hierarchical", causal:
     return head("head1", np.r_[means[2], means[4]] if heads == "multiscale" else means[4])
 
 
-def reconstruction_loss(model: dict, signal: np.ndarray, shown: np.ndarray | None = None) -> float:
+def reconstruct(model: dict, signal: np.ndarray, shown: np.ndarray | None = None) -> np.ndarray:
     levels = dict(zip(("dec1", "dec3"), np.split(encode(model, signal), 2)))
     added = {
         name: (model[f"{name}.proj.weight"] @ z + model[f"{name}.proj.bias"])[:, None] for name, z in levels.items()
     }
-    return float(np.square(_blocks(model, "dec", signal if shown is None else shown, True, added)[-1] - signal).sum())
+    return _blocks(model, "dec", signal if shown is None else shown, True, added)[-1]
+
+
+def reconstruction_loss(model: dict, signal: np.ndarray, shown: np.ndarray | None = None) -> float:
+    return float(np.square(reconstruct(model, signal, shown) - signal).sum())
+
+
+def batch_statistics(model: dict, signals: list[np.ndarray]) -> dict[str, tuple]:
+    """By normalisation layer, the count, mean and sample variance of its input when all signals pass as one batch."""
+    model, found = dict(model), {}
+
+    def normalise(name: str, batch: list[np.ndarray]) -> list[np.ndarray]:
+        if f"{name}.mean" in model:
+            values = np.maximum(np.column_stack(batch), 0)
+            model[f"{name}.mean"], model[f"{name}.var"] = values.mean(axis=1), values.var(axis=1)
+            found[name] = values.shape[1], values.mean(axis=1), values.var(axis=1, ddof=1)
+        return [_relu_norm(model, name, values) for values in batch]
+
+    def linear(name: str, batch: list[np.ndarray]) -> list[np.ndarray]:
+        return [model[f"{name}.weight"] @ values + model[f"{name}.bias"] for values in batch]
+
+    steering = {}
+    for side, centre in (("enc", 1), ("dec", 2)):
+        batch = signals
+        for number, (first, second) in enumerate([(1, 1), (2, 4), (8, 16), (32, 64)], start=1):
+            name = f"{side}{number}"
+            added = steering.get(name, np.zeros((len(batch), 1)))
+            hidden = [_conv(model, f"{name}.conv1", x, first, centre) + more[:, None] for x, more in zip(batch, added)]
+            hidden = [_conv(model, f"{name}.conv2", x, second, centre) for x in normalise(f"{name}.bn1", hidden)]
+            batch = normalise(f"{name}.bn2", [h + _conv(model, f"{name}.skip", x, 1, 0) for h, x in zip(hidden, batch)])
+            if name in ("enc2", "enc4"):
+                head, steered = ("head1", "dec3") if name == "enc2" else ("head2", "dec1")
+                levels = normalise(f"{head}.bn", linear(f"{head}.linear", [x.mean(axis=1) for x in batch]))
+                steering[steered] = linear(f"{steered}.proj", levels)
+    return found
 
 
 def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -170,17 +203,16 @@ def standardize(values: np.ndarray, like: np.ndarray) -> np.ndarray:
     return (values - like.mean(axis=0)) / np.where(np.ptp(like, axis=0) > 0, like.std(axis=0), 1)
 
 
+def one_versus_rest(features: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
+    """For each class, the exact, class-balanced weights and intercept that set it against the rest."""
+    features, (classes, class_no, sizes) = standardize(features, features), np.unique(labels, False, True, True)
+    costs = c * len(labels) / (len(classes) * sizes[class_no])
+    return np.array([svm(features, np.where(labels == own, 1.0, -1.0), costs) for own in classes])
+
+
 def classify(features: np.ndarray, labels: np.ndarray, unseen: np.ndarray, c: float) -> np.ndarray:
-    """Labels for ``unseen`` from exact, class-balanced one-versus-one classifiers."""
-    features, unseen = standardize(features, features), standardize(unseen, features)
-    classes, class_no, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    votes = np.zeros((len(unseen), len(classes)))
-    for earlier, later in combinations(range(len(classes)), 2):
-        own = np.isin(class_no, (earlier, later))
-        costs = c * len(labels) / (len(classes) * sizes[class_no[own]])
-        weights = svm(features[own], np.where(class_no[own] == later, 1.0, -1.0), costs)
-        votes[range(len(unseen)), np.where(unseen @ weights[:-1] + weights[-1] > 0, later, earlier)] += 1
-    return classes[votes.argmax(axis=1)]
+    weights = one_versus_rest(features, labels, c)
+    return np.unique(labels)[(standardize(unseen, features) @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1)]
 
 
 def folds(labels: np.ndarray, count: int) -> np.ndarray:

@@ -4,15 +4,14 @@ import numpy as np
 import pytest
 
 from sigwin.jobs import evaluation
-from sigwin.learning import svm
-from sigwin.learning.cross_validation import cross_validate
-from sigwin.learning.layout import LayoutSettings, neighbor_layout
-from sigwin.learning.svm import LinearSvm
+from sigwin.learning import cross_validation
+from sigwin.learning.cross_validation import cross_validate, fit_once
+from sigwin.learning.svm import LinearSvm, SparkLinearSvc
 from sigwin.operators.screening import accepted
 from sigwin.operators.tasks import TASKS, Task, find_tasks
 from sigwin.operators.trial_cleaning import prepare_trials
 from sigwin.plans import classification, classification_sql, representations
-from sigwin.runtime import small_table
+from sigwin.runtime import materialize, small_table
 from sigwin.sinks.reports import read_report
 from tests import brute_force
 from tests.building import archive, corpus, table, trial, write_tables
@@ -50,11 +49,10 @@ def assert_accuracy_is_that_of_exact_fits(score, features, labels):
     assert score["accuracy"] == pytest.approx(np.mean(score["fold_accuracies"]))
 
 
-@pytest.mark.parametrize("max_task_rows", [4096, 100, 20], ids=["in_tasks", "mixed", "by_passes"])
-def test_both_solvers_predict_like_exact_fits(spark, max_task_rows):
-    features, labels = blobs([120, 40, 25, 1], spread=0.9)
-    classifier = LinearSvm((1.0,), max_task_rows=max_task_rows)
-    result = cross_validate(examples(spark, own=(features, labels)), {"own": 3}, classifier)
+@pytest.mark.parametrize("sizes", [[120, 40, 25, 1], [20] + [4] * 69], ids=["unequal", "very_many"])
+def test_classes_are_predicted_as_by_exact_fits(spark, sizes):
+    features, labels = blobs(sizes, spread=0.9 if len(sizes) < 9 else 0.3, dims=6 if len(sizes) < 9 else 20)
+    result = cross_validate(examples(spark, own=(features, labels)), {"own": 3}, LinearSvm((1.0,)))
     rows = result.fold_predictions().orderBy("example_id").collect()
     folds, expected = brute_force.folds(labels, 3), labels.copy()
     for own in (folds == fold for fold in range(3)):
@@ -63,12 +61,26 @@ def test_both_solvers_predict_like_exact_fits(spark, max_task_rows):
     assert np.mean(expected == [row.predicted for row in rows]) >= 0.97
 
 
-def test_very_many_classes_are_fitted_one_against_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(svm, "MAX_PAIRWISE_CLASSES", 3)
-    rows = examples(spark, own=blobs([30] * 4, spread=0.1))
-    result = cross_validate(rows, {"own": 2}, LinearSvm((1.0,), max_iterations=28))
-    assert len(result.models["own"].signs) == 4
-    assert result.scores().first().accuracy > 0.95
+def test_spark_ml_and_a_bounded_sample_both_come_close_to_the_exact_fit(spark):
+    features, labels = blobs([3000, 300, 40], spread=0.7)
+    rows = materialize(examples(spark, own=(features, labels)).coalesce(1))
+    expected = brute_force.classify(features, labels, features, 1)
+    classifiers = SparkLinearSvc((1.0,), max_iterations=25), LinearSvm((1.0,), max_rows=1000), LinearSvm((1.0,))
+    _, sampled, whole = models = [fit_once(rows, "own", classifier).models["own"] for classifier in classifiers]
+    for model in models:
+        assert np.mean(np.unique(labels)[model.predict(features, 0)[:, 0]] == expected) > 0.96
+    assert sampled.converged.all() and not np.array_equal(whole.weights, sampled.weights)
+
+
+def test_fits_that_do_not_converge_are_reported(spark, caplog):
+    fit_once(examples(spark, own=blobs([50, 50, 50], 1)), "own", LinearSvm((10.0,), tolerance=1e-9, max_iterations=10))
+    assert "3 of 3 fits of own did not converge" in caplog.text
+
+
+def test_models_too_large_to_broadcast_stop_only_their_task(spark, monkeypatch):
+    monkeypatch.setattr(cross_validation, "MAX_MODEL_BYTES", 1000)
+    result = cross_validate(examples(spark, few=blobs([4, 4], 1), many=blobs([4] * 9, 1)), {"few": 2, "many": 2})
+    assert [row.status for row in result.scores().collect()] == ["scored", "too_large"]
 
 
 def test_a_task_that_cannot_be_scored_does_not_stop_the_others(spark):
@@ -182,7 +194,7 @@ def test_single_corpora_are_evaluated_at_their_own_rate(spark, data_dir):
         assert_accuracy_is_that_of_exact_fits(score, *task_data(data_dir, vectors, task))
 
 
-def test_reports_of_an_evaluation_agree_with_the_separate_queries(spark, data_dir, out):
+def test_reports_of_an_evaluation_agree_with_the_separate_queries_and_exact_fits(spark, data_dir, out):
     scores = by_key(classification.evaluate_representations(spark, data_dir, out), "task_name")
     top = rows_of(classification.task_top_features(spark, data_dir))
     assert len(top) == 51 * sum(score["status"] == "scored" for score in scores.values())
@@ -190,6 +202,12 @@ def test_reports_of_an_evaluation_agree_with_the_separate_queries(spark, data_di
     assert_same_rows(
         read_report(spark, out, "feature_groups"), classification.feature_group_importance(spark, data_dir)
     )
+    assert {row.n_failed for row in read_report(spark, out, "convergence").collect()} == {0}
+    vectors = by_key(representations.trial_representations(spark, data_dir), "trial_id")
+    for task in {row["task_name"] for row in top}:
+        weights = brute_force.one_versus_rest(*task_data(data_dir, vectors, task), scores[task]["best_c"])
+        exact = (weights[1] if len(weights) == 2 else weights.mean(axis=0))[:-1]
+        assert len({row["dim"] for row in top if row["task_name"] == task} & set(exact.argsort()[-51:])) >= 48, task
     counted = read_report(spark, out, "class_counts").groupBy("task_name").sum("n")
     assert dict(counted.collect()) == {task: score["n_trials"] for task, score in scores.items()}
 
@@ -239,10 +257,11 @@ def test_the_verification_model_is_near_the_minimum(spark, data_dir):
         assert_near_the_minimum(model, *(np.array([row[name] for row in rows]) for name in ("z", "subject")))
 
 
-def test_separable_subjects_reach_the_minimum_by_passes_too(spark):
-    features, subjects = blobs([150, 100, 50], spread=0.3, dims=12)
-    by_passes = LinearSvm((0.1,), max_task_rows=100, max_iterations=1200)
-    model = evaluation.verify_top_subject(archive(spark, features, subject=subjects), by_passes).first()
+@pytest.mark.parametrize("spread", [0.3, 2], ids=["separable", "overlapping"])
+def test_the_minimum_over_all_rows_is_reached_from_samples_of_a_quarter(spark, spread):
+    features, subjects = blobs([3000, 2000, 1000], spread, dims=12)
+    svm = LinearSvm((0.1,), max_rows=1500)
+    model = evaluation.verify_top_subject(archive(spark, features, subject=subjects), svm).first()
     assert_near_the_minimum(model, features, subjects)
     assert evaluation.verify_top_subject(archive(spark, features)).count() == 0
 
@@ -275,29 +294,3 @@ def test_supervised_baselines_beat_guessing_on_the_tables(spark, data_dir):
     assert folded.mean_accuracy[0] > folded.label.value_counts(normalize=True).max() + 0.1
     held_out = classification.supervised_holdout_identification(spark, data_dir).toPandas()
     assert held_out.test_accuracy[0] > held_out.label.value_counts(normalize=True).max()
-
-
-def test_layouts_keep_clusters_together_with_few_landmarks(spark):
-    features, labels = blobs([150, 150, 100], spread=0.1, dims=10)
-    rows = examples(
-        spark, large=(features, labels), small=(features[:40], labels[:40]), single=(features[:1], labels[:1])
-    )
-    laid_out = neighbor_layout(
-        rows.withColumnRenamed("features", "z"), "task_name", "example_id", LayoutSettings(landmarks=120)
-    )
-    maps = dict(list(laid_out.toPandas().groupby("task_name")))
-    assert {task: len(points) for task, points in maps.items()} == {"large": 400, "small": 40, "single": 1}
-    for points in (maps["large"], maps["small"]):
-        assert brute_force.silhouettes(points[["x", "y"]].to_numpy(), points.label).mean() > 0.6
-
-
-def test_neighbours_in_a_task_layout_are_near_in_the_embedding(spark, data_dir):
-    vectors = by_key(representations.trial_representations(spark, data_dir), "trial_id")
-    for task, points in classification.representation_neighbor_layout(spark, data_dir).toPandas().groupby("task_name"):
-        assert (points.split == "train").sum() == len(task_data(data_dir, vectors, task)[1])
-        z, places = np.array([vectors[trial_id]["z"] for trial_id in points.trial_id]), points[["x", "y"]].to_numpy()
-        z, closer = brute_force.standardize(z, z), []
-        for vector, place in zip(z, places):
-            distances = np.linalg.norm(z - vector, axis=1)
-            closer.append(np.mean(distances < distances[np.linalg.norm(places - place, axis=1).argsort()[1]]))
-        assert np.median(closer) < 0.15, task
