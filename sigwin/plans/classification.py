@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from sigwin.jobs import evaluation
 from sigwin.jobs.evaluation import STANDARD_TASKS, evaluate_trials
 from sigwin.learning.cross_validation import Evaluation, with_accuracy
-from sigwin.learning.layout import neighbor_layout
+from sigwin.learning.layout import LayoutSettings, neighbor_layout
 from sigwin.operators import tasks
 from sigwin.operators.encoding import encode_trials, feature_groups
+from sigwin.operators.neighbors import neighbor_graph
 from sigwin.operators.screening import accepted
 from sigwin.operators.tasks import TASKS, find_tasks, fold_counts, label_trials
 from sigwin.operators.trial_cleaning import TrialSettings
+from sigwin.operators.vector_stats import standardize
 from sigwin.plans import representations
 from sigwin.plans.trials import screened_trials
-from sigwin.runtime import new_folder, small_table
+from sigwin.runtime import materialize, new_folder, small_table
 from sigwin.sinks.reports import write_reports
 from sigwin.sources.tables import read_table
 from sigwin.sources.weights import load_encoders
@@ -128,11 +130,22 @@ def evaluate_velocity_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame
     return small_table(spark, SINGLE_CORPUS_RUNS, "task_name string, corpus string, rate int").join(scores, "task_name")
 
 
-def representation_neighbor_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every standard task's trials with their labels and their places in a t-SNE map of that task, for plots."""
+def _task_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     represented = representations.trial_representations(spark, data_dir)
-    labelled = label_trials(represented, _participants(spark, data_dir), STANDARD_TASKS, "z")
-    return neighbor_layout(labelled, by="task_name", key="trial_id")
+    return label_trials(represented, _participants(spark, data_dir), STANDARD_TASKS, "z")
+
+
+def representation_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In every standard task, each training trial's 91 most similar others, with their t-SNE affinities."""
+    scaled = standardize(materialize(tasks.training_rows(_task_vectors(spark, data_dir))), ["task_name"])
+    return neighbor_graph(scaled.withColumn("z", F.col("z_scaled")), "task_name", "trial_id")
+
+
+def representation_neighbor_layout(
+    spark: SparkSession, data_dir: str, settings: LayoutSettings = LayoutSettings()
+) -> DataFrame:
+    """Every standard task's trials with their labels and their places in a t-SNE map of that task, for plots."""
+    return neighbor_layout(_task_vectors(spark, data_dir), "task_name", "trial_id", settings)
 
 
 def train_supervised_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
