@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from sigwin.jobs import archive, autoencoder, evaluation, ingestion, inspection, trial_stores, window_embeddings
 from sigwin.learning.initialization import LayerWidths
+from sigwin.learning.layout import LayoutSettings
 from sigwin.learning.network import Architecture, Encoder
-from sigwin.learning.svm import LinearSvm
+from sigwin.learning.svm import LinearSvm, SparkLinearSvc
 from sigwin.learning.training import DECODER_DROPOUT, TrainingSettings
 from sigwin.operators import encoding
 from sigwin.operators.quality import WindowSettings
@@ -87,10 +88,11 @@ def embed(spark: SparkSession, args: Arguments) -> None:
         samples, listing = (read_table(spark, args.input, name) for name in ("gaze_samples", "recording_files"))
     if args.since:
         arrived = samples.where(F.col("received_at") >= F.lit(args.since).cast("timestamp_ntz"))
-        window_embeddings.refresh_embeddings(samples, arrived, listing, encoders, args.output, options)
+        summary = window_embeddings.refresh_embeddings(samples, arrived, listing, encoders, args.output, options)
     else:
         plan = window_embeddings.plan_run(samples, listing, options)
-        print(json.dumps(window_embeddings.build_embeddings(plan, encoders, args.output), indent=2))
+        summary = window_embeddings.build_embeddings(plan, encoders, args.output)
+    print(json.dumps(summary, indent=2))
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -159,8 +161,10 @@ def evaluate(spark: SparkSession, args: Arguments) -> None:
         else:
             represented = encoding.encode_trials(prepared, encoders, settings)
     participants, tasks = read_table(spark, args.input, "participants"), find_tasks(*args.tasks)
-    result = evaluation.evaluate_trials(represented, participants, tasks, LinearSvm(tuple(args.c_values)), refit=True)
-    evaluation.report_evaluation(result, groups, args.output, with_layout=args.layout)
+    c_values = tuple(args.c_values)
+    classifier = LinearSvm(c_values, args.max_training_rows) if args.max_training_rows else SparkLinearSvc(c_values)
+    result = evaluation.evaluate_trials(represented, participants, tasks, classifier, refit=True)
+    evaluation.report_evaluation(result, groups, args.output, args.layout and LayoutSettings(iterations=args.layout))
     _show(spark, args.output, "scores", "held_out_accuracy", "feature_groups")
 
 
@@ -181,20 +185,20 @@ def train(spark: SparkSession, args: Arguments) -> None:
     signal, architecture = args.signal_type, Architecture(args.heads, args.causal)
     slicing = SliceSettings(signal, args.slicing, args.rate)
     settings = TrainingSettings(
-        args.learning_rate, args.batch_size, DECODER_DROPOUT[signal], args.seed, args.workers, architecture=architecture
+        args.learning_rate, args.batch_size, DECODER_DROPOUT[signal], args.seed, args.renew_every, architecture
     )
     if args.new_model is None:
         start = load_tensors(_weights(spark, args), getattr(args, f"model_{signal}"))[0]
     else:
         start = LayerWidths(*args.new_model)
-    hook = {}
+    options = {"steps": args.steps}
     if args.score_every:
         trials, register = _prepared(spark, args, slicing.whole_trials), read_table(spark, args.input, "participants")
-        hook["on_checkpoint"] = autoencoder.CheckpointScorer(
+        options["on_checkpoint"] = autoencoder.CheckpointScorer(
             trials, register, signal, args.output, every=args.score_every, architecture=architecture
         )
     training_set = stored_slices(spark, args.input, slicing, args.output, args.corpora)
-    history = autoencoder.train_autoencoder(training_set, signal, start, args.output, args.epochs, settings, **hook)
+    history = autoencoder.train_autoencoder(training_set, signal, start, args.output, args.epochs, settings, **options)
     history.orderBy(F.desc("epoch")).show(SHOWN_ROWS)
 
 
@@ -301,7 +305,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--c-values", nargs="+", type=float, default=LinearSvm().settings, help="values of C to choose from")
     add("--slicing", choices=list(SLICE_STEPS), help="pool the vectors of each whole trial's slices")
     add("--pca-components", type=int, default=0, help="use this many principal components instead of encoders")
-    add("--layout", action="store_true", help="also store a t-SNE layout of every task")
+    add("--max-training-rows", type=int, default=LinearSvm().max_rows, help="per task; 0 fits on all, with Spark ML")
+    add("--layout", nargs="?", type=int, const=LayoutSettings().iterations, metavar="STEPS", help="store t-SNE maps")
 
     add = command(supervised, tables, _trial_arguments)
     add("--task", required=True, choices=list(TASKS))
@@ -312,9 +317,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("--new-model", nargs="*", type=int, metavar="WIDTH", help=f"start from random weights; default {LayerWidths()}")
     add("--batch-size", type=int, default=defaults.batch_size)
     add("--learning-rate", type=float, default=defaults.learning_rate)
-    add("--epochs", type=int, help=f"default: as many as {autoencoder.FULL_TRAINING_STEPS} batches take")
+    add("--epochs", type=int, help="train for whole epochs instead of a number of steps")
+    add("--steps", type=int, default=autoencoder.FULL_TRAINING_STEPS, help="optimiser steps of the whole training")
     add("--seed", type=int, default=defaults.seed)
-    add("--workers", type=int, help="shards trained side by side (default: one per core)")
+    add("--renew-every", type=int, default=defaults.renew_every, help="epochs between renewals of the normalisation")
     add("--score-every", type=int, default=0, help="score the vectors of whole trials every so many epochs")
     add("--extra-corpus", help="one more corpus to score, whatever its rate")
 

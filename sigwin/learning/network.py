@@ -128,22 +128,40 @@ class Autoencoder:
             for kind in ("weight", "bias")
         }
 
+    def _offsets(self, levels: Sequence[np.ndarray]) -> Tensors:
+        return {name: weight @ levels[level] + bias for name, (weight, bias, level) in self.projections.items()}
+
     def _decode(self, shown: np.ndarray, levels: Sequence[np.ndarray], tape: Tape | None = None) -> np.ndarray:
-        offsets = {name: weight @ levels[level] + bias for name, (weight, bias, level) in self.projections.items()}
-        *_, (_, reconstruction) = self.decoder.run(shown, offsets, tape)
+        *_, (_, reconstruction) = self.decoder.run(shown, self._offsets(levels), tape)
         return reconstruction
 
+    @property
+    def layers(self) -> list[Layer]:
+        """All layers, each after those that it depends on."""
+        return [*self.encoder.chain.layers, *(head for head, _ in self.encoder.heads), *self.decoder.layers]
+
+    def reconstruct(self, signal: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The channels that the decoder draws for a signal."""
+        signal = np.asarray(signal)
+        return list(self._decode(signal, self.encoder.levels(signal)).copy())
+
     def loss(self, signal: Sequence[np.ndarray]) -> float:
         """The sum of squared differences between the signal and its reconstruction."""
-        signal = np.asarray(signal)
-        error = self._decode(signal, self.encoder.levels(signal)) - signal
-        return float(np.square(error, dtype=float).sum())
+        return float(np.square(np.subtract(self.reconstruct(signal), signal), dtype=float).sum())
 
-    def normalised_outputs(self, signal: np.ndarray) -> dict[str, np.ndarray]:
-        """What every normalisation layer puts out for a signal, in the order in which the signal passes them."""
+    def normalised_output(self, signal: np.ndarray, norm: str) -> np.ndarray:
+        """What the normalisation layer ``norm`` puts out for a signal. Later blocks are not run."""
         tape: Tape = {}
-        self._decode(signal, self.encoder.levels(signal, tape), tape)
-        return {layer.norm: output for layer, (_, _, output) in tape.items() if layer.norm}
+        block = norm.partition(".")[0]
+        if block.startswith("head"):
+            self.encoder.levels(signal, tape)
+        else:
+            decoding = block.startswith("dec")
+            offsets = self._offsets(self.encoder.levels(signal)) if decoding else {}
+            for name, _ in (self.decoder if decoding else self.encoder.chain).run(signal, offsets, tape):
+                if name == block:
+                    break
+        return next(output for layer, (_, _, output) in tape.items() if layer.norm == norm)
 
     def backpropagate(self, signal: np.ndarray, shown: np.ndarray) -> None:
         """Add the gradients of the loss of ``signal`` when the decoder sees ``shown`` in its place."""
@@ -163,6 +181,6 @@ class Autoencoder:
     def gradients(self) -> dict[str, np.ndarray]:
         """The gradients of all trainable tensors, summed over all calls of :meth:`backpropagate`."""
         found = dict(self.projection_gradients)
-        for layer in (*self.encoder.chain.layers, *(head for head, _ in self.encoder.heads), *self.decoder.layers):
+        for layer in self.layers:
             found |= layer.gradients()
         return found

@@ -30,6 +30,11 @@ def encode(encoder: SignalEncoder, signal: Column | str) -> Column:
     return signal_udf(encode_signal, EMBEDDING)(signal)
 
 
+def reconstruction(autoencoder: Autoencoder, signal: Column | str) -> Column:
+    """The channels that the autoencoder draws for a signal column."""
+    return signal_udf(autoencoder.reconstruct, pa.list_(EMBEDDING))(signal)
+
+
 def reconstruction_loss(autoencoder: Autoencoder, signal: Column | str) -> Column:
     """The autoencoder's squared error on a signal column, summed over channels and time."""
     return signal_udf(autoencoder.loss, pa.float64())(signal)

@@ -55,7 +55,7 @@ def test_text_corpora_are_extracted_from_their_folders(spark, tmp_path, out):
 
 
 def test_evaluation_of_pooled_slices_of_one_corpus(spark, tiny_dir, out):
-    options = "--corpora pics --rate 250 --slicing disjoint --tasks identity_pictures sex --layout"
+    options = "--corpora pics --rate 250 --slicing disjoint --tasks identity_pictures sex --layout 2"
     run(f"evaluate --input {tiny_dir} --output {out} {options}")
     scores = sorted(read_path(spark, f"{out}/scores").collect())
     assert [row.status for row in scores] == ["scored", "skipped"]
@@ -68,7 +68,7 @@ def test_supervised_baseline_on_one_signal(spark, tiny_dir, out):
 
 
 def test_trained_weights_can_be_used_again(spark, tiny_dir, out):
-    options = "--signal-type pos --slicing disjoint --rate 250 --epochs 1 --batch-size 16"
+    options = "--signal-type pos --slicing disjoint --rate 250 --steps 3 --batch-size 16 --renew-every 0"
     run(f"train --input {tiny_dir} --output {out} {options}")
     assert read_path(spark, f"{out}/model_weights").where("tensor LIKE 'pos.%'").count() == 124
 
