@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from sigwin.functions.arrays import null_non_finite
 from sigwin.jobs.window_embeddings import embedding_table
 from sigwin.operators.ordering import top_per_group
+from sigwin.operators.quality import agreed_labels, label_ranges
 from sigwin.operators.vector_stats import WINDOW_FAMILIES, stored_dims
 from sigwin.operators.wide import as_array, family_columns, to_wide
+from sigwin.schemas import LABEL_TYPES
+from sigwin.sinks.reports import read_report, write_reports
+
+
+def _latest_rows(runs: DataFrame) -> DataFrame:
+    return top_per_group(runs, ["window_uid"], [F.desc("run_at"), F.desc("vector_id")], 1, rank="_rank").drop("_rank")
 
 
 def merge_runs(runs: DataFrame, output_dir: str) -> None:
@@ -17,7 +24,7 @@ def merge_runs(runs: DataFrame, output_dir: str) -> None:
     one are written, so runs can be merged in any order and more than once.
     """
     table = embedding_table(runs.sparkSession, output_dir)
-    winners = top_per_group(runs, table.key, [F.desc("run_at"), F.desc("vector_id")], 1, rank="_rank").drop("_rank")
+    winners = _latest_rows(runs)
     if table.exists():
         recency = F.struct("run_at", "vector_id")
         stored = table.read().select("window_uid", recency.alias("_stored"))
@@ -33,3 +40,29 @@ def export_concat(wide: DataFrame, output_dir: str) -> str:
     ordered = wide.drop(*family_columns(wide, "z_concat")).orderBy(order)
     joined = ordered.withColumn("z_concat", null_non_finite(as_array(wide, *WINDOW_FAMILIES)))
     return embedding_table(wide.sparkSession, output_dir).replace(to_wide(joined, {"z_concat": stored_dims(wide)}))
+
+
+def pool_by_questionnaire(runs: DataFrame, output_dir: str) -> DataFrame:
+    """Store and return the table ``features``: per subject and questionnaire, its answers and its mean vector ``z``.
+
+    Each window counts once, by the row that :func:`merge_runs` would keep, and each mean covers the finite values. An
+    answer on which the windows disagree is null and listed in ``conflicts``. The report ``left_out`` counts the
+    superseded rows and the windows without a questionnaire.
+    """
+    answers = [name for name in LABEL_TYPES if name != "prompt_id"]
+    cells = family_columns(runs, *WINDOW_FAMILIES)
+    means = ", ".join(f"avg(if(abs({name}) < double('inf'), {name}, NULL))" for name in cells)
+    pooled = (
+        _latest_rows(runs)
+        .where(F.isnotnull("prompt_id"))
+        .groupBy("subject", "prompt_id")
+        .agg(F.count("*").alias("n_windows"), *label_ranges(answers), F.expr(f"array({means}) AS z"))
+    )
+    latest_is_unasked = F.max_by(F.isnull("prompt_id"), F.struct("run_at", "vector_id")).alias("unasked")
+    windows = runs.groupBy("window_uid").agg(F.count("*").alias("n_rows"), latest_is_unasked)
+    write_reports(
+        output_dir,
+        features=pooled.select("subject", "prompt_id", "n_windows", *agreed_labels(answers), "z"),
+        left_out=windows.selectExpr("nvl(sum(n_rows - 1), 0) AS n_superseded", "count_if(unasked) AS n_without_prompt"),
+    )
+    return read_report(runs.sparkSession, output_dir, "features")

@@ -23,6 +23,7 @@ from sigwin.operators.quality import (
     assess_labelled_windows,
     in_window,
     require_constant_labels,
+    window_uid,
 )
 from sigwin.operators.resampling import window_knots
 from sigwin.operators.wide import as_array, family_columns, metadata_columns, to_wide
@@ -196,16 +197,18 @@ def with_vector_arrays(wide: DataFrame, *families: str) -> DataFrame:
     return wide.select(*metadata_columns(wide), *(null.alias(name) for name, null in absent.items()), *arrays)
 
 
-def write_summary(plan: RunPlan, output_dir: str, parquet_folder: str | None = None) -> dict[str, Any]:
-    """Write the run's summary, its quarantine and its refused files; return the summary as it was stored.
+def write_summary(plan: RunPlan, output_dir: str) -> dict[str, Any]:
+    """Write the summary of the table as it now is, its quarantine and its refused files; return the stored summary.
 
-    Without ``parquet_folder``, the place of the embeddings, this is a dry run that says what a run would keep.
+    ``embeddings_parquet`` names the table's one plain Parquet folder, and is null once changes lie beside it.
     """
     spark, path = plan.windows.sparkSession, f"{output_dir}/{SUMMARY_FILE}"
+    table = embedding_table(spark, output_dir)
+    snapshot, *changes = table.current_folders()
     counters, rows_written, _ = concurrently(
         spark,
         plan.counters,
-        lambda: parquet_folder and spark.read.schema("window_uid string").parquet(parquet_folder).count(),
+        lambda: table.read().count(),
         lambda: write_reports(output_dir, quarantine=plan.quarantined(), refused_files=refused_files(plan.files)),
     )
     settings = asdict(plan.options)
@@ -216,7 +219,7 @@ def write_summary(plan: RunPlan, output_dir: str, parquet_folder: str | None = N
         "outputs": {
             **{name: f"{output_dir}/{name}" for name in ("embeddings", "quarantine", "refused_files")},
             "summary": path,
-            "embeddings_parquet": parquet_folder,
+            "embeddings_parquet": None if changes else snapshot,
             "rows_written": rows_written,
         },
         "counters": counters,
@@ -242,7 +245,31 @@ def build_embeddings(plan: RunPlan, encoders: Mapping[str, SignalEncoder], outpu
         wide = embedded.select(*WINDOW_COLUMNS, *SETTING_TYPES)
     else:
         wide = _widen(embedded.orderBy("window_uid"), encoders, options)
-    return write_summary(plan, output_dir, embedding_table(wide.sparkSession, output_dir).replace(wide))
+    embedding_table(wide.sparkSession, output_dir).replace(wide)
+    return write_summary(plan, output_dir)
+
+
+def _plan_update(samples: DataFrame, listing: DataFrame, options: RunOptions) -> RunPlan:
+    if options.max_windows_per_file:
+        raise ValueError("A table that holds only each file's first windows cannot be refreshed.")
+    return plan_run(samples, listing, options)
+
+
+def _commit(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> None:
+    """Embed and store the plan's kept windows and remove its others, all at once."""
+    embedded = _widen(_embed(plan, plan.with_outcome("kept"), encoders), encoders, plan.options)
+    table = embedding_table(embedded.sparkSession, output_dir)
+    table.upsert(embedded, deleted_keys=plan.windows.where(F.col("outcome") != "kept"))
+
+
+def upsert_windows(
+    samples: DataFrame, listing: DataFrame, encoders: Mapping[str, SignalEncoder], output_dir: str, options: RunOptions
+) -> None:
+    """Bring table and quarantine up to date for some windows, given all their ``samples``, without searching either."""
+    plan = _plan_update(samples, listing, options)
+    dropped = plan.windows.where(F.isnotnull("outcome") & F.isnotnull("drop_reason"))
+    VersionedTable(samples.sparkSession, f"{output_dir}/quarantine", ["window_uid"]).upsert(plan.quarantined(), dropped)
+    _commit(plan, encoders, output_dir)
 
 
 def refresh_embeddings(
@@ -252,31 +279,27 @@ def refresh_embeddings(
     encoders: Mapping[str, SignalEncoder],
     output_dir: str,
     options: RunOptions = RunOptions(),
-) -> None:
-    """Assess and embed anew, from all their ``samples``, the windows that ``new_samples`` fall in; touch no others.
+) -> dict[str, Any]:
+    """Embed anew, from all their ``samples``, the windows that ``new_samples`` fall in, and return the new summary.
 
+    Only their samples are shuffled and encoded; the summary takes one partial aggregate over all the others.
     Samples are only ever added, so a stored row with the window's current sample count is up to date. A repeated
     refresh thus encodes nothing; and as all changes are committed at once, a stopped one can simply be run again.
     """
-    if options.max_windows_per_file:
-        raise ValueError("A table that holds only each file's first windows cannot be refreshed.")
-    spark = samples.sparkSession
-    table = embedding_table(spark, output_dir)
-    touched = _samples_of(samples, new_samples.where(in_window()).select(*WINDOW_KEY).distinct())
-    plan = plan_run(touched, listing, options)
-
-    changed, is_kept = plan.windows.where(F.isnotnull("outcome")), F.col("outcome") == "kept"
-    VersionedTable(spark, f"{output_dir}/quarantine", table.key).upsert(
-        plan.quarantined(), deleted_keys=changed.where(F.isnotnull("drop_reason"))
-    )
+    plan, table = _plan_update(samples, listing, options), embedding_table(samples.sparkSession, output_dir)
+    arrived = new_samples.where(in_window()).select(*WINDOW_KEY).distinct()
+    touched = broadcast_if_small(materialize(arrived.select(window_uid())))
+    changed = plan.windows.where(F.isnotnull("outcome")).join(touched, "window_uid", "semi")
+    is_kept = F.col("outcome") == "kept"
     if table.exists():
-        stored = table.read().select("window_uid", F.col("orig_len").alias("stored_len"))
+        stored = table.read().selectExpr("window_uid", "orig_len AS stored_len").join(touched, "window_uid", "semi")
         up_to_date = F.when(is_kept, F.col("orig_len")).eqNullSafe(F.col("stored_len"))
-        changed = materialize(changed.join(stored.hint("merge"), "window_uid", "left").where(~up_to_date))
-        if changed.isEmpty():
-            return
-    embedded = _embed(plan, changed.where(is_kept), encoders)
-    table.upsert(_widen(embedded, encoders, options), deleted_keys=changed.where(~is_kept))
+        changed = changed.join(stored.hint("merge"), "window_uid", "left").where(~up_to_date)
+    changed = materialize(changed)
+    if not (table.exists() and changed.isEmpty()):
+        wanted = _samples_of(plan.samples.drop(*LABEL_TYPES), changed.where(is_kept))
+        _commit(replace(plan, samples=wanted, windows=changed), encoders, output_dir)
+    return write_summary(plan, output_dir)
 
 
 def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A window is all samples with the same subject, file and finite ``window_id``. Ev
 Spark combines before the shuffle, so the size of a window does not matter.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -121,13 +122,25 @@ def assess_windows(samples: DataFrame, settings: WindowSettings = WindowSettings
     return _verdicts(_tally(samples), settings)
 
 
+def label_ranges(names: Collection[str]) -> list[Column]:
+    """Aggregates of the lowest and highest value of each label. Null and NaN are no values."""
+    present = {name: f"nanvl({name}, NULL)" if LABEL_TYPES[name] == "double" else name for name in names}
+    return [F.expr(f"{end}({value}) AS {end}_{name}") for name, value in present.items() for end in ("min", "max")]
+
+
+def agreed_labels(names: Collection[str]) -> list[Column]:
+    """From :func:`label_ranges`, each label's one value or null, and the labels with several in ``conflicts``."""
+    labels = [F.expr(f"if(min_{name} = max_{name}, min_{name}, NULL) AS {name}") for name in names]
+    conflicting = ", ".join(f"if(min_{name} != max_{name}, '{name}', NULL)" for name in names)
+    return [*labels, F.expr(f"array_compact(array({conflicting})) AS conflicts")]
+
+
 def assess_labelled_windows(samples: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """:func:`assess_windows` with the window's one value of every label, and the labels with several in ``conflicts``.
 
     Null and NaN are no values, and a conflicting label is null. Samples are first counted per combination of labels:
     that aggregate has fixed-width state and needs no sort, unlike the minimum of a text.
     """
-    present = {name: f"nanvl({name}, NULL)" if kind == "double" else name for name, kind in LABEL_TYPES.items()}
     tallies = (
         _tally(samples, *LABEL_TYPES)
         .groupBy(*WINDOW_KEY)
@@ -137,12 +150,10 @@ def assess_labelled_windows(samples: DataFrame, settings: WindowSettings = Windo
             F.min("first_row_no").alias("first_row_no"),
             F.min_by("start_t", "first_row_no").alias("start_t"),
             F.max_by("end_t", "last_row_no").alias("end_t"),
-            *(F.expr(f"{end}({value}) AS {end}_{name}") for name, value in present.items() for end in ("min", "max")),
+            *label_ranges(LABEL_TYPES),
         )
     )
-    labels = [F.expr(f"if(min_{name} = max_{name}, min_{name}, NULL) AS {name}") for name in LABEL_TYPES]
-    conflicting = ", ".join(f"if(min_{name} != max_{name}, '{name}', NULL)" for name in LABEL_TYPES)
-    return _verdicts(tallies, settings, *labels, F.expr(f"array_compact(array({conflicting})) AS conflicts"))
+    return _verdicts(tallies, settings, *agreed_labels(LABEL_TYPES))
 
 
 def require_constant_labels(windows: DataFrame) -> None:

@@ -45,9 +45,10 @@ def build_window_embeddings(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def window_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the summary of a run without its inference, and return the counters from that document."""
+    """Build the embedding table, and return the counters from the summary that is stored with it."""
     output_dir = output_dir or new_folder(spark, "window-summary")
-    counters = window_embeddings.write_summary(plan_run(*_recordings(spark, data_dir)), output_dir)["counters"]
+    encoders, plan = _encoders(spark, data_dir), plan_run(*_recordings(spark, data_dir))
+    counters = window_embeddings.build_embeddings(plan, encoders, output_dir)["counters"]
     reasons = counters.pop("drop_reasons")
     counters |= {reason: reasons.get(reason, 0) for reason in ("low_valid_fraction", "too_few_valid_frames")}
     return small_table(spark, [counters.values()], ddl(dict.fromkeys(counters, "bigint")))
@@ -104,3 +105,9 @@ def export_concat_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or new_folder(spark, "exported-vectors")
     stored = spark.read.parquet(archive.export_concat(read_table(spark, data_dir, "archived_vectors"), output_dir))
     return stored.select("vector_id", "window_uid", as_array(stored, "z_concat").alias("z_concat"))
+
+
+def questionnaire_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one pooled vector with its answers per subject and questionnaire, for models of those answers."""
+    output_dir = output_dir or new_folder(spark, "questionnaire-features")
+    return archive.pool_by_questionnaire(read_table(spark, data_dir, "archived_vectors"), output_dir)

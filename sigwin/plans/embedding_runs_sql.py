@@ -2,6 +2,7 @@
 
 from sigwin.plans.vectors_sql import ARCHIVE_ARRAYS
 from sigwin.plans.windows_sql import RECORDING_FILE_CHECK, WINDOW_LABELS, WINDOW_QUALITY_GATE
+from sigwin.schemas import LABEL_TYPES
 
 WINDOW_RUN_SUMMARY = f"""
 WITH checked AS MATERIALIZED ({RECORDING_FILE_CHECK}), usable AS (SELECT * FROM checked WHERE status = 'ok')
@@ -28,3 +29,18 @@ QUALIFY row_number() OVER (PARTITION BY window_uid ORDER BY run_at DESC, vector_
 """
 
 EXPORT_CONCAT_VECTORS = f"SELECT vector_id, window_uid, z AS z_concat FROM ({ARCHIVE_ARRAYS})"
+
+_ANSWERS = [name for name in LABEL_TYPES if name != "prompt_id"]
+_AGREED = ", ".join(f"if(count(DISTINCT w.{name}) = 1, max(w.{name}), NULL) AS {name}" for name in _ANSWERS)
+_CONFLICTS = ", ".join(f"if(count(DISTINCT w.{name}) > 1, '{name}', NULL)" for name in _ANSWERS)
+
+QUESTIONNAIRE_FEATURE_TABLE = f"""
+SELECT subject, prompt_id, count(*) AS n_windows, {_AGREED}, [c FOR c IN [{_CONFLICTS}] IF c IS NOT NULL] AS conflicts,
+    [{", ".join(f"avg(w.z[{place}])" for place in range(1, 257))}] AS z
+FROM (
+    SELECT * REPLACE (if(isnan(sleep_feedback), NULL, sleep_feedback) AS sleep_feedback) FROM ({ARCHIVE_ARRAYS})
+    QUALIFY row_number() OVER (PARTITION BY window_uid ORDER BY run_at DESC, vector_id DESC) = 1
+) w
+WHERE prompt_id IS NOT NULL
+GROUP BY subject, prompt_id
+"""

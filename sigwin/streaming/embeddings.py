@@ -2,6 +2,9 @@
 
 A window can gain samples at any time, and is then embedded from all of them. Samples are therefore kept in files,
 not in Spark's state store, where they would pile up for ever and a huge window would be one value.
+
+A batch opens only the buckets of the recordings that it touches, and in them only the earlier batches that share a
+window with it. It does not look its windows up in the table of embeddings: all of them have changed.
 """
 
 import uuid
@@ -11,40 +14,53 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwin.jobs.window_embeddings import RunOptions, embedding_table, refresh_embeddings
+from sigwin.jobs.window_embeddings import RunOptions, embedding_table, upsert_windows
 from sigwin.operators.encoding import SignalEncoder
-from sigwin.operators.quality import in_window, window_uid
+from sigwin.operators.quality import in_window
 from sigwin.runtime import broadcast_if_small, materialize
-from sigwin.schemas import WINDOW_KEY
-from sigwin.sinks.versioned import VersionedTable
+from sigwin.schemas import FILE_KEY, WINDOW_KEY
 from sigwin.streaming.monitors import Monitor
 from sigwin.streaming.uploads import start
 
+# A log cannot be read with another number of buckets than it was written with.
+LOG_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class SampleLog:
-    """The samples of all batches so far, a folder per batch, with an index of the batches that each window is in."""
+    """The samples so far, in ``rows/bucket=/attempt=``, and in ``index/bucket=`` the batches that each window is in.
+
+    A batch is written under a new ``attempt`` each time it is run, and enters the index once its rows are complete.
+    Of its attempts one is read, so a replayed batch still counts once.
+    """
 
     spark: SparkSession
     path: str
 
-    def append(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Return the keys of its windows, and the samples of all batches that share a window with it.
+    def _read(self, part: str, like: DataFrame, buckets: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(like.schema).option("basePath", f"{self.path}/{part}")
+        return reader.parquet(*(f"{self.path}/{part}/bucket={bucket}" for bucket in buckets))
+
+    def _append(self, part: str, rows: DataFrame, *folders: str) -> None:
+        rows.hint("rebalance", "bucket").write.mode("append").partitionBy(*folders).parquet(f"{self.path}/{part}")
 
-        A replayed batch goes to a new folder and takes over its own entries in the index, so it still counts once.
-        """
-        name, reader = f"batch-{batch_id:09d}-{uuid.uuid4().hex}", self.spark.read.schema(batch.schema)
-        batch.where(in_window()).write.parquet(f"{self.path}/{name}")
-        windows = materialize(reader.parquet(f"{self.path}/{name}").select(*WINDOW_KEY).distinct())
-        entries = windows.select(window_uid(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return all samples so far of the windows that it touches."""
+        bucket = F.pmod(F.xxhash64(*FILE_KEY), F.lit(LOG_BUCKETS))
+        rows = batch.where(in_window()).withColumns({"bucket": bucket, "attempt": F.lit(uuid.uuid4().hex)})
+        keys = rows.select(*WINDOW_KEY, "bucket", "attempt")
+        entries = materialize(keys.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        buckets = [row.bucket for row in entries.select("bucket").distinct().collect()]
+        if not buckets:
+            return batch.limit(0)
+        self._append("rows", rows, "bucket", "attempt")
+        self._append("index", entries, "bucket")
 
-        index, names = VersionedTable(self.spark, f"{self.path}/index", entries.columns), [name]
-        if index.exists():
-            earlier = index.read().where(F.col("batch_id") != batch_id)
-            related = earlier.join(broadcast_if_small(entries), "window_uid", "left_semi")
-            names += [row.folder for row in related.select("folder").distinct().collect()]
-        index.upsert(entries.withColumn("folder", F.lit(name)))
-        return windows, reader.parquet(*(f"{self.path}/{folder}" for folder in names))
+        index = self._read("index", entries, buckets).join(broadcast_if_small(entries), list(WINDOW_KEY), "semi")
+        related = materialize(index.groupBy(*WINDOW_KEY, "batch_id").agg(F.max("attempt").alias("attempt")))
+        # Given a filter on this side, Spark skips the folders of all other attempts while it runs the join.
+        wanted = broadcast_if_small(related.where(F.col("batch_id") <= batch_id))
+        return self._read("rows", rows, buckets).join(wanted, [*WINDOW_KEY, "attempt"], "semi").select(batch.columns)
 
 
 def embed_continuously(
@@ -60,8 +76,8 @@ def embed_continuously(
     sample_log = SampleLog(spark, f"{output_dir}/samples")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched, related = sample_log.append(batch.drop("received_at"), batch_id)
-        refresh_embeddings(related, touched, listing, encoders, output_dir, options)
+        whole_windows = materialize(sample_log.append(batch.drop("received_at"), batch_id))
+        upsert_windows(whole_windows, listing, encoders, output_dir, options)
 
     query = start(samples.writeStream.foreachBatch(refresh), output_dir, interval)
     return Monitor(query, embedding_table(spark, output_dir))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -14,10 +15,11 @@ from sigwin.jobs import archive
 from sigwin.jobs import window_embeddings as job
 from sigwin.operators.quality import LabelConflictError, WindowSettings
 from sigwin.plans import embedding_runs, windows, windows_sql
+from sigwin.schemas import LABEL_TYPES
 from sigwin.sinks.reports import read_report
 from sigwin.sources.recordings import RecordingError
 from tests import building
-from tests.building import listed, table, wandering, window
+from tests.building import INF, NAN, listed, table, wandering, window
 from tests.comparing import assert_same_rows, by_key, rows_of, sql_rows
 
 OPTIONS = job.RunOptions(window=WindowSettings(target_hz=10, min_valid_frames=3))
@@ -118,7 +120,10 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     folders = stored.current_folders()
     job.refresh_embeddings(everything, late, listing, MEANS, out, OPTIONS)
     assert stored.current_folders() == folders
-    build(spark, EARLY + LATE, listing, f"{out}-full")
+    summary = job.read_summary(spark, out)
+    assert summary["counters"] == build(spark, EARLY + LATE, listing, f"{out}-full")["counters"]
+    assert summary["counters"]["total_kept"] == summary["outputs"]["rows_written"] == stored.read().count()
+    assert summary["outputs"]["embeddings_parquet"] is None
     assert_same_rows(stored.read(), job.embedding_table(spark, f"{out}-full").read())
 
 
@@ -155,6 +160,17 @@ def test_runs_merge_in_any_order_and_more_than_once(spark, out):
         assert_same_rows(job.embedding_table(spark, f"{out}/{name}").read(), runs.where("vector_id IN (1, 3, 4)"))
 
 
+def test_questionnaires_pool_only_the_latest_row_of_each_window(spark, out):
+    answers = {name: pa.nulls(5, pa.int32()) for name in LABEL_TYPES} | {"q9": ["x", "a", "A", "a", "a"]}
+    answers |= {"prompt_id": [1, 1, 1, 1, None], "sleep_feedback": [9, 2, NAN, 9, 9]}
+    cells = np.array([[9, 9], [1, NAN], [2, INF], [9, 9], [9, 9]])
+    runs = building.archive(spark, cells, window_uid=list("aabcc"), run_at=[datetime(2024, 1, 1)] * 5, **answers)
+    for _ in range(2):
+        (row,) = archive.pool_by_questionnaire(runs, out).collect()
+    assert (row.n_windows, row.sleep_feedback, row.q9, row.conflicts, row.z) == (2, 2, None, ["q9"], [1.5, None])
+    assert read_report(spark, out, "left_out").collect() == [(2, 1)]
+
+
 @pytest.fixture(scope="module")
 def built(spark, data_dir):
     return by_key(embedding_runs.build_window_embeddings(spark, data_dir), "window_uid")
