@@ -60,3 +60,10 @@ def fences(lower_quartile: Column, upper_quartile: Column) -> tuple[Column, Colu
     """The bounds beyond which a value is an outlier."""
     reach = FENCE_WIDTH * (upper_quartile - lower_quartile)
     return lower_quartile - reach, upper_quartile + reach
+
+
+def approximate_percentiles(values: DataFrame, by: Sequence[str], value: str, levels: dict[str, float]) -> DataFrame:
+    """Per group, the exact ``n`` and ``max_value``, and a column for each of ``levels``, off by 0.0005 of the ranks."""
+    estimates = F.percentile_approx(value, list(levels.values()), 2000).alias("estimates")
+    summary = values.groupBy(*by).agg(F.count(value).alias("n"), F.max(value).alias("max_value"), estimates)
+    return summary.withColumns({name: F.col("estimates")[place] for place, name in enumerate(levels)}).drop("estimates")

@@ -10,7 +10,7 @@ from sigwin.operators import labels
 from sigwin.operators.pca import Scatter, project, scatter_of
 from sigwin.operators.percentiles import exact_percentiles, fences
 from sigwin.operators.silhouette import silhouettes
-from sigwin.operators.vector_stats import complete_vectors, eta_squared, rank_correlations, stored_dims
+from sigwin.operators.vector_stats import complete_vectors, eta_squared, group_moments, rank_correlations, stored_dims
 from sigwin.runtime import concurrently, materialize
 
 MEASURES = ("pc1", "pc2", "pc2_resid")
@@ -67,11 +67,6 @@ def find_inliers(points: DataFrame) -> Inliers:
     return Inliers(points.withColumn("pc2_resid", residual), count, slope, intercept)
 
 
-def _categorical_effects(grouped: DataFrame) -> DataFrame:
-    effects = eta_squared(grouped.withColumn("z", _measures()))
-    return effects.select("column_name", "dim", F.col("eta_squared").alias("effect"))
-
-
 def _continuous_effects(inliers: DataFrame) -> DataFrame:
     kind = dict(inliers.dtypes).get(labels.CONTINUOUS_LABEL)
     value = F.col(labels.CONTINUOUS_LABEL) if kind else F.lit(None)
@@ -86,8 +81,14 @@ def _measures() -> Column:
     return F.array(*(F.coalesce(name, F.lit(0.0)) for name in MEASURES))
 
 
-def _separation(grouped: DataFrame) -> DataFrame:
-    groups = silhouettes(grouped.selectExpr(*labels.GROUP_KEY, "pc1 AS x", "pc2 AS y"))
+def _separation(grouped: DataFrame, moments: DataFrame) -> DataFrame:
+    in_plane = moments.where(F.col("dim") < 2).groupBy(*labels.GROUP_KEY, F.col("n").alias("n_points"))
+    centres = in_plane.agg(
+        F.min_by("z_mean", "dim").alias("centre_x"),
+        F.max_by("z_mean", "dim").alias("centre_y"),
+        F.expr("sum(z_std * z_std) AS variance"),
+    )
+    groups = silhouettes(grouped.selectExpr(*labels.GROUP_KEY, "pc1 AS x", "pc2 AS y"), centres)
     mean_silhouette = F.sum(F.col("n_points") * F.col("silhouette")) / F.sum("n_points")
     return groups.groupBy("column_name").agg(
         F.count_if(F.col("group_label") != labels.OTHER_GROUP).cast("int").alias("n_groups_used"),
@@ -101,6 +102,13 @@ def grouped_points(inliers: DataFrame, counts: DataFrame, *columns: str) -> Data
     return labels.merge_rare_groups(values, materialize(labels.main_groups(counts)))
 
 
+def timed_points(inliers: DataFrame) -> DataFrame:
+    """The points that have a questionnaire time, with it in ``prompt_seconds`` since 1970; none if too few to score."""
+    timed = inliers.where(F.isnotnull(labels.CONTINUOUS_LABEL))
+    seconds = F.expr(f"{labels.CONTINUOUS_LABEL} - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(20, 6)").cast("double")
+    return timed.where(F.lit(timed.count() >= MIN_LABEL_VALUES)).withColumn("prompt_seconds", seconds)
+
+
 def probe_labels(inliers: DataFrame) -> DataFrame:
     """One row per label column with its coverage and its effect on pc1, pc2 and the residual, strongest first.
 
@@ -108,13 +116,16 @@ def probe_labels(inliers: DataFrame) -> DataFrame:
     rank correlation. ``signal_score`` is the largest of the three in magnitude.
     """
     columns = labels.label_columns(inliers)
-    counts = materialize(labels.value_counts(inliers, columns))
-    grouped = grouped_points(inliers, counts, *MEASURES)
-    categorical, continuous, separation = concurrently(
-        inliers.sparkSession,
-        lambda: _categorical_effects(grouped),
-        lambda: _continuous_effects(inliers),
-        lambda: _separation(grouped),
+
+    def categorical_findings() -> tuple[DataFrame, DataFrame, DataFrame]:
+        counts = materialize(labels.value_counts(inliers, columns))
+        grouped = grouped_points(inliers, counts, *MEASURES)
+        moments = group_moments(grouped.withColumn("z", _measures()))
+        effects = eta_squared(moments).selectExpr("column_name", "dim", "eta_squared AS effect")
+        return counts, effects, _separation(grouped, moments)
+
+    (counts, categorical, separation), continuous = concurrently(
+        inliers.sparkSession, categorical_findings, lambda: _continuous_effects(inliers)
     )
     effects = (
         categorical.unionByName(continuous)

@@ -1,16 +1,15 @@
 """Summaries of recording quality, for choosing thresholds and spotting bad trackers before paying for inference."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwin.functions.arrow import to_values
+from sigwin.functions.arrow import SIGNAL, expanding_signal_udf
 from sigwin.functions.interpolation import speed
-from sigwin.operators.percentiles import exact_percentiles
+from sigwin.operators.percentiles import approximate_percentiles, exact_percentiles
 from sigwin.operators.quality import (
     DROP_REASONS,
     WindowSettings,
@@ -20,7 +19,6 @@ from sigwin.operators.quality import (
     is_valid_sample,
 )
 from sigwin.operators.resampling import KNOT_COLUMNS, grid_positions, window_knots
-from sigwin.operators.sketches import approximate_quantiles
 from sigwin.runtime import materialize
 from sigwin.schemas import FILE_KEY
 
@@ -69,13 +67,14 @@ def velocity_percentiles(
 ) -> DataFrame:
     """Per subject and channel, approximate percentiles of the velocities between the grid points of kept windows."""
 
-    def velocities(windows: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
-        for subject, *knots in zip(*map(to_values, windows.columns)):
-            for channel, positions in zip(("vx", "vy"), grid_positions(*knots, settings)):
-                yield (subject, channel), speed(positions, settings.target_hz)
+    def velocities(*knots: np.ndarray) -> list[np.ndarray]:
+        return [speed(positions, settings.target_hz) for positions in grid_positions(*knots, settings)]
 
-    windows = window_knots(samples, settings).select("subject", *KNOT_COLUMNS)
-    return approximate_quantiles(windows, velocities, "subject string, channel string", levels)
+    both = expanding_signal_udf(velocities, SIGNAL)(*KNOT_COLUMNS)
+    channels = window_knots(samples, settings).select("subject", F.posexplode(both).alias("channel", "values"))
+    values = channels.select("subject", "channel", F.explode_outer("values").alias("value"))
+    summary = approximate_percentiles(values, ["subject", "channel"], "value", levels)
+    return summary.withColumn("channel", F.lit(["vx", "vy"])[F.col("channel")])
 
 
 def arrival_coverage(samples: DataFrame) -> DataFrame:

@@ -4,103 +4,138 @@ Every group is summarised on a polar grid around its own centre, whose cells gro
 point's mean distance to a group is at least its distance to the centre, and at least half the group's mean radius, so
 such cells are always small against the distances that they stand in for: a group's mean silhouette comes out within
 0.02, and typically within 0.001. All points count, and the cells per group grow only with the logarithm of its size.
+
+A cell is measured only against the groups that could be nearest to it. To find those, the plane is cut into ever
+smaller tiles. Within a tile, the mean distance to a group differs from that at its centre by the tile's radius at
+most, which rules out every group that lies more than a diameter behind the second nearest.
 """
 
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigwin.functions.arrow import AXIS, signal_udf
+from sigwin.operators.ordering import top_per_group
 from sigwin.runtime import broadcast_if_small, materialize
 
 SECTORS = 64
 
-# Cells are sent to all tasks in chunks of about this many, so any number of groups can be handled.
-MAX_BROADCAST_CELLS = 500_000
-
 _GROUP = ["column_name", "group_label"]
+_TARGET = ["column_name", "target"]
+_TILE = ["column_name", "tile"]
+# A tile is cut into four by four, this many times at most.
+_MAX_DEPTH = 10
 _CACHED_DISTANCES = 32_768
 
 
-def _grid_cells(points: DataFrame) -> DataFrame:
-    centres = points.groupBy(_GROUP).agg(
-        F.count("*").alias("n_points"),
-        F.avg("x").alias("centre_x"),
-        F.avg("y").alias("centre_y"),
-        F.expr("sqrt((var_pop(x) + var_pop(y)) / count(*)) AS core"),
-    )
-    width = 2 * math.pi / SECTORS
-    ring = F.expr(f"floor(asinh(try_divide(hypot(x - centre_x, y - centre_y), core)) / {width}D) AS ring")
+def group_centres(points: DataFrame) -> DataFrame:
+    """Each group's ``n_points``, its centre, and the ``variance`` around it, summed over both axes."""
+    moments = "count(*) AS n_points", "avg(x) AS centre_x", "avg(y) AS centre_y", "var_pop(x) + var_pop(y) AS variance"
+    return materialize(points.groupBy(_GROUP).agg(*map(F.expr, moments)))
+
+
+def _grid_cells(points: DataFrame, centres: DataFrame) -> DataFrame:
+    width, core = 2 * math.pi / SECTORS, "sqrt(variance / n_points)"
+    ring = F.expr(f"floor(asinh(try_divide(hypot(x - centre_x, y - centre_y), {core})) / {width}D) AS ring")
     sector = F.expr(f"floor(atan2(y - centre_y, x - centre_x) / {width}D) AS sector")
     cells = (
-        points.join(broadcast_if_small(materialize(centres)), _GROUP)
+        points.join(broadcast_if_small(centres), _GROUP)
         .groupBy(*_GROUP, "n_points", ring, sector)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("x").alias("x"),
-            F.avg("y").alias("y"),
-            F.expr("(var_pop(x) + var_pop(y)) / 2 AS blur"),
-        )
+        .agg(*map(F.expr, ("count(*) AS n", "avg(x) AS x", "avg(y) AS y", "(var_pop(x) + var_pop(y)) / 2 AS blur")))
     )
-    return materialize(cells.drop("ring", "sector").repartition(points.sparkSession.sparkContext.defaultParallelism))
-
-
-class _Groups:
-    """The cells of some groups of one label column."""
-
-    def __init__(self, cells: pd.DataFrame) -> None:
-        cells = cells.sort_values("group_label")
-        self.labels, self.starts = np.unique(cells.group_label, return_index=True)
-        self.x, self.y, self.blur = cells.x.to_numpy(), cells.y.to_numpy(), cells.blur.to_numpy()
-        self.share = (cells.n / cells.n_points).to_numpy()
-
-    def mean_distances(self, x: np.ndarray, y: np.ndarray, blur: np.ndarray) -> np.ndarray:
-        """From every given cell to every group. ``blur`` makes up for the spread of the points within a cell."""
-        squares = np.square(x - self.x) + np.square(y - self.y) + blur + self.blur
-        return np.add.reduceat(np.sqrt(squares) * self.share, self.starts, axis=1)
-
-
-def _distances_to(chunk: pd.DataFrame) -> Column:
-    """A cell's mean distance to its ``own`` group and to the ``nearest`` other, among the groups in ``chunk``."""
-    by_column = {column_name: _Groups(cells) for column_name, cells in chunk.groupby("column_name")}
+    return materialize(cells)
+
+
+def _mean_distances(*arrays: np.ndarray) -> np.ndarray:
+    """From each site to the cells of a group. ``blur`` makes up for the spread of the points within a cell."""
+    *sites, cell_x, cell_y, cell_blur, counts = arrays
+    means, portions = [], len(sites[0]) * len(counts) // _CACHED_DISTANCES + 1
+    for x, y, blur in np.array_split(np.array(sites)[..., None], portions, axis=1):
+        squares = np.square(x - cell_x) + np.square(y - cell_y) + blur + cell_blur
+        means.append(np.sqrt(squares) @ (counts / counts.sum()))
+    return np.concatenate(means)
+
+
+def _measure(visits: DataFrame, cells: DataFrame) -> DataFrame:
+    """A row for each of a visit's ``sites``, with its mean ``distance`` to the points of the visit's ``target``."""
+    members = F.collect_list(F.struct("x", "y", "blur", "n")).alias("cells")
+    targets = cells.groupBy("column_name", F.col("group_label").alias("target")).agg(members)
+    dealt = visits.repartition(cells.sparkSession.sparkContext.defaultParallelism, *_TARGET)
+    arguments = [f"{side}.{field}" for side in ("sites", "cells") for field in ("x", "y", "blur")]
+    measured = dealt.join(targets.hint("merge"), _TARGET).withColumn(
+        "distance", signal_udf(_mean_distances, AXIS)(*arguments, "cells.n")
+    )
+    others = [name for name in visits.columns if name != "sites"]
+    return measured.select(*others, F.inline(F.arrays_zip("sites", "distance"))).select(*others, "sites.*", "distance")
 
-    @F.pandas_udf("own double, nearest double")
-    def mean_distances(cells: pd.DataFrame) -> pd.DataFrame:
-        own, nearest = np.full((2, len(cells)), np.inf)
-        label, x, y, blur = (cells[name].to_numpy()[:, None] for name in ("group_label", "x", "y", "blur"))
-        for column_name, groups in by_column.items():
-            rows, step = np.flatnonzero(cells.column_name == column_name), max(_CACHED_DISTANCES // len(groups.x), 1)
-            for part in (rows[start : start + step] for start in range(0, len(rows), step)):
-                means, is_own = groups.mean_distances(x[part], y[part], blur[part]), label[part] == groups.labels
-                own[part] = means.min(axis=1, where=is_own, initial=np.inf)
-                nearest[part] = means.min(axis=1, where=~is_own, initial=np.inf)
-        return pd.DataFrame({"own": own, "nearest": nearest})
 
-    return mean_distances(F.struct(*_GROUP, "x", "y", "blur"))
+def _tile(depth: int) -> Column:
+    """The tile of a cell whose ``across`` and ``down`` are its place in the plane, from 0 to just under 1."""
+    return F.floor(F.col("across") * 4**depth) * 4**depth + F.floor(F.col("down") * 4**depth)
 
 
-def silhouettes(points: DataFrame, max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+def _narrow(candidates: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
+    """From the candidate targets of each tile, those of the tiles that it is cut into at ``depth``."""
+    extents = (
+        "(min(x) + max(x)) / 2 AS x",
+        "(min(y) + max(y)) / 2 AS y",
+        "min(blur) AS blur",
+        "hypot(hypot(max(x) - min(x), max(y) - min(y)) / 2, sqrt(max(blur)) - sqrt(min(blur))) AS radius",
+        "count(*) AS n_cells",
+    )
+    parts = cells.groupBy("column_name", _tile(depth - 1).alias("tile"), _tile(depth).alias("part"))
+    sites = F.collect_list(F.struct("part", "x", "y", "blur", "radius", "n_cells")).alias("sites")
+    visits = parts.agg(*map(F.expr, extents)).groupBy(_TILE).agg(sites).join(candidates.drop("n_cells"), _TILE)
+    measured = materialize(_measure(visits.drop("tile"), cells).withColumnRenamed("part", "tile"))
+    # The nearest group may be a cell's own, so the second nearest sets the bar.
+    bars = top_per_group(measured, _TILE, ["distance"], 2).groupBy(_TILE).agg(F.max("distance").alias("bar"))
+    close = measured.join(broadcast_if_small(materialize(bars)), _TILE).where("distance <= bar + 2 * radius")
+    return close.select(*_TILE, "target", "n_cells")
+
+
+def _candidates(cells: DataFrame, centres: DataFrame, wanted: float) -> tuple[DataFrame, DataFrame]:
+    """The cells with their ``tile``, and each tile's possibly nearest groups: about ``wanted`` for a typical cell."""
+    candidates = centres.selectExpr("column_name", "0L AS tile", "group_label AS target", "1 AS n_cells")
+    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")]
+    across, down = (F.expr(f"nvl(try_divide({a} - min_{a}, max_{a} - min_{a}), 0) * 0.999999D") for a in "xy")
+    placed = cells.join(F.broadcast(cells.groupBy("column_name").agg(*bounds)), "column_name")
+    placed, depth = placed.withColumns({"across": across, "down": down}), 0
+    while depth < _MAX_DEPTH:
+        per_tile = candidates.groupBy(*_TILE, "n_cells").count()
+        if (per_tile.selectExpr("sum(count * n_cells) / sum(n_cells)").first()[0] or 0) <= wanted:
+            break
+        depth += 1
+        candidates = _narrow(candidates, placed, depth)
+    return placed.withColumn("tile", _tile(depth)) if depth else cells.selectExpr("*", "0L AS tile"), candidates
+
+
+def silhouettes(points: DataFrame, centres: DataFrame | None = None, candidates_per_cell: float = 32) -> DataFrame:
     """``n_points`` and the mean ``silhouette`` of every ``group_label``, among the groups of its ``column_name``.
 
-    ``points`` has those two columns, ``x`` and ``y``. The silhouette is null where a column has only one group.
+    ``points`` has those two columns, ``x`` and ``y``, for a few values of ``column_name``. The silhouette is null where
+    a column has only one group. ``centres`` spares computing :func:`group_centres` again. ``candidates_per_cell``
+    says how far to narrow the search, and changes no result.
     """
-    cells = _grid_cells(points)
-    n_chunks = max(math.ceil(cells.count() / max_broadcast_cells), 1)
-    measured = cells.withColumns({"own": F.lit(math.inf), "nearest": F.lit(math.inf)})
-    for number in range(n_chunks):
-        chunk = cells.where(F.pmod(F.xxhash64(*_GROUP), F.lit(n_chunks)) == number).toArrow().to_pandas()
-        so_far = (materialize(measured) if number else measured).withColumn("found", _distances_to(chunk))
-        measured = so_far.withColumns({name: F.least(name, f"found.{name}") for name in ("own", "nearest")})
-
+    centres = group_centres(points) if centres is None else centres
+    cells = _grid_cells(points, centres)
+    tiled, candidates = _candidates(cells, centres, candidates_per_cell)
+    sites = F.collect_list(F.struct("ring", "sector", "n", "x", "y", "blur")).alias("sites")
+    packed = tiled.groupBy(*_TILE, "group_label", "n_points").agg(sites)
+    abroad = packed.join(candidates.drop("n_cells"), _TILE).where("target != group_label")
+    visits = abroad.unionByName(packed.withColumn("target", F.col("group_label")))
+    distances = (
+        _measure(visits, cells)
+        .groupBy(*_GROUP, "n_points", "ring", "sector", "n", "x", "y")
+        .agg(
+            F.expr("min(distance) FILTER (WHERE target = group_label) * n_points / greatest(n_points - 1, 1) AS own"),
+            F.expr("min(distance) FILTER (WHERE target != group_label) AS nearest"),
+        )
+    )
     # Distances that are mere rounding errors of the coordinates count as zero.
     silhouette = """CASE
-        WHEN nearest = double('inf') THEN NULL
+        WHEN nearest IS NULL THEN NULL
         WHEN n_points = 1 OR greatest(own, nearest) <= 1e-12 * hypot(x, y) THEN 0
         ELSE (nearest - own) / greatest(own, nearest) END"""
-    return (
-        measured.withColumn("own", F.expr("own * n_points / greatest(n_points - 1, 1)"))
-        .groupBy(*_GROUP, "n_points")
-        .agg(F.expr(f"sum(n * {silhouette}) / sum(n) AS silhouette"))
-    )
+    return distances.groupBy(*_GROUP, "n_points").agg(F.expr(f"sum(n * {silhouette}) / sum(n) AS silhouette"))

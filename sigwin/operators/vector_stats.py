@@ -3,20 +3,17 @@
 A *complete* vector is one whose values are all finite.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.functions.arrays import all_finite, array_literal, euclidean_norm, let
-from sigwin.functions.arrow import to_matrix
 from sigwin.functions.scalars import finite_or_null, is_finite
-from sigwin.operators.percentiles import QUARTILES, fences, ranked_values
-from sigwin.operators.sketches import approximate_quantiles
+from sigwin.operators.percentiles import QUARTILES, approximate_percentiles, fences, ranked_values
 from sigwin.operators.wide import FAMILIES, as_array, family_columns
 from sigwin.runtime import broadcast_if_small, collect_bounded, materialize
 
@@ -154,13 +151,7 @@ def latent_statistics(vectors: DataFrame) -> DataFrame:
 
 def dimension_fences(vectors: DataFrame, dims: int) -> DataFrame:
     """Per dimension, approximate quartiles of its finite values, the outlier fences, and the exact count outside."""
-
-    def by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
-        for dim, values in enumerate(np.ascontiguousarray(to_matrix(batch["z"]).T)):
-            if len(finite := values[np.isfinite(values)]):
-                yield (dim,), finite
-
-    quartiles = approximate_quantiles(vectors.select("z"), by_dimension, "dim int", QUARTILES)
+    quartiles = approximate_percentiles(_cells(vectors), ["dim"], "value", QUARTILES)
     lower, upper = fences(F.col("p25"), F.col("p75"))
     # Sketches depend on how the rows are batched; storing them keeps the counts true to the fences shown.
     bounds = materialize(quartiles.drop("max_value").withColumns({"lower_fence": lower, "upper_fence": upper}))
@@ -169,14 +160,17 @@ def dimension_fences(vectors: DataFrame, dims: int) -> DataFrame:
     return every_dim(counted, dims, "n", "n_outside")
 
 
-def eta_squared(labelled: DataFrame) -> DataFrame:
-    """Per ``column_name`` and dimension of ``z``, the share of variance that lies between its ``group_label`` groups.
+def group_moments(labelled: DataFrame) -> DataFrame:
+    """The stored :func:`dimension_moments` of every ``column_name`` and ``group_label``."""
+    return materialize(dimension_moments(labelled, ["column_name", "group_label"]))
+
+
+def eta_squared(groups: DataFrame) -> DataFrame:
+    """From :func:`group_moments`, each column's and dimension's share of variance that lies between its groups.
 
-    It is null for fewer than three rows and for a constant dimension. The vectors are read once.
+    It is null for fewer than three rows and for a constant dimension.
     """
     key = ["column_name", "dim"]
-    moments = dimension_moments(labelled, ["column_name", "group_label"])
-    groups = materialize(moments.select(*key, "n", "z_mean", "z_std"))
     overall = groups.groupBy(key).agg(F.expr("sum(n * z_mean) / sum(n) AS overall"))
     between, within = "sum(n * pow(z_mean - overall, 2))", "sum(n * z_std * z_std)"
     defined = "sum(n) >= 3 AND (max(z_std) > 0 OR min(z_mean) < max(z_mean))"

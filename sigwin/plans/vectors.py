@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sigwin.jobs import inspection
 from sigwin.operators import labels, pca, percentiles, vector_stats
-from sigwin.operators.probing import find_inliers, grouped_points, principal_plane
+from sigwin.operators.probing import find_inliers, grouped_points, principal_plane, timed_points
 from sigwin.operators.sampling import seeded_sample
 from sigwin.operators.silhouette import silhouettes
 from sigwin.operators.vector_stats import WINDOW_FAMILIES, complete_vectors, stored_dims
@@ -114,6 +114,13 @@ def label_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_points(inliers, labels.value_counts(inliers, columns), "vector_id", "pc1", "pc2")
 
 
+def prompt_time_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inliers with the time of their questionnaire, as data for a scatter plot that is coloured by it."""
+    time = labels.CONTINUOUS_LABEL
+    inliers = find_inliers(principal_plane(_archive(spark, data_dir), "vector_id", time).points).points
+    return timed_points(inliers.select("vector_id", "pc1", "pc2", time))
+
+
 def subject_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every subject's inliers stand apart from the other subjects' in the principal plane."""
     inliers = find_inliers(vector_pca_projection(spark, data_dir)).points
@@ -140,7 +147,7 @@ def dimension_eta_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of every dimension's variance that subject, sleep feedback and questionnaire explain."""
     table = _archive(spark, data_dir)
     values = labels.label_values(complete_vectors(table, *EXPLAINING_LABELS), EXPLAINING_LABELS, "z")
-    effects = vector_stats.eta_squared(values.where(F.isnotnull("group_label")))
+    effects = vector_stats.eta_squared(vector_stats.group_moments(values.where(F.isnotnull("group_label"))))
     cells = small_table(spark, product(EXPLAINING_LABELS, range(stored_dims(table))), "column_name string, dim int")
     return cells.join(effects, cells.columns, "left").fillna(0, ["n", "n_groups"])
 

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from sigwin.jobs import inspection
-from sigwin.operators import labels, pca, probing, vector_stats
+from sigwin.operators import labels, pca, probing, silhouette, vector_stats
 from sigwin.operators.silhouette import silhouettes
 from sigwin.plans import vectors
 from sigwin.runtime import small_table
@@ -68,6 +68,23 @@ def test_scatter_data_of_the_most_frequent_subjects(spark, data_dir, inliers):
     assert_matches(vectors.top_subject_scatter(spark, data_dir), ranked[ranked.subject_rank <= 10])
 
 
+def test_scatter_data_of_the_questionnaire_time(spark, data_dir, inliers):
+    timed = inliers.dropna(subset="prompt_time")
+    seconds = (timed.prompt_time - pd.Timestamp(0)).dt.total_seconds()
+    assert_matches(vectors.prompt_time_scatter(spark, data_dir), timed.assign(prompt_seconds=seconds))
+
+
+def test_questionnaire_seconds_ignore_the_time_zone_and_need_a_hundred_points(spark):
+    times = "array(TIMESTAMP_NTZ '1969-12-31 23:59:58.75', TIMESTAMP_NTZ '2025-03-09 02:30:00', NULL)[id % 3]"
+    points = [spark.range(count).selectExpr(f"{times} AS prompt_time") for count in (149, 148)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        enough, too_few = map(probing.timed_points, points)
+        assert {row.prompt_seconds for row in enough.collect()} == {-1.25, 1_741_487_400} and too_few.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_subject_silhouettes(spark, data_dir, inliers):
     scored = inliers.assign(score=brute_force.silhouettes(inliers[["pc1", "pc2"]].to_numpy(), inliers.subject))
     expected = scored.groupby("subject", as_index=False).score.agg(n_points="size", silhouette="mean")
@@ -159,7 +176,7 @@ def test_constant_dimensions_have_no_scale_effect_or_correlation(spark):
     ).repartition(3)
     complete = vector_stats.complete_vectors(table, "time")
     assert {row.z_scaled[0] for row in vector_stats.standardize(complete).collect()} == {0}
-    grouped = complete.selectExpr("'c' AS column_name", "z[1] AS group_label", "z")
+    grouped = vector_stats.group_moments(complete.selectExpr("'c' AS column_name", "z[1] AS group_label", "z"))
     assert {row.dim: row.eta_squared for row in vector_stats.eta_squared(grouped).collect()} == {0: None, 1: 1}
     rho = np.corrcoef([1.5, 1.5, 3.5, 3.5, 5], [1.5, 1.5, 3, 4, 5])[0, 1]
     assert sorted(
@@ -190,8 +207,20 @@ def test_rare_values_merge_with_a_real_other(spark):
     ]
 
 
-@pytest.mark.parametrize("max_cells", [10**6, 2500], ids=["one_broadcast", "several_broadcasts"])
-def test_silhouettes_hold_for_awkward_shapes(spark, max_cells):
+def test_hundreds_of_groups_are_each_measured_against_a_few(spark, monkeypatch):
+    normal, labels_of = np.random.default_rng(0).normal, np.arange(3000) % 300
+    places = normal(0, 6, (300, 2))[labels_of] + normal(0, 0.5, (3000, 2))
+    rows = [("subject", f"{label:03d}", x, y) for label, (x, y) in zip(labels_of, places)]
+    points = small_table(spark, rows, "column_name string, group_label string, x double, y double")
+    visits, measure = [], silhouette._measure
+    monkeypatch.setattr(silhouette, "_measure", lambda own, cells: visits.append(own) or measure(own, cells))
+    found = [row.silhouette for row in silhouettes(points).orderBy("group_label").collect()]
+    assert found == pytest.approx(brute_force.silhouettes(places, labels_of).reshape(10, 300).mean(axis=0), abs=0.005)
+    assert visits[-1].selectExpr("sum(size(sites))").first()[0] <= 33 * 3000
+
+
+@pytest.mark.parametrize("candidates", [32, 2.1], ids=["all_groups", "narrowed"])
+def test_silhouettes_hold_for_awkward_shapes(spark, candidates):
     normal = np.random.default_rng(1).normal
     shapes = {
         "overlapping": [normal(0, 1, (3000, 2)), normal(0.5, 2, (500, 2)), normal(9, 1, (1, 2))],
@@ -205,7 +234,7 @@ def test_silhouettes_hold_for_awkward_shapes(spark, max_cells):
     points = small_table(
         spark, [*rows, ("alone", "0", 1, 1)], "column_name string, group_label string, x double, y double"
     )
-    found = by_key(silhouettes(points, max_cells), "column_name", "group_label")
+    found = by_key(silhouettes(points, candidates_per_cell=candidates), "column_name", "group_label")
     assert found["alone", "0"]["silhouette"] is None
     for name, groups in shapes.items():
         group_no = np.repeat(range(len(groups)), [len(group) for group in groups])
