@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.operators.ordering import with_position
+from sigwin.runtime import broadcast_if_small
 from sigwin.sources.corpora import is_held_out, viewer
 
 
@@ -55,7 +56,7 @@ def fold_counts(tasks: Sequence[Task]) -> dict[str, int]:
 def _with_register(trials: DataFrame, participants: DataFrame) -> DataFrame:
     """Add the latest register entry of each trial's viewer."""
     latest = participants.groupBy("subj").agg(F.max(F.struct("entry_no", "age", "sex")).alias("entry"))
-    return trials.join(latest.select("subj", "entry.*"), "subj", "left")
+    return trials.join(broadcast_if_small(latest.select("subj", "entry.*")), "subj", "left")
 
 
 def label_trials(trials: DataFrame, participants: DataFrame | None, tasks: Sequence[Task], *carried: str) -> DataFrame:

@@ -17,6 +17,7 @@ from sigwin.functions.arrow import AXIS, SIGNAL, signal_udf
 from sigwin.functions.interpolation import MIN_SPLINE_SAMPLES, fill_gaps, speed, spline_upsample, zero_padded
 from sigwin.functions.scalars import ceil_div, finite_or_null, is_finite
 from sigwin.operators.screening import REJECT_REASON, first_reason
+from sigwin.runtime import broadcast_if_small
 
 # The screen in pixels that is assumed where a corpus names none, and the common scale in pixels per visual degree.
 STANDARD_SCREEN = (1280, 1024)
@@ -64,7 +65,8 @@ def _spline_factor(rate: int) -> Column:
 
 
 def _with_corpus(trials: DataFrame, corpora: DataFrame, how: str = "inner") -> DataFrame:
-    return trials.join(corpora.select("corpus", "hz", "screen_w", "screen_h", "px_per_dva"), "corpus", how)
+    facts = corpora.select("corpus", "hz", "screen_w", "screen_h", "px_per_dva")
+    return trials.join(broadcast_if_small(facts), "corpus", how)
 
 
 def _unless_rejected(column: str) -> Column:

@@ -123,5 +123,6 @@ def select_subjects(listing: DataFrame, subjects: Sequence[str], max_files: int
     if strict:
         unserved = selection.where(F.col("status") != "selected").select("subject", "status").orderBy("subject")
         if named := [f"{row.subject} ({row.status})" for row in unserved.take(max(len(subjects), 100))]:
-            raise RecordingError(f"Subjects that cannot be served: {', '.join(named)}.")
+            more = f" and {others} more" if (others := unserved.count() - len(named)) else ""
+            raise RecordingError(f"Subjects that cannot be served: {', '.join(named)}{more}.")
     return selection
