@@ -1,8 +1,8 @@
 """Find documents that hold a benchmark item, even with its passages reordered or other text between them.
 
 Tokens are lower-cased runs of letters and digits. A *seed* is ``min_match`` tokens that a document shares with an
-item. Seeds are found by a hash join against the broadcast benchmark, so the corpus is never shuffled; a benchmark too
-large for one broadcast is searched block by block. Tiles consist of seeds, so only a pair whose seeds cover enough of
+item. Seeds are found by a hash join against the broadcast benchmark, where the documents lie; a benchmark too large
+for one broadcast is searched block by block. Tiles consist of seeds, so only a pair whose seeds cover enough of
 the item needs to be tiled, and no leak is lost by that.
 """
 
@@ -12,11 +12,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.llm.batches import map_texts, ranges, whole_text
-from sigwin.llm.documents import attach, doc_id_of, document_key
+from sigwin.llm.documents import attach, document_key
 from sigwin.llm.tiling import greedy_tiles
 from sigwin.llm.words import RollingHash, plain_words
 from sigwin.runtime import materialize
@@ -79,47 +80,45 @@ def _leaks_of(texts: pa.Array, index: SimpleNamespace, min_match: int, min_cover
     return pa.array(leaks, _LEAKS)
 
 
-def find_leaks(
+def with_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The pairs of a document and a benchmark item (``item_id``, ``text``) whose tiles cover enough of the item.
+    """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that a text's tiles cover enough of.
 
-    Columns: ``doc_id``, the ``document`` key, ``item_id``, ``coverage`` and ``tiles``, in token positions. An item of
-    fewer than ``min_match`` tokens cannot be tiled and leaks nowhere. The corpus is read once for each ``block_bytes``
-    of benchmark text.
+    Each has its ``item_id``, ``coverage`` and ``tiles`` in token positions; the best covered comes first, then the
+    smallest id. A column of that name is replaced. An item of fewer than ``min_match`` tokens cannot be tiled and
+    leaks nowhere, and a repeated one counts once. Null and empty texts have no leaks, nor has any against an empty
+    benchmark. Rows that repeat or lack an id are judged by their texts like any other. An empty table gives no rows.
+
+    The corpus is read once for each ``block_bytes`` of benchmark text. With one block, nothing is joined or stored.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / block_bytes)
 
-    def search(block: int) -> DataFrame:
+    def broadcast_index(block: int) -> Broadcast:
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_seed_index(held, min_match))
-        leaks = map_texts(lambda texts: _leaks_of(texts, index.value, min_match, min_coverage), "text", _LEAKS)
-        found = materialize(docs.select(document_key().alias("document"), F.inline(leaks)))
-        index.destroy()
-        return found
-
-    pairs = reduce(DataFrame.union, map(search, range(blocks)))
-    return pairs.select(doc_id_of(F.col("document")).alias("doc_id"), "*")
+        return docs.sparkSession.sparkContext.broadcast(_seed_index(held, min_match))
 
+    def search(index: Broadcast) -> Column:
+        return map_texts(lambda texts: _leaks_of(texts, index.value, min_match, min_coverage), "text", _LEAKS)
 
-def mark_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
-) -> DataFrame:
-    """Add ``contaminated``, and of the best-covered leaked item (the smallest id of equals) ``item_id``, ``coverage``
-    and ``tiles``, which are null for a clean document. Columns of those names are replaced.
+    def stored_leaks(block: int) -> DataFrame:
+        index = broadcast_index(block)
+        found = materialize(docs.select(document_key().alias("document"), F.explode(search(index)).alias("leak")))
+        index.destroy()
+        return found
 
-    Null and empty texts are clean, as is everything against an empty benchmark. Rows that repeat or lack an id are
-    judged by their texts like any other. An empty table gives no rows.
-    """
-    leak = F.struct("item_id", "coverage", "tiles")
-    pairs = find_leaks(docs, benchmark, min_match, min_coverage)
-    best = pairs.groupBy("document").agg(F.min_by(leak, F.struct(-F.col("coverage"), leak)).alias("leak"))
-    findings = best.select("document", F.lit(True).alias("contaminated"), "leak.*")
-    return attach(docs, findings, 96 + 40 * F.size("tiles")).fillna(False, "contaminated")
+    leaks = search(broadcast_index(0))
+    if blocks > 1:
+        further = reduce(DataFrame.union, map(stored_leaks, range(1, blocks)))
+        listed = further.groupBy("document").agg(F.collect_set("leak").alias("leaks"))
+        docs = attach(docs, listed, 64 + 104 * F.size(F.flatten("leaks.tiles")))
+        leaks = F.concat(leaks, F.coalesce("leaks", F.array()))
+    keyed = F.transform(leaks, lambda leak: F.struct(-leak.coverage, leak.alias("leak")))
+    return docs.withColumn("leaks", F.array_sort(keyed)["leak"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigwin.functions.arrays import count_where
 from sigwin.llm import secret_scan
 from sigwin.llm.bpe import Tokenizer, read_ranks, tokenize
-from sigwin.llm.decontamination import mark_contaminated
+from sigwin.llm.decontamination import with_leaks
 from sigwin.llm.language_id import fit_language_model, with_languages
 from sigwin.llm.line_dedup import remove_repeated_chunks
 from sigwin.llm.personal_data import fit_personal_data_model, with_personal_data
@@ -100,13 +100,14 @@ def best_matching_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds half or more of a benchmark item; if so, which, and in how many tiles."""
-    marked = mark_contaminated(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
-    return marked.select(
+    searched = with_leaks(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    worst = F.get("leaks", 0)
+    return searched.select(
         "doc_id",
-        "contaminated",
-        "item_id",
-        F.zeroifnull("coverage").alias("coverage"),
-        F.zeroifnull(F.array_size("tiles")).alias("n_tiles"),
+        worst.isNotNull().alias("contaminated"),
+        worst["item_id"].alias("item_id"),
+        F.zeroifnull(worst["coverage"]).alias("coverage"),
+        F.zeroifnull(F.array_size(worst["tiles"])).alias("n_tiles"),
     )
 
 

@@ -10,7 +10,7 @@ from sigwin.runtime import small_table
 
 # Names that the operators use for their results or on the way there.
 CLASHING_NAMES = (
-    "document score fingerprint lang_pred token_ids decoded secrets personal_data contaminated item_id removed_chunks "
+    "document score fingerprint lang_pred token_ids decoded secrets personal_data leaks item_id removed_chunks "
     "chunk count hash shard start trusted features votes owner row"
 ).split()
 

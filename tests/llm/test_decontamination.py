@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sigwin.llm import queries
-from sigwin.llm.decontamination import MIN_MATCH, find_leaks, mark_contaminated
+from sigwin.llm.decontamination import MIN_MATCH, with_leaks
 from sigwin.llm.tiling import greedy_tiles
 from sigwin.runtime import small_table
 from tests import brute_force
@@ -54,23 +54,18 @@ def corpus():
     ]
 
 
-def test_reordered_passages_are_caught_and_tokens_count_once(spark, items):
-    marked = mark_contaminated(documents(spark, corpus()), items)
-    found = in_order(marked, "contaminated", "item_id", "coverage", "tiles")
-    clean, whole = (False, None, None), (True, 7, 1)
-    assert [row[:3] for row in found[:5]] == [whole, (True, 7, 0.5), clean, clean, (True, None, 1)]
-    assert [row[:3] for row in found[5:]] == [clean] * 3 + [whole] * 4
-    assert found[0][3] == [(10, 20, 20), (0, 49, 10), (30, 9, 10)]
-
-
-def test_a_benchmark_in_several_blocks_gives_the_same_leaks(spark, items):
-    leaks = find_leaks(documents(spark, corpus()[:5]), items, block_bytes=300).select("doc_id", "item_id")
-    assert sorted(leaks.collect()) == [(1, 7), (1, 8), (2, 7), (2, 8), (5, None)]
+@pytest.mark.parametrize("block_bytes", [10**6, 300], ids=["one_block", "several_blocks"])
+def test_reordered_passages_are_caught_and_tokens_count_once(spark, items, block_bytes):
+    found = in_order(with_leaks(documents(spark, corpus()), items, block_bytes=block_bytes), "leaks")
+    whole, half = [(7, 1), (8, 1)], [(7, 0.5), (8, 0.5)]
+    expected = [whole, half, [], [], [(None, 1)], [], [], [], *[whole] * 4]
+    assert [[leak[:2] for leak in leaks] for leaks in found] == expected
+    assert found[0][0].tiles == [(10, 20, 20), (0, 49, 10), (30, 9, 10)]
 
 
 def test_empty_tables_have_no_leaks(spark, items):
-    assert mark_contaminated(documents(spark, []), items).collect() == []
-    assert in_order(mark_contaminated(documents(spark, corpus()[:1]), items.limit(0)), "contaminated") == [False]
+    assert with_leaks(documents(spark, []), items).collect() == []
+    assert in_order(with_leaks(documents(spark, corpus()[:1]), items.limit(0)), "leaks") == [[]]
 
 
 def test_the_tables_are_judged_as_by_plain_tiling(spark, data_dir):
