@@ -4,16 +4,17 @@ Every stage is written as Parquet to the shared folder and read back, so a lost
 most. A stage uses the columns of ``documents`` and drops any others, and gives no rows for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwin.llm.bpe import Tokenizer, read_ranks, tokenize
-from sigwin.llm.decontamination import find_leaks
-from sigwin.llm.documents import with_keys_in
+from sigwin.llm.decontamination import with_leaks
 from sigwin.llm.line_dedup import remove_repeated_chunks
 from sigwin.llm.queries import labelled_quality_model
 from sigwin.llm.simhash import drop_near_duplicates
-from sigwin.runtime import new_folder
+from sigwin.runtime import build_session, new_folder
 from sigwin.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -46,8 +47,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds half or more of a ``benchmark`` item. Null and empty texts stay."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return with_keys_in(docs.select(DOCUMENT_COLUMNS), leaks, "anti")
+    searched = with_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return searched.where(F.size("leaks") == 0).select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -74,3 +75,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the results of the stages")
+    arguments = parser.parse_args()
+    tokenized = run(build_session(), arguments.input, arguments.output)
+    tokenized.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
