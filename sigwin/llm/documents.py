@@ -39,15 +39,19 @@ def _unused(name: str, frame: DataFrame) -> str:
 
 
 def attach(docs: DataFrame, findings: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """Add the columns of ``findings``, which has one row per ``document`` key at most, to ``docs``; null if absent."""
+    """Add the columns of ``findings``, which has one row per ``document`` key at most, to ``docs``; null if absent.
+
+    The key is computed before the join, so the text is shuffled only for a caller that goes on to use it.
+    """
     names = {name: _unused(name, docs) for name in findings.columns}
     key = names.pop("document")
     side = join_side(findings, row_bytes).withColumnsRenamed({"document": key, **names})
-    joined = docs.join(side, document_key() == F.col(key), "left")
+    joined = docs.withColumn(key, document_key()).join(side, key, "left")
     return joined.withColumns({name: F.col(held) for name, held in names.items()}).drop(key, *names.values())
 
 
 def with_keys_in(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """The rows of ``docs`` whose key is (``semi``) or is not (``anti``) a ``document`` of ``findings``."""
     key = _unused("document", docs)
-    return docs.join(join_side(findings.select(F.col("document").alias(key))), document_key() == F.col(key), how)
+    side = join_side(findings.select(F.col("document").alias(key)))
+    return docs.withColumn(key, document_key()).join(side, key, how).drop(key)
