@@ -88,11 +88,12 @@ class QualityModel:
 
 
 def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Logistic regression between the two samples, equally weighted."""
+    """Logistic regression between the two samples, equally weighted. Few positives get a stiffer model."""
+    ridge = _RIDGE + 5 / len(positives)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = sigmoid(-(positives @ weights)) @ positives / len(positives)
-        return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - pull + _RIDGE * weights
+        return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - pull + ridge * weights
 
     return descend(gradient, np.zeros(positives.shape[1]), 200, 0.3)
 
@@ -121,7 +122,8 @@ def minimise_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, pr
 def estimate_prior(scored: DataFrame) -> float:
     """The share of good rows, from histograms of all ``score`` values (0 to 1) and those of the ``trusted`` rows.
 
-    Of all thresholds, the one is taken at which the ratio of shares has the lowest upper confidence bound.
+    Of all thresholds, the one is taken at which the ratio of shares has the lowest upper confidence bound. Taking the
+    lowest of many biases the ratio downwards, which would cost good documents, so one standard error is added.
     """
     cell = F.floor((1 - F.col("score")) * _PRIOR_BINS)
     counts = np.zeros((2, _PRIOR_BINS + 1))
@@ -131,7 +133,8 @@ def estimate_prior(scored: DataFrame) -> float:
     all_above, trusted_above = np.cumsum(counts, axis=1) / totals[:, None]
     slack = np.sqrt(math.log(4 / _PRIOR_RISK) / (2 * totals)).sum()
     best = np.argmax(trusted_above / (all_above + slack))
-    return float(all_above[best] / trusted_above[best])
+    ratio = min(all_above[best] / trusted_above[best], 1)
+    return float(min(ratio + math.sqrt(ratio * (1 - ratio) / totals[1]), 1))
 
 
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 50_000) -> QualityModel:
