@@ -26,7 +26,7 @@ from sigwin.llm.utf8 import Utf8Stream
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_VOCABULARY = 1 << 20
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _DECODED_TOKENS_PER_STEP = 1024
 _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct({"token_ids": _IDS, "decoded": pa.string()})

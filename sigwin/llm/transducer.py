@@ -122,7 +122,7 @@ class _States:
 class Transducer:
     """Encodes with one table lookup per byte. Between calls, it forgets its states if there are over ``max_states``."""
 
-    def __init__(self, vocabulary: SimpleNamespace, max_states: int = 600_000):
+    def __init__(self, vocabulary: SimpleNamespace, max_states: int = 400_000):
         self._vocabulary = vocabulary
         self._max_states = max_states
         merged = np.flatnonzero(vocabulary.left != ABSENT)
