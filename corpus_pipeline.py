@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigwin.llm.batches import prefer_small_batches
 from sigwin.llm.bpe import Tokenizer, read_ranks, tokenize
 from sigwin.llm.decontamination import with_leaks
 from sigwin.llm.line_dedup import remove_repeated_chunks
@@ -20,13 +21,18 @@ from sigwin.sources.tables import read_table
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _stage_input(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(DOCUMENT_COLUMNS)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts. Repeated rows fare alike.
 
     If ``labels`` trusts none of the documents, every text that has a word stays.
     """
     model = labelled_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return docs.select(DOCUMENT_COLUMNS).where(model.score("text") >= 0.5)
+    return _stage_input(docs).where(model.score("text") >= 0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,25 +41,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is renewed where the text changed. All other rows, null, empty and repeated ones too, stay as they are.
     """
     changed = F.col("n_lines_removed") > 0
-    cleaned = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS)).where(~changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_repeated_chunks(_stage_input(docs)).where(~changed | F.col("text").rlike(r"\S"))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the smallest id, null last. All texts without words are one group."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(_stage_input(docs), shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds half or more of a ``benchmark`` item. Null and empty texts stay."""
-    searched = with_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    searched = with_leaks(_stage_input(docs), read_table(spark, sf_dir, "benchmark"))
     return searched.where(F.size("leaks") == 0).select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text again. A null text counts as empty."""
-    tokens = tokenize(docs.select(DOCUMENT_COLUMNS), Tokenizer(spark, read_ranks(ranks_path)))
+    tokens = tokenize(_stage_input(docs), Tokenizer(spark, read_ranks(ranks_path)))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
