@@ -162,7 +162,8 @@ def test_a_table_without_complete_vectors_has_nothing_to_probe(spark, out):
     assert summary.collect() == [("subject", 0, None, 0, "insufficient", *[None] * 6)]
 
 
-def test_scatter_is_exact_despite_a_huge_mean_and_many_partitions(spark):
+def test_scatter_is_exact_despite_a_huge_mean_and_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(pca, "_MERGE_BYTES", 1000)
     values = np.random.default_rng(0).normal(1e9, 1, (500, 4))
     values[:, 2] = 0.1
     scatter = pca.scatter_of(vector_stats.complete_vectors(archive(spark, values)).repartition(70), "z", 4)
