@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwin.runtime import small_table
+from tests import brute_force
 
 # Names that the operators use for their results or on the way there.
 CLASHING_NAMES = (
@@ -38,6 +39,11 @@ def odd_rows(text: str) -> list[tuple[int | None, str | None]]:
     return [(901, None), (902, ""), (903, " \n\t"), (904, text), (904, text), (None, text), (905, f"{LONG}\n{text}")]
 
 
+def stored_documents(data_dir: str) -> list[dict]:
+    """The rows of the table ``documents``, by ``doc_id``."""
+    return sorted(brute_force.read(data_dir, "documents"), key=lambda row: row["doc_id"])
+
+
 def in_order(frame: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, by ``doc_id`` with null last."""
     rows = sorted(frame.select("doc_id", *columns).collect(), key=lambda row: (row[0] is None, row[0] or 0))

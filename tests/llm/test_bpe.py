@@ -13,8 +13,7 @@ from sigwin.llm.bpe import Decoder, Encoder, Tokenizer, read_ranks, tokenize
 from sigwin.llm.pieces import SPLIT_PATTERN, Splitter
 from sigwin.llm.transducer import Transducer, compile_vocabulary
 from sigwin.llm.utf8 import Utf8Stream
-from tests import brute_force
-from tests.llm.corpus import LONG, documents, in_order, odd_rows, prose
+from tests.llm.corpus import LONG, documents, in_order, odd_rows, prose, stored_documents
 
 PARTS = [*"aaeilldmrstv'''   \n\t09!.-é日本я😀́ \x1c\x85 　²\0", "'re", "'ll", "<|endoftext|>"]
 
@@ -115,7 +114,7 @@ def test_odd_rows_make_the_round_trip(spark, ranks, expected_ids):
 
 
 def test_the_tables_are_encoded_as_by_tiktoken(spark, data_dir, expected_ids):
-    texts = [row["text"] or "" for row in brute_force.read(data_dir, "documents")]
+    texts = [row["text"] or "" for row in stored_documents(data_dir)]
     assert in_order(queries.token_digests(spark, data_dir), "n_tokens", "ids_sha256", "decoded_sha256") == [
         (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
         for text, ids in zip(texts, map(expected_ids, texts))

@@ -8,7 +8,7 @@ from sigwin.llm.decontamination import MIN_MATCH, with_leaks
 from sigwin.llm.tiling import greedy_tiles
 from sigwin.runtime import small_table
 from tests import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_documents
 
 
 def tiles_by_trying_everything(pattern, text, min_match):
@@ -74,7 +74,7 @@ def test_the_tables_are_judged_as_by_plain_tiling(spark, data_dir):
         return tokens, set(zip(*(tokens[offset:] for offset in range(MIN_MATCH))))
 
     benchmark, expected = list(map(tokens_and_seeds, brute_force.read(data_dir, "benchmark"))), []
-    for text, seeds in map(tokens_and_seeds, brute_force.read(data_dir, "documents")):
+    for text, seeds in map(tokens_and_seeds, stored_documents(data_dir)):
         sharing = [item for item, item_seeds in benchmark if seeds & item_seeds]
         shares = [sum(n for *_, n in tiles_by_trying_everything(item, text, MIN_MATCH)) / len(item) for item in sharing]
         expected.append((True, max(shares)) if max(shares, default=0) >= 0.5 else (False, 0))

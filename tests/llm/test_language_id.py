@@ -7,8 +7,7 @@ import pytest
 from sigwin.llm import queries
 from sigwin.llm.language_id import best_paths, fit_language_model, with_languages
 from sigwin.runtime import small_table
-from tests import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_documents
 
 SYLLABLES = {"de": "sch ung ei ch keit ü ver zu", "ru": "по ст на ов ен ра", "zh": "中 国 人 大 学 生"}
 
@@ -61,7 +60,7 @@ def test_an_empty_table_teaches_nothing(spark):
 
 
 def test_held_out_documents_are_recognised(spark, data_dir):
-    rows = brute_force.read(data_dir, "documents")
+    rows = stored_documents(data_dir)
     found = in_order(queries.language_predictions(spark, data_dir), "held_out", "lang_pred", "score")
     assert [held_out for held_out, *_ in found] == [zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2 for row in rows]
     assert all(0 <= score <= 1 for *_, score in found)

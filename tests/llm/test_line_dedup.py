@@ -3,8 +3,7 @@ from itertools import pairwise
 from sigwin.llm import documents as keyed
 from sigwin.llm import queries
 from sigwin.llm.line_dedup import Chunker, remove_repeated_chunks
-from tests import brute_force
-from tests.llm.corpus import documents, in_order, lines, odd_rows
+from tests.llm.corpus import documents, in_order, lines, odd_rows, stored_documents
 
 
 def one_after_the_other(rows, chunker=Chunker()):
@@ -62,6 +61,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_tables_lose_what_a_sequential_pass_removes(spark, data_dir):
-    rows = [(row["doc_id"], row["text"]) for row in brute_force.read(data_dir, "documents")]
+    rows = [(row["doc_id"], row["text"]) for row in stored_documents(data_dir)]
     found = in_order(queries.line_deduplicated_texts(spark, data_dir), "text", "n_lines_removed")
     assert found == one_after_the_other(rows)

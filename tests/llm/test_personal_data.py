@@ -9,8 +9,7 @@ import pytest
 
 from sigwin.llm import queries
 from sigwin.llm.personal_data import estimate_reliabilities, fit_personal_data_model, with_personal_data
-from tests import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows
+from tests.llm.corpus import documents, in_order, odd_rows, stored_documents
 
 
 def is_card(value):
@@ -83,7 +82,7 @@ def test_odd_rows_and_endless_words_are_scanned(spark):
 
 def test_the_report_holds_the_base_spans_and_leaves_clean_documents_alone(spark, data_dir):
     found = sorted(queries.personal_data_report(spark, data_dir).collect())
-    for row, document in zip(found, brute_force.read(data_dir, "documents"), strict=True):
+    for row, document in zip(found, stored_documents(data_dir), strict=True):
         spans = base_spans(document["text"] or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in BASE]

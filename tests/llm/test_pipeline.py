@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from sigwin.runtime import materialize
 from tests import brute_force
-from tests.llm.corpus import documents, in_order, lines, odd_rows, prose
+from tests.llm.corpus import documents, in_order, lines, odd_rows, prose, stored_documents
 
 
 @pytest.fixture
@@ -49,7 +49,7 @@ def test_an_empty_table_passes_every_stage(spark, folder):
 
 def test_the_tables_lose_junk_and_copies_and_keep_the_rest(spark, data_dir, out):
     kept = dict(corpus_pipeline.run(spark, data_dir, out).select("doc_id", "round_trips").collect())
-    texts = [row["text"] for row in brute_force.read(data_dir, "documents") if row["doc_id"] in kept]
+    texts = [row["text"] for row in stored_documents(data_dir) if row["doc_id"] in kept]
     assert all(kept.values()) and len(set(texts)) == len(texts)
     labels = brute_force.read(data_dir, "labels")
     junk, good = ([row["doc_id"] in kept for row in labels if row["quality"] == quality] for quality in (0, 1))

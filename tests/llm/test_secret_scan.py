@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from sigwin.llm import queries
 from sigwin.llm.secret_scan import with_secrets
-from tests import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows
+from tests.llm.corpus import documents, in_order, odd_rows, stored_documents
 
 BASE = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -73,7 +72,7 @@ def test_odd_rows_are_scanned(spark):
 
 def test_the_report_holds_the_base_spans(spark, data_dir):
     found = sorted(queries.secret_report(spark, data_dir).collect())
-    for row, document in zip(found, brute_force.read(data_dir, "documents"), strict=True):
+    for row, document in zip(found, stored_documents(data_dir), strict=True):
         spans = base_spans(document["text"] or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in BASE]

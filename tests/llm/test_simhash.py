@@ -10,8 +10,7 @@ from sigwin.llm import queries
 from sigwin.llm.components import connected_components
 from sigwin.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_fingerprints
 from sigwin.runtime import small_table
-from tests import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_documents
 
 
 def fingerprint(text):
@@ -76,7 +75,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_tables_are_grouped_as_by_all_pairs(spark, data_dir):
-    rows = brute_force.read(data_dir, "documents")
+    rows = stored_documents(data_dir)
     values = [fingerprint(row["text"]) for row in rows]
     roots = smallest_reachable(len(rows), close_pairs(values, 2))
     found = in_order(queries.near_duplicate_components(spark, data_dir), "fingerprint", "component_id")
