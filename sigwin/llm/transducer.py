@@ -23,6 +23,7 @@ from sigwin.llm.words import scramble
 _ROOT = 0
 _START = 0
 _LANE_BYTES = 48
+_PARALLEL_REPAIRS = 3
 
 
 def _derive_merges(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
@@ -206,24 +207,42 @@ class Transducer:
     def _read(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The state after each byte.
 
-        A long input is cut into lanes that all begin in the start state. A lane is read again whenever the one before
-        it ends in another state than it began in, which soon stops, since a state remembers little.
+        A long input is cut into lanes that all begin in the start state. A lane is read again if the one before it ends
+        in another state than it began in. That mostly stops at once, since a state remembers little. But in a run like
+        ``......`` every boundary depends on where the run began, so what is still wrong after a few rounds is put right
+        from left to right, where the run's few distinct lanes are read only once.
         """
         lanes = -(-np.diff(offsets) // _LANE_BYTES)
         numbers = ranges(np.zeros_like(lanes), lanes)
         starts = np.repeat(offsets[:-1], lanes) + numbers * _LANE_BYTES
-        lengths, is_continued = np.diff(starts, append=len(data)), np.append(numbers[1:] > 0, False)
+        lengths, continues = np.diff(starts, append=len(data)), np.append(numbers > 0, False)
         entry, after = np.full(len(starts), _START), np.empty(len(data), np.int64)
-        stale = np.arange(len(starts))
-        while len(stale):
-            stale = stale[np.argsort(-lengths[stale].astype(np.int8), kind="stable")]
-            states, firsts = entry[stale], starts[stale]
-            for step, busy in enumerate(len(stale) - np.cumsum(np.bincount(lengths[stale]))[:-1]):
+
+        def read(chosen: np.ndarray) -> None:
+            chosen = chosen[np.argsort(-lengths[chosen].astype(np.int8), kind="stable")]
+            states, firsts = entry[chosen], starts[chosen]
+            for step, busy in enumerate(len(chosen) - np.cumsum(np.bincount(lengths[chosen]))[:-1]):
                 places = firsts[:busy] + step
                 after[places] = states = self._step(states[:busy], data[places])
-            stale = stale[is_continued[stale]] + 1
-            stale = stale[entry[stale] != after[starts[stale] - 1]]
+
+        def wrong_after(chosen: np.ndarray) -> np.ndarray:
+            following = chosen[continues[chosen + 1]] + 1
+            return following[entry[following] != after[starts[following] - 1]]
+
+        read(stale := np.arange(len(starts)))
+        for _ in range(_PARALLEL_REPAIRS):
+            stale = wrong_after(stale)
             entry[stale] = after[starts[stale] - 1]
+            read(stale)
+
+        settled: dict[tuple[int, bytes], slice] = {}
+        for lane in wrong_after(stale).tolist():
+            while continues[lane] and entry[lane] != (state := after[starts[lane] - 1]):
+                entry[lane], span = state, slice(starts[lane], starts[lane] + lengths[lane])
+                if (alike := settled.setdefault((state, data[span].tobytes()), span)) is span:
+                    read(np.array([lane]))
+                after[span] = after[alike]
+                lane += 1
         return after
 
     def _write(self, output: np.ndarray, places: np.ndarray, states: np.ndarray, bytes_back: np.ndarray) -> None:

@@ -57,6 +57,15 @@ def test_awkward_texts_are_encoded_as_by_tiktoken(vocabulary, ranks, expected_id
     assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_long_runs_are_encoded_as_by_tiktoken_in_few_steps(vocabulary, expected_ids, monkeypatch):
+    steps, step = [], Transducer._step
+    monkeypatch.setattr(Transducer, "_step", lambda *arguments: steps.append(1) or step(*arguments))
+    runs = [start + unit * 20_000 for start, unit in ("!.", "!-", "20", "xa", "?!", ("x", "ha"))]
+    texts = [*runs, runs[0] + runs[1] + runs[0], runs[3] + "b" + runs[3]]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+    assert len(steps) < 3000
+
+
 def test_tokens_are_written_after_a_short_lookahead_and_never_taken_back(vocabulary, expected_ids):
     word = "".join(filter(str.isalpha, prose(40)))
     prefixes = [word[:length] for length in range(1, len(word))]
