@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.llm.batches import map_texts, ranges, whole_text
-from sigwin.llm.documents import attach, document_key
+from sigwin.llm.documents import attach, keyed_findings
 from sigwin.llm.tiling import greedy_tiles
 from sigwin.llm.words import RollingHash, plain_words
 from sigwin.runtime import materialize
@@ -110,14 +110,14 @@ def with_leaks(
 
     def stored_leaks(block: int) -> DataFrame:
         index = broadcast_index(block)
-        found = materialize(docs.select(document_key().alias("document"), F.explode(search(index)).alias("leak")))
+        found = materialize(keyed_findings(docs, search(index)))
         index.destroy()
         return found
 
     leaks = search(broadcast_index(0))
     if blocks > 1:
         further = reduce(DataFrame.union, map(stored_leaks, range(1, blocks)))
-        listed = further.groupBy("document").agg(F.collect_set("leak").alias("leaks"))
+        listed = further.groupBy("document").agg(F.collect_set("found").alias("leaks"))
         docs = attach(docs, listed, 64 + 104 * F.size(F.flatten("leaks.tiles")))
         leaks = F.concat(leaks, F.coalesce("leaks", F.array()))
     keyed = F.transform(leaks, lambda leak: F.struct(-leak.coverage, leak.alias("leak")))

@@ -23,6 +23,19 @@ def doc_id_of(key: Column) -> Column:
     return F.when(~key["unnumbered"], key["number"])
 
 
+def keyed_findings(docs: DataFrame, findings: Column, **carried: Column) -> DataFrame:
+    """A row for each element of the array ``findings``: ``document``, the ``carried`` columns, ``place`` and ``found``.
+
+    The key is made before the array is exploded. In one ``select``, Spark would copy and hash the whole text again for
+    every element, which takes time quadratic in its length.
+    """
+    columns = {"document": document_key(), **carried, "findings": findings}
+    keyed = docs.select(*(column.alias(name) for name, column in columns.items()))
+    # For a plain explode, Spark infers a filter on the array's size, and would compute the array again for that.
+    exploded = keyed.select("document", *carried, F.posexplode_outer("findings").alias("place", "found"))
+    return exploded.where(F.col("place").isNotNull())
+
+
 def join_side(frame: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Store a join side that grows with the corpus, and have it broadcast only if its summed row sizes allow.
 

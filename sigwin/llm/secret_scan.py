@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigwin.functions.arrays import let
-from sigwin.llm.documents import attach, document_key, join_side
+from sigwin.llm.documents import attach, join_side, keyed_findings
 from sigwin.runtime import materialize
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
@@ -108,14 +108,10 @@ def find_candidates(
     """One row per match: ``document``, ``repository``, ``owner``, the number of its ``rule``, ``start`` and ``end`` in
     code points, ``secret_hash`` (SHA-256) and ``looks_random``."""
     holder = ["document", "repository", "owner"]
-    matches = docs.select(
-        document_key().alias("document"),
-        F.col(repository).alias("repository"),
-        F.col(owner).alias("owner"),
-        F.posexplode(F.concat(*(_matches(number, rule) for number, rule in enumerate(rules)))).alias("place", "match"),
-    ).select(*holder, "place", "match.*")
+    of_all_rules = F.concat(*(_matches(number, rule) for number, rule in enumerate(rules)))
+    matches = keyed_findings(docs, of_all_rules, repository=F.col(repository), owner=F.col(owner))
     secret = F.col("secret")
-    hashed = matches.withColumns(
+    hashed = matches.select(*holder, "place", "found.*").withColumns(
         {
             "is_long_enough": F.length(secret) >= F.lit([rule.min_length for rule in rules])[F.col("rule")],
             "secret_hash": F.sha2(secret, 256),

@@ -17,3 +17,13 @@ def test_findings_too_large_to_broadcast_are_joined_without_shuffling_unused_tex
     joined.select("doc_id", "score").explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert len(shuffled) == 2 and "text" not in "".join(shuffled)
+
+
+def test_findings_are_exploded_without_the_text_and_computed_once(spark, capsys):
+    docs = as_table(documents(spark, [(1, "a b"), (None, "c"), (2, None)]), "docs")
+    found = keyed.keyed_findings(docs, F.split("text", " "), owner=F.col("score"))
+    rows = found.select("found", "place", "owner", keyed.doc_id_of(F.col("document"))).collect()
+    assert sorted(rows) == [("a", 0, "extra", 1), ("b", 1, "extra", 1), ("c", 0, "extra", None)]
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "text" not in re.search(r"\) Generate.*\nInput (.*)", plan)[1] and plan.count("split(") == 1

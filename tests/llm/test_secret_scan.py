@@ -70,6 +70,12 @@ def test_odd_rows_are_scanned(spark):
     assert scanned(documents(spark, [])) == []
 
 
+def test_one_long_text_may_hold_very_many_secrets(spark):
+    text = " ".join(sha256(str(number).encode()).hexdigest() for number in range(20_000))
+    (spans,) = scanned(documents(spark, [(1, text)]))
+    assert [(span.kind, span.start, span.end) for span in spans] == base_spans(text)
+
+
 def test_the_report_holds_the_base_spans(spark, data_dir):
     found = sorted(queries.secret_report(spark, data_dir).collect())
     for row, document in zip(found, stored_documents(data_dir), strict=True):
