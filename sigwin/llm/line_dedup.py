@@ -1,12 +1,13 @@
 """Remove runs of lines that occur more than once in the corpus, by content-defined chunking.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. Boundaries depend on nearby lines
-only, so a passage is cut alike wherever it stands. The corpus-wide count moves only hashes and offsets; chunks whose
-hash repeats are then read again and compared byte by byte.
+only, so a passage is cut alike wherever it stands. The corpus-wide count moves only hashes. A second scan cuts the
+texts again, and only chunks that pass a Bloom filter of the repeated hashes leave it, to be compared byte by byte.
 """
 
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -15,14 +16,28 @@ from pyspark.sql import functions as F
 
 from sigwin.functions.arrays import let
 from sigwin.llm.batches import as_bytes, map_texts, whole_text
-from sigwin.llm.documents import attach, document_key, join_side
+from sigwin.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from sigwin.llm.documents import attach, join_side, keyed_findings
 from sigwin.runtime import materialize
 
-_CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "lines": pa.int32(), "hash": pa.int64()}))
+_HASHES = pa.list_(pa.int64())
+_CHUNKS = pa.list_(
+    pa.struct({"start": pa.int32(), "end": pa.int32(), "lines": pa.int32(), "hash": pa.int64(), "content": pa.binary()})
+)
 _MODULUS = (1 << 61) - 1
 _BASE = 1_000_003
 
 
+class Chunk(NamedTuple):
+    """The byte range includes a closing line break, also where the text's last line has none; ``content`` does not."""
+
+    start: int
+    end: int
+    lines: int
+    hash: int
+    content: bytes
+
+
 @dataclass(frozen=True)
 class Chunker:
     """Cuts a text after those lines where the hash of the last ``window`` lines is a multiple of ``divisor``.
@@ -49,21 +64,19 @@ class Chunker:
                 last_match = count
         return [*cuts, len(lines)]
 
-    def chunks(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """Byte range, line count and hash of each chunk with ``min_lines`` lines that are not blank.
-
-        A range includes the line break that ends the chunk, also where the text's last line has none.
-        """
+    def chunks(self, text: bytes) -> list[Chunk]:
+        """The chunks with ``min_lines`` lines that are not blank."""
         lines = text.split(b"\n")
         offsets = list(accumulate((len(line) + 1 for line in lines), initial=0))
         return [
-            (offsets[first], offsets[stop], stop - first, self._hash(text[offsets[first] : offsets[stop] - 1]))
+            self._chunk(text, offsets[first], offsets[stop], stop - first)
             for first, stop in pairwise(self.boundaries(lines))
             if sum(bool(line.strip()) for line in lines[first:stop]) >= self.min_lines
         ]
 
-    def _hash(self, content: bytes) -> int:
-        return xxhash.xxh3_64_intdigest(content) >> (64 - self.hash_bits)
+    def _chunk(self, text: bytes, start: int, end: int, lines: int) -> Chunk:
+        content = text[start : end - 1]
+        return Chunk(start, end, lines, xxhash.xxh3_64_intdigest(content) >> (64 - self.hash_bits), content)
 
 
 def _contents(byte_ranges: Column) -> Column:
@@ -74,30 +87,31 @@ def _contents(byte_ranges: Column) -> Column:
     )
 
 
-def _with_chunks(docs: DataFrame, chunks: DataFrame, name: str) -> DataFrame:
-    """Add each document's chunks, in the order of its text."""
-    listed = chunks.groupBy("document").agg(F.array_sort(F.collect_set(F.struct("start", "end", "lines"))).alias(name))
-    return attach(docs, listed, 64 + 40 * F.size(name))
+def _hashes(texts: pa.Array, chunker: Chunker) -> pa.Array:
+    return pa.array([[chunk.hash for chunk in chunker.chunks(text)] for text in as_bytes(texts)], _HASHES)
 
 
-def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Every chunk whose bytes also form a chunk earlier in the corpus: ``document``, ``start``, ``end``, ``lines``."""
-    texts = docs.select("doc_id", "text")
-    found = map_texts(lambda batch: pa.array(map(chunker.chunks, as_bytes(batch)), _CHUNKS), "text", _CHUNKS)
-    chunks = materialize(texts.select(document_key().alias("document"), F.inline(found)))
-    repeated_hashes = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = chunks.join(join_side(repeated_hashes, 16), "hash", "semi")
+def _suspects(texts: pa.Array, chunker: Chunker, repeated: BloomFilter) -> pa.Array:
+    """Each text's chunks whose hash may be a repeated one."""
+    by_text = list(map(chunker.chunks, as_bytes(texts)))
+    passed = iter(repeated.passes([chunk.hash for chunks in by_text for chunk in chunks]).tolist())
+    return pa.array([[chunk for chunk in chunks if next(passed)] for chunks in by_text], _CHUNKS)
+
+
+def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """Every chunk whose bytes also form a chunk earlier in the corpus: ``document``, ``start``, ``end``, ``lines``.
+
+    ``filter_bytes`` bounds the Bloom filter. One that is too small lets more chunks into a join, with the same result.
+    """
+    hashes = docs.select(F.explode(map_texts(lambda texts: _hashes(texts, chunker), "text", _HASHES)).alias("hash"))
+    repeated = join_side(hashes.groupBy("hash").count().where("count > 1").select("hash"), 16)
+    bloom = BloomFilter(repeated, filter_bytes)
+    suspects = keyed_findings(docs, map_texts(lambda texts: _suspects(texts, chunker, bloom), "text", _CHUNKS))
+    chunks = materialize(suspects.select("document", "found.*").join(repeated, "hash", "semi").drop("hash"))
 
-    contents = materialize(
-        _with_chunks(texts, suspects, "chunk")
-        .where(F.col("chunk").isNotNull())
-        .select(document_key().alias("document"), "chunk", _contents(F.col("chunk")).alias("content"))
-        .select("document", F.inline(F.arrays_zip("chunk", "content")))
-        .select("document", "chunk.*", "content")
-    )
     place = F.struct("document", "start")
-    firsts = join_side(contents.groupBy("content").agg(F.min(place).alias("first")), 96 + F.length("content"))
-    return contents.join(firsts, "content").where(place != F.col("first")).select("document", "start", "end", "lines")
+    firsts = join_side(chunks.groupBy("content").agg(F.min(place).alias("first")), 96 + F.length("content"))
+    return chunks.join(firsts, "content").where(place != F.col("first")).select("document", "start", "end", "lines")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -108,8 +122,9 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     single-line one, is unchanged; one that loses every chunk becomes empty. Other columns pass through, unless they
     bear the added names. An empty table gives no rows.
     """
-    marked = _with_chunks(docs, repeated_chunks(docs, chunker), "removed_chunks")
     removed = F.col("removed_chunks")
+    in_order = F.array_sort(F.collect_set(F.struct("start", "end", "lines"))).alias("removed_chunks")
+    marked = attach(docs, repeated_chunks(docs, chunker).groupBy("document").agg(in_order), 64 + 40 * F.size(removed))
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
         F.array_append(removed["start"], F.octet_length(whole_text()) + 1),

@@ -1,8 +1,9 @@
+import random
 from itertools import pairwise
 
 from sigwin.llm import documents as keyed
 from sigwin.llm import queries
-from sigwin.llm.line_dedup import Chunker, remove_repeated_chunks
+from sigwin.llm.line_dedup import Chunker, remove_repeated_chunks, repeated_chunks
 from tests.llm.corpus import documents, in_order, lines, odd_rows, stored_documents
 
 
@@ -56,6 +57,17 @@ def test_equal_hashes_of_other_bytes_remove_nothing_even_without_broadcasts(spar
     assert in_order(cleaned, "text", "n_lines_removed") == one_after_the_other(corpus())
 
 
+def test_a_saturated_filter_finds_the_same_chunks(spark):
+    docs = documents(spark, corpus() + [(number, "\n".join(lines(900, seed=number // 2))) for number in (20, 21, 22)])
+    assert sorted(repeated_chunks(docs, filter_bytes=8).collect()) == sorted(repeated_chunks(docs).collect())
+
+
+def test_one_long_text_may_have_very_many_chunks(spark):
+    rows = [(1, "\n".join(random.Random(0).choices(lines(20, seed=8), k=60_000)))]
+    found = in_order(remove_repeated_chunks(documents(spark, rows)), "text", "n_lines_removed")
+    assert found == one_after_the_other(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
 
