@@ -11,7 +11,7 @@ So only those blocks are indexed:
 
 Documents are dealt into shards, and keys into as many buckets; the number follows the measured size of the corpus.
 A shard sends each key once, however often it holds it, so no passage can overload a bucket. Keys travel packed in
-arrays, at about four bytes for a probe.
+arrays, at about four bytes for a probe as long as a shard has many more words than there are buckets.
 """
 
 import math
