@@ -1,5 +1,7 @@
 """Run NumPy code over columns of text in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -25,6 +27,13 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each would keep the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -46,6 +55,7 @@ def map_texts(
         for texts in batches:
             for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
+        release_freed_memory()
 
     return F.arrow_udf(on_texts, from_arrow_type(result))(whole_text(text))
 
