@@ -1,12 +1,15 @@
-"""Remove runs of lines that occur more than once in the corpus, by content-defined chunking.
+"""Remove runs of lines that occur more than once in the corpus, by content-defined chunking and an exact second pass.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. Boundaries depend on nearby lines
-only, so a passage is cut alike wherever it stands. The corpus-wide count moves only hashes. A second scan cuts the
-texts again, and only chunks that pass a Bloom filter of the repeated hashes leave it, to be compared byte by byte.
+A rolling hash over the hashes of the last few lines decides where a chunk ends, and later copies of a chunk go whole.
+A passage seldom starts and ends at such cuts, so the rest is settled by *links*: the overlapping runs of just
+``min_lines`` filled lines. Every repeated passage is a chain of repeated links, wherever the cuts fall.
+
+The corpus-wide count moves only hashes. A second scan cuts the texts again, and only chunks and links that pass a Bloom
+filter of the repeated hashes leave it, to be compared byte by byte.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,9 +24,8 @@ from sigwin.llm.documents import attach, join_side, keyed_findings
 from sigwin.runtime import materialize
 
 _HASHES = pa.list_(pa.int64())
-_CHUNKS = pa.list_(
-    pa.struct({"start": pa.int32(), "end": pa.int32(), "lines": pa.int32(), "hash": pa.int64(), "content": pa.binary()})
-)
+_SPAN = ("start", "end", "start_line", "end_line")
+_CHUNKS = pa.list_(pa.struct({**dict.fromkeys(_SPAN, pa.int32()), "content": pa.binary()}))
 _MODULUS = (1 << 61) - 1
 _BASE = 1_000_003
 
@@ -33,8 +35,8 @@ class Chunk(NamedTuple):
 
     start: int
     end: int
-    lines: int
-    hash: int
+    start_line: int
+    end_line: int
     content: bytes
 
 
@@ -64,19 +66,37 @@ class Chunker:
                 last_match = count
         return [*cuts, len(lines)]
 
-    def chunks(self, text: bytes) -> list[Chunk]:
-        """The chunks with ``min_lines`` lines that are not blank."""
+    def pieces(self, text: bytes) -> list[tuple[Chunk, list[Chunk]]]:
+        """Each chunk, without blank lines at its ends, and the shorter links in it; and each link across a cut."""
+        lines = text.split(b"\n")
+        links, pieces, taken = self.links(text), [], 0
+        for cut in self.boundaries(lines)[1:] if links else ():
+            inside = []
+            while taken < len(links) and (link := links[taken]).start_line < cut:
+                taken += 1
+                if link.end_line <= cut:
+                    inside.append(link)
+                else:
+                    pieces.append((link, []))
+            if inside:
+                first, last = inside[0], inside[-1]
+                whole = Chunk(first.start, last.end, first.start_line, last.end_line, text[first.start : last.end - 1])
+                pieces.append((whole, inside if len(inside) > 1 else []))
+        return pieces
+
+    def links(self, text: bytes) -> list[Chunk]:
+        """Every run of ``min_lines`` filled lines, with the blank ones between them."""
         lines = text.split(b"\n")
         offsets = list(accumulate((len(line) + 1 for line in lines), initial=0))
+        filled = [number for number, line in enumerate(lines) if line.strip()]
         return [
-            self._chunk(text, offsets[first], offsets[stop], stop - first)
-            for first, stop in pairwise(self.boundaries(lines))
-            if sum(bool(line.strip()) for line in lines[first:stop]) >= self.min_lines
+            Chunk(offsets[first], offsets[last + 1], first, last + 1, text[offsets[first] : offsets[last + 1] - 1])
+            for first, last in zip(filled, filled[self.min_lines - 1 :])
         ]
 
-    def _chunk(self, text: bytes, start: int, end: int, lines: int) -> Chunk:
-        content = text[start : end - 1]
-        return Chunk(start, end, lines, xxhash.xxh3_64_intdigest(content) >> (64 - self.hash_bits), content)
+    def hash(self, chunk: Chunk) -> int:
+        """The hash by which chunks and links are counted."""
+        return xxhash.xxh3_64_intdigest(chunk.content) >> (64 - self.hash_bits)
 
 
 def _contents(byte_ranges: Column) -> Column:
@@ -87,44 +107,90 @@ def _contents(byte_ranges: Column) -> Column:
     )
 
 
+def _hashes_of(pieces: list[tuple[Chunk, list[Chunk]]], chunker: Chunker) -> list[int]:
+    return [chunker.hash(part) for whole, inside in pieces for part in (whole, *inside)]
+
+
 def _hashes(texts: pa.Array, chunker: Chunker) -> pa.Array:
-    return pa.array([[chunk.hash for chunk in chunker.chunks(text)] for text in as_bytes(texts)], _HASHES)
+    return pa.array([_hashes_of(chunker.pieces(text), chunker) for text in as_bytes(texts)], _HASHES)
 
 
 def _suspects(texts: pa.Array, chunker: Chunker, repeated: BloomFilter) -> pa.Array:
-    """Each text's chunks whose hash may be a repeated one."""
-    by_text = list(map(chunker.chunks, as_bytes(texts)))
-    passed = iter(repeated.passes([chunk.hash for chunks in by_text for chunk in chunks]).tolist())
-    return pa.array([[chunk for chunk in chunks if next(passed)] for chunks in by_text], _CHUNKS)
+    """Each text's chunks and links whose hash may be a repeated one. A chunk that passes stands for the links in it."""
+    by_text = list(map(chunker.pieces, as_bytes(texts)))
+    passed = iter(repeated.passes([value for pieces in by_text for value in _hashes_of(pieces, chunker)]).tolist())
+    suspects = [[] for _ in by_text]
+    for own, pieces in zip(suspects, by_text):
+        for whole, inside in pieces:
+            whole_passes, links = next(passed), [link for link in inside if next(passed)]
+            own += [whole] if whole_passes else links
+    return pa.array(suspects, _CHUNKS)
+
+
+def _links_in(chunks: DataFrame, chunker: Chunker) -> DataFrame:
+    """The links that make up these chunks, at their places in the documents."""
+    content = F.col("content").cast("string")
+    links = map_texts(lambda texts: pa.array(list(map(chunker.links, as_bytes(texts))), _CHUNKS), content, _CHUNKS)
+    exploded = chunks.select("document", "start", "start_line", F.explode_outer(links).alias("link"))
+    return exploded.selectExpr(
+        "document",
+        "start + link.start AS start",
+        "start + link.end AS end",
+        "start_line + link.start_line AS start_line",
+        "start_line + link.end_line AS end_line",
+        "link.content",
+    )
+
+
+def _first_and_later(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first chunk of each ``content``, and the places of all the others."""
+    stored, place = materialize(chunks), F.struct("document", *_SPAN)
+    firsts = join_side(stored.groupBy("content").agg(F.min(place).alias("first")), 128 + F.length("content"))
+    later = stored.join(firsts, "content").where(place != F.col("first"))
+    return firsts.select("first.*", "content"), later.select("document", *_SPAN)
 
 
 def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Every chunk whose bytes also form a chunk earlier in the corpus: ``document``, ``start``, ``end``, ``lines``.
+    """Chunks and links that together cover just those runs of lines whose bytes also stand earlier in the corpus.
 
-    ``filter_bytes`` bounds the Bloom filter. One that is too small lets more chunks into a join, with the same result.
+    They have ``document``, the bytes ``start`` to ``end`` and the lines ``start_line`` to ``end_line``. They may
+    overlap, but none lies within another. ``filter_bytes`` bounds the Bloom filter. One that is too small lets more
+    chunks into the joins, with the same result.
     """
     hashes = docs.select(F.explode(map_texts(lambda texts: _hashes(texts, chunker), "text", _HASHES)).alias("hash"))
-    repeated = join_side(hashes.groupBy("hash").count().where("count > 1").select("hash"), 16)
-    bloom = BloomFilter(repeated, filter_bytes)
+    bloom = BloomFilter(materialize(hashes.groupBy("hash").count().where("count > 1").select("hash")), filter_bytes)
     suspects = keyed_findings(docs, map_texts(lambda texts: _suspects(texts, chunker, bloom), "text", _CHUNKS))
-    chunks = materialize(suspects.select("document", "found.*").join(repeated, "hash", "semi").drop("hash"))
-
-    place = F.struct("document", "start")
-    firsts = join_side(chunks.groupBy("content").agg(F.min(place).alias("first")), 96 + F.length("content"))
-    return chunks.join(firsts, "content").where(place != F.col("first")).select("document", "start", "end", "lines")
+    firsts, later_chunks = _first_and_later(suspects.select("document", "found.*"))
+    # No link stands first in a later copy of a chunk, so only first copies are taken apart.
+    _, later_links = _first_and_later(_links_in(firsts, chunker))
+    return later_chunks.unionByName(later_links)
+
+
+def _maximal_runs(spans: Column) -> Column:
+    """Merge those of the sorted spans that overlap or touch. None may lie within another."""
+    openers = F.filter(spans, lambda span, number: span.start > F.coalesce(F.get(spans, number - 1).end, F.lit(-1)))
+    closers = F.filter(spans, lambda span, number: F.coalesce(F.get(spans, number + 1).start > span.end, F.lit(True)))
+    return F.zip_with(
+        openers,
+        closers,
+        lambda first, last: F.struct(
+            first.start.alias("start"), last.end.alias("end"), (last.end_line - first.start_line).alias("lines")
+        ),
+    )
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Take repeated multi-line chunks out of ``text``; add ``removed_chunks`` (byte ranges) and ``n_lines_removed``.
+    """Take repeated passages out of ``text``; add ``removed_chunks`` (maximal byte ranges) and ``n_lines_removed``.
 
-    Of equal chunks the first stays: that of the smallest ``doc_id`` (null last), and within a text the earliest.
+    A passage is ``min_lines`` or more filled lines in a row, with any blank ones between them. It goes if an equal one
+    starts earlier: in a smaller ``doc_id`` (null last), or in the same text. So a line's first occurrence always stays.
     Rows equal in id and text are one document and fare alike. A text that loses nothing, such as a null, empty or
-    single-line one, is unchanged; one that loses every chunk becomes empty. Other columns pass through, unless they
+    single-line one, is unchanged; one that loses every line becomes empty. Other columns pass through, unless they
     bear the added names. An empty table gives no rows.
     """
     removed = F.col("removed_chunks")
-    in_order = F.array_sort(F.collect_set(F.struct("start", "end", "lines"))).alias("removed_chunks")
-    marked = attach(docs, repeated_chunks(docs, chunker).groupBy("document").agg(in_order), 64 + 40 * F.size(removed))
+    runs = let(F.array_sort(F.collect_set(F.struct(*_SPAN))), _maximal_runs).alias("removed_chunks")
+    marked = attach(docs, repeated_chunks(docs, chunker).groupBy("document").agg(runs), 64 + 40 * F.size(removed))
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
         F.array_append(removed["start"], F.octet_length(whole_text()) + 1),

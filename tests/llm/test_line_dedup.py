@@ -1,22 +1,24 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from sigwin.llm import documents as keyed
 from sigwin.llm import queries
 from sigwin.llm.line_dedup import Chunker, remove_repeated_chunks, repeated_chunks
 from tests.llm.corpus import documents, in_order, lines, odd_rows, stored_documents
 
 
-def one_after_the_other(rows, chunker=Chunker()):
+def one_after_the_other(rows):
+    """Drop every stretch from one filled line to the next that has been seen before. Uses neither cuts nor hashes."""
     first_places, results = {}, []
     for number, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        own, kept = (text or "").encode().split(b"\n"), []
-        for start, stop in pairwise(chunker.boundaries(own)):
-            chunk = tuple(own[start:stop])
-            is_first = first_places.setdefault(chunk, (number, start)) == (number, start)
-            if is_first or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-        results.append((text and b"\n".join(kept).decode(), len(own) - len(kept)))
+        own, gone = (text or "").encode().split(b"\n"), set()
+        for start, last in pairwise(place for place, line in enumerate(own) if line.strip()):
+            if first_places.setdefault(tuple(own[start : last + 1]), (number, start)) != (number, start):
+                gone.update(range(start, last + 1))
+        kept = [line for place, line in enumerate(own) if place not in gone]
+        results.append((text and b"\n".join(kept).decode(), len(gone)))
     return results
 
 
@@ -51,6 +53,28 @@ def test_later_copies_of_chunks_go_and_single_lines_stay(spark):
     assert removed[0] == removed[3] == 0 and removed[1] >= 15 and removed[2] >= 30 and found[-1][0] == ""
 
 
+def test_short_passages_go_whole_whatever_surrounds_them(spark):
+    source = lines(40, seed=1)
+    rows, expected = [(0, "\n".join(source))], [("\n".join(source), [])]
+    for length in range(2, 9):
+        for first in range(20):
+            before, after = lines(first % 4, seed=2 * len(rows)), lines(first % 3, seed=2 * len(rows) + 1)
+            passage = source[first : first + length]
+            start, size = (sum(len(line) + 1 for line in part) for part in (before, passage))
+            rows.append((len(rows), "\n".join(before + passage + after)))
+            expected.append(("\n".join(before + after), [(start, start + size, length)]))
+    assert in_order(remove_repeated_chunks(documents(spark, rows)), "text", "removed_chunks") == expected
+
+
+@pytest.mark.parametrize("chunker", [Chunker(), Chunker(window=1, divisor=5)])
+def test_where_the_cuts_fall_does_not_change_the_result(spark, chunker):
+    draw, pool = random.Random(0), [*lines(25, seed=1), "Größe 😀", "", "", " \t"]
+    texts = [draw.choices(pool, k=draw.randint(1, 12)) for _ in range(80)]
+    rows = [(number, "\n".join(draw.choice(texts) + draw.choice(texts)[:3])) for number in range(150)]
+    cleaned = remove_repeated_chunks(documents(spark, rows), chunker)
+    assert in_order(cleaned, "text", "n_lines_removed") == one_after_the_other(rows)
+
+
 def test_equal_hashes_of_other_bytes_remove_nothing_even_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", -1)
     cleaned = remove_repeated_chunks(documents(spark, corpus()), Chunker(hash_bits=1))
