@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.functions.scalars import is_finite
+from sigwin.learning.class_blocks import StoredSvmModel
 from sigwin.learning.cross_validation import (
     Classifier,
     Evaluation,
@@ -86,7 +87,7 @@ def report_evaluation(
     fits = [
         (task, model.converged.size, (~model.converged).sum())
         for task, model in evaluation.models.items()
-        if isinstance(model, SvmModel)
+        if isinstance(model, SvmModel | StoredSvmModel)
     ]
     write_reports(
         output_dir,

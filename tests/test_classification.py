@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sigwin.jobs import evaluation
-from sigwin.learning import cross_validation
+from sigwin.learning import class_blocks, cross_validation
 from sigwin.learning.cross_validation import cross_validate, fit_once
 from sigwin.learning.svm import LinearSvm, SparkLinearSvc
 from sigwin.operators.screening import accepted
@@ -77,10 +77,22 @@ def test_fits_that_do_not_converge_are_reported(spark, caplog):
     assert "3 of 3 fits of own did not converge" in caplog.text
 
 
-def test_models_too_large_to_broadcast_stop_only_their_task(spark, monkeypatch):
-    monkeypatch.setattr(cross_validation, "MAX_MODEL_BYTES", 1000)
-    result = cross_validate(examples(spark, few=blobs([4, 4], 1), many=blobs([4] * 9, 1)), {"few": 2, "many": 2})
-    assert [row.status for row in result.scores().collect()] == ["scored", "too_large"]
+@pytest.mark.parametrize("room", [1300, 200], ids=["one_task_in_blocks", "every_class_alone"])
+def test_models_too_large_to_broadcast_give_the_same_results(spark, monkeypatch, room):
+    rows = examples(spark, few=blobs([6, 6], 1), many=blobs([4] * 5 + [1], 1))
+    rows = rows.union(rows.selectExpr("task_name", "example_id + 100", "label", "'test'", "features"))
+    problem, groups = (rows, {"few": 2, "many": 2}), {"pos": range(6)}
+    whole = cross_validate(*problem, refit=True)
+    monkeypatch.setattr(cross_validation, "MAX_MODEL_BYTES", room)
+    monkeypatch.setattr(class_blocks, "ROWS_PER_SHARD", 4)
+    blocked = cross_validate(*problem, refit=True)
+    assert [row.status for row in blocked.scores().collect()] == ["scored", "scored"]
+    assert blocked.models["many"].n_blocks > 1
+    assert np.array_equal(blocked.models["many"].converged, whole.models["many"].converged)
+    assert_same_rows(blocked.scores(), whole.scores())
+    assert_same_rows(blocked.fold_predictions(), whole.fold_predictions())
+    assert_same_rows(blocked.held_out_predictions(), whole.held_out_predictions())
+    assert_same_rows(blocked.top_features(groups), whole.top_features(groups))
 
 
 def test_a_task_that_cannot_be_scored_does_not_stop_the_others(spark):
