@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from sigwin.functions.arrays import count_where
 from sigwin.llm import secret_scan
 from sigwin.llm.bpe import Tokenizer, read_ranks, tokenize
+from sigwin.llm.collocations import best_collocations, collocations
 from sigwin.llm.decontamination import with_leaks
+from sigwin.llm.hard_negatives import mine_hard_negatives
 from sigwin.llm.language_id import fit_language_model, with_languages
+from sigwin.llm.license_scan import with_licenses
+from sigwin.llm.license_templates import BASE
 from sigwin.llm.line_dedup import remove_repeated_chunks
 from sigwin.llm.personal_data import fit_personal_data_model, with_personal_data
 from sigwin.llm.pii_candidates import BASE_KINDS
 from sigwin.llm.quality import QualityModel, fit_quality_model, with_quality
 from sigwin.llm.simhash import near_duplicate_groups
 from sigwin.llm.substring_dedup import remove_repeated_passages
-from sigwin.llm.top_k import quantized, top_k_inner_products
+from sigwin.llm.top_k import top_k_inner_products
+from sigwin.llm.vectors import quantized
 from sigwin.runtime import spread
 from sigwin.sources.tables import read_table
 
@@ -135,3 +140,51 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and the smallest id that links of up to two bits lead to."""
     groups = near_duplicate_groups(_documents(spark, sf_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id of labelled embeddings, five positives with ten hard negatives each, in steps of 1/256."""
+    vectors = embeddings.select("vec_id", "label", quantized("embedding", 256).alias("vector"))
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licences: where it names one of the three commonest families, and all labels that apply.
+
+    ``score`` is the largest share of any licence name or notice that the document covers.
+    """
+    found = F.col("licenses")
+    base = F.filter(found, lambda finding: finding.kind == BASE)
+
+    def labels(findings: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(findings["label"])), ",")
+
+    return with_licenses(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.zeroifnull(F.array_max(found["coverage"])).alias("score"),
+        _listed(F.transform(found, lambda finding: finding.withField("kind", finding.label))).alias("spans"),
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 strongest collocations among the phrases of two to five words that it holds 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its two parts at the weakest cut, and ``n`` the language's words.
+    """
+    scored = collocations(_documents(spark, sf_dir), F.coalesce("lang", F.lit("und")))
+    return best_collocations(scored, 2000).selectExpr(
+        "group AS lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )

@@ -38,3 +38,58 @@ SELECT doc_id,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+LICENSE_FAMILY_MENTIONS = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), words AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+), mentions AS (
+    SELECT row_no, place, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER ahead = 'license' THEN word
+        WHEN (word, lead(word) OVER ahead, lead(word, 2) OVER ahead) = ('general', 'public', 'license') THEN 'gpl'
+    END AS family
+    FROM words WINDOW ahead AS (PARTITION BY row_no ORDER BY place)
+    QUALIFY family IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT family, ',' ORDER BY family), '') AS base_labels
+FROM split LEFT JOIN mentions USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS words
+    FROM pieces, range(1, 6) sizes(size)
+), frequent AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), inside AS (
+    SELECT lang, words[i:j] AS words, f
+    FROM frequent, range(1, 6) firsts(i), range(1, 6) lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
+), weakest AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * whole.f * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM frequent whole
+    JOIN totals USING (lang)
+    JOIN range(1, 5) cuts(k) ON k < len(whole.words)
+    JOIN frequent head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN frequent tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    ANTI JOIN inside ON inside.lang = whole.lang AND inside.words = whole.words AND inside.f >= whole.f
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE lang
+FROM weakest
+QUALIFY rank <= 2000
+"""

@@ -11,10 +11,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigwin.llm.vectors import padded, usable_vectors
 from sigwin.runtime import materialize, new_folder, small_table
 
 LARGEST_SCORE = (1 << 62) - 1
@@ -24,20 +24,6 @@ _SCORES_AT_ONCE = 1 << 20
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
 
-def quantized(embedding: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for a vector that is null or has a null or non-finite component."""
-    is_finite = F.forall(embedding, lambda x: F.abs(x.cast("double")) < math.inf)
-    return F.when(is_finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
-
-
-def _padded(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of ``width`` components, cut or filled with zeros."""
-    lengths = np.minimum(vectors.value_lengths().to_numpy(), width)
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_slice(vectors, 0, width).flatten().to_numpy()
-    return matrix
-
-
 def _longest(matrix: np.ndarray) -> float:
     return float(np.linalg.norm(matrix, axis=1).max())
 
@@ -57,7 +43,7 @@ def _scored(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for start in range(0, len(batch), step):
             part = batch.slice(start, step)
-            ids, vectors = part["vec_id"].to_numpy(), _padded(part["vector"], block.vectors.shape[1])
+            ids, vectors = part["vec_id"].to_numpy(), padded(part["vector"], block.vectors.shape[1])
             scores = _inner_products(block.vectors, vectors, block.longest * _longest(vectors))
             scores[block.ids[:, None] == ids] = _OWN_ROW
             numbers, places = np.nonzero(reaching := scores >= block.low[:, None])
@@ -90,7 +76,7 @@ def _survivors(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> pa.
 def _search_block(queries: pa.Table, candidates: DataFrame, longest: float, k: int, bin_bits: int, path: str) -> None:
     vectors = queries["vector"].combine_chunks()
     block = SimpleNamespace(ids=queries["vec_id"].to_numpy(), k=k)
-    block.vectors = _padded(vectors, max(int(vectors.value_lengths().to_numpy().max()), 1))
+    block.vectors = padded(vectors, max(int(vectors.value_lengths().to_numpy().max()), 1))
     block.longest = _longest(block.vectors)
     range_bits = min(int(block.longest * longest * 1.001) + 1, LARGEST_SCORE).bit_length() + 1
     block.low, block.missing = np.full(len(queries), -(1 << range_bits - 1)), np.full(len(queries), k)
@@ -135,13 +121,8 @@ def top_k_inner_products(
     if k < 1 or bin_bits < 1:
         raise ValueError("k and bin_bits must be positive.")
     spark = candidates.sparkSession
-
-    def usable(rows: DataFrame) -> DataFrame:
-        typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-
-    candidates = materialize(usable(candidates))
-    queries = materialize(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    candidates = materialize(usable_vectors(candidates))
+    queries = materialize(usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     longest = candidates.agg(F.sqrt(F.max(squared_norm))).first()[0]
     n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()

@@ -2,7 +2,9 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tests import brute_force
 # Names that the operators use for their results or on the way there.
 CLASHING_NAMES = (
     "document score fingerprint lang_pred token_ids decoded secrets personal_data leaks item_id removed_chunks "
-    "chunk count hash shard start trusted features votes owner row"
+    "chunk count hash shard start trusted features votes owner row licenses n_words group phrase salt bucket"
 ).split()
 
 
@@ -34,6 +36,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return small_table(spark, rows, "doc_id long, text string").withColumns(nulls | extras)
 
 
+def write_documents(spark: SparkSession, folder: Path, rows: Iterable[tuple[int | None, str | None]]) -> str:
+    """Store :func:`documents` as the table of that name, and return the folder of tables."""
+    pq.write_table(documents(spark, rows).toArrow(), folder / "documents.parquet")
+    return str(folder)
+
+
 def odd_rows(text: str) -> list[tuple[int | None, str | None]]:
     """Null, empty and blank texts; then ``text`` in a repeated row, without an id, and after a very long text."""
     return [(901, None), (902, ""), (903, " \n\t"), (904, text), (904, text), (None, text), (905, f"{LONG}\n{text}")]

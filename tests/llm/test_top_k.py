@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from sigwin.llm import queries, queries_sql
-from sigwin.llm.top_k import LARGEST_SCORE, quantized, top_k_inner_products
+from sigwin.llm.top_k import LARGEST_SCORE, top_k_inner_products
+from sigwin.llm.vectors import quantized
 from sigwin.runtime import small_table
 from tests.building import INF, NAN
 from tests.comparing import assert_same_rows, sql_rows
