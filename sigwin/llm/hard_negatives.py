@@ -7,6 +7,7 @@ The search for positives pairs blocks and shards label by label; that for negati
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,22 +90,27 @@ def _negatives(block: pa.Table, shard: pa.Table, rule: MiningRule) -> Iterator[t
 def _search(
     anchors: DataFrame,
     candidates: DataFrame,
+    by: list[str],
     side_rows: int,
     find: Callable[[pa.Table, pa.Table], Iterator[tuple]],
     columns: tuple[str, ...],
 ) -> DataFrame:
-    """What ``find`` yields for every block of anchors and every shard of candidates that share a ``scope``."""
+    """What ``find`` yields for every block of anchors and every shard of candidates that agree in ``by``."""
 
     def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("scope").agg(F.ceil(F.count("*") / side_rows).alias(f"n_{name}s"))
+        return side.groupBy(by).agg(F.expr(f"greatest(ceil(count(*) / {side_rows}), 1) AS {name}"))
 
-    sizes = parts(anchors, "block").join(parts(candidates, "shard"), "scope")
-    sizes = join_side(sizes, 48 + F.octet_length("scope"))
+    counts = parts(anchors, "n_blocks"), parts(candidates, "n_shards")
+    if by:
+        sizes = join_side(counts[0].join(counts[1], by), 48 + F.octet_length(F.concat(*by)))
+        anchors, candidates = (side.join(sizes, by) for side in (anchors, candidates))
+    else:
+        sizes = {counted.columns[0]: F.lit(counted.first()[0]).cast("long") for counted in counts}
+        anchors, candidates = (side.withColumns(sizes) for side in (anchors, candidates))
 
     def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
-        sized = side.join(sizes, "scope").withColumn(own, F.pmod("draw", f"n_{own}s"))
-        repeated = sized.withColumn(other, F.expr(f"explode(sequence(0, n_{other}s - 1))"))
-        return repeated.drop("draw", "n_blocks", "n_shards").groupBy("scope", "block", "shard")
+        numbers = f"pmod(draw, n_{own}s) AS {own}", f"explode(sequence(0, n_{other}s - 1)) AS {other}"
+        return side.selectExpr("*", *numbers).drop("draw", "n_blocks", "n_shards").groupBy(*by, "block", "shard")
 
     def in_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = find(block, shard.sort_by("vec_id")) if len(block) and len(shard) else ()
@@ -141,15 +147,13 @@ def mine_hard_negatives(
     # An anchor's findings take room too, so short vectors count as if they had this many components.
     side_rows = max(side_values // max(width or 0, rule.n_positives * rule.n_negatives), 1)
 
-    by_label = [side.withColumnRenamed("label", "scope") for side in (anchors, candidates)]
-    found = _search(*by_label, side_rows, lambda block, shard: _positives(block, shard, rule), _POSITIVES)
+    found = _search(anchors, candidates, ["label"], side_rows, partial(_positives, rule=rule), _POSITIVES)
     order = [F.desc("positive_score"), "positive_id"]
     positives = top_per_group(found, ["anchor_id"], order, rule.n_positives, rank="positive_rank")
     listed = F.collect_list(F.struct("positive_rank", "positive_id", "positive_score")).alias("positives")
     paired = materialize(anchors.join(positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(listed), "vec_id"))
 
-    together = [side.withColumn("scope", F.lit("")) for side in (paired, candidates)]
-    found = _search(*together, side_rows, lambda block, shard: _negatives(block, shard, rule), _NEGATIVES)
+    found = _search(paired, candidates, [], side_rows, partial(_negatives, rule=rule), _NEGATIVES)
     order = [F.desc("negative_score"), "negative_id"]
     return top_per_group(found, ["anchor_id", "positive_rank"], order, rule.n_negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score", "positive_rank"

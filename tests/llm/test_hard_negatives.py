@@ -11,7 +11,7 @@ from tests.building import INF, NAN
 
 def vectors(spark, rows):
     table = small_table(spark, rows, "vec_id long, label int, vector array<long>")
-    return table.selectExpr("*", *(f"'extra' AS {name}" for name in ("rank", "scope", "draw", "block", "positives")))
+    return table.selectExpr("*", *(f"'extra' AS {name}" for name in ("rank", "shard", "draw", "block", "positives")))
 
 
 def by_sorting(anchors, rows, rule):
