@@ -14,12 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigwin.llm.vectors import padded, usable_vectors
+from sigwin.llm.vectors import as_longs, padded, usable_vectors
 from sigwin.runtime import materialize, new_folder, small_table
 
-LARGEST_SCORE = (1 << 62) - 1
-
-_OWN_ROW = -(1 << 62) - 1
 _SCORES_AT_ONCE = 1 << 20
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
@@ -32,9 +29,9 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray, bound: float) -
     """Exact products, in the fastest arithmetic that holds values up to ``bound``."""
     if bound < 2**52:
         return (queries.astype(float) @ candidates.T.astype(float)).astype(np.int64)
-    if bound < 2**61:
+    if bound < 2**62:
         return queries @ candidates.T
-    return np.clip(queries.astype(object) @ candidates.T.astype(object), -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+    return queries.astype(object) @ candidates.T.astype(object)
 
 
 def _scored(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -45,8 +42,9 @@ def _scored(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterat
             part = batch.slice(start, step)
             ids, vectors = part["vec_id"].to_numpy(), padded(part["vector"], block.vectors.shape[1])
             scores = _inner_products(block.vectors, vectors, block.longest * _longest(vectors))
-            scores[block.ids[:, None] == ids] = _OWN_ROW
-            numbers, places = np.nonzero(reaching := scores >= block.low[:, None])
+            scores[own_rows := block.ids[:, None] == ids] = 0
+            scores = as_longs(scores)
+            numbers, places = np.nonzero(reaching := (scores >= block.low[:, None]) & ~own_rows)
             yield numbers, ids[places], scores[reaching]
 
 
@@ -54,7 +52,7 @@ def _histograms(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> pa
     """A task's counts by query and bin. Bins below its own k-th score are left out: the global one is not there."""
     counts = np.zeros((len(block.ids), block.bins + 1), np.int64)
     for numbers, _, scores in _scored(block, batches):
-        bins = np.minimum((scores - block.low[numbers]) >> block.shift, block.bins)
+        bins = np.minimum((scores - block.low[numbers]).view(np.uint64) >> block.shift, block.bins).view(np.int64)
         np.add.at(counts.ravel(), numbers * (block.bins + 1) + bins, 1)
     counts = counts[:, :-1]
     above = counts.sum(axis=1, keepdims=True) - np.cumsum(counts, axis=1)
@@ -78,7 +76,7 @@ def _search_block(queries: pa.Table, candidates: DataFrame, longest: float, k: i
     block = SimpleNamespace(ids=queries["vec_id"].to_numpy(), k=k)
     block.vectors = padded(vectors, max(int(vectors.value_lengths().to_numpy().max()), 1))
     block.longest = _longest(block.vectors)
-    range_bits = min(int(block.longest * longest * 1.001) + 1, LARGEST_SCORE).bit_length() + 1
+    range_bits = min((int(block.longest * longest * 1.001) + 1).bit_length() + 1, 64)
     block.low, block.missing = np.full(len(queries), -(1 << range_bits - 1)), np.full(len(queries), k)
     sent = []
 
@@ -114,7 +112,7 @@ def top_k_inner_products(
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id, and
     a candidate with the query's own id is left out. Rows with a null id, vector or component take no part. A repeated
     candidate counts each time; a repeated query id is searched once, with its smallest vector. Shorter vectors are
-    filled with zeros, and scores stop at ``LARGEST_SCORE`` either way. If either input is empty, so is the result.
+    filled with zeros. Scores are exact, and one beyond a long is an error. If either input is empty, so is the result.
 
     A pass refines ``bin_bits`` bits of the k-th scores. A block's vectors and histograms take about ``block_bytes``.
     """

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from sigwin.llm import queries, queries_sql
-from sigwin.llm.top_k import LARGEST_SCORE, top_k_inner_products
+from sigwin.llm.top_k import top_k_inner_products
 from sigwin.llm.vectors import quantized
 from sigwin.runtime import small_table
 from tests.building import INF, NAN
@@ -32,10 +33,14 @@ def test_selection_equals_sorting_despite_ties_and_repeated_rows(spark, largest,
     assert sorted(top_k_inner_products(*inputs, 7, bin_bits, block_bytes).collect()) == by_sorting(wanted, rows, 7)
 
 
-def test_too_few_candidates_are_all_returned_and_huge_scores_stop(spark):
-    rows = vectors(spark, [(1, [2**40]), (2, [2**40]), (3, [-1])])
-    found = top_k_inner_products(rows.where("vec_id = 1"), rows, 5, bin_bits=16)
-    assert sorted(found.collect()) == [(1, 1, 2, LARGEST_SCORE), (1, 2, 3, -(2**40))]
+def test_too_few_candidates_are_all_returned_with_exact_scores_over_the_whole_range_of_a_long(spark):
+    rows = [(1, [2**40]), (2, [2**22]), (3, [-1]), (4, [2**23 - 1]), (5, [-(2**23)])]
+    found = top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, rows), 5, bin_bits=16)
+    assert sorted(found.collect()) == by_sorting(rows[:1], rows, 5)
+    best = top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, rows), 1, bin_bits=16)
+    assert best.collect() == [(1, 1, 4, 2**63 - 2**40)]
+    with pytest.raises(PythonException, match="does not fit a long"):
+        top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, [(6, [2**23])]), 1)
 
 
 def test_nothing_to_search_gives_no_rows(spark):
