@@ -1,17 +1,21 @@
 """Find documents that hold a benchmark item, even with its passages reordered or other text between them.
 
-Tokens are lower-cased runs of letters and digits. A *seed* is ``min_match`` tokens that a document shares with an
-item. Seeds are found by a hash join against the broadcast benchmark, where the documents lie; a benchmark too large
+Tokens are lower-cased runs of letters and digits, or single characters in scripts that put no spaces between words.
+A *seed* is ``min_match`` tokens that a document shares with an item, or the whole of a shorter item.
+
+Seeds are found by a hash join against the broadcast benchmark, where the documents lie; a benchmark too large
 for one broadcast is searched block by block. Tiles consist of seeds, so only a pair whose seeds cover enough of
 the item needs to be tiled, and no leak is lost by that.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +23,43 @@ from pyspark.sql import functions as F
 from sigwin.llm.batches import map_texts, ranges, whole_text
 from sigwin.llm.documents import attach, keyed_findings
 from sigwin.llm.tiling import greedy_tiles
-from sigwin.llm.words import RollingHash, plain_words
+from sigwin.llm.words import RollingHash, Words, plain_words, scramble
 from sigwin.runtime import materialize
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 _TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()})
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}))
 
 
-def _seed_index(items: pa.Table, min_match: int) -> SimpleNamespace:
-    """The tokens of a block of items, and their seeds in the order of the hashes, behind a one-hash Bloom filter."""
-    words = plain_words(items["text"].combine_chunks(), digits=True)
-    tokens, starts = words.hashes(), words.window_starts(min_match)
-    seeds = RollingHash(tokens).windows(min_match)[starts]
+def _tokens(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "), digits=True)
+
+
+def _seed_index(items: pa.Table, min_match: int) -> list[SimpleNamespace]:
+    """A block of items, in one part for each length of seeds."""
+    lengths = np.minimum(_tokens(items["text"].combine_chunks()).counts, min_match)
+    return [_seeded(items.filter(lengths == length), length) for length in set(lengths.tolist()) - {0}]
+
+
+def _seeded(items: pa.Table, min_match: int) -> SimpleNamespace:
+    """The tokens of some items, and their seeds in the order of the hashes, behind a one-hash Bloom filter."""
+    words = _tokens(items["text"].combine_chunks())
+    starts = words.window_starts(min_match)
+    seeds = RollingHash(words.hashes()).windows(min_match)[starts]
     order = np.argsort(seeds)
     filter_bits = max((8 * len(seeds)).bit_length(), 20)
     may_be_seed = np.zeros(1 << filter_bits, bool)
     may_be_seed[seeds >> (64 - filter_bits)] = True
     return SimpleNamespace(
         item_ids=items["item_id"].to_pylist(),
-        tokens=tokens,
+        min_match=min_match,
+        tokens=words.strings(np.arange(words.bounds[-1])),
         bounds=words.bounds,
         seeds=seeds[order],
         seed_starts=starts[order],
@@ -59,25 +77,39 @@ def _promising_items(index: SimpleNamespace, seeds: np.ndarray, min_match: int,
     return items[reached / (index.bounds[items + 1] - index.bounds[items]) >= min_coverage]
 
 
-def _leaks_of(texts: pa.Array, index: SimpleNamespace, min_match: int, min_coverage: float) -> pa.Array:
-    words = plain_words(texts, digits=True)
-    tokens = words.hashes()
-    windows = RollingHash(tokens).windows(min_match)
+def _tiles(item: pa.Array, text: pa.Array, min_match: int) -> list[tuple[int, int, int]]:
+    """Tokens are told apart by their first place in the item, so words that merely hash alike make no tile."""
+    numbered = (pc.index_in(tokens, item).fill_null(len(item)).to_numpy() for tokens in (item, text))
+    return greedy_tiles(*(scramble(numbers.astype(np.uint64)) for numbers in numbered), min_match)
+
+
+def _leaks_of(texts: pa.Array, parts: list[SimpleNamespace], min_coverage: float) -> pa.Array:
+    words, leaks = _tokens(texts), [[] for _ in range(len(texts))]
+    rolling = RollingHash(words.hashes())
+    for index in parts:
+        for number, leak in _tiled(words, rolling.windows(index.min_match), index, min_coverage):
+            leaks[number].append(leak)
+    return pa.array(leaks, _LEAKS)
+
+
+def _tiled(words: Words, windows: np.ndarray, index: SimpleNamespace, min_coverage: float) -> Iterator[tuple]:
+    """Each leak of the index's items, after the number of its text."""
+    min_match = index.min_match
     hits = np.flatnonzero(index.may_be_seed[windows >> index.filter_shift])
     hits = hits[np.searchsorted(index.seeds, windows[hits]) < np.searchsorted(index.seeds, windows[hits], "right")]
     lows, highs = np.searchsorted(hits, words.bounds[:-1]), np.searchsorted(hits, words.bounds[1:] - min_match + 1)
 
-    leaks = [[] for _ in range(len(texts))]
     for number in np.flatnonzero(lows < highs):
         own = hits[lows[number] : highs[number]]
-        seeded, offset = tokens[own[0] : own[-1] + min_match], int(own[0] - words.bounds[number])
-        for item in _promising_items(index, windows[own], min_match, min_coverage):
+        if not len(items := _promising_items(index, windows[own], min_match, min_coverage)):
+            continue
+        seeded, offset = words.strings(np.arange(own[0], own[-1] + min_match)), int(own[0] - words.bounds[number])
+        for item in items:
             pattern = index.tokens[index.bounds[item] : index.bounds[item + 1]]
-            tiles = [(start, offset + place, size) for start, place, size in greedy_tiles(pattern, seeded, min_match)]
+            tiles = [(start, offset + place, size) for start, place, size in _tiles(pattern, seeded, min_match)]
             coverage = sum(size for _, _, size in tiles) / len(pattern)
             if coverage >= min_coverage:
-                leaks[number].append((index.item_ids[item], coverage, tiles))
-    return pa.array(leaks, _LEAKS)
+                yield number, (index.item_ids[item], coverage, tiles)
 
 
 def with_leaks(
@@ -90,9 +122,10 @@ def with_leaks(
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that a text's tiles cover enough of.
 
     Each has its ``item_id``, ``coverage`` and ``tiles`` in token positions; the best covered comes first, then the
-    smallest id. A column of that name is replaced. An item of fewer than ``min_match`` tokens cannot be tiled and
-    leaks nowhere, and a repeated one counts once. Null and empty texts have no leaks, nor has any against an empty
-    benchmark. Rows that repeat or lack an id are judged by their texts like any other. An empty table gives no rows.
+    smallest id. A column of that name is replaced. An item of fewer than ``min_match`` tokens leaks wherever it stands
+    whole, so keep bare answers such as "yes" out of the benchmark. One without tokens leaks nowhere, and a repeated one
+    counts once. Null and empty texts have no leaks, nor has any against an empty benchmark; a very long text is
+    searched whole. Rows that repeat or lack an id are judged by their texts. An empty table gives no rows.
 
     The corpus is read once for each ``block_bytes`` of benchmark text. With one block, nothing is joined or stored.
     """
@@ -106,7 +139,7 @@ def with_leaks(
         return docs.sparkSession.sparkContext.broadcast(_seed_index(held, min_match))
 
     def search(index: Broadcast) -> Column:
-        return map_texts(lambda texts: _leaks_of(texts, index.value, min_match, min_coverage), "text", _LEAKS)
+        return map_texts(lambda texts: _leaks_of(texts, index.value, min_coverage), "text", _LEAKS)
 
     def stored_leaks(block: int) -> DataFrame:
         index = broadcast_index(block)

@@ -39,7 +39,7 @@ ITEM = prose(40, seed=5).split()
 
 @pytest.fixture
 def items(spark):
-    rows = [(7, " ".join(ITEM)), (8, " ".join(ITEM)), (None, prose(20, seed=6)), (1, None), (2, ""), (3, "an er")]
+    rows = [(7, " ".join(ITEM)), (8, " ".join(ITEM)), (None, prose(20, seed=6)), (1, None), (2, ""), (3, "quiz two")]
     return small_table(spark, rows + rows[:1], "item_id long, text string")
 
 
@@ -49,7 +49,7 @@ def corpus():
         (2, " — ".join(ITEM[:20]).upper()),
         (3, " ".join(ITEM[:19] * 3)),
         (4, " ".join(reversed(ITEM))),
-        (5, f"an er {prose(20, seed=6)}"),
+        (5, f"Quiz two {prose(20, seed=6)}"),
         *odd_rows(" ".join(ITEM)),
     ]
 
@@ -58,11 +58,24 @@ def corpus():
 def test_reordered_passages_are_caught_and_tokens_count_once(spark, items, block_bytes):
     found = in_order(with_leaks(documents(spark, corpus()), items, block_bytes=block_bytes), "leaks")
     whole, half = [(7, 1), (8, 1)], [(7, 0.5), (8, 0.5)]
-    expected = [whole, half, [], [], [(None, 1)], [], [], [], *[whole] * 4]
+    expected = [whole, half, [], [], [(None, 1), (3, 1)], [], [], [], *[whole] * 4]
     assert [[leak[:2] for leak in leaks] for leaks in found] == expected
     assert found[0][0].tiles == [(10, 20, 20), (0, 49, 10), (30, 9, 10)]
 
 
+def test_short_and_unspaced_items_are_caught(spark):
+    rows = [(1, "capital of Burundi"), (2, "世界上最高的山峰是哪一座？请说明理由。")]
+    texts = [
+        "The Capital of Burundi is Gitega.",
+        "The capital of Rwanda, north of Burundi.",
+        "今天的问题：请说明理由，世界上最高的山峰是哪一座呢",
+        "世界上有很多山峰。",
+    ]
+    benchmark = small_table(spark, rows, "item_id long, text string")
+    found = in_order(with_leaks(documents(spark, enumerate(texts)), benchmark), "leaks")
+    assert [[leak[:2] for leak in leaks] for leaks in found] == [[(1, 1)], [], [(2, 1)], []]
+
+
 def test_empty_tables_have_no_leaks(spark, items):
     assert with_leaks(documents(spark, []), items).collect() == []
     assert in_order(with_leaks(documents(spark, corpus()[:1]), items.limit(0)), "leaks") == [[]]

@@ -43,6 +43,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert in_order(tokens, "round_trips") == [True] * 5
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [904, 904, 905, None]),
+        ("line_dedup", [901, 902, 903, 904, 904, 905, None]),
+        ("simhash_near_dedup", [901, 904, 905]),
+        ("benchmark_decontamination", [901, 902, 903]),
+        ("byte_level_bpe", [901, 902, 903, 904, 904, 905, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns_on_its_own(spark, folder, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows(prose(30, seed=8))), folder)
+    assert sorted((row.doc_id for row in result.collect()), key=str) == kept
+
+
 def test_an_empty_table_passes_every_stage(spark, folder):
     assert [docs.count() for docs in stage_results(spark, documents(spark, []), folder)] == [0] * 5
 
