@@ -22,6 +22,11 @@ class Files:
         filesystem, located = self._locate(path)
         return filesystem.makeQualified(located).toString()
 
+    def takes_any_name(self, folder: str) -> bool:
+        """Whether names beyond ASCII can be opened under ``folder``. On local disks that depends on Java's locale."""
+        is_local = self.qualified(folder).startswith("file:")
+        return not is_local or self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         filesystem, located = self._locate(path)

@@ -1,12 +1,14 @@
 """Read a folder tree of recordings, knowing only its root.
 
-Spark's Parquet source cannot do this: it skips hidden file names, and fails when ``window_id`` is an integer in one
-file and a double in the next. So tasks list the subjects' folders, read the footers, and then read the files one row
-group each, which also splits a very large recording over many tasks. No file list passes through the application.
+Spark's Parquet source cannot do this alone: it skips hidden file names, and fails when ``window_id`` is an integer in
+one file and a double in the next. So tasks list the subjects' folders and read the footers. Files of equal types are
+then scanned together by Spark (see :mod:`sigwin.sources.recording_scan`); what it cannot read, tasks read with PyArrow,
+a row group at a time.
 """
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 from urllib.parse import quote
 
 import numpy as np
@@ -16,12 +18,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigwin.functions.arrow import signal_udf
 from sigwin.runtime import arrow_schema, materialize
 from sigwin.schemas import FILE_KEY, TABLE_SCHEMAS
 from sigwin.sinks.files import Files
-from sigwin.sources.recordings import LABEL_COLUMNS, RECORDING_FOLDER, RECORDING_SUFFIX, REQUIRED_COLUMNS
+from sigwin.sources.recording_scan import FILE_COLUMNS, scan_files, scan_schema
+from sigwin.sources.recordings import RECORDING_FOLDER, RECORDING_SUFFIX
 
-_FILE_COLUMNS = REQUIRED_COLUMNS | LABEL_COLUMNS
+# Spark keeps the paths of a scan in the application, and a plan for each scan. Files beyond either bound go to PyArrow.
+MAX_SCANNED_FILES = 1_000_000
+MAX_SCAN_SCHEMAS = 32
 
 
 def open_filesystem(spark: SparkSession, root: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -91,6 +97,37 @@ def read_samples(root: str, files: DataFrame) -> DataFrame:
     Only required and label columns are read. Labels that a file lacks are null, ``row_no`` is the position in the
     file and ``received_at`` the time the file was last written.
     """
+    spark = files.sparkSession
+    described = _with_scan_schemas(root, files.where(F.isnull("refusal")).select(*FILE_KEY, "file_path"))
+    counted = described.where(F.isnotnull("scan_schema")).groupBy("scan_schema").count()
+    paths, room = {}, MAX_SCANNED_FILES
+    for schema, n_files in counted.orderBy(F.desc("count"), "scan_schema").take(MAX_SCAN_SCHEMAS):
+        if n_files <= room:
+            paths[schema], room = [], room - n_files
+    scanned = F.col("scan_schema").isin(list(paths)).eqNullSafe(True)
+    for schema, file_path in described.where(scanned).select("scan_schema", "file_path").collect():
+        paths[schema].append(file_path)
+    parts = [scan_files(spark, root, own, schema) for schema, own in paths.items()]
+    if not (parts and described.where(~scanned).isEmpty()):
+        parts.append(_read_in_tasks(root, described.where(~scanned).drop("scan_schema")))
+    return reduce(DataFrame.union, parts)
+
+
+def _with_scan_schemas(root: str, files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    filesystem, base = open_filesystem(spark, root)
+    any_name = Files(spark).takes_any_name(root)
+
+    def schema_of(file_path: str) -> str | None:
+        if not (any_name or file_path.isascii()):
+            return None
+        return scan_schema(file_path, pq.read_schema(f"{base}/{file_path}", filesystem=filesystem))
+
+    dealt = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return materialize(dealt.withColumn("scan_schema", signal_udf(schema_of, pa.string())("file_path")))
+
+
+def _read_in_tasks(root: str, files: DataFrame) -> DataFrame:
     filesystem, base = open_filesystem(files.sparkSession, root)
     sample_schema = arrow_schema(TABLE_SCHEMAS["gaze_samples"])
 
@@ -107,15 +144,15 @@ def read_samples(root: str, files: DataFrame) -> DataFrame:
             path, row_no = f"{base}/{split['file_path']}", split["first_row"]
             constants = {**split, "received_at": _modified_at(filesystem.get_file_info(path))}
             with pq.ParquetFile(path, filesystem=filesystem) as file:
-                present = [name for name in file.schema_arrow.names if name in _FILE_COLUMNS]
+                present = [name for name in file.schema_arrow.names if name in FILE_COLUMNS]
                 for rows in file.iter_batches(row_groups=[split["row_group"]], columns=present, use_threads=False):
-                    columns = {_FILE_COLUMNS[name]: rows[name] for name in present}
+                    columns = {FILE_COLUMNS[name]: rows[name] for name in present}
                     columns["row_no"] = pa.array(np.arange(row_no, row_no + len(rows)))
                     row_no += len(rows)
                     yield _conform(columns, constants, sample_schema)
 
     tasks = _task_count(files.sparkSession)
-    readable = files.where(F.isnull("refusal")).select(*FILE_KEY, "file_path").repartition(tasks, "file_path")
+    readable = files.repartition(tasks, "file_path")
     split_schema = "subject string, source_file string, file_path string, row_group bigint, first_row bigint"
     splits = readable.mapInArrow(row_groups, split_schema).repartition(tasks, "file_path", "row_group")
     return splits.mapInArrow(samples, TABLE_SCHEMAS["gaze_samples"])

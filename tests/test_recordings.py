@@ -1,13 +1,17 @@
+import os
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sigwin.jobs.ingestion import ingest_tree
 from sigwin.sinks.reports import read_report
-from sigwin.sources import recordings
+from sigwin.sources import recording_tree, recordings
 from sigwin.sources.recordings import RecordingError
 from sigwin.sources.tables import read_table
-from tests.building import NAN, TRACKER_COLUMNS, listed, table, window
+from tests.building import NAN, NOON, TRACKER_COLUMNS, listed, table, window
+from tests.comparing import assert_same_rows
 from tests.comparing import by_key
 
 
@@ -95,3 +99,45 @@ def test_ingestion_can_be_strict_and_needs_its_root(spark, tree, out):
         ingest_tree(spark, tree, out, strict=True)
     with pytest.raises(FileNotFoundError):
         ingest_tree(spark, f"{tree}/nowhere", out)
+
+
+def tree_samples(spark, root):
+    return recording_tree.read_samples(root, recordings.recordings(recording_tree.list_tree(spark, root)))
+
+
+def write_recording(root, path, **columns):
+    (root / path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(dict.fromkeys(TRACKER_COLUMNS, [1.0, 2.0]) | columns), root / path)
+    os.utime(root / path, (1_700_000_000, 1_700_000_000))
+
+
+def test_scans_prune_columns_and_skip_files_without_python(spark, tmp_path, capsys):
+    write_recording(tmp_path, "a=1 %2B+/tracker/{x,y} [1]*.parquet", window_id=[3, 4])
+    for name, ids in (("integers", [1, 2]), ("doubles", [0.5, 1])):
+        write_recording(tmp_path, f"b/tracker/{name}.parquet", window_id=ids, prompt_id=[7, 7])
+    samples = tree_samples(spark, str(tmp_path))
+    samples.select("gaze_point_x").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema: struct<GazePointX:double,_tmp_metadata_row_index:bigint>") == 2
+    assert "Arrow" not in plan
+    for path in tmp_path.glob("b/tracker/*"):
+        path.write_text("Deliberately corrupted for the test: reading this file fails.")
+    chosen = samples.where("subject = 'a=1 %2B+'").select("source_file", "row_no", "window_id")
+    assert chosen.collect() == [("{x,y} [1]*.parquet", 0, 3), ("{x,y} [1]*.parquet", 1, 4)]
+
+
+def test_spark_and_pyarrow_read_the_same_rows(spark, tmp_path, monkeypatch):
+    stamps = pa.array([NOON, None])
+    scanned = {
+        "floats": {"prompt_id": [7, NAN], "1": pa.array([None, 2], pa.float32()), "9": [3, NAN]},
+        "narrow": {"window_id": pa.array([1, None], pa.int16()), "9": [1, 2], "sleep_feedback": [1, 2]},
+        "times": {"prompt_time": stamps.cast(pa.timestamp("ms")), "9": ["", None]},
+    }
+    others = {"nanos": {"prompt_time": stamps.cast(pa.timestamp("ns"))}, "miscased": {"Prompt_ID": [1, 2]}}
+    for name, columns in (scanned | others | {"_hidden": {}, "12:30": {}}).items():
+        write_recording(tmp_path, f"s/tracker/{name}.parquet", **columns)
+    mixed = tree_samples(spark, str(tmp_path))
+    assert sorted(Path(path).stem for path in mixed.inputFiles()) == list(scanned)
+    monkeypatch.setattr(recording_tree, "MAX_SCANNED_FILES", 0)
+    assert_same_rows(mixed, tree_samples(spark, str(tmp_path)))
+    assert mixed.count() == 14
