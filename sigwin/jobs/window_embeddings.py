@@ -2,9 +2,16 @@
 
 An output folder holds the versioned tables ``embeddings``, ``quarantine`` (windows with conflicting labels) and
 ``refused_files``, and the document ``run_summary.json``. Running again replaces all four.
+
+A run that is to be refreshed also logs every window's outcome under ``verdicts``, by recording. A refresh looks up just
+the windows that gained samples there, and corrects the counters by the difference; it never reads the embeddings.
 """
 
+import json
 import logging
+import posixpath
+import uuid
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
@@ -15,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwin.functions.arrays import all_finite
+from sigwin.functions.scalars import finite_or_null
 from sigwin.operators.encoding import SignalEncoder, encode_windows
 from sigwin.operators.ordering import top_per_group
 from sigwin.operators.quality import (
@@ -23,13 +31,13 @@ from sigwin.operators.quality import (
     assess_labelled_windows,
     in_window,
     require_constant_labels,
-    window_uid,
 )
 from sigwin.operators.resampling import window_knots
 from sigwin.operators.wide import as_array, family_columns, metadata_columns, to_wide
 from sigwin.runtime import broadcast_if_small, concurrently, materialize
 from sigwin.schemas import FILE_KEY, LABEL_TYPES, WINDOW_KEY
 from sigwin.sinks.files import Files
+from sigwin.sinks.recording_log import RecordingLog, Recordings
 from sigwin.sinks.reports import write_reports
 from sigwin.sinks.versioned import VersionedTable
 from sigwin.sources.recordings import (
@@ -56,6 +64,7 @@ WINDOW_COLUMNS = (
 SETTING_TYPES = {"target_hz": "bigint", "window_seconds": "double", "target_len": "bigint"}
 
 SUMMARY_FILE = "run_summary.json"
+VERDICT_COLUMNS = (*FILE_KEY, "window_uid", "orig_len", "outcome")
 
 
 @dataclass(frozen=True)
@@ -98,27 +107,9 @@ class RunPlan:
         """The windows that pass the gate but are left out, with their conflicting labels."""
         return self.with_outcome("quarantined").select("window_uid", "conflicts")
 
-    def counters(self) -> dict[str, Any]:
-        """Account for every subject, file and window."""
-        n_subjects, (n_files, n_refused), outcomes = concurrently(
-            self.windows.sparkSession,
-            listed_subjects(_covered_listing(self.listing, self.options)).count,
-            self.files.agg(F.count("*"), F.count("refusal")).first,
-            self.windows.groupBy("outcome").agg(F.count("*"), F.sum("orig_len")).collect,
-        )
-        windows = {outcome: count for outcome, count, _ in outcomes if outcome not in (None, "no_window")}
-        drop_reasons = {reason: windows[reason] for reason in DROP_REASONS if reason in windows}
-        return {
-            "subjects_processed": n_subjects,
-            "files_processed": n_files - n_refused,
-            "files_refused": n_refused,
-            "rows_without_window": sum(n_samples for outcome, _, n_samples in outcomes if outcome == "no_window"),
-            "total_candidates": sum(windows.values()),
-            "total_kept": windows.get("kept", 0),
-            "total_dropped": sum(drop_reasons.values()),
-            "total_quarantined": windows.get("quarantined", 0),
-            "drop_reasons": drop_reasons,
-        }
+    def verdicts(self) -> DataFrame:
+        """The outcome of every window that is part of the run, and the number of samples that it rests on."""
+        return self.windows.where(F.isnotnull("outcome")).select(*VERDICT_COLUMNS)
 
 
 def embedding_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -197,29 +188,60 @@ def with_vector_arrays(wide: DataFrame, *families: str) -> DataFrame:
     return wide.select(*metadata_columns(wide), *(null.alias(name) for name, null in absent.items()), *arrays)
 
 
-def write_summary(plan: RunPlan, output_dir: str) -> dict[str, Any]:
-    """Write the summary of the table as it now is, its quarantine and its refused files; return the stored summary.
+def _count_outcomes(windows: DataFrame) -> Counter[str]:
+    """The number of windows with each outcome, and for ``no_window`` that of the samples."""
+    by_outcome = windows.where(F.isnotnull("outcome")).groupBy("outcome")
+    return Counter(dict(by_outcome.agg(F.expr("sum(if(outcome = 'no_window', orig_len, 1))")).collect()))
 
-    ``embeddings_parquet`` names the table's one plain Parquet folder, and is null once changes lie beside it.
-    """
-    spark, path = plan.windows.sparkSession, f"{output_dir}/{SUMMARY_FILE}"
-    table = embedding_table(spark, output_dir)
-    snapshot, *changes = table.current_folders()
-    counters, rows_written, _ = concurrently(
-        spark,
-        plan.counters,
-        lambda: table.read().count(),
-        lambda: write_reports(output_dir, quarantine=plan.quarantined(), refused_files=refused_files(plan.files)),
+
+def _window_counters(outcomes: Counter[str]) -> dict[str, Any]:
+    drop_reasons = {reason: outcomes[reason] for reason in DROP_REASONS if outcomes[reason]}
+    return {
+        "rows_without_window": outcomes["no_window"],
+        "total_candidates": outcomes.total() - outcomes["no_window"],
+        "total_kept": outcomes["kept"],
+        "total_dropped": sum(drop_reasons.values()),
+        "total_quarantined": outcomes["quarantined"],
+        "drop_reasons": drop_reasons,
+    }
+
+
+def _outcomes_in(counters: Mapping[str, Any]) -> Counter[str]:
+    """The inverse of :func:`_window_counters`."""
+    names = {"no_window": "rows_without_window", "kept": "total_kept", "quarantined": "total_quarantined"}
+    return Counter({outcome: counters[name] for outcome, name in names.items()} | counters["drop_reasons"])
+
+
+def _account_for_files(plan: RunPlan, output_dir: str) -> dict[str, int]:
+    n_subjects, (n_files, n_refused), _ = concurrently(
+        plan.files.sparkSession,
+        listed_subjects(_covered_listing(plan.listing, plan.options)).count,
+        plan.files.agg(F.count("*"), F.count("refusal")).first,
+        lambda: write_reports(output_dir, refused_files=refused_files(plan.files)),
     )
-    settings = asdict(plan.options)
+    return {"subjects_processed": n_subjects, "files_processed": n_files - n_refused, "files_refused": n_refused}
+
+
+def _described_options(options: RunOptions) -> dict[str, Any]:
+    settings = json.loads(json.dumps(asdict(options)))
+    return {"models": settings.pop("models"), "settings": settings}
+
+
+def _write_summary(
+    plan: RunPlan, output_dir: str, counters: Mapping[str, Any], rows_written: int, verdicts: RecordingLog | None
+) -> dict[str, Any]:
+    """``embeddings_parquet`` names the table's one plain Parquet folder, and is null once changes lie beside it."""
+    spark, path = plan.windows.sparkSession, f"{output_dir}/{SUMMARY_FILE}"
+    folders = embedding_table(spark, output_dir).current_folders()
     document = {
         "generated_at_utc": datetime.now(UTC).isoformat(),
-        "models": settings.pop("models"),
-        "settings": settings,
+        **_described_options(plan.options),
         "outputs": {
             **{name: f"{output_dir}/{name}" for name in ("embeddings", "quarantine", "refused_files")},
+            "verdicts": verdicts and verdicts.path,
             "summary": path,
-            "embeddings_parquet": None if changes else snapshot,
+            "embeddings_version": posixpath.basename(folders[-1]),
+            "embeddings_parquet": folders[0] if len(folders) == 1 else None,
             "rows_written": rows_written,
         },
         "counters": counters,
@@ -229,13 +251,33 @@ def write_summary(plan: RunPlan, output_dir: str) -> dict[str, Any]:
     return read_summary(spark, output_dir)
 
 
+def _account_for_all(plan: RunPlan, output_dir: str, refreshable: bool) -> dict[str, Any]:
+    """Write the side tables, a new log of verdicts and the summary, for a plan that covers every window."""
+    spark = plan.windows.sparkSession
+    verdicts = RecordingLog(spark, f"{output_dir}/verdicts/{uuid.uuid4().hex}") if refreshable else None
+    files, outcomes, rows_written, *_ = concurrently(
+        spark,
+        lambda: _account_for_files(plan, output_dir),
+        lambda: _count_outcomes(plan.windows),
+        lambda: embedding_table(spark, output_dir).read().count(),
+        lambda: write_reports(output_dir, quarantine=plan.quarantined()),
+        lambda: verdicts and verdicts.append(plan.verdicts()),
+    )
+    return _write_summary(plan, output_dir, files | _window_counters(outcomes), rows_written, verdicts)
+
+
 def read_summary(spark: SparkSession, output_dir: str) -> dict[str, Any] | None:
     """The summary of the last run into ``output_dir``, if there was one."""
     return Files(spark).read_json(f"{output_dir}/{SUMMARY_FILE}")
 
 
-def build_embeddings(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> dict[str, Any]:
-    """Embed the plan's kept windows, store them ordered by ``window_uid``, and return the run's summary."""
+def build_embeddings(
+    plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str, refreshable: bool = True
+) -> dict[str, Any]:
+    """Embed the plan's kept windows, store them ordered by ``window_uid``, and return the run's summary.
+
+    A run that is not ``refreshable`` saves a small file per recording; a first refresh then assesses all samples.
+    """
     options, kept = plan.options, plan.with_outcome("kept")
     if options.max_files_per_subject or options.max_windows_per_file:
         plan = replace(plan, samples=_samples_of(plan.samples.drop(*LABEL_TYPES), kept))
@@ -246,13 +288,18 @@ def build_embeddings(plan: RunPlan, encoders: Mapping[str, SignalEncoder], outpu
     else:
         wide = _widen(embedded.orderBy("window_uid"), encoders, options)
     embedding_table(wide.sparkSession, output_dir).replace(wide)
-    return write_summary(plan, output_dir)
+    return _account_for_all(plan, output_dir, refreshable and not options.max_windows_per_file)
 
 
-def _plan_update(samples: DataFrame, listing: DataFrame, options: RunOptions) -> RunPlan:
+def _require_whole_files(options: RunOptions) -> None:
     if options.max_windows_per_file:
         raise ValueError("A table that holds only each file's first windows cannot be refreshed.")
-    return plan_run(samples, listing, options)
+
+
+def _update_quarantine(plan: RunPlan, output_dir: str) -> None:
+    """More samples never end a conflict, so a window leaves the quarantine only by failing the gate."""
+    dropped = plan.windows.where(F.isnotnull("outcome") & F.isnotnull("drop_reason"))
+    VersionedTable(dropped.sparkSession, f"{output_dir}/quarantine", ["window_uid"]).upsert(plan.quarantined(), dropped)
 
 
 def _commit(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> None:
@@ -266,12 +313,49 @@ def upsert_windows(
     samples: DataFrame, listing: DataFrame, encoders: Mapping[str, SignalEncoder], output_dir: str, options: RunOptions
 ) -> None:
     """Bring table and quarantine up to date for some windows, given all their ``samples``, without searching either."""
-    plan = _plan_update(samples, listing, options)
-    dropped = plan.windows.where(F.isnotnull("outcome") & F.isnotnull("drop_reason"))
-    VersionedTable(samples.sparkSession, f"{output_dir}/quarantine", ["window_uid"]).upsert(plan.quarantined(), dropped)
+    _require_whole_files(options)
+    plan = plan_run(samples, listing, options)
+    _update_quarantine(plan, output_dir)
     _commit(plan, encoders, output_dir)
 
 
+def _commit_changed(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> None:
+    """Like :func:`_commit`, for a plan that has the samples of further windows."""
+    wanted = _samples_of(plan.samples.drop(*LABEL_TYPES), plan.with_outcome("kept"))
+    _commit(replace(plan, samples=wanted), encoders, output_dir)
+
+
+def _reconcile(plan: RunPlan, encoders: Mapping[str, SignalEncoder], output_dir: str) -> dict[str, Any]:
+    """Compare every window with the table itself, embed those that differ, and start a new log of verdicts."""
+    table = embedding_table(plan.windows.sparkSession, output_dir)
+    changed = plan.windows.where(F.isnotnull("outcome"))
+    if table.exists():
+        stored = table.read().selectExpr("window_uid", "orig_len AS stored_len")
+        up_to_date = F.when(F.col("outcome") == "kept", F.col("orig_len")).eqNullSafe(F.col("stored_len"))
+        changed = materialize(changed.join(stored.hint("merge"), "window_uid", "left").where(~up_to_date))
+    if not (table.exists() and changed.isEmpty()):
+        _commit_changed(replace(plan, windows=changed), encoders, output_dir)
+    return _account_for_all(plan, output_dir, refreshable=True)
+
+
+def _trusted_summary(spark: SparkSession, output_dir: str, options: RunOptions) -> dict[str, Any] | None:
+    """The stored summary, if it has a log of verdicts and describes the table's latest version and these options."""
+    summary, folders = read_summary(spark, output_dir), embedding_table(spark, output_dir).current_folders()
+    if not (summary and folders and summary["outputs"].get("verdicts")):
+        return None
+    is_latest = summary["outputs"]["embeddings_version"] == posixpath.basename(folders[-1])
+    return summary if is_latest and summary == summary | _described_options(options) else None
+
+
+def _touched(samples: DataFrame, new_samples: DataFrame) -> tuple[DataFrame, Recordings]:
+    """All samples of the windows that gained some. Those of a file outside any window count as one window here."""
+    key, slot = [*FILE_KEY, "slot"], F.coalesce(finite_or_null("window_id"), F.lit(np.inf))
+    touched = materialize(new_samples.withColumn("slot", slot).select(key).distinct())
+    their_files = Recordings.of(touched)
+    nearby = their_files.narrow(samples).drop("received_at").withColumn("slot", slot)
+    return materialize(nearby.join(broadcast_if_small(touched), key, "semi").drop("slot")), their_files
+
+
 def refresh_embeddings(
     samples: DataFrame,
     new_samples: DataFrame,
@@ -282,24 +366,37 @@ def refresh_embeddings(
 ) -> dict[str, Any]:
     """Embed anew, from all their ``samples``, the windows that ``new_samples`` fall in, and return the new summary.
 
-    Only their samples are shuffled and encoded; the summary takes one partial aggregate over all the others.
-    Samples are only ever added, so a stored row with the window's current sample count is up to date. A repeated
-    refresh thus encodes nothing; and as all changes are committed at once, a stopped one can simply be run again.
+    Only these windows are assessed, and only their recordings' verdicts are read. Samples are only ever added, so a
+    verdict on the window's current sample count is up to date, and a repeated refresh changes nothing.
+
+    The table's changes are committed at once, and before anything else. After a stop the summary is therefore either
+    still right or visibly behind the table. In that case, and if there is no log of verdicts or it was kept under other
+    options, one refresh assesses all samples and compares them with the table.
     """
-    plan, table = _plan_update(samples, listing, options), embedding_table(samples.sparkSession, output_dir)
-    arrived = new_samples.where(in_window()).select(*WINDOW_KEY).distinct()
-    touched = broadcast_if_small(materialize(arrived.select(window_uid())))
-    changed = plan.windows.where(F.isnotnull("outcome")).join(touched, "window_uid", "semi")
-    is_kept = F.col("outcome") == "kept"
-    if table.exists():
-        stored = table.read().selectExpr("window_uid", "orig_len AS stored_len").join(touched, "window_uid", "semi")
-        up_to_date = F.when(is_kept, F.col("orig_len")).eqNullSafe(F.col("stored_len"))
-        changed = changed.join(stored.hint("merge"), "window_uid", "left").where(~up_to_date)
-    changed = materialize(changed)
-    if not (table.exists() and changed.isEmpty()):
-        wanted = _samples_of(plan.samples.drop(*LABEL_TYPES), changed.where(is_kept))
-        _commit(replace(plan, samples=wanted, windows=changed), encoders, output_dir)
-    return write_summary(plan, output_dir)
+    _require_whole_files(options)
+    spark = samples.sparkSession
+    if not (summary := _trusted_summary(spark, output_dir, options)):
+        return _reconcile(plan_run(samples, listing, options), encoders, output_dir)
+
+    own_samples, own_files = _touched(samples, new_samples)
+    plan = plan_run(own_samples, listing, options)
+    verdicts = RecordingLog(spark, f"{output_dir}/verdicts/{posixpath.basename(summary['outputs']['verdicts'])}")
+    latest = F.max(F.struct("orig_len", "outcome")).alias("earlier")
+    earlier = verdicts.read(own_files, like=plan.verdicts()).groupBy("window_uid").agg(latest)
+    compared = plan.windows.where(F.isnotnull("outcome")).join(earlier.hint("merge"), "window_uid", "left")
+    plan = replace(plan, windows=materialize(compared.where("orig_len > coalesce(earlier.orig_len, 0)")))
+    files, gained, lost = concurrently(
+        spark,
+        lambda: _account_for_files(plan, output_dir),
+        lambda: _count_outcomes(plan.windows),
+        lambda: _count_outcomes(plan.windows.select("earlier.*")),
+    )
+    if gained:
+        _commit_changed(plan, encoders, output_dir)
+        concurrently(spark, lambda: _update_quarantine(plan, output_dir), lambda: verdicts.append(plan.verdicts()))
+    counters = files | _window_counters(_outcomes_in(summary["counters"]) + gained - lost)
+    rows_written = summary["outputs"]["rows_written"] + gained["kept"] - lost["kept"]
+    return _write_summary(plan, output_dir, counters, rows_written, verdicts)
 
 
 def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:

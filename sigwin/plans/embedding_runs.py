@@ -1,6 +1,7 @@
 """Queries that build, refresh, merge and export embedding tables, and return what they have stored."""
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +37,22 @@ def _encoders(spark: SparkSession, data_dir: str) -> dict[str, Encoder]:
     return load_encoders(read_table(spark, data_dir, "model_weights"), **RunOptions().models)
 
 
+def _build(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, Any]:
+    """A run into a scratch folder will never be refreshed."""
+    encoders, plan = _encoders(spark, data_dir), plan_run(*_recordings(spark, data_dir))
+    folder = output_dir or new_folder(spark, "window-embeddings")
+    return window_embeddings.build_embeddings(plan, encoders, folder, refreshable=output_dir is not None)
+
+
 def build_window_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Embed every good window of every usable recording, and store the wide table with the run's summary."""
-    output_dir = output_dir or new_folder(spark, "window-embeddings")
-    encoders = _encoders(spark, data_dir)
-    window_embeddings.build_embeddings(plan_run(*_recordings(spark, data_dir)), encoders, output_dir)
-    return with_vector_arrays(embedding_table(spark, output_dir).read(), *WINDOW_FAMILIES)
+    stored = spark.read.parquet(_build(spark, data_dir, output_dir)["outputs"]["embeddings_parquet"])
+    return with_vector_arrays(stored, *WINDOW_FAMILIES)
 
 
 def window_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the embedding table, and return the counters from the summary that is stored with it."""
-    output_dir = output_dir or new_folder(spark, "window-summary")
-    encoders, plan = _encoders(spark, data_dir), plan_run(*_recordings(spark, data_dir))
-    counters = window_embeddings.build_embeddings(plan, encoders, output_dir)["counters"]
+    counters = _build(spark, data_dir, output_dir)["counters"]
     reasons = counters.pop("drop_reasons")
     counters |= {reason: reasons.get(reason, 0) for reason in ("low_valid_fraction", "too_few_valid_frames")}
     return small_table(spark, [counters.values()], ddl(dict.fromkeys(counters, "bigint")))

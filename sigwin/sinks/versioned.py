@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder, and counts once Spark has put ``_SUCCESS`` there. A *snapshot* holds the
 whole table as plain Parquet, a *changes* folder the rows that one upsert wrote or deleted, and a *digest* the net
-effect of all changes since the snapshot. So an update costs what it changes, not what the table holds, and a job that
-stops midway leaves the table as it was. There is one writer at a time.
+effect of the changes since the last digest. So an update costs what it changes, not what the table holds, and a job
+that stops midway leaves the table as it was. There is one writer at a time.
 """
 
 import re
@@ -26,7 +26,7 @@ _KEY_FILE = "_key.json"
 class VersionedTable:
     """The table in the folder ``path``. Upserts need its non-null ``key``, and store it for later readers.
 
-    The table is compacted whenever a read would have to combine ``max_changes`` folders with the snapshot.
+    Every ``max_changes`` upserts are merged into one folder, so that a read has few to combine.
     """
 
     spark: SparkSession
@@ -39,9 +39,9 @@ class VersionedTable:
         current, digested = [], False
         for folder in reversed(self._folders()):
             is_snapshot, path = folder["kind"] == "snapshot", f"{self.path}/{folder.string}"
-            if (is_snapshot or not digested) and Files(self.spark).exists(f"{path}/_SUCCESS"):
+            if not (digested and folder["kind"] == "changes") and Files(self.spark).exists(f"{path}/_SUCCESS"):
                 current.insert(0, path)
-                digested = folder["kind"] == "digest"
+                digested |= folder["kind"] == "digest"
                 if is_snapshot:
                     break
         return current
@@ -69,28 +69,32 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``, all at once. No key may occur twice in them."""
-        n_folders = len(self.current_folders())
-        if n_folders == 0:
+        folders = self.current_folders()
+        if not folders:
             self.replace(rows)
             return
-        if n_folders == 1:
+        if len(folders) == 1:
             Files(self.spark).write_json(f"{self.path}/{_KEY_FILE}", list(self.key))
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             tombstones = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._write(changes.withColumn("_version", F.lit(self._next_version())), "changes")
-        if n_folders >= self.max_changes:
+        if sum(folder.endswith("-changes") for folder in folders) + 1 >= self.max_changes:
             self._compact()
 
     def _compact(self) -> None:
-        """Write a digest; or a new snapshot, once the changes are half as many as its rows and so pay for it."""
-        snapshot, *others = self.current_folders()
-        changes = self.spark.read.parquet(*others)
-        if 2 * changes.count() < self.spark.read.parquet(snapshot).count():
-            self._write(self._latest(changes), "digest")
-        else:
+        """Digest the latest changes; or write a new snapshot, once all are half as many as its rows and pay for it.
+
+        Counting opens the footer of every file, so it is done only when the number of digests has doubled.
+        """
+        (snapshot, *others), read = self.current_folders(), self.spark.read.parquet
+        latest = [folder for folder in others if folder.endswith("-changes")]
+        has_doubled = (len(others) - len(latest) + 1).bit_count() == 1
+        if has_doubled and 2 * read(*others).count() >= read(snapshot).count():
             self.replace(self.read().orderBy(*self.key))
+        else:
+            self._write(self._latest(read(*latest)), "digest")
 
     def _stored_key(self) -> list[str]:
         return list(self.key) or Files(self.spark).read_json(f"{self.path}/{_KEY_FILE}")

@@ -3,32 +3,33 @@
 A window can gain samples at any time, and is then embedded from all of them. Samples are therefore kept in files,
 not in Spark's state store, where they would pile up for ever and a huge window would be one value.
 
-A batch opens only the buckets of the recordings that it touches, and in them only the earlier batches that share a
-window with it. It does not look its windows up in the table of embeddings: all of them have changed.
+A batch reads only the index of the recordings that it touches, and only the earlier files that share a window with it.
+It does not look its windows up in the table of embeddings: all of them have changed.
 """
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigwin.jobs.window_embeddings import RunOptions, embedding_table, upsert_windows
 from sigwin.operators.encoding import SignalEncoder
 from sigwin.operators.quality import in_window
 from sigwin.runtime import broadcast_if_small, materialize
-from sigwin.schemas import FILE_KEY, WINDOW_KEY
+from sigwin.schemas import WINDOW_KEY
+from sigwin.sinks.recording_log import RecordingLog, Recordings
 from sigwin.streaming.monitors import Monitor
 from sigwin.streaming.uploads import start
 
-# A log cannot be read with another number of buckets than it was written with.
-LOG_BUCKETS = 64
+# A batch that needs more earlier files than this reads them all.
+MAX_NAMED_FILES = 100_000
 
 
 @dataclass(frozen=True)
 class SampleLog:
-    """The samples so far, in ``rows/bucket=/attempt=``, and in ``index/bucket=`` the batches that each window is in.
+    """The samples so far in ``rows``, and in ``index``, by subject and file, the files that hold each window.
 
     A batch is written under a new ``attempt`` each time it is run, and enters the index once its rows are complete.
     Of its attempts one is read, so a replayed batch still counts once.
@@ -37,30 +38,27 @@ class SampleLog:
     spark: SparkSession
     path: str
 
-    def _read(self, part: str, like: DataFrame, buckets: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(like.schema).option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*(f"{self.path}/{part}/bucket={bucket}" for bucket in buckets))
-
-    def _append(self, part: str, rows: DataFrame, *folders: str) -> None:
-        rows.hint("rebalance", "bucket").write.mode("append").partitionBy(*folders).parquet(f"{self.path}/{part}")
-
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return all samples so far of the windows that it touches."""
-        bucket = F.pmod(F.xxhash64(*FILE_KEY), F.lit(LOG_BUCKETS))
-        rows = batch.where(in_window()).withColumns({"bucket": bucket, "attempt": F.lit(uuid.uuid4().hex)})
-        keys = rows.select(*WINDOW_KEY, "bucket", "attempt")
-        entries = materialize(keys.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        buckets = [row.bucket for row in entries.select("bucket").distinct().collect()]
-        if not buckets:
-            return batch.limit(0)
-        self._append("rows", rows, "bucket", "attempt")
-        self._append("index", entries, "bucket")
-
-        index = self._read("index", entries, buckets).join(broadcast_if_small(entries), list(WINDOW_KEY), "semi")
-        related = materialize(index.groupBy(*WINDOW_KEY, "batch_id").agg(F.max("attempt").alias("attempt")))
-        # Given a filter on this side, Spark skips the folders of all other attempts while it runs the join.
-        wanted = broadcast_if_small(related.where(F.col("batch_id") <= batch_id))
-        return self._read("rows", rows, buckets).join(wanted, [*WINDOW_KEY, "attempt"], "semi").select(batch.columns)
+        attempt, index = uuid.uuid4().hex, RecordingLog(self.spark, f"{self.path}/index")
+        rows = batch.where(in_window()).withColumn("attempt", F.lit(attempt))
+        rows.write.parquet(f"{self.path}/rows/{attempt}")
+
+        def read(*names: str) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(*(f"{self.path}/rows/{name}" for name in names))
+
+        file_name = "concat(attempt, '/', _metadata.file_name) AS file"
+        entries = read(attempt).selectExpr(*WINDOW_KEY, f"{batch_id:d}L AS batch_id", "attempt", file_name)
+        entries = materialize(entries.distinct())
+        index.append(entries)
+
+        known = index.read(Recordings.of(entries), like=entries).where(F.col("batch_id") <= batch_id)
+        known = known.join(broadcast_if_small(entries), list(WINDOW_KEY), "semi")
+        chosen = F.max("attempt").over(Window.partitionBy(*WINDOW_KEY, "batch_id"))
+        related = materialize(known.withColumn("chosen", chosen).where("attempt = chosen"))
+        files = [row.file for row in related.select("file").distinct().take(MAX_NAMED_FILES + 1)] or [attempt]
+        stored = read(*files) if len(files) <= MAX_NAMED_FILES else read("*")
+        return stored.join(broadcast_if_small(related), [*WINDOW_KEY, "attempt"], "semi").select(batch.columns)
 
 
 def embed_continuously(

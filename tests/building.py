@@ -1,6 +1,7 @@
 """Small made-up tables for the tests."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -33,6 +34,17 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Have every read of these files fail for a while."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path in contents:
+        path.write_text("Deliberately corrupted for the test.")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def window(
     window_id: float | None, x: Sequence, y: Sequence = (), t: Sequence = (), first_row: int = 0, **columns
 ) -> list[dict]:

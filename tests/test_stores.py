@@ -11,7 +11,7 @@ from sigwin.sinks.files import Files
 from sigwin.sinks.versioned import VersionedTable
 from sigwin.sources.extractors import CORPUS_READERS, CorpusReader
 from sigwin.sources.tables import read_path, read_table
-from tests.building import corpus, table, trial, wandering
+from tests.building import corpus, table, trial, unreadable, wandering
 from tests.comparing import assert_same_rows
 
 
@@ -38,9 +38,16 @@ def test_few_changes_to_a_large_table_never_rewrite_it(spark, out):
     stored.upsert(pairs(spark, a=1), deleted_keys=pairs(spark, b=0))
     stored.upsert(pairs(spark, a=2))
     stored.upsert(pairs(spark, c=3))
-    assert stored.current_folders() == [snapshot, f"{out}/v000000006-digest"]
+    assert stored.current_folders() == [snapshot, f"{out}/v000000004-digest", f"{out}/v000000005-changes"]
     assert sorted(stored.read().collect())[:3] == [("a", 2), ("c", 3), ("d", 0)]
 
+    stored.upsert(pairs(spark, b=4))
+    with unreadable(Path(out).rglob("*.parquet")):
+        stored.upsert(pairs(spark, d=5), deleted_keys=pairs(spark, a=0))
+        stored.upsert(pairs(spark, d=6))
+    assert [folder.rpartition("-")[2] for folder in stored.current_folders()] == ["snapshot", *["digest"] * 3]
+    assert sorted(stored.read().collect())[:4] == [("b", 4), ("c", 3), ("d", 6), ("e", 0)]
+
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, out):
     stored = VersionedTable(spark, out, ["key"])

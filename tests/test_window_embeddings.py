@@ -15,11 +15,12 @@ from sigwin.jobs import archive
 from sigwin.jobs import window_embeddings as job
 from sigwin.operators.quality import LabelConflictError, WindowSettings
 from sigwin.plans import embedding_runs, windows, windows_sql
-from sigwin.schemas import LABEL_TYPES
+from sigwin.schemas import FILE_KEY, LABEL_TYPES
+from sigwin.sinks import recording_log
 from sigwin.sinks.reports import read_report
 from sigwin.sources.recordings import RecordingError
 from tests import building
-from tests.building import INF, NAN, listed, table, wandering, window
+from tests.building import INF, NAN, listed, table, unreadable, wandering, window
 from tests.comparing import assert_same_rows, by_key, rows_of, sql_rows
 
 OPTIONS = job.RunOptions(window=WindowSettings(target_hz=10, min_valid_frames=3))
@@ -127,6 +128,48 @@ def test_a_refresh_equals_a_full_build_and_survives_a_stop(spark, listing, out):
     assert_same_rows(stored.read(), job.embedding_table(spark, f"{out}-full").read())
 
 
+@pytest.mark.parametrize("n_others", [2, 20])
+def test_a_one_window_update_reads_two_stored_files_however_long_the_history(spark, tmp_path, out, n_others):
+    files = [("s", "a.parquet"), *(("st"[number % 2], f"{number}.parquet") for number in range(n_others))]
+    listing = table(spark, "recording_files", [listed(f"{subject}/tracker/{name}") for subject, name in files])
+    history = [row for subject, name in files for row in window(1, wandering(5), subject=subject, source_file=name)]
+    table(spark, "gaze_samples", history).coalesce(1).write.partitionBy(*FILE_KEY).parquet(f"{tmp_path}/samples")
+    verdicts = spark.read.parquet(build(spark, history, listing, out)["outputs"]["verdicts"])
+    (own_verdicts,) = verdicts.where("source_file = 'a.parquet'").select("_metadata.file_path").first()
+    stored = {path for path in tmp_path.rglob("*.parquet") if path.is_file()}
+    needed = {path for path in stored if own_verdicts.endswith(str(path)) or "source_file=a.parquet" in path.parts}
+    assert len(needed) == 2 and len(stored) > 2 * n_others
+
+    late = table(spark, "gaze_samples", window(1, [-1] * 20, first_row=5))
+    with unreadable(stored - needed):
+        everything = spark.read.schema(late.schema).parquet(f"{tmp_path}/samples").unionByName(late)
+        summary = job.refresh_embeddings(everything, late, listing, MEANS, out, OPTIONS)
+    assert summary["counters"]["drop_reasons"] == {"low_valid_fraction": 1}
+    assert summary["outputs"]["rows_written"] == job.embedding_table(spark, out).read().count() == n_others
+
+
+def test_counters_stay_right_through_a_stop_after_the_commit_and_further_refreshes(spark, listing, out, monkeypatch):
+    arrived = list(EARLY)
+
+    def refresh(rows):
+        arrived.extend(row for row in rows if row not in arrived)
+        samples = (table(spark, "gaze_samples", own) for own in (arrived, rows))
+        return job.refresh_embeddings(*samples, listing, MEANS, out, OPTIONS)
+
+    build(spark, EARLY, listing, out)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(job, "_write_summary", lambda *_: 1 / 0)
+        refresh(LATE)
+    log = refresh(LATE)["outputs"]["verdicts"]
+    listing = listing.union(table(spark, "recording_files", [listed("u/tracker/new.parquet")]))
+    refresh(window(1, wandering(5), subject="u", source_file="new.parquet"))
+    monkeypatch.setattr(recording_log, "MAX_NAMED_RECORDINGS", 0)
+    summary = refresh([*window(2, [-1] * 30, first_row=60), *window(INF, [1], first_row=90)])
+    assert summary["outputs"]["verdicts"] == log and read_report(spark, out, "quarantine").isEmpty()
+    assert summary["counters"] == build(spark, arrived, listing, f"{out}-full")["counters"]
+    assert_same_rows(*(job.embedding_table(spark, folder).read() for folder in (out, f"{out}-full")))
+
+
 def test_workers_that_die_while_writing_lose_and_double_nothing(spark, listing, out):
     def dying_once(channels):
         if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
