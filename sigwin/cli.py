@@ -5,6 +5,7 @@ import json
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigwin.jobs import archive, autoencoder, evaluation, ingestion, inspection, trial_stores, window_embeddings
+from sigwin.jobs.comparison import compare_classifiers, report_comparison
+from sigwin.jobs.supervised_network import cross_validate_network
+from sigwin.learning.classifiers import ALL, CLASSIFIERS, find_classifiers
+from sigwin.learning.cross_validation import Classifier
+from sigwin.learning.fold_training import NetworkSettings
+from sigwin.learning.full_svm import FullLinearSvm
 from sigwin.learning.initialization import LayerWidths
 from sigwin.learning.layout import LayoutSettings
 from sigwin.learning.network import Architecture, Encoder
-from sigwin.learning.svm import LinearSvm, SparkLinearSvc
+from sigwin.learning.svm import LinearSvm
 from sigwin.learning.training import DECODER_DROPOUT, TrainingSettings
 from sigwin.operators import encoding
 from sigwin.operators.quality import WindowSettings
@@ -146,6 +153,16 @@ def _prepared(spark: SparkSession, args: Arguments, settings: TrialSettings) ->
     return quarantine(screened, ["trial_id", "corpus"], args.output)
 
 
+def _classifiers(args: Arguments) -> dict[str, Classifier]:
+    c_values, max_rows = tuple(args.c_values), args.max_training_rows
+    tuned = {
+        "svm_linear": LinearSvm(c_values, max_rows) if max_rows else FullLinearSvm(c_values),
+        "logistic": replace(CLASSIFIERS["logistic"], settings=c_values),
+        "forest": replace(CLASSIFIERS["forest"], settings=tuple(args.depths)),
+    }
+    return find_classifiers(*args.classifiers, known={**CLASSIFIERS, **tuned})
+
+
 def evaluate(spark: SparkSession, args: Arguments) -> None:
     """Score the trials' vectors, from encoders or principal components, on the classification tasks."""
     settings = TrialSettings(args.rate, None if args.slicing else args.viewing_time or None)
@@ -161,20 +178,32 @@ def evaluate(spark: SparkSession, args: Arguments) -> None:
         else:
             represented = encoding.encode_trials(prepared, encoders, settings)
     participants, tasks = read_table(spark, args.input, "participants"), find_tasks(*args.tasks)
-    c_values = tuple(args.c_values)
-    classifier = LinearSvm(c_values, args.max_training_rows) if args.max_training_rows else SparkLinearSvc(c_values)
-    result = evaluation.evaluate_trials(represented, participants, tasks, classifier, refit=True)
-    evaluation.report_evaluation(result, groups, args.output, args.layout and LayoutSettings(iterations=args.layout))
-    _show(spark, args.output, "scores", "held_out_accuracy", "feature_groups")
+    results = compare_classifiers(represented, participants, _classifiers(args), tasks)
+    for name, result in results.items():
+        folder = f"{args.output}/{name}" if len(results) > 1 else args.output
+        evaluation.report_evaluation(result, groups, folder)
+    if args.layout:
+        evaluation.report_layout(result.examples, args.output, LayoutSettings(iterations=args.layout))
+    if len(results) > 1:
+        report_comparison(results, args.output)
+        _show(spark, args.output, "comparison", "held_out_comparison")
+    else:
+        _show(spark, args.output, "scores", "held_out_accuracy", "feature_groups")
 
 
 def supervised(spark: SparkSession, args: Arguments) -> None:
     """Learn a task straight from the signals, and measure it by cross-validation or on its held-out trials."""
+    if args.holdout and args.network:
+        raise ValueError("A network needs folds to stop early, so --network does not go with --holdout.")
     prepared = _prepared(spark, args, TrialSettings(args.rate, args.viewing_time))
     problem = prepared, read_table(spark, args.input, "participants"), TASKS[args.task], args.signal_types
     if args.holdout:
         write_reports(args.output, predictions=evaluation.supervised_holdout(*problem))
         read_report(spark, args.output, "predictions").groupBy("test_accuracy").count().show()
+    elif args.network:
+        options = args.width, args.learning_rate, args.batch_size, args.max_epochs, args.patience, args.seed
+        write_reports(args.output, networks=cross_validate_network(*problem, args.output, NetworkSettings(*options)))
+        _show(spark, args.output, "epochs", "network_accuracy")
     else:
         write_reports(args.output, predictions=evaluation.supervised_cross_validation(*problem, args.output))
         _show(spark, args.output, "folds")
@@ -302,15 +331,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(evaluate, tables, _trial_arguments, _model_arguments)
     add("--tasks", nargs="+", default=[task.name for task in evaluation.STANDARD_TASKS], choices=list(TASKS))
+    add("--classifiers", nargs="+", default=["svm_linear"], choices=[*CLASSIFIERS, ALL], help="several are compared")
+    add("--depths", nargs="+", type=int, default=CLASSIFIERS["forest"].settings, help="forest depths to choose from")
     add("--c-values", nargs="+", type=float, default=LinearSvm().settings, help="values of C to choose from")
     add("--slicing", choices=list(SLICE_STEPS), help="pool the vectors of each whole trial's slices")
     add("--pca-components", type=int, default=0, help="use this many principal components instead of encoders")
-    add("--max-training-rows", type=int, default=LinearSvm().max_rows, help="per task; 0 fits on all, with Spark ML")
+    add("--max-training-rows", type=int, default=LinearSvm().max_rows, help="per task; 0 fits the SVM on all")
     add("--layout", nargs="?", type=int, const=LayoutSettings().iterations, metavar="STEPS", help="store t-SNE maps")
 
     add = command(supervised, tables, _trial_arguments)
     add("--task", required=True, choices=list(TASKS))
     add("--holdout", action="store_true", help="score the held-out trials instead of cross-validating")
+    add("--network", action="store_true", help="cross-validate a convolutional network, not a logistic regression")
+    for name, default in vars(NetworkSettings()).items():
+        add(f"--{name.replace('_', '-')}", type=type(default), default=default, help="of the network")
 
     defaults = TrainingSettings()
     add = command(train, tables, _slice_arguments, _model_arguments)

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigwin.functions.scalars import is_finite
 from sigwin.learning.class_blocks import StoredSvmModel
+from sigwin.learning.classifiers import multinomial_logistic
 from sigwin.learning.cross_validation import (
     Classifier,
     Evaluation,
@@ -19,13 +21,16 @@ from sigwin.learning.cross_validation import (
     with_accuracy,
 )
 from sigwin.learning.descriptors import describe_signal
-from sigwin.learning.hard_rows import fit_on_hard_rows
+from sigwin.learning.estimators import SparkClassifier
+from sigwin.learning.full_svm import FullLinearSvm, Problem
 from sigwin.learning.layout import LayoutSettings, neighbor_layout
+from sigwin.learning.profiles import HELD_OUT, profile_tasks
 from sigwin.learning.svm import LinearSvm, SvmModel
 from sigwin.operators.encoding import encode
+from sigwin.operators.labels import most_frequent
 from sigwin.operators.tasks import Task, find_tasks, fold_counts, label_trials
 from sigwin.operators.trial_cleaning import stacked_signals
-from sigwin.operators.vector_stats import complete_vectors, standardize
+from sigwin.operators.vector_stats import complete_vectors
 from sigwin.runtime import SEED, materialize, small_table
 from sigwin.sinks.reports import write_reports
 
@@ -34,8 +39,9 @@ log = logging.getLogger(__name__)
 # The tasks that a representation of all corpora is scored on.
 STANDARD_TASKS = find_tasks("identity_all", "identity_faces", "identity_pictures", "stimulus_type", "age_group", "sex")
 
-# The classifier of the jobs that do not search for the best C.
+# The classifiers of the jobs that do not search for the best C.
 FIXED_SVM = LinearSvm(settings=(0.1,))
+FIXED_LOGISTIC = SparkClassifier(multinomial_logistic, settings=(1.0,))
 
 
 def _examples(represented: DataFrame, participants: DataFrame | None, tasks: Sequence[Task]) -> DataFrame:
@@ -70,13 +76,11 @@ def evaluate_trials(
     return cross_validate(examples, fold_counts(tasks), classifier, refit)
 
 
-def report_evaluation(
-    evaluation: Evaluation, groups: Mapping[str, range], output_dir: str, layout: LayoutSettings | None = None
-) -> DataFrame:
+def report_evaluation(evaluation: Evaluation, groups: Mapping[str, range], output_dir: str) -> DataFrame:
     """Write everything that a refitted evaluation has to tell, and return its scores.
 
-    The reports are ``scores``, ``class_counts``, ``held_out_accuracy``, ``top_features``, ``feature_groups``,
-    ``convergence`` and, if asked for, ``layout``: a t-SNE map of every task's trials.
+    The reports are ``scores``, ``class_counts``, ``held_out_accuracy``, ``top_features``, ``feature_groups`` and, for
+    the fits of an SVM, ``convergence``.
     """
     scores = evaluation.scores()
     counts = [
@@ -98,12 +102,42 @@ def report_evaluation(
         top_features=evaluation.top_features(groups),
         feature_groups=evaluation.group_importance(groups),
     )
-    if layout:
-        vectors = evaluation.examples.withColumnRenamed("features", "z")
-        write_reports(output_dir, layout=neighbor_layout(vectors, "task_name", "example_id", layout))
     return scores
 
 
+def report_layout(examples: DataFrame, output_dir: str, settings: LayoutSettings) -> None:
+    """Write ``layout``: the examples of an evaluation with their places in a t-SNE map of their task."""
+    vectors = examples.withColumnRenamed("features", "z")
+    write_reports(output_dir, layout=neighbor_layout(vectors, "task_name", "example_id", settings))
+
+
+def report_importances(evaluation: Evaluation, groups: Mapping[str, range], output_dir: str) -> DataFrame:
+    """Every dimension's rank in a refitted evaluation, with the number of its group's top dimensions, ``group_n_top``.
+
+    The report ``feature_groups`` has the count, mean, minimum and maximum of those per task and group.
+    """
+    by_group = evaluation.group_importance(groups)
+    names = [name.replace("coefficient", "importance") for name in by_group.columns]
+    write_reports(output_dir, feature_groups=by_group.toDF(*names))
+    n_top = F.count_if("is_top").over(Window.partitionBy("task_name", "feature_group")).cast("int")
+    ranked = evaluation.ranked_features(groups).withColumnRenamed("coefficient", "importance")
+    return ranked.withColumn("group_n_top", n_top)
+
+
+def maps_of_top_labels(labelled: DataFrame, n_labels: int, settings: LayoutSettings = LayoutSettings()) -> DataFrame:
+    """Lay out the vectors ``z`` of each task and split, and keep the trials of its ``n_labels`` most frequent labels.
+
+    A plot can tell only so many colours apart. All ``n_trials`` trials shape a map, and it takes at least two.
+    """
+    by, stored = ["task_name", "split"], materialize(labelled)
+    sizes = stored.groupBy(by).agg(F.count("*").alias("n_trials")).where("n_trials > 1")
+    mapped = stored.join(F.broadcast(sizes), by).withColumn("map_name", F.concat_ws("/", *by))
+    shown = most_frequent(neighbor_layout(mapped, "map_name", "trial_id", settings), "label", n_labels, *by)
+    return shown.selectExpr(
+        *by, "trial_id", "label", "label_rank", "label_rows AS label_trials", "n_trials", "x AS map_x", "y AS map_y"
+    )
+
+
 def _described(prepared: DataFrame, participants: DataFrame | None, task: Task, signals: Sequence[str]) -> DataFrame:
     return _examples(prepared.withColumn("z", encode(describe_signal, stacked_signals(signals))), participants, [task])
 
@@ -113,10 +147,11 @@ def supervised_cross_validation(
 ) -> DataFrame:
     """Learn a task from prepared signals alone, in shuffled folds; one row per trial with its prediction.
 
-    The report ``folds`` gives each fold's training and validation size and its accuracy.
+    The model is one multinomial logistic regression on descriptors of the signals, fitted on all rows of the other
+    folds. The report ``folds`` gives each fold's training and validation size and its accuracy.
     """
     examples = _described(prepared, participants, task, signals)
-    evaluation = cross_validate(examples, fold_counts([task]), FIXED_SVM, seed=SEED)
+    evaluation = cross_validate(examples, fold_counts([task]), FIXED_LOGISTIC, seed=SEED)
     predictions = with_accuracy(evaluation.fold_predictions(), "fold")
     folds = predictions.select("fold", "n", "accuracy").distinct().collect()
     total = sum(fold.n for fold in folds)
@@ -141,7 +176,7 @@ def supervised_holdout(
     prepared: DataFrame, participants: DataFrame | None, task: Task, signals: Sequence[str]
 ) -> DataFrame:
     """Learn a task from the prepared signals of its training trials; one row per held-out trial with its prediction."""
-    evaluation = fit_once(materialize(_described(prepared, participants, task, signals)), task.name, FIXED_SVM)
+    evaluation = fit_once(materialize(_described(prepared, participants, task, signals)), task.name, FIXED_LOGISTIC)
     predictions = with_accuracy(evaluation.held_out_predictions(), "task_name")
     return predictions.selectExpr("example_id AS trial_id", "label", "predicted", "accuracy AS test_accuracy")
 
@@ -164,7 +199,7 @@ def classify_windows(table: DataFrame, label: str, n_folds: int = 5, classifier:
     return predictions.selectExpr("example_id AS vector_id", "label", "fold", "predicted", "accuracy AS fold_accuracy")
 
 
-def verify_top_subject(table: DataFrame, svm: LinearSvm = FIXED_SVM) -> DataFrame:
+def verify_top_subject(table: DataFrame, svm: FullLinearSvm = FullLinearSvm(FIXED_SVM.settings)) -> DataFrame:
     """Fit one classifier that tells the subject with most complete vectors from all others; no row without others.
 
     ``coefficients`` apply to standardised vectors, and ``objective`` is what the fit minimises, over all rows.
@@ -173,15 +208,10 @@ def verify_top_subject(table: DataFrame, svm: LinearSvm = FIXED_SVM) -> DataFram
     vectors, found = materialize(complete_vectors(table, "vector_id", "subject")), []
     leaders = vectors.groupBy("subject").count().orderBy(F.desc("count"), "subject").take(2)
     if len(leaders) == 2:
-        (subject, n_positive), n_rows = leaders[0], vectors.count()
-        is_subject = F.col("subject") == subject
-        class_size = F.when(is_subject, n_positive).otherwise(n_rows - n_positive)
-        rows = standardize(vectors).select(
-            F.col("vector_id").alias("id"),
-            F.col("z_scaled").alias("z"),
-            F.when(is_subject, 1).otherwise(-1).alias("sign"),
-            (svm.settings[0] * n_rows / 2 / class_size).alias("cost"),
-        )
-        weights, objective = fit_on_hard_rows(rows, svm)
-        found.append((subject, n_rows, n_positive, weights[:-1], weights[-1], objective))
+        (subject, n_positive), task = leaders[0], "verification"
+        examples = _window_examples(vectors, task, F.col("subject") == subject).withColumn("fold", F.lit(0))
+        profile = profile_tasks(examples, {task: [HELD_OUT]})[task]
+        fit = Problem(split=0, positive=1, c=svm.settings[0], weights=np.zeros(profile.dims + 1))
+        svm.minimise(examples, task, profile, [fit])
+        found.append((subject, profile.class_sizes.sum(), n_positive, fit.weights[:-1], fit.weights[-1], fit.objective))
     return small_table(table.sparkSession, found, f"{schema}, objective double")

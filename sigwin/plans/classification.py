@@ -1,13 +1,17 @@
 """Queries on the classification tasks: their labels and folds, and how well each representation does on them."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwin.jobs import evaluation
+from sigwin.jobs import comparison, evaluation
 from sigwin.jobs.evaluation import STANDARD_TASKS, evaluate_trials
+from sigwin.jobs.supervised_network import cross_validate_network
+from sigwin.learning.classifiers import ALL, CLASSIFIERS, find_classifiers
 from sigwin.learning.cross_validation import Evaluation, with_accuracy
+from sigwin.learning.fold_training import NetworkSettings
 from sigwin.learning.layout import LayoutSettings, neighbor_layout
 from sigwin.operators import tasks
 from sigwin.operators.encoding import encode_trials, feature_groups
@@ -42,10 +46,11 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_trials(read_table(spark, data_dir, "trials"), _participants(spark, data_dir), _ALL_TASKS)
 
 
-def _refitted(spark: SparkSession, data_dir: str) -> tuple[Evaluation, dict[str, range]]:
+def _refitted(spark: SparkSession, data_dir: str, name: str = "svm_linear") -> tuple[Evaluation, dict[str, range]]:
     encoders = representations.trial_encoders(spark, data_dir)
     represented = representations.encoded_trials(spark, data_dir, encoders)
-    return evaluate_trials(represented, _participants(spark, data_dir), refit=True), feature_groups(encoders)
+    refitted = evaluate_trials(represented, _participants(spark, data_dir), classifier=CLASSIFIERS[name], refit=True)
+    return refitted, feature_groups(encoders)
 
 
 def task_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +86,7 @@ def evaluate_representations(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def task_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimensions with the highest coefficients in every task's best classifier."""
+    """The dimensions with the highest mean weight in the SVMs of all pairs of a task's classes, at its best C."""
     refitted, groups = _refitted(spark, data_dir)
     return refitted.top_features(groups)
 
@@ -92,6 +97,23 @@ def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return refitted.group_importance(groups)
 
 
+def compare_task_classifiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Sequence[str] = (ALL,)
+) -> DataFrame:
+    """The cross-validated accuracy of each named classifier, at the best value of its grid, on each standard task."""
+    classifiers, represented = find_classifiers(*names), representations.trial_representations(spark, data_dir)
+    evaluations = comparison.compare_classifiers(represented, _participants(spark, data_dir), classifiers)
+    return comparison.report_comparison(evaluations, output_dir or new_folder(spark, "comparison"))
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every dimension's share of the impurity that a task's random forest removes, at its best ``max_depth``."""
+    output_dir = output_dir or new_folder(spark, "forest-importance")
+    return evaluation.report_importances(*_refitted(spark, data_dir, "forest"), output_dir).selectExpr(
+        "task_name", "dim", "feature_group", "int(c) AS max_depth", "importance", "place", "is_top", "group_n_top"
+    )
+
+
 def holdout_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewer of every held-out face trial, as told by a classifier chosen and fitted on the others."""
     represented = representations.trial_representations(spark, data_dir)
@@ -148,6 +170,11 @@ def representation_neighbor_layout(
     return neighbor_layout(_task_vectors(spark, data_dir), "task_name", "trial_id", settings)
 
 
+def task_map_top_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trials of the ten most frequent labels in the t-SNE map of each task's training and held-out trials."""
+    return evaluation.maps_of_top_labels(_task_vectors(spark, data_dir), 10)
+
+
 def train_supervised_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stimulus type of every scene trial, as learned from the other folds' raw signals."""
     output_dir = output_dir or new_folder(spark, "supervised")
@@ -155,6 +182,15 @@ def train_supervised_classifier(spark: SparkSession, data_dir: str, output_dir:
     return evaluation.supervised_cross_validation(prepared, None, TASKS["stimulus_type"], _BOTH_SIGNALS, output_dir)
 
 
+def train_supervised_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: NetworkSettings = NetworkSettings()
+) -> DataFrame:
+    """For each fold, the best convolutional network that learns the stimulus type from the other folds' raw signals."""
+    output_dir = output_dir or new_folder(spark, "supervised-network")
+    prepared = accepted(screened_trials(spark, data_dir))
+    return cross_validate_network(prepared, None, TASKS["stimulus_type"], _BOTH_SIGNALS, output_dir, settings)
+
+
 def supervised_holdout_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewer of every held-out face trial, as learned from the training trials' raw signals."""
     prepared = accepted(screened_trials(spark, data_dir))

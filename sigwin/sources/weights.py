@@ -54,12 +54,17 @@ def load_encoders(weights: DataFrame, architecture: Architecture = Architecture(
     return {signal: Encoder(model, architecture) for signal, model in zip(models, tensors)}
 
 
-def weights_frame(spark: SparkSession, models: dict[str, Tensors]) -> DataFrame:
-    """Tensors by model as a weights table; the inverse of :func:`load_tensors`."""
+def weights_table(models: dict[str, Tensors]) -> pa.Table:
+    """Tensors by model as the rows of a weights table."""
     named = {f"{model}.{name}": values for model, tensors in models.items() for name, values in tensors.items()}
     columns = {
-        "tensor": list(named),
-        "shape": [np.array(values.shape, np.int32) for values in named.values()],
-        "cells": [values.astype(np.float32).ravel() for values in named.values()],
+        "tensor": pa.array(list(named), pa.string()),
+        "shape": pa.array([values.shape for values in named.values()], pa.list_(pa.int32())),
+        "cells": pa.array([values.astype(np.float32).ravel() for values in named.values()], pa.list_(pa.float32())),
     }
-    return spark.createDataFrame(pa.table(columns), TABLE_SCHEMAS["model_weights"])
+    return pa.table(columns)
+
+
+def weights_frame(spark: SparkSession, models: dict[str, Tensors]) -> DataFrame:
+    """Tensors by model as a weights table; the inverse of :func:`load_tensors`."""
+    return spark.createDataFrame(weights_table(models), TABLE_SCHEMAS["model_weights"])

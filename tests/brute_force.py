@@ -122,6 +122,11 @@ def encode(model: dict, signal: np.ndarray, heads: str = "hierarchical", causal:
     return head("head1", np.r_[means[2], means[4]] if heads == "multiscale" else means[4])
 
 
+def logits(model: dict, signal: np.ndarray) -> np.ndarray:
+    means = _blocks(model, "enc", np.array(signal), False, {})[-1].mean(axis=1)
+    return model["out.linear.weight"] @ means + model["out.linear.bias"]
+
+
 def reconstruct(model: dict, signal: np.ndarray, shown: np.ndarray | None = None) -> np.ndarray:
     levels = dict(zip(("dec1", "dec3"), np.split(encode(model, signal), 2)))
     added = {
@@ -210,6 +215,34 @@ def one_versus_rest(features: np.ndarray, labels: np.ndarray, c: float) -> np.nd
     return np.array([svm(features, np.where(labels == own, 1.0, -1.0), costs) for own in classes])
 
 
+def pairwise_coefficients(features: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
+    """The mean of the exact, class-balanced weights of all pairs, for the earlier label; with two, for the later."""
+    features, (classes, class_no, sizes) = standardize(features, features), np.unique(labels, False, True, True)
+    costs, weights = c * len(labels) / (len(classes) * sizes[class_no]), []
+    for earlier, later in zip(*np.triu_indices(len(classes), 1)):
+        own = np.isin(class_no, [earlier, later])
+        weights.append(svm(features[own], np.where(class_no[own] == earlier, 1.0, -1.0), costs[own])[:-1])
+    return np.mean(weights, axis=0) if len(classes) > 2 else -weights[0]
+
+
+def logistic(features: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
+    """For each class, its weights and intercept in the class-balanced multinomial model, by damped Newton steps."""
+    features, (classes, class_no, sizes) = standardize(features, features), np.unique(labels, False, True, True)
+    span, costs = np.linalg.qr(features.T).Q, c * len(labels) / (len(classes) * sizes[class_no])
+    rows, targets = np.column_stack([features @ span, np.ones(len(labels))]), np.eye(len(classes))[class_no]
+    penalty = np.tile(np.r_[np.ones(span.shape[1]), 1e-9], (len(classes), 1))
+    weights, move = np.zeros_like(penalty), np.inf
+    while np.abs(move).max() > 1e-4:
+        logits = rows @ weights.T
+        shares = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+        slope = penalty * weights + (costs[:, None] * (shares - targets)).T @ rows
+        bends = costs[:, None, None] * shares[:, :, None] * (np.eye(len(classes)) - shares[:, None, :])
+        curvature = np.einsum("nab,ni,nj->aibj", bends, rows, rows, optimize=True).reshape(weights.size, -1)
+        move = np.linalg.solve(curvature + np.diag(penalty.ravel()), slope.ravel()).reshape(weights.shape)
+        weights -= move / max(np.abs(rows @ move.T).max() / 3, 1)
+    return np.column_stack([weights[:, :-1] @ span.T, weights[:, -1]])
+
+
 def classify(features: np.ndarray, labels: np.ndarray, unseen: np.ndarray, c: float) -> np.ndarray:
     weights = one_versus_rest(features, labels, c)
     return np.unique(labels)[(standardize(unseen, features) @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1)]

@@ -6,37 +6,18 @@ import pytest
 from sigwin.jobs import evaluation
 from sigwin.learning import class_blocks, cross_validation
 from sigwin.learning.cross_validation import cross_validate, fit_once
-from sigwin.learning.svm import LinearSvm, SparkLinearSvc
+from sigwin.learning.full_svm import FullLinearSvm
+from sigwin.learning.svm import LinearSvm
 from sigwin.operators.screening import accepted
 from sigwin.operators.tasks import TASKS, Task, find_tasks
 from sigwin.operators.trial_cleaning import prepare_trials
 from sigwin.plans import classification, classification_sql, representations
-from sigwin.runtime import materialize, small_table
+from sigwin.runtime import materialize
 from sigwin.sinks.reports import read_report
 from tests import brute_force
 from tests.building import archive, corpus, table, trial, write_tables
 from tests.comparing import assert_same_rows, by_key, rows_of, sql_rows
-
-
-def blobs(sizes, spread, dims=6, seed=0):
-    """Made-up classes of the given sizes, with correlated features of very different scales and a constant one."""
-    random = np.random.default_rng(seed)
-    labels = random.permutation(np.repeat(range(len(sizes)), sizes))
-    features = random.normal(size=(len(sizes), dims))[labels] + random.normal(0, spread, (len(labels), dims))
-    features = features @ random.normal(size=(dims, dims)) * np.logspace(-2, 3, dims) + 50
-    features[:, 0] = 0.1
-    return features, np.array([f"class {label}" for label in labels])
-
-
-def examples(spark, **tasks):
-    rows = [
-        (name, number, label, "train", vector)
-        for name, (features, labels) in tasks.items()
-        for number, (vector, label) in enumerate(zip(features, labels))
-    ]
-    return small_table(
-        spark, rows, "task_name string, example_id bigint, label string, split string, features array<double>"
-    )
+from tests.labelled import blobs, examples, task_data
 
 
 def assert_accuracy_is_that_of_exact_fits(score, features, labels):
@@ -61,11 +42,11 @@ def test_classes_are_predicted_as_by_exact_fits(spark, sizes):
     assert np.mean(expected == [row.predicted for row in rows]) >= 0.97
 
 
-def test_spark_ml_and_a_bounded_sample_both_come_close_to_the_exact_fit(spark):
+def test_all_rows_and_a_bounded_sample_both_come_close_to_the_exact_fit(spark):
     features, labels = blobs([3000, 300, 40], spread=0.7)
     rows = materialize(examples(spark, own=(features, labels)).coalesce(1))
     expected = brute_force.classify(features, labels, features, 1)
-    classifiers = SparkLinearSvc((1.0,), max_iterations=25), LinearSvm((1.0,), max_rows=1000), LinearSvm((1.0,))
+    classifiers = FullLinearSvm((1.0,)), LinearSvm((1.0,), max_rows=1000), LinearSvm((1.0,))
     _, sampled, whole = models = [fit_once(rows, "own", classifier).models["own"] for classifier in classifiers]
     for model in models:
         assert np.mean(np.unique(labels)[model.predict(features, 0)[:, 0]] == expected) > 0.96
@@ -174,12 +155,6 @@ def test_viewers_that_the_register_lacks_are_reported(spark, tmp_path, out):
     ]
 
 
-def task_data(data_dir, vectors, task, split="train"):
-    labelled = sql_rows(f"{classification_sql.TASK_LABELS} ORDER BY trial_id", data_dir)
-    own = [row for row in labelled if (row["task_name"], row["split"]) == (task, split) and row["trial_id"] in vectors]
-    return np.array([vectors[row["trial_id"]]["z"] for row in own]), np.array([row["label"] for row in own])
-
-
 @pytest.mark.parametrize(
     ("query", "represent"),
     [
@@ -217,9 +192,10 @@ def test_reports_of_an_evaluation_agree_with_the_separate_queries_and_exact_fits
     assert {row.n_failed for row in read_report(spark, out, "convergence").collect()} == {0}
     vectors = by_key(representations.trial_representations(spark, data_dir), "trial_id")
     for task in {row["task_name"] for row in top}:
-        weights = brute_force.one_versus_rest(*task_data(data_dir, vectors, task), scores[task]["best_c"])
-        exact = (weights[1] if len(weights) == 2 else weights.mean(axis=0))[:-1]
-        assert len({row["dim"] for row in top if row["task_name"] == task} & set(exact.argsort()[-51:])) >= 48, task
+        exact = brute_force.pairwise_coefficients(*task_data(data_dir, vectors, task), scores[task]["best_c"])
+        found = {row["dim"]: row["coefficient"] for row in top if row["task_name"] == task}
+        assert len(found.keys() & set(exact.argsort()[-51:])) >= 48, task
+        assert list(found.values()) == pytest.approx(exact[list(found)], abs=np.abs(exact).max() / 20), task
     counted = read_report(spark, out, "class_counts").groupBy("task_name").sum("n")
     assert dict(counted.collect()) == {task: score["n_trials"] for task, score in scores.items()}
 
@@ -270,10 +246,9 @@ def test_the_verification_model_is_near_the_minimum(spark, data_dir):
 
 
 @pytest.mark.parametrize("spread", [0.3, 2], ids=["separable", "overlapping"])
-def test_the_minimum_over_all_rows_is_reached_from_samples_of_a_quarter(spark, spread):
+def test_the_minimum_over_all_rows_is_reached_while_they_stay_in_their_partitions(spark, spread):
     features, subjects = blobs([3000, 2000, 1000], spread, dims=12)
-    svm = LinearSvm((0.1,), max_rows=1500)
-    model = evaluation.verify_top_subject(archive(spark, features, subject=subjects), svm).first()
+    model = evaluation.verify_top_subject(archive(spark, features, subject=subjects).repartition(4, "subject")).first()
     assert_near_the_minimum(model, features, subjects)
     assert evaluation.verify_top_subject(archive(spark, features)).count() == 0
 

@@ -62,6 +62,20 @@ def test_evaluation_of_pooled_slices_of_one_corpus(spark, tiny_dir, out):
     assert read_path(spark, f"{out}/layout").count() == scores[0].n_trials
 
 
+def test_several_classifiers_are_compared(spark, tiny_dir, out):
+    options = "--tasks identity_pictures --classifiers logistic forest --c-values 1 --depths 2"
+    run(f"evaluate --input {tiny_dir} --output {out} --corpora pics --rate 250 {options}")
+    scores = read_path(spark, f"{out}/comparison").select("classifier", "status", "best_param")
+    assert sorted(scores.collect()) == [("forest", "scored", 2), ("logistic", "scored", 1)]
+    assert [read_path(spark, f"{out}/{name}/top_features").count() for name in ("forest", "logistic")] == [51, 51]
+
+
+def test_a_supervised_network_of_a_chosen_width(spark, tiny_dir, out):
+    options = "--network --width 3 --batch-size 32 --learning-rate 0.01 --max-epochs 1"
+    run(f"supervised --input {tiny_dir} --output {out} --task identity_pictures --rate 250 {options}")
+    assert read_path(spark, f"{out}/model_weights").where("tensor = 'net4.enc1.skip.weight'").first().shape == [3, 4, 1]
+
+
 def test_supervised_baseline_on_one_signal(spark, tiny_dir, out):
     run(f"supervised --input {tiny_dir} --output {out} --task identity_pictures --rate 250 --signal-types vel")
     assert read_path(spark, f"{out}/folds").count() == 5

@@ -1,12 +1,16 @@
 import numpy as np
 import pytest
 
+from sigwin.jobs import evaluation
+from sigwin.learning import tiles
 from sigwin.learning.layout import LayoutSettings, neighbor_layout
 from sigwin.operators.neighbors import affinities, nearest_neighbors
-from sigwin.plans import classification, representations
-from sigwin.runtime import small_table
+from sigwin.plans import classification, classification_sql, representations
+from sigwin.runtime import materialize, small_table
 from tests import brute_force
-from tests.comparing import by_key
+from tests.comparing import assert_same_rows, by_key, rows_of, sql_rows
+
+POINTS = "map string, id bigint, x double, y double"
 
 
 def vectors(spark, **groups):
@@ -57,12 +61,12 @@ def test_the_graph_of_the_tables_links_the_truly_nearest_trials(spark, data_dir)
         assert links.groupby("trial_id").affinity.agg(perplexity).tolist() == pytest.approx([min(k, 30)] * len(z), 1e-3)
 
 
-def test_a_large_layout_keeps_neighbours_near_where_the_principal_plane_does_not(spark):
+def test_a_layout_of_many_tiles_keeps_neighbours_near_where_the_principal_plane_does_not(spark):
     random = np.random.default_rng(0)
     labels = np.arange(1200) % 20
     points = random.normal(size=(20, 20))[labels] + random.normal(0, 0.45, (1200, 20))
     rows = vectors(spark, large=points, small=points[labels < 2], alone=points[:1])
-    laid_out = neighbor_layout(rows, "name", "number")
+    laid_out = neighbor_layout(rows, "name", "number", LayoutSettings(cell_rows=3))
     maps = {name: own[["x", "y"]].to_numpy() for name, own in laid_out.orderBy("number").toPandas().groupby("name")}
     assert {name: len(places) for name, places in maps.items()} == {"large": 1200, "small": 120, "alone": 1}
 
@@ -79,13 +83,89 @@ def test_no_vectors_give_an_empty_layout(spark):
     assert neighbor_layout(vectors(spark), "name", "number").collect() == []
 
 
-def test_neighbours_in_a_task_layout_are_near_in_the_embedding(spark, data_dir):
+def test_every_tile_sees_each_other_point_once_and_far_ones_in_few_runs(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BRANCHING", 4)
+    places = np.random.default_rng(0).normal(0, 20, (1000, 2))
+    places[::3] = 5
+    points = small_table(spark, [("own", no, *place) for no, place in enumerate(places)], POINTS)
+    tiled = materialize(tiles.with_tiles(points, cell_rows=2, angle=1))
+    own, around = tiled.toPandas().groupby("tile"), tiles.surroundings(tiled, 500).toPandas().groupby("tile")
+    assert set(own.size()) == {8} and set(around.weight.sum()) == {992} and around.size().mean() < 500 / 3
+    errors = []
+    for (_, members), (_, runs) in zip(own, around):
+        place, outside = places[members.id.iloc[0]], np.delete(places, members.id, axis=0)
+        summarised = runs.weight @ (1 / (1 + np.square(runs[["x", "y"]] - place).sum(axis=1)))
+        errors.append(summarised / np.sum(1 / (1 + np.square(outside - place).sum(axis=1))) - 1)
+    assert np.abs(errors).mean() < 0.05
+
+
+def joint_affinities(z):
+    """Those of exact t-SNE, in which every other point is a neighbour."""
+    distances, joint = distances_to_others(z), np.zeros((len(z), len(z)))
+    for row, own in zip(joint, distances):
+        row[own < np.inf] = affinities(own[own < np.inf], 30)
+    return (joint + joint.T) / (2 * len(z))
+
+
+def divergence(joint, places):
+    nearness = 1 / (1 + np.square(distances_to_others(places)))
+    return np.sum(joint[joint > 0] * np.log(joint[joint > 0] * nearness.sum() / nearness[joint > 0]))
+
+
+def exact_layout(joint):
+    """The textbook schedule: a thousand steps from noise, the first 250 with twelvefold attraction."""
+    places = np.random.default_rng(0).normal(0, 1e-4, (len(joint), 2))
+    moves, gains = np.zeros_like(places), np.ones_like(places)
+    for step in range(1000):
+        nearness = 1 / (1 + np.square(places[:, None] - places).sum(axis=2)) - np.eye(len(joint))
+        strengths = ((12 if step < 250 else 1) * joint - nearness / nearness.sum()) * nearness
+        slopes = 4 * (strengths.sum(axis=1, keepdims=True) * places - strengths @ places)
+        gains = np.where(moves * slopes < 0, gains + 0.2, gains * 0.8).clip(0.01)
+        moves = (0.5 if step < 250 else 0.8) * moves - 500 * gains * slopes
+        places += moves
+    return places
+
+
+def test_the_maps_of_the_tables_are_as_good_as_those_of_exact_tsne(spark, data_dir):
     represented = by_key(representations.trial_representations(spark, data_dir), "trial_id")
     labelled = classification.task_labels(spark, data_dir).toPandas()
-    laid_out = classification.representation_neighbor_layout(spark, data_dir, LayoutSettings(iterations=8)).toPandas()
-    for task, points in laid_out.groupby("task_name"):
+    labelled = labelled[labelled.trial_id.isin(represented)]
+    for task, points in classification.representation_neighbor_layout(spark, data_dir).toPandas().groupby("task_name"):
         assert sorted(points.trial_id) == sorted(labelled.trial_id[labelled.task_name == task])
         z = np.array([represented[trial_id]["z"] for trial_id in points.trial_id])
-        distances = distances_to_others(brute_force.standardize(z, z))
-        beside = distances_to_others(points[["x", "y"]].to_numpy()).argmin(axis=1, keepdims=True)
+        z, places = brute_force.standardize(z, z), points[["x", "y"]].to_numpy()
+        joint, distances = joint_affinities(z), distances_to_others(z)
+        assert divergence(joint, places) < divergence(joint, exact_layout(joint)) * 1.05 + 0.02, task
+        beside = distances_to_others(places).argmin(axis=1, keepdims=True)
         assert np.median((distances < np.take_along_axis(distances, beside, 1)).mean(axis=1)) < 0.15, task
+
+
+def test_maps_are_laid_out_whole_and_then_cut_to_their_commonest_labels(spark):
+    labels = {("a", "train"): "bbaaBcccd", ("a", "test"): "dd", ("lone", "train"): "x"}
+    rows = [(*key, label) for key, own in labels.items() for label in own]
+    rows = [(*row, number, [number % 3, number**0.5]) for number, row in enumerate(rows)]
+    labelled = small_table(spark, rows, "task_name string, split string, label string, trial_id long, z array<double>")
+    cut, whole = (evaluation.maps_of_top_labels(labelled.repartition(n), n).toPandas() for n in (2, 5))
+    described = cut[["split", "label", "label_rank", "label_trials", "n_trials"]].value_counts()
+    assert dict(described) == {("train", "c", 1, 3, 9): 3, ("train", "a", 2, 2, 9): 2, ("test", "d", 1, 2, 2): 2}
+    assert len(whole) == 11 and len(cut.merge(whole)) == len(cut)
+
+
+def test_the_cut_maps_of_the_tables_hold_the_trials_that_sql_names(spark, data_dir):
+    represented = representations.trial_representations(spark, data_dir).select("trial_id").toPandas().trial_id.tolist()
+    expected = f"""
+        WITH counted AS (
+            SELECT task_name, split, trial_id, label,
+                count(*) OVER (PARTITION BY task_name, split, label) AS label_trials,
+                count(*) OVER (PARTITION BY task_name, split) AS n_trials
+            FROM ({classification_sql.TASK_LABELS})
+            WHERE trial_id IN {represented} AND task_name NOT IN ('identity_sessions', 'identity_scenes')
+        )
+        SELECT task_name, split, trial_id, label,
+            dense_rank() OVER (PARTITION BY task_name, split ORDER BY label_trials DESC, label) AS label_rank,
+            label_trials, n_trials
+        FROM counted WHERE n_trials > 1 QUALIFY label_rank <= 10
+    """
+    rows = rows_of(classification.task_map_top_labels(spark, data_dir))
+    assert np.isfinite([(row.pop("map_x"), row.pop("map_y")) for row in rows]).all()
+    assert_same_rows(rows, sql_rows(expected, data_dir))
