@@ -15,6 +15,7 @@ arrays, at about four bytes for a probe as long as a shard has many more words t
 """
 
 import math
+import secrets
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,9 +80,9 @@ class _Groups:
 class _Shard:
     """The words of one shard's documents, with the hash and the document id of each."""
 
-    def __init__(self, docs: pa.Table):
+    def __init__(self, docs: pa.Table, hash_key: int):
         self.words = Words(docs["text"].combine_chunks())
-        self.hashes = self.words.hashes()
+        self.hashes = self.words.hashes(hash_key)
         self.ids = np.repeat(docs["doc_id"].fill_null(_LAST_ID).to_numpy(), self.words.counts)
 
     def fingerprints(self, starts: np.ndarray, length: int) -> np.ndarray:
@@ -94,6 +95,7 @@ class _Search:
 
     min_words: int
     buckets: int
+    hash_key: int
 
     @property
     def block_words(self) -> int:
@@ -110,7 +112,7 @@ class _Search:
         return starts, addresses, shard.words.positions()[starts] % self.block_words == 0
 
     def probe(self, group: tuple, docs: pa.Table) -> pa.Table:
-        shard = _Shard(docs)
+        shard = _Shard(docs, self.hash_key)
         starts, addresses, is_block = self._windows(shard)
         equal, ids = _Groups(addresses), shard.ids[starts]
         is_shared = equal.reduce(np.minimum, ids) != equal.reduce(np.maximum, ids)
@@ -118,7 +120,7 @@ class _Search:
         return _messages(group[0], probes >> 32, key=probes.astype(np.int32))
 
     def extend(self, group: tuple, docs: pa.Table, hits: pa.Table) -> pa.Table:
-        shard = _Shard(docs)
+        shard = _Shard(docs, self.hash_key)
         starts, addresses, is_block = self._windows(shard)
         buckets, keys = _received(hits, "key")
         anchors = starts[is_block][np.isin(addresses[is_block], buckets.astype(np.int64) << 32 | keys.view(np.uint32))]
@@ -136,7 +138,7 @@ class _Search:
         return _messages(group[0], routes % self.buckets, key=fingerprints[sent], first_id=first_ids[sent])
 
     def chain(self, docs: pa.Table, matches: pa.Table) -> pa.Table:
-        shard = _Shard(docs)
+        shard = _Shard(docs, self.hash_key)
         words = shard.words
         starts = words.window_starts(self.min_words)
         _, keys, first_ids = _received(matches, "key", "first_id")
@@ -191,15 +193,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes:
 
     A null text has no words. Repeats within a text, or among rows of one id, stay. A null id comes after all others.
     An empty table gives no rows. Extensions count as equal if bucket and 64-bit fingerprint agree, which errs for
-    fewer than one in 10**13 at any corpus size. A task needs about thirty times ``shard_bytes`` of memory, or that
-    much for its longest text.
+    fewer than one in 10**13 at any corpus size. Every run hashes under a new random key, so words that were made up to
+    collide do not. A task needs about thirty times ``shard_bytes`` of memory, or that much for its longest text.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     corpus_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
     shards = max(math.ceil(corpus_bytes / shard_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(min_words, shards)
+    search = _Search(min_words, shards, secrets.randbits(63))
 
     # All three steps read this one shuffle of the texts.
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))

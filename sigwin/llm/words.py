@@ -51,11 +51,11 @@ class Words:
         """For each text, the sum of an integer or flag that is given per word."""
         return np.diff(offsets_of(values)[self.bounds])
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def hashes(self, key: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word. Whoever knows the 63-bit ``key`` can make up words that hash alike."""
         lanes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        seeds = lengths.astype(np.uint64) * np.uint64(_BASE)
+        seeds = lengths.astype(np.uint64) * np.uint64(_BASE ^ key << 1)
         hashes = scramble(seeds ^ (lanes[self.starts] & _LANE_MASKS[np.minimum(lengths, 8)]))
         longer = np.flatnonzero(lengths > 8)
         for offset in range(8, _LONGEST_VECTORISED_WORD, 8):
@@ -64,7 +64,7 @@ class Words:
             hashes[longer] = scramble(hashes[longer] ^ lane)
             longer = longer[left > 8]
         for word in longer:
-            hashes[word] = xxhash.xxh64_intdigest(self.data[self.starts[word] : self.ends[word]])
+            hashes[word] = xxhash.xxh64_intdigest(self.data[self.starts[word] : self.ends[word]], key)
         return hashes
 
     def strings(self, numbers: np.ndarray) -> pa.Array:
