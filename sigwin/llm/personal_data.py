@@ -110,7 +110,7 @@ class PersonalDataModel:
         return float(sigmoid(self.weights[_features(candidate)].sum() + voted))
 
     def _accepted(self, candidates: list[Candidate], threshold: float) -> list[tuple]:
-        """The base spans and the likely others; of two others that overlap, the likelier."""
+        """The base spans and the likely others; of two others that overlap, the likelier, or else the earlier."""
         spans: list[tuple[Candidate, float]] = []
         for candidate in candidates:
             probability = self._probability(candidate)
@@ -179,7 +179,8 @@ def with_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Add the spans of each whole text as ``personal_data``, in code points; a column of that name is replaced.
 
     Base spans are always among them: e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check, and
-    international phone numbers. A null or empty text has none. Only the text counts, so ids and repeated rows need no
-    care, and an empty table gives no rows.
+    international phone numbers. Of other spans that overlap and are equally likely, the earlier stays. A null or empty
+    text has none, and a very long one is searched whole, in linear time. Only the text counts, so ids and repeated rows
+    need no care, and an empty table gives no rows.
     """
     return docs.withColumn("personal_data", model.spans("text"))

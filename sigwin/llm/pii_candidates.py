@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
-from sigwin.llm.pii_lexicon import CUES, GIVEN_NAMES
+from sigwin.llm.pii_lexicon import CUES, GIVEN_NAMES, STREET_OPENERS, STREET_SUFFIXES
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn", "birth_date", "address", "name")
@@ -14,6 +14,11 @@ KINDS = (*BASE_KINDS, "iban", "ssn", "birth_date", "address", "name")
 _CONTEXT_CHARACTERS = 40
 _YEAR = "(?:19|20)[0-9]{2}"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
+_ROMANCE_STREET = rf"(?i:{'|'.join(sorted(STREET_OPENERS))})(?: (?:de[ls]?|du|las?|los))*(?: {_CAPITALISED}){{1,3}}"
+_GERMAN_STREET = rf"[A-ZÄÖÜ][a-zäöüß]{{2,20}}[ -]?(?i:{'|'.join(map(re.escape, STREET_SUFFIXES))})"
+
+# A street with its house number, as French, Spanish and German write it.
+NAMED_STREET = rf"\b(?:[0-9]{{1,4}},? {_ROMANCE_STREET}|(?:{_ROMANCE_STREET}|{_GERMAN_STREET}),? [0-9]{{1,4}}[a-z]?)\b"
 
 
 class Candidate(NamedTuple):
@@ -57,6 +62,7 @@ _SOURCES = {
         ("birth_date", rf"\b(?:[0-3]?[0-9][./][0-3]?[0-9][./]{_YEAR}|{_YEAR}-[01][0-9]-[0-3][0-9])\b", None),
         ("address", rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}\b", None),
     ],
+    r"\pL[.,]? [0-9]|[0-9],? \pL": [("address", NAMED_STREET, None)],
 }
 _PATTERNS = {
     gate: [(kind, re.compile(pattern), is_base) for kind, pattern, is_base in sources]
@@ -69,13 +75,14 @@ GATES = (*_SOURCES, NAME_GATE)
 
 
 def _names(text: str) -> Iterator[tuple[int, int]]:
-    """Runs of capitalised words, from their first given name on, or else without the titles that open them."""
+    """Runs of capitalised words, from after their last title on, or else from their first given name."""
     for run in _NAME_RUN.finditer(text):
         words = run[0].split(" ")
         plain = [word.lower().rstrip(".") for word in words]
         given = (place for place, word in enumerate(plain) if word in GIVEN_NAMES)
-        untitled = (place for place, word in enumerate(plain) if word not in CUES["name"])
-        if (first := next(given, next(untitled, None))) is not None:
+        titled = (place + 1 for place, word in enumerate(plain[:-1]) if word in CUES["name"])
+        first = max(titled, default=next(given, 0))
+        if plain[first] not in CUES["name"]:
             yield run.end() - len(" ".join(words[first:])), run.end()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from sigwin.llm import pii_lexicon as lexicon
-from sigwin.llm.pii_candidates import Candidate, digits_of, has_valid_octets, passes_luhn
+from sigwin.llm.pii_candidates import NAMED_STREET, Candidate, digits_of, has_valid_octets, passes_luhn
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -16,6 +16,7 @@ _LAYOUTS = {
     "card": re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
     "phone": re.compile(r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
     "ssn": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
+    "address": re.compile(NAMED_STREET),
     "name": re.compile(r"\w+ \w\. \w+"),
 }
 
@@ -57,10 +58,13 @@ def filler(candidate: Candidate) -> bool | None:
 
 
 def known_name(candidate: Candidate) -> bool | None:
+    """No list holds all names, so an unlisted one is left to its context. Five words or more are a heading."""
     if candidate.kind != "name":
         return None
     words = words_of(candidate.value)
-    return len(words) <= 4 and (words[0] in lexicon.GIVEN_NAMES or words[-1] in lexicon.SURNAMES)
+    if len(words) > 4:
+        return False
+    return True if words[0] in lexicon.GIVEN_NAMES or words[-1] in lexicon.SURNAMES else None
 
 
 def impersonal_name(candidate: Candidate) -> bool | None:
@@ -75,7 +79,9 @@ def known_prefix(candidate: Candidate) -> bool | None:
 
 def known_ending(candidate: Candidate) -> bool | None:
     endings = {"email": lexicon.MAIL_ENDINGS, "address": lexicon.STREET_TYPES}.get(candidate.kind)
-    return None if endings is None else not endings.isdisjoint(words_of(candidate.value)[-1:])
+    if endings is None or _LAYOUTS["address"].fullmatch(candidate.value):
+        return None
+    return not endings.isdisjoint(words_of(candidate.value)[-1:])
 
 
 def announced(candidate: Candidate) -> bool | None:

@@ -23,6 +23,9 @@ IMPERSONAL_WORDS = _words(
     ltd museum national park prize public school states street united university"""
 )
 STREET_TYPES = _words("ave avenue blvd boulevard court drive lane place rd road square st street terrace way")
+# The kinds of street that open its name in French and Spanish, and those that end it in German.
+STREET_OPENERS = _words("allée avenida avenue boulevard calle camino carrera chemin impasse paseo place plaza quai rue")
+STREET_SUFFIXES = ("allee", "damm", "gasse", "platz", "strasse", "straße", "str.", "ufer", "weg")
 MAIL_ENDINGS = _words("at ca ch com de edu es eu fr gov io mx net org uk")
 
 # How payment card numbers begin, by network, and frequent international dialling codes.
@@ -38,7 +41,7 @@ CUES = {
     "iban": _words("account compte cuenta iban konto"),
     "ssn": _words("security ssn taxpayer"),
     "birth_date": _words("birth birthday born dob geboren geburtsdatum nacida nacido naissance né née"),
-    "address": _words("address adresse dirección live lives resides ship"),
+    "address": _words("address adresse dirección habite live lives resides ship vive wohnt"),
     "name": _words("dear dr frau herr madame miss monsieur mr mrs ms name patient prof señor señora signed sincerely"),
 }
 

@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -74,6 +75,26 @@ def test_the_classifier_judges_where_all_labelers_abstain(spark):
     assert [span[:4] for span in spans] == [("phone", 8, 16, False)]
 
 
+def test_unlisted_names_and_addresses_in_four_languages_are_found_among_the_tables_texts(spark, data_dir):
+    names = ["Priya Raman", "Oliver Bennett", "Torben Quandt", "Maëlle Kerouan", "Ximena Olazábal", "Chidi Okonkwo"]
+    letters = {
+        "Dear {}, we ship to {} today.": ["48 Larkspur Hollow Road", "7 Quince Lane"],
+        "Sehr geehrte Frau {}, Ihr Paket liegt in {} bereit.": ["Birkenstraße 12", "Leipziger Platz 3a"],
+        "Bonjour Monsieur {}, le colis attend au {} demain.": ["12 rue de la Paix", "5, avenue Victor Hugo"],
+        "Estimada Señora {}, el paquete va a {} mañana.": ["Calle de Alcalá 45", "avenida Diagonal, 211"],
+    }
+    planted = {
+        letter.format(name, address): letter.format("[NAME]", "[ADDRESS]")
+        for letter, addresses in letters.items()
+        for name, address in product(names, addresses)
+    }
+    texts = [row["text"] or "" for row in stored_documents(data_dir)]
+    docs = documents(spark, enumerate([*planted, *texts]))
+    redacted = dict(docs.select("text", fit_personal_data_model(docs).redacted("text")).collect())
+    assert {text: redacted[text] for text in planted} == planted
+    assert all(redacted[text] == text for text in texts if not base_spans(text))
+
+
 def test_odd_rows_and_endless_words_are_scanned(spark):
     rows = [(1, "@ " + "a" * 300_000), (2, "7" * 300_000 + ".1.1.1"), *odd_rows("a@example.com")]
     assert list(map(len, in_order(detected(spark, rows), "personal_data"))) == [0, 0, 0, 0, 0, 1, 1, 1, 1]
