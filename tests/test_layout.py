@@ -4,6 +4,7 @@ import pytest
 from sigwin.jobs import evaluation
 from sigwin.learning import tiles
 from sigwin.learning.layout import LayoutSettings, neighbor_layout
+from sigwin.operators import neighbors
 from sigwin.operators.neighbors import affinities, nearest_neighbors
 from sigwin.plans import classification, classification_sql, representations
 from sigwin.runtime import materialize, small_table
@@ -42,6 +43,25 @@ def test_neighbours_are_exact_across_cells_tiles_and_a_mass_of_copies(spark):
         assert [link.distance for link in nearest] == pytest.approx([own[link.neighbor_id] for link in nearest])
 
 
+def test_scouts_keep_the_recall_while_the_compared_pairs_grow_far_slower_than_all_pairs(spark, monkeypatch):
+    search, compared = neighbors._search, []
+
+    def counting(tiles, k):
+        compared[-1] += tiles.selectExpr("sum(size(ids) * size(resident_ids))").first()[0]
+        return search(tiles, k)
+
+    monkeypatch.setattr(neighbors, "_search", counting)
+    for size in (2000, 8000):
+        random = np.random.default_rng(0)
+        points = random.normal(size=(size, 5)) @ random.normal(size=(5, 256)) + random.normal(size=(size, 256))
+        compared.append(0)
+        found = nearest_neighbors(vectors(spark, own=points), "name", "number", 91, recall=0.98)
+        found = np.stack(found.orderBy("number").select("nearest.neighbor_id").toArrow()[0].to_numpy())
+        truth = np.argsort(np.vecdot(points, points) - 2 * points[::7] @ points.T)[:, 1:92]
+        assert np.mean([np.isin(*pair) for pair in zip(found[::7], truth, strict=True)]) > 0.96
+    assert compared[1] < 8 * compared[0] and compared[1] < 8000**2 / 3
+
+
 def test_affinities_reach_the_perplexity_where_they_can():
     distances = np.random.default_rng(0).exponential(1e3, 91)
     assert perplexity(affinities(distances, 30)) == pytest.approx(30, rel=1e-3)
@@ -103,7 +123,7 @@ def joint_affinities(z):
     """Those of exact t-SNE, in which every other point is a neighbour."""
     distances, joint = distances_to_others(z), np.zeros((len(z), len(z)))
     for row, own in zip(joint, distances):
-        row[own < np.inf] = affinities(own[own < np.inf], 30)
+        row[own < np.inf] = affinities(own[own < np.inf], min(30, (len(z) - 1) / 3))
     return (joint + joint.T) / (2 * len(z))
 
 
