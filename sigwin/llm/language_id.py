@@ -207,7 +207,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     ``lang_pred`` is the language whose spans hold the most letters, the first by name of equals. ``score`` is that
     share of the letters times the posterior of the language on them. A text that is null or has no letter, and any
     text under a model that has learned nothing, is ``und`` with score 0 and no spans. Only the whole text counts, so
-    ids and repeated rows need no care, and an empty table gives no rows.
+    ids and repeated rows need no care, and an empty table gives no rows. A very long text is labelled whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(**vars(model), script_table=_script_table()))
     slice_bytes = _SCORED_BYTES // max(len(model.languages), 6)

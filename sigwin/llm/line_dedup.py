@@ -186,7 +186,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     starts earlier: in a smaller ``doc_id`` (null last), or in the same text. So a line's first occurrence always stays.
     Rows equal in id and text are one document and fare alike. A text that loses nothing, such as a null, empty or
     single-line one, is unchanged; one that loses every line becomes empty. Other columns pass through, unless they
-    bear the added names. An empty table gives no rows.
+    bear the added names. A very long text is cut whole, in linear time. An empty table gives no rows.
     """
     removed = F.col("removed_chunks")
     runs = let(F.array_sort(F.collect_set(F.struct(*_SPAN))), _maximal_runs).alias("removed_chunks")

@@ -173,5 +173,8 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 5
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add each row's ``score``, replacing a column of that name. It depends on nothing but the whole text."""
+    """Add each row's ``score``, replacing a column of that name. It depends on nothing but the whole text.
+
+    A null or empty text scores 0, a very long one is read whole, and an empty table gives no rows.
+    """
     return docs.withColumn("score", model.score("text"))

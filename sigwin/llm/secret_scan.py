@@ -141,7 +141,7 @@ def with_secrets(
     Each has ``start``, ``end``, ``kind``, ``base``, its ``verdict``, ``n_repositories``, ``n_owners`` and
     ``secret_hash``. ``repository`` and ``owner`` name columns of ``docs``, in which null is one value like any other.
     A null or empty text has no secrets. Repeated rows get the same ones and add no holder, and rows without an id are
-    scanned too. An empty table gives no rows.
+    scanned too. A very long text is scanned whole. An empty table gives no rows.
     """
     candidates = materialize(find_candidates(docs, repository, owner, rules, judgement))
     judged = candidates.join(join_side(ownership(candidates), 112), "secret_hash").withColumns(

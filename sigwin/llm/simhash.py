@@ -148,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Null and empty texts have fingerprint 0 and are linked like any other. Repeated rows come back as often. Rows
     without an id link too, and a group of only such rows has a null ``component_id``. Other columns are ignored, and
-    an empty table gives no rows.
+    an empty table gives no rows. A very long text is fingerprinted whole.
     """
     return _memberships(docs, shingle_words, max_distance).select(
         doc_id_of(F.col("document")).alias("doc_id"), "fingerprint", doc_id_of(F.col("first")).alias("component_id")
