@@ -2,6 +2,7 @@
 
 Every stage is written as Parquet to the shared folder and read back, so a lost executor costs a part of one stage at
 most. A stage uses the columns of ``documents`` and drops any others, and gives no rows for an empty table.
+Every stage takes very long texts whole.
 """
 
 import argparse
