@@ -243,6 +243,35 @@ def logistic(features: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
     return np.column_stack([weights[:, :-1] @ span.T, weights[:, -1]])
 
 
+def _tree_votes(features, weights, unseen, depth: int, gains: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """``weights`` has a column per class. Every threshold of the drawn dimensions is tried."""
+    total = weights.sum(axis=0)
+    votes = np.tile(total / total.sum(), (len(unseen), 1))
+    if not depth or np.count_nonzero(total) == 1:
+        return votes
+    dims = random.permutation(len(gains))[: int(len(gains) ** 0.5)]
+    values, left = np.sort(features[:, dims], axis=0), weights[features[:, dims].argsort(axis=0)].cumsum(axis=0)[:-1]
+    purities = [np.vecdot(side, side) / side.sum(axis=-1) for side in (left, total - left, total)]
+    decreases = (purities[0] + purities[1] - purities[2]) * (np.diff(values, axis=0) > 0)
+    place, column = np.unravel_index(decreases.argmax(), decreases.shape)
+    if decreases.max() > 1e-12:
+        gains[dims[column]] += decreases.max()
+        for goes in (np.less_equal, np.greater):
+            own, new = (goes(rows[:, dims[column]], values[place:, column][:2].mean()) for rows in (features, unseen))
+            votes[new] = _tree_votes(features[own], weights[own], unseen[new], depth - 1, gains, random)
+    return votes
+
+
+def forest(features: np.ndarray, labels: np.ndarray, unseen: np.ndarray, depth: int, n_trees: int = 100) -> tuple:
+    """The predictions and the importances of class-balanced Gini trees on bootstrap samples."""
+    random, (classes, class_no, sizes) = np.random.default_rng(0), np.unique(labels, False, True, True)
+    weights, votes, gains = (np.eye(len(classes)) / sizes)[class_no], 0, np.zeros((n_trees, features.shape[1]))
+    for own, drawn in zip(gains, random.integers(len(labels), size=(n_trees, len(labels)))):
+        votes += _tree_votes(features[drawn], weights[drawn], unseen, depth, own, random)
+    gains = gains[gains.any(axis=1)]
+    return classes[votes.argmax(axis=1)], (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
 def classify(features: np.ndarray, labels: np.ndarray, unseen: np.ndarray, c: float) -> np.ndarray:
     weights = one_versus_rest(features, labels, c)
     return np.unique(labels)[(standardize(unseen, features) @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1)]
