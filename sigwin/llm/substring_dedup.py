@@ -7,7 +7,9 @@ So only those blocks are indexed:
    document that equals it.
 2. **Extend.** Each hit is extended to the minimum length, in every split of the missing words between left and right.
    Equal extensions meet by their fingerprint, which names their earliest document without pairing up copies.
-3. **Chain.** Extensions that an earlier document holds too, and that overlap or touch, form one maximal repeat.
+3. **Compare.** Whatever is about to go is quoted to that document and compared with it word by word. Equal quotes are
+   compared once. An extension that only shares its fingerprint gets its earliest document from its words instead.
+4. **Chain.** Extensions that an earlier document holds too, and that overlap or touch, form one maximal repeat.
 
 Documents are dealt into shards, and keys into as many buckets; the number follows the measured size of the corpus.
 A shard sends each key once, however often it holds it, so no passage can overload a bucket. Keys travel packed in
@@ -20,19 +22,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwin.llm.batches import offsets_of, whole_text
+from sigwin.llm.batches import offsets_of, ranges, slices, whole_text
 from sigwin.llm.words import RollingHash, Words, covered, scramble
 
 # The two lowest bits of a probe: the window is an indexed block; it stands in several documents of its shard.
 _BLOCK, _SHARED = 1, 2
-_ROUTING_BASE = 0xD1342543DE82EF95
 _LAST_ID = np.iinfo(np.int64).max
+# One fingerprint in this many starts a new quote, so near copies of a long text share most of theirs.
+_QUOTE_WINDOWS = 128
+_COMPARED_BYTES = 4 << 20
 
 _PROBES = "receiver int, sender int, key array<int>"
 _EXTENSIONS = "receiver int, sender int, key array<long>, first_id array<long>"
+_QUOTES = "source_id long, text string, first_id long"
+_CORRECTIONS = "receiver int, key long, words string, first_id long"
+_CORRECTION_FIELDS = pa.schema({"receiver": "int32", "key": "int64", "words": "string", "first_id": "int64"})
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "repeats array<struct<start: long, end: long, source_id: long>>"
@@ -88,6 +96,15 @@ class _Shard:
     def fingerprints(self, starts: np.ndarray, length: int) -> np.ndarray:
         return scramble(RollingHash(self.hashes).windows(length)[starts]).view(np.int64)
 
+    def all_words(self) -> pa.Array:
+        return self.words.strings(np.arange(len(self.ids)))
+
+    def passages(self, starts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+        """So many words from each start, joined by one space."""
+        lengths = np.broadcast_to(lengths, len(starts))
+        listed = pa.LargeListArray.from_arrays(offsets_of(lengths), self.words.strings(ranges(starts, lengths)))
+        return pc.binary_join(listed, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -96,6 +113,7 @@ class _Search:
     min_words: int
     buckets: int
     hash_key: int
+    key_bits: int
 
     @property
     def block_words(self) -> int:
@@ -111,6 +129,19 @@ class _Search:
         addresses = (hashes >> 32) % self.buckets << 32 | hashes & 0xFFFFFFFC
         return starts, addresses, shard.words.positions()[starts] % self.block_words == 0
 
+    def _extensions(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the fingerprint of every window of the minimum length."""
+        starts = shard.words.window_starts(self.min_words)
+        return starts, shard.fingerprints(starts, self.min_words) >> 64 - self.key_bits
+
+    def _sources(self, shard: _Shard, matches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same, and the earliest document with that fingerprint; the last of all ids if it had no hit."""
+        starts, keys = self._extensions(shard)
+        _, matched, first_ids = _received(matches, "key", "first_id")
+        equal = _Groups(np.concatenate([keys, matched]))
+        known = np.concatenate([np.full(len(starts), _LAST_ID), first_ids])
+        return starts, keys, equal.spread(equal.reduce(np.minimum, known))[: len(starts)]
+
     def probe(self, group: tuple, docs: pa.Table) -> pa.Table:
         shard = _Shard(docs, self.hash_key)
         starts, addresses, is_block = self._windows(shard)
@@ -127,24 +158,73 @@ class _Search:
 
         slack = self.min_words - self.block_words
         reaches_anchor = covered(anchors, slack + 1, len(shard.ids) + slack)[slack:]
-        starts = shard.words.window_starts(self.min_words)
-        starts = starts[reaches_anchor[starts]]
-        fingerprints = shard.fingerprints(starts, self.min_words)
-        equal = _Groups(fingerprints)
+        starts, keys = self._extensions(shard)
+        starts, keys = starts[is_extended := reaches_anchor[starts]], keys[is_extended]
+        equal = _Groups(keys)
         first_ids = equal.spread(equal.reduce(np.minimum, shard.ids[starts]))
         # In the order of the text, ids come in runs that the shuffle compresses.
         sent = np.sort(equal.reduce(np.minimum, np.arange(len(starts))))
-        routes = scramble(RollingHash(shard.hashes, _ROUTING_BASE).windows(self.min_words)[starts[sent]])
-        return _messages(group[0], routes % self.buckets, key=fingerprints[sent], first_id=first_ids[sent])
+        return _messages(group[0], keys[sent] % self.buckets, key=keys[sent], first_id=first_ids[sent])
+
+    def quote(self, docs: pa.Table, matches: pa.Table) -> pa.Table:
+        """The words of each run of extensions that seem to stand in one earlier document."""
+        shard = _Shard(docs, self.hash_key)
+        starts, keys, sources = self._sources(shard, matches)
+        is_repeat = sources < shard.ids[starts]
+        starts, keys, sources = starts[is_repeat], keys[is_repeat], sources[is_repeat]
+        goes_on = (np.diff(starts, prepend=-2) == 1) & (shard.words.positions()[starts] > 0)
+        opening = np.flatnonzero(~goes_on | (sources != np.roll(sources, 1)) | (keys % _QUOTE_WINDOWS == 0))
+        passages = shard.passages(starts[opening], np.diff(opening, append=len(starts)) + self.min_words - 1)
+        return pa.table({"source_id": sources[opening], "text": passages, "first_id": shard.ids[starts[opening]]})
+
+    def compare(self, docs: pa.Table, quotes: pa.Table) -> pa.Table:
+        """The quoted extensions whose words their ``doc_id`` does not have, each with its true earliest document.
+
+        All holders of such words quote them to the same document, so the earliest of them is known here.
+        """
+        shard = _Shard(docs.filter(pc.is_in(docs["doc_id"], quotes["doc_id"])), self.hash_key)
+        own_starts, own_keys = self._extensions(shard)
+        order = np.argsort(tags := own_keys ^ shard.ids[own_starts])
+        own_starts, tags = own_starts[order], tags[order]
+        vocabulary = pc.dictionary_encode(shard.all_words())
+        own_words, refuted = vocabulary.indices.to_numpy(), {}
+
+        for rows in slices(quotes["text"], _COMPARED_BYTES):
+            quoted = _Shard(quotes[rows], self.hash_key)
+            starts, keys = self._extensions(quoted)
+            words = pc.index_in(quoted.all_words(), vocabulary.dictionary).fill_null(-1).to_numpy()
+            # Each extension tries the places with its fingerprint in turn. Nearly always the first one agrees.
+            wanted, is_found = keys ^ quoted.ids[starts], np.zeros(len(starts), bool)
+            trying, places = np.arange(len(starts)), np.searchsorted(tags, wanted)
+            while len(trying):
+                is_left = (places < len(tags)) & (tags.take(places, mode="clip") == wanted[trying])
+                trying, places = trying[is_left], places[is_left]
+                here, there = starts[trying], own_starts[places]
+                agrees = quoted.ids[here] == shard.ids[there]
+                for offset in range(self.min_words):
+                    agrees &= words[here + offset] == own_words[there + offset]
+                is_found[trying[agrees]] = True
+                trying, places = trying[~agrees], places[~agrees] + 1
+
+            starts, keys = starts[~is_found], keys[~is_found]
+            holders = quotes["first_id"][rows].to_numpy()[quoted.words.text_numbers()[starts]].tolist()
+            for key, text, holder in zip(keys.tolist(), quoted.passages(starts, self.min_words).to_pylist(), holders):
+                refuted[key, text] = min(holder, refuted.get((key, text), holder))
+        corrections = [
+            {"receiver": key % self.buckets, "key": key, "words": text, "first_id": first_id}
+            for (key, text), first_id in refuted.items()
+        ]
+        return pa.Table.from_pylist(corrections, _CORRECTION_FIELDS)
 
     def chain(self, docs: pa.Table, matches: pa.Table) -> pa.Table:
         shard = _Shard(docs, self.hash_key)
         words = shard.words
-        starts = words.window_starts(self.min_words)
-        _, keys, first_ids = _received(matches, "key", "first_id")
-        equal = _Groups(np.concatenate([shard.fingerprints(starts, self.min_words), keys]))
-        known = np.concatenate([np.full(len(starts), _LAST_ID), first_ids])
-        sources = equal.spread(equal.reduce(np.minimum, known))[: len(starts)]
+        starts, keys, sources = self._sources(shard, matches)
+        if len(matches) and (corrections := matches["corrections"][0].as_py()):
+            first_ids = {correction["words"]: correction["first_id"] for correction in corrections}
+            doubtful = np.flatnonzero(np.isin(keys, [correction["key"] for correction in corrections]))
+            passages = shard.passages(starts[doubtful], self.min_words).to_pylist()
+            sources[doubtful] = list(map(first_ids.get, passages, sources[doubtful]))
         is_repeat = sources < shard.ids[starts]
         starts, sources = starts[is_repeat], sources[is_repeat]
 
@@ -184,7 +264,17 @@ def _earliest_documents(group: tuple, extensions: pa.Table) -> pa.Table:
     return _messages(group[0], senders, key=keys, first_id=equal.spread(equal.reduce(np.minimum, first_ids)))
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes: int = 6 << 20) -> DataFrame:
+def _pass_on(extensions: pa.Table, corrections: pa.Table) -> pa.Table:
+    """Address each correction to the shards that hold its fingerprint."""
+    if not len(corrections):
+        return corrections
+    holders = pa.table(_received(extensions, "key"), names=["receiver", "key"])
+    return holders.join(corrections.drop_columns("receiver"), "key", join_type="inner", use_threads=False)
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 13, shard_bytes: int = 6 << 20, key_bits: int = 64
+) -> DataFrame:
     """Remove each word that lies in ``min_words`` consecutive words which a smaller ``doc_id`` also has.
 
     Words are separated by ASCII white space and compared unchanged, always as they stand in the input. Each row gives
@@ -192,20 +282,21 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes:
     maximal removed word ranges, each with the earliest document that shares a part of it. Other columns are ignored.
 
     A null text has no words. Repeats within a text, or among rows of one id, stay. A null id comes after all others.
-    An empty table gives no rows. Extensions count as equal if bucket and 64-bit fingerprint agree, which errs for
-    fewer than one in 10**13 at any corpus size. Every run hashes under a new random key, so words that were made up to
-    collide do not. A task needs about thirty times ``shard_bytes`` of memory, or that much for its longest text.
+    An empty table gives no rows. The result is exact: words are compared before they go, so fingerprints of fewer
+    ``key_bits`` only make more work. Every run hashes under a new random key, so no text can be made up to cause that
+    work. A task needs about thirty times ``shard_bytes`` of memory, or that much for the texts of one id; a very long
+    text is taken whole.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1.")
+    if min_words < 1 or not 1 <= key_bits <= 64:
+        raise ValueError("min_words must be at least 1, and key_bits from 1 to 64.")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     corpus_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
     shards = max(math.ceil(corpus_bytes / shard_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(min_words, shards, secrets.randbits(63))
+    search = _Search(min_words, shards, secrets.randbits(63), key_bits)
 
-    # All three steps read this one shuffle of the texts.
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-    sharded = sharded.repartition("shard")
+    # All steps read this one shuffle of the texts. An id tells its shard; texts without one are never a source.
+    home = F.pmod(F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))), F.lit(shards)).cast("int")
+    sharded = texts.withColumn("shard", home).repartition("shard")
 
     def beside_texts(replies: DataFrame):
         return sharded.toDF(*sharded.columns).groupBy("shard").cogroup(replies.groupBy("receiver"))
@@ -213,5 +304,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes:
     probes = sharded.groupBy("shard").applyInArrow(lambda key, shard: search.probe(key, shard), _PROBES)
     hits = probes.groupBy("receiver").applyInArrow(_hit_blocks, _PROBES)
     extensions = beside_texts(hits).applyInArrow(lambda key, shard, sent: search.extend(key, shard, sent), _EXTENSIONS)
-    matches = extensions.groupBy("receiver").applyInArrow(_earliest_documents, _EXTENSIONS)
-    return beside_texts(matches).applyInArrow(lambda shard, sent: search.chain(shard, sent), _RESULT)
+    matches = extensions.groupBy("receiver").applyInArrow(_earliest_documents, _EXTENSIONS).repartition("receiver")
+
+    quotes = beside_texts(matches).applyInArrow(lambda shard, sent: search.quote(shard, sent), _QUOTES)
+    distinct = quotes.groupBy(F.col("source_id").alias("doc_id"), "text").agg(F.min("first_id").alias("first_id"))
+    compared = beside_texts(distinct.withColumn("receiver", home))
+    refuted = compared.applyInArrow(lambda shard, sent: search.compare(shard, sent), _CORRECTIONS)
+    in_buckets = extensions.toDF(*extensions.columns).groupBy("receiver").cogroup(refuted.groupBy("receiver"))
+    listed = F.collect_list(F.struct("key", "words", "first_id")).alias("corrections")
+    corrections = in_buckets.applyInArrow(_pass_on, _CORRECTIONS).groupBy("receiver").agg(listed)
+    settled = matches.join(corrections.hint("merge"), "receiver", "left")
+    return beside_texts(settled).applyInArrow(lambda shard, sent: search.chain(shard, sent), _RESULT)
