@@ -1,21 +1,25 @@
 """Exact search for the highest inner products, by distributed selection on histograms of the scores.
 
-Queries are broadcast in blocks of bounded size, and every candidate is scored where it lies. Scores are never stored
-or shuffled. Each pass counts them into bins, Spark sums the bins, and the bin that holds a query's k-th score becomes
-the range of the next pass. Once a bin is a single value, a last pass keeps what reaches it.
+Queries are dealt into blocks and candidates into shards, and every block meets every shard in a task of bounded size.
+Scores are never stored or shuffled. Each pass counts them into bins, Spark sums the bins, and the bin that holds a
+query's k-th score becomes its range in the next pass. Once a bin is a single value, a last pass keeps what reaches it.
+
+The ranges are columns of the table of queries. So one pass refines them all, and no vector reaches the driver.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from types import SimpleNamespace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sigwin.llm.vectors import as_longs, padded, usable_vectors
-from sigwin.runtime import materialize, new_folder, small_table
+from sigwin.operators.ordering import top_per_group
+from sigwin.runtime import as_table, small_table
 
 _SCORES_AT_ONCE = 1 << 20
 _RESULT = "query_id long, rank int, vec_id long, score long"
@@ -34,74 +38,59 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray, bound: float) -
     return queries.astype(object) @ candidates.T.astype(object)
 
 
-def _scored(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Query number, candidate id and score of all pairs that reach the lower end of the query's range, in portions."""
-    step = max(_SCORES_AT_ONCE // max(block.vectors.shape), 1)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            part = batch.slice(start, step)
-            ids, vectors = part["vec_id"].to_numpy(), padded(part["vector"], block.vectors.shape[1])
-            scores = _inner_products(block.vectors, vectors, block.longest * _longest(vectors))
-            scores[own_rows := block.ids[:, None] == ids] = 0
-            scores = as_longs(scores)
-            numbers, places = np.nonzero(reaching := (scores >= block.low[:, None]) & ~own_rows)
-            yield numbers, ids[places], scores[reaching]
-
-
-def _histograms(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-    """A task's counts by query and bin. Bins below its own k-th score are left out: the global one is not there."""
-    counts = np.zeros((len(block.ids), block.bins + 1), np.int64)
-    for numbers, _, scores in _scored(block, batches):
-        bins = np.minimum((scores - block.low[numbers]).view(np.uint64) >> block.shift, block.bins).view(np.int64)
-        np.add.at(counts.ravel(), numbers * (block.bins + 1) + bins, 1)
+def _scored(block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Query number, candidate id and score of all pairs that reach the low end of the query's range, in portions."""
+    if not len(block):
+        return
+    queries = padded(block["vector"].combine_chunks(), max(pc.max(pc.list_value_length(block["vector"])).as_py(), 1))
+    query_ids, low, longest = block["vec_id"].to_numpy(), block["low"].to_numpy(), _longest(queries)
+    for part in shard.to_batches(max(_SCORES_AT_ONCE // max(queries.shape), 1)) if len(shard) else ():
+        ids, vectors = part["vec_id"].to_numpy(), padded(part["vector"], queries.shape[1])
+        scores = _inner_products(queries, vectors, longest * _longest(vectors))
+        scores[own_rows := query_ids[:, None] == ids] = 0
+        scores = as_longs(scores)
+        numbers, places = np.nonzero(reaching := (scores >= low[:, None]) & ~own_rows)
+        yield numbers, ids[places], scores[reaching]
+
+
+def _histograms(block: pa.Table, shard: pa.Table, shift: int, n_bins: int) -> pa.Table:
+    """A shard's counts by query and bin. Bins below its own k-th score are left out: the global one is not there."""
+    ids, low, missing = (block[name].to_numpy() for name in ("vec_id", "low", "missing"))
+    counts = np.zeros((len(block), n_bins + 1), np.int64)
+    for numbers, _, scores in _scored(block, shard):
+        bins = np.minimum((scores - low[numbers]).view(np.uint64) >> shift, n_bins).view(np.int64)
+        np.add.at(counts.ravel(), numbers * (n_bins + 1) + bins, 1)
     counts = counts[:, :-1]
     above = counts.sum(axis=1, keepdims=True) - np.cumsum(counts, axis=1)
-    numbers, bins = np.nonzero((counts > 0) & (above < block.missing[:, None]))
-    return pa.record_batch({"number": numbers, "bin": bins, "n": counts[numbers, bins]})
+    numbers, bins = np.nonzero((counts > 0) & (above < missing[:, None]))
+    return pa.table({"vec_id": ids[numbers], "missing": missing[numbers], "bin": bins, "n": counts[numbers, bins]})
 
 
-def _survivors(block: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-    """A task's pairs above the k-th score, and of those that tie with it, only the smallest ids that could count."""
+def _survivors(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """A shard's pairs above the k-th score, and of those that tie with it, only the smallest ids that could count."""
     kept = [np.empty(0, np.int64)] * 3
-    for portion in _scored(block, batches):
+    for portion in _scored(block, shard):
         numbers, ids, scores = map(np.concatenate, zip(kept, portion))
-        order = np.lexsort((ids, -scores, numbers))
-        order = order[np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order]) < block.k]
+        order = np.lexsort((ids, ~scores, numbers))
+        order = order[np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order]) < k]
         kept = [numbers[order], ids[order], scores[order]]
-    return pa.record_batch({"query_id": block.ids[kept[0]], "vec_id": kept[1], "score": kept[2]})
+    return pa.table({"query_id": block["vec_id"].to_numpy()[kept[0]], "vec_id": kept[1], "score": kept[2]})
 
 
-def _search_block(queries: pa.Table, candidates: DataFrame, longest: float, k: int, bin_bits: int, path: str) -> None:
-    vectors = queries["vector"].combine_chunks()
-    block = SimpleNamespace(ids=queries["vec_id"].to_numpy(), k=k)
-    block.vectors = padded(vectors, max(int(vectors.value_lengths().to_numpy().max()), 1))
-    block.longest = _longest(block.vectors)
-    range_bits = min((int(block.longest * longest * 1.001) + 1).bit_length() + 1, 64)
-    block.low, block.missing = np.full(len(queries), -(1 << range_bits - 1)), np.full(len(queries), k)
-    sent = []
+def _narrowed(queries: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
+    """Move each query's ``low`` to the bin of its k-th score, and take the scores above that bin off ``missing``."""
+    summed = histograms.groupBy("vec_id", "missing", "bin").agg(F.sum("n").alias("n"))
+    above = F.sum("n").over(Window.partitionBy("vec_id").orderBy(F.desc("bin"))) - F.col("n")
+    reached = summed.withColumn("above", above).where("above < missing")
+    kth = reached.groupBy("vec_id").agg(F.min("bin").alias("bin"), F.max("above").alias("above"))
+    moved = {"low": F.shiftleft(F.shiftright("low", shift) + F.col("bin"), shift), "missing": F.expr("missing - above")}
+    return queries.join(kth.hint("merge"), "vec_id").withColumns(moved).drop("bin", "above")
 
-    def scan(step: Callable, schema: str) -> DataFrame:
-        sent.append(shared := candidates.sparkSession.sparkContext.broadcast(block))
-        return candidates.mapInArrow(lambda batches: iter([step(shared.value, batches)]), schema)
 
-    higher_bins = Window.partitionBy("number").orderBy(F.desc("bin"))
-    while range_bits:
-        block.shift = max(range_bits - bin_bits, 0)
-        block.bins, range_bits = 1 << range_bits - block.shift, block.shift
-        summed = scan(_histograms, "number long, bin long, n long").groupBy("number", "bin").agg(F.sum("n").alias("n"))
-        top = summed.select("number", "bin", (F.sum("n").over(higher_bins) - F.col("n")).alias("above"))
-        numbers, bins, above = (column.to_numpy() for column in top.where(F.col("above") < k).toArrow().columns)
-        reached = above < block.missing[numbers]
-        kth_bin, passed = np.full(len(queries), block.bins - 1), np.zeros(len(queries), np.int64)
-        np.minimum.at(kth_bin, numbers[reached], bins[reached])
-        np.maximum.at(passed, numbers[reached], above[reached])
-        block.low, block.missing = block.low + (kth_bin << block.shift), block.missing - passed
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = scan(_survivors, "query_id long, vec_id long, score long").withColumn("rank", rank)
-    ranked.where(F.col("rank") <= k).write.parquet(path)
-    for shared in sent:
-        shared.destroy()
+def _extent(vectors: DataFrame) -> tuple[int, int, float]:
+    """The number of vectors, the most components and the greatest length."""
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    return vectors.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squared_norm))).first()
 
 
 def top_k_inner_products(
@@ -114,21 +103,41 @@ def top_k_inner_products(
     candidate counts each time; a repeated query id is searched once, with its smallest vector. Shorter vectors are
     filled with zeros. Scores are exact, and one beyond a long is an error. If either input is empty, so is the result.
 
-    A pass refines ``bin_bits`` bits of the k-th scores. A block's vectors and histograms take about ``block_bytes``.
+    A pass refines ``bin_bits`` bits of the k-th scores. A block's vectors and histograms take about ``block_bytes``,
+    and so does a shard of candidates, however often a row is repeated.
     """
     if k < 1 or bin_bits < 1:
         raise ValueError("k and bin_bits must be positive.")
     spark = candidates.sparkSession
-    candidates = materialize(usable_vectors(candidates))
-    queries = materialize(usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    longest = candidates.agg(F.sqrt(F.max(squared_norm))).first()[0]
-    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if longest is None or not n_queries:
+    drawn = usable_vectors(candidates).withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    once = usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    candidates = as_table(drawn, "candidates")
+    queries = as_table(once.withColumn("draw", F.xxhash64("vec_id")), "queries")
+    n_candidates, width, longest = _extent(candidates)
+    n_queries, query_width, longest_query = _extent(queries)
+    if not n_candidates or not n_queries:
         return small_table(spark, [], _RESULT)
 
-    blocks, folder = math.ceil(8 * n_queries * (width + (1 << bin_bits)) / block_bytes), new_folder(spark, "top-k")
-    for number in range(blocks):
-        if len(held := queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()):
-            _search_block(held, candidates, longest, k, bin_bits, f"{folder}/block={number}")
-    return spark.read.schema(_RESULT).parquet(folder).drop("block")
+    blocks = math.ceil(8 * n_queries * (query_width + (1 << bin_bits)) / block_bytes)
+    shards = max(8 * n_candidates * (width + 2) / block_bytes, 2 * spark.sparkContext.defaultParallelism / blocks)
+    parts = {"block": blocks, "shard": math.ceil(shards)}
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        numbers = f"pmod(draw, {parts[own]}) AS {own}", f"explode(sequence(0L, {parts[other] - 1}L)) AS {other}"
+        return side.selectExpr("*", *numbers).drop("draw").groupBy("block", "shard")
+
+    def scan(ranged: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        cells = dealt(ranged, "block", "shard").cogroup(dealt(candidates, "shard", "block"))
+        return cells.applyInArrow(lambda block, shard: step(block, shard), schema)
+
+    range_bits = min((int(longest_query * longest * 1.001) + 1).bit_length() + 1, 64)
+    queries = queries.selectExpr("*", f"{-(1 << range_bits - 1)}L AS low", f"{k}L AS missing")
+    while range_bits:
+        shift = max(range_bits - bin_bits, 0)
+        count = partial(_histograms, shift=shift, n_bins=1 << range_bits - shift)
+        histograms = scan(queries, count, "vec_id long, missing long, bin long, n long")
+        queries, range_bits = as_table(_narrowed(queries, histograms, shift), "queries"), shift
+
+    survivors = scan(queries, partial(_survivors, k=k), "query_id long, vec_id long, score long")
+    ranked = top_per_group(survivors, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

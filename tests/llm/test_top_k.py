@@ -6,6 +6,7 @@ from sigwin.llm import queries, queries_sql
 from sigwin.llm.top_k import top_k_inner_products
 from sigwin.llm.vectors import quantized
 from sigwin.runtime import small_table
+from tests import brute_force
 from tests.building import INF, NAN
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -43,6 +44,24 @@ def test_too_few_candidates_are_all_returned_with_exact_scores_over_the_whole_ra
         top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, [(6, [2**23])]), 1)
 
 
+def test_the_lowest_long_is_the_worst_score(spark):
+    rows = [(1, [2**40]), *((number, [-(2**23)]) for number in range(2, 60)), (60, [-1])]
+    found = top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, rows), 2, bin_bits=16)
+    assert sorted(found.collect()) == [(1, 1, 60, -(2**40)), (1, 2, 2, -(2**63))]
+
+
+def test_more_blocks_of_queries_take_no_more_jobs(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-3, 4, (40, 2)).tolist()))
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for block_bytes in (1 << 20, 1 << 13):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"blocks of {block_bytes} bytes")
+        found = top_k_inner_products(vectors(spark, rows), vectors(spark, rows), 3, block_bytes=block_bytes).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(found) == by_sorting(rows, rows, 3)
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+    assert 0 < jobs[1] < 1.2 * jobs[0]
+
+
 def test_nothing_to_search_gives_no_rows(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     for pair in ((one, one), (one, none), (none, one)):
@@ -54,6 +73,13 @@ def test_only_finite_vectors_are_quantized(spark):
     assert [row[0] for row in rows.select(quantized("embedding", 256)).collect()] == [[128, -1], *[None] * 4]
 
 
+def test_the_search_of_the_tables_equals_sorting(spark, data_dir):
+    stored = [(row["vec_id"], np.array(row["embedding"], float)) for row in brute_force.read(data_dir, "embeddings")]
+    rows = [(number, np.floor(256 * own).astype(int).tolist()) for number, own in stored if np.isfinite(own).all()]
+    wanted = [row for row in rows if row[0] % 50 == 0]
+    assert sorted(queries.best_matching_vectors(spark, data_dir).collect()) == by_sorting(wanted, rows, 5)
+
+
 def test_the_search_equals_its_sql(spark, data_dir):
     expected = sql_rows(queries_sql.BEST_MATCHING_VECTORS, data_dir)
     assert_same_rows(queries.best_matching_vectors(spark, data_dir), expected)
