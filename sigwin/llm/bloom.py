@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_FILTER_BYTES = 32 << 20
+BYTES_PER_HASH = 2
 
-_HASHES_PER_WORD = 4
+_HASHES_PER_WORD = 8 // BYTES_PER_HASH
 # Three fields of a hash each choose a bit of one 64-bit word, and the bits above them choose the word.
 _BIT_FIELDS = (0, 6, 12)
 _WORD_FIELD = 18

@@ -4,10 +4,12 @@ A rolling hash over the hashes of the last few lines decides where a chunk ends,
 A passage seldom starts and ends at such cuts, so the rest is settled by *links*: the overlapping runs of just
 ``min_lines`` filled lines. Every repeated passage is a chain of repeated links, wherever the cuts fall.
 
-The corpus-wide count moves only hashes. A second scan cuts the texts again, and only chunks and links that pass a Bloom
-filter of the repeated hashes leave it, to be compared byte by byte.
+The corpus-wide count moves only hashes. A further scan cuts the texts again, and only chunks and links with a repeated
+hash leave it, to be compared byte by byte. While the repeated hashes fit a Bloom filter, that tells the scan which they
+are. Beyond that, a join of hashes gives each document the list of its own.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -16,40 +18,44 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from sigwin.functions.arrays import let
-from sigwin.llm.batches import as_bytes, map_texts, whole_text
-from sigwin.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from sigwin.llm.batches import as_bytes, map_texts, slices, whole_text
+from sigwin.llm.bloom import BYTES_PER_HASH, MAX_FILTER_BYTES, BloomFilter
 from sigwin.llm.documents import attach, join_side, keyed_findings
 from sigwin.runtime import materialize
 
 _HASHES = pa.list_(pa.int64())
-_SPAN = ("start", "end", "start_line", "end_line")
+_SPAN = ("start", "end", "start_line", "end_line", "chunk_lines")
 _CHUNKS = pa.list_(pa.struct({**dict.fromkeys(_SPAN, pa.int32()), "content": pa.binary()}))
 _MODULUS = (1 << 61) - 1
 _BASE = 1_000_003
 
 
 class Chunk(NamedTuple):
-    """The byte range includes a closing line break, also where the text's last line has none; ``content`` does not."""
+    """The byte range includes a closing line break, also where the text's last line has none; ``content`` does not.
+
+    ``chunk_lines`` is the number of lines if the cuts made this chunk, and zero for a mere link.
+    """
 
     start: int
     end: int
     start_line: int
     end_line: int
+    chunk_lines: int
     content: bytes
 
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts a text after those lines where the hash of the last ``window`` lines is a multiple of ``divisor``.
+    """Cuts a text where the hash of the last ``window`` lines is lower than anywhere within ``reach`` lines.
 
-    Such a line is passed over if it follows another one, or an end of the text is near, within ``min_lines``.
-    The defaults give chunks of two lines or more, four on average.
+    No cut leaves fewer than ``min_lines``. The defaults give chunks of two lines or more, three on average.
     """
 
     window: int = 2
-    divisor: int = 2
+    reach: int = 1
     min_lines: int = 2
     hash_bits: int = 63
 
@@ -57,14 +63,15 @@ class Chunker:
         """The line numbers at which chunks start, followed by the number of lines."""
         hashes = list(map(xxhash.xxh3_64_intdigest, lines))
         leaving_weight = pow(_BASE, self.window, _MODULUS)
-        cuts, rolling, last_match = [0], 0, 0
-        for count, (entering, leaving) in enumerate(zip(hashes, [0] * self.window + hashes), 1):
-            rolling = (rolling * _BASE + entering - leaving * leaving_weight) % _MODULUS
-            if rolling % self.divisor == 0 and count >= self.min_lines:
-                if min(count - last_match, len(lines) - count) >= self.min_lines:
-                    cuts.append(count)
-                last_match = count
-        return [*cuts, len(lines)]
+        changes = (entering - leaving * leaving_weight for entering, leaving in zip(hashes, [0] * self.window + hashes))
+        rolling = list(accumulate(changes, lambda value, change: (value * _BASE + change) % _MODULUS, initial=0))
+        first, stop, reach = self.min_lines, len(lines) - self.min_lines + 1, max(self.reach, self.min_lines - 1)
+        cuts = [
+            cut
+            for cut in range(first, stop)
+            if min(range(max(cut - reach, first), min(cut + reach + 1, stop)), key=rolling.__getitem__) == cut
+        ]
+        return [0, *cuts, len(lines)]
 
     def pieces(self, text: bytes) -> list[tuple[Chunk, list[Chunk]]]:
         """Each chunk, without blank lines at its ends, and the shorter links in it; and each link across a cut."""
@@ -80,7 +87,8 @@ class Chunker:
                     pieces.append((link, []))
             if inside:
                 first, last = inside[0], inside[-1]
-                whole = Chunk(first.start, last.end, first.start_line, last.end_line, text[first.start : last.end - 1])
+                span = first.start, last.end, first.start_line, last.end_line, last.end_line - first.start_line
+                whole = Chunk(*span, text[first.start : last.end - 1])
                 pieces.append((whole, inside if len(inside) > 1 else []))
         return pieces
 
@@ -90,7 +98,7 @@ class Chunker:
         offsets = list(accumulate((len(line) + 1 for line in lines), initial=0))
         filled = [number for number, line in enumerate(lines) if line.strip()]
         return [
-            Chunk(offsets[first], offsets[last + 1], first, last + 1, text[offsets[first] : offsets[last + 1] - 1])
+            Chunk(offsets[first], offsets[last + 1], first, last + 1, 0, text[offsets[first] : offsets[last + 1] - 1])
             for first, last in zip(filled, filled[self.min_lines - 1 :])
         ]
 
@@ -115,16 +123,41 @@ def _hashes(texts: pa.Array, chunker: Chunker) -> pa.Array:
     return pa.array([_hashes_of(chunker.pieces(text), chunker) for text in as_bytes(texts)], _HASHES)
 
 
-def _suspects(texts: pa.Array, chunker: Chunker, repeated: BloomFilter) -> pa.Array:
-    """Each text's chunks and links whose hash may be a repeated one. A chunk that passes stands for the links in it."""
-    by_text = list(map(chunker.pieces, as_bytes(texts)))
-    passed = iter(repeated.passes([value for pieces in by_text for value in _hashes_of(pieces, chunker)]).tolist())
-    suspects = [[] for _ in by_text]
-    for own, pieces in zip(suspects, by_text):
-        for whole, inside in pieces:
-            whole_passes, links = next(passed), [link for link in inside if next(passed)]
-            own += [whole] if whole_passes else links
-    return pa.array(suspects, _CHUNKS)
+def _picked(pieces: list[tuple[Chunk, list[Chunk]]], passed: Iterator[bool]) -> list[Chunk]:
+    """The chunks and links that pass, given a flag for each hash. A chunk that passes stands for the links in it."""
+    picked = []
+    for whole, inside in pieces:
+        whole_passes, links = next(passed), [link for link in inside if next(passed)]
+        picked += [whole] if whole_passes else links
+    return picked
+
+
+def _suspects_by_filter(docs: DataFrame, chunker: Chunker, repeated: BloomFilter) -> DataFrame:
+    """Each document's chunks and links whose hash may be a repeated one."""
+
+    def pick(texts: pa.Array) -> pa.Array:
+        by_text = list(map(chunker.pieces, as_bytes(texts)))
+        passed = iter(repeated.passes([value for pieces in by_text for value in _hashes_of(pieces, chunker)]).tolist())
+        return pa.array([_picked(pieces, passed) for pieces in by_text], _CHUNKS)
+
+    return keyed_findings(docs, map_texts(pick, "text", _CHUNKS))
+
+
+def _suspects_by_join(docs: DataFrame, chunker: Chunker, hashes: Column, repeated: DataFrame) -> DataFrame:
+    """Each document's chunks and links whose hash is one of the ``repeated``, however many those are."""
+
+    def pick(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, wanted in batches:
+            for rows in slices(texts):
+                both = zip(map(chunker.pieces, as_bytes(texts[rows])), map(set, wanted[rows].to_pylist()))
+                picked = [_picked(pieces, map(own.__contains__, _hashes_of(pieces, chunker))) for pieces, own in both]
+                yield pa.array(picked, _CHUNKS)
+
+    places = keyed_findings(docs, hashes).selectExpr("document", "found AS hash")
+    held = places.join(repeated.hint("merge"), "hash", "semi")
+    lists = held.groupBy("document").agg(F.collect_set("hash").alias("wanted"))
+    holders = attach(docs.select("doc_id", "text"), lists, 64 + 8 * F.size("wanted")).where("wanted IS NOT NULL")
+    return keyed_findings(holders, F.arrow_udf(pick, from_arrow_type(_CHUNKS))(whole_text(), "wanted"))
 
 
 def _links_in(chunks: DataFrame, chunker: Chunker) -> DataFrame:
@@ -138,6 +171,7 @@ def _links_in(chunks: DataFrame, chunker: Chunker) -> DataFrame:
         "start + link.end AS end",
         "start_line + link.start_line AS start_line",
         "start_line + link.end_line AS end_line",
+        "link.chunk_lines",
         "link.content",
     )
 
@@ -154,12 +188,15 @@ def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), filter_bytes:
     """Chunks and links that together cover just those runs of lines whose bytes also stand earlier in the corpus.
 
     They have ``document``, the bytes ``start`` to ``end`` and the lines ``start_line`` to ``end_line``. They may
-    overlap, but none lies within another. ``filter_bytes`` bounds the Bloom filter. One that is too small lets more
-    chunks into the joins, with the same result.
+    overlap, but none lies within another. ``filter_bytes`` bounds the Bloom filter, and changes no result.
     """
-    hashes = docs.select(F.explode(map_texts(lambda texts: _hashes(texts, chunker), "text", _HASHES)).alias("hash"))
-    bloom = BloomFilter(materialize(hashes.groupBy("hash").count().where("count > 1").select("hash")), filter_bytes)
-    suspects = keyed_findings(docs, map_texts(lambda texts: _suspects(texts, chunker, bloom), "text", _CHUNKS))
+    hashes = map_texts(lambda texts: _hashes(texts, chunker), "text", _HASHES)
+    counted = docs.select(F.explode(hashes).alias("hash")).groupBy("hash").count()
+    repeated = materialize(counted.where("count > 1").select("hash"))
+    if BYTES_PER_HASH * repeated.count() <= filter_bytes:
+        suspects = _suspects_by_filter(docs, chunker, BloomFilter(repeated, filter_bytes))
+    else:
+        suspects = _suspects_by_join(docs, chunker, hashes, repeated)
     firsts, later_chunks = _first_and_later(suspects.select("document", "found.*"))
     # No link stands first in a later copy of a chunk, so only first copies are taken apart.
     _, later_links = _first_and_later(_links_in(firsts, chunker))
@@ -187,10 +224,14 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     Rows equal in id and text are one document and fare alike. A text that loses nothing, such as a null, empty or
     single-line one, is unchanged; one that loses every line becomes empty. Other columns pass through, unless they
     bear the added names. A very long text is cut whole, in linear time. An empty table gives no rows.
+
+    ``n_lines_in_chunks``, also added, tells how many of the removed lines went as whole chunks and not as links.
     """
     removed = F.col("removed_chunks")
-    runs = let(F.array_sort(F.collect_set(F.struct(*_SPAN))), _maximal_runs).alias("removed_chunks")
-    marked = attach(docs, repeated_chunks(docs, chunker).groupBy("document").agg(runs), 64 + 40 * F.size(removed))
+    spans = F.array_sort(F.collect_set(F.struct(*_SPAN)))
+    in_chunks = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.chunk_lines)
+    findings = let(spans, _maximal_runs).alias("removed_chunks"), in_chunks.alias("n_lines_in_chunks")
+    marked = attach(docs, repeated_chunks(docs, chunker).groupBy("document").agg(*findings), 72 + 40 * F.size(removed))
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
         F.array_append(removed["start"], F.octet_length(whole_text()) + 1),
@@ -205,5 +246,6 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
             "text": F.when(removed.isNull(), F.col("text")).otherwise(remainder),
             "removed_chunks": listed,
             "n_lines_removed": F.aggregate(listed, F.lit(0).cast("long"), lambda total, chunk: total + chunk.lines),
+            "n_lines_in_chunks": F.zeroifnull("n_lines_in_chunks"),
         }
     )

@@ -62,7 +62,7 @@ def line_deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the multi-line chunks that stand earlier in the corpus, and how much went."""
     cleaned = remove_repeated_chunks(read_table(spark, sf_dir, "documents"))
     n_chunks = F.size("removed_chunks").cast("long")
-    return cleaned.select("doc_id", "text", n_chunks.alias("n_chunks_removed"), "n_lines_removed")
+    return cleaned.select("doc_id", "text", n_chunks.alias("n_chunks_removed"), "n_lines_removed", "n_lines_in_chunks")
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from sigwin.llm import documents as keyed
-from sigwin.llm import queries
+from sigwin.llm import line_dedup, queries
 from sigwin.llm.line_dedup import Chunker, remove_repeated_chunks, repeated_chunks
 from tests.llm.corpus import documents, in_order, lines, odd_rows, stored_documents
 
@@ -66,7 +66,7 @@ def test_short_passages_go_whole_whatever_surrounds_them(spark):
     assert in_order(remove_repeated_chunks(documents(spark, rows)), "text", "removed_chunks") == expected
 
 
-@pytest.mark.parametrize("chunker", [Chunker(), Chunker(window=1, divisor=5)])
+@pytest.mark.parametrize("chunker", [Chunker(), Chunker(window=1, reach=3)])
 def test_where_the_cuts_fall_does_not_change_the_result(spark, chunker):
     draw, pool = random.Random(0), [*lines(25, seed=1), "Größe 😀", "", "", " \t"]
     texts = [draw.choices(pool, k=draw.randint(1, 12)) for _ in range(80)]
@@ -81,9 +81,23 @@ def test_equal_hashes_of_other_bytes_remove_nothing_even_without_broadcasts(spar
     assert in_order(cleaned, "text", "n_lines_removed") == one_after_the_other(corpus())
 
 
-def test_a_saturated_filter_finds_the_same_chunks(spark):
+def test_more_hashes_than_a_filter_holds_are_joined_with_the_same_result(spark, monkeypatch):
     docs = documents(spark, corpus() + [(number, "\n".join(lines(900, seed=number // 2))) for number in (20, 21, 22)])
-    assert sorted(repeated_chunks(docs, filter_bytes=8).collect()) == sorted(repeated_chunks(docs).collect())
+    filtered = sorted(repeated_chunks(docs).collect())
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.delattr(line_dedup, "BloomFilter")
+    assert sorted(repeated_chunks(docs, filter_bytes=8).collect()) == filtered
+
+
+def test_lines_that_go_as_whole_chunks_are_counted_apart_from_links(spark):
+    source = lines(40, seed=1)
+    cut = Chunker().boundaries([line.encode() for line in source])[3]
+    across_a_cut = ["own line", *source[cut - 1 : cut + 1]]
+    texts = [source, source, across_a_cut, lines(3, seed=2) + source[5:35] + lines(3, seed=3)]
+    rows = list(enumerate(map("\n".join, texts)))
+    cleaned = remove_repeated_chunks(documents(spark, [*rows, rows[1]]))
+    *others, (removed, in_chunks) = in_order(cleaned, "n_lines_removed", "n_lines_in_chunks")
+    assert others == [(0, 0), (40, 40), (40, 40), (2, 0)] and removed == 30 and 20 <= in_chunks <= 30
 
 
 def test_one_long_text_may_have_very_many_chunks(spark):
@@ -98,5 +112,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_tables_lose_what_a_sequential_pass_removes(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_documents(data_dir)]
-    found = in_order(queries.line_deduplicated_texts(spark, data_dir), "text", "n_lines_removed")
-    assert found == one_after_the_other(rows)
+    found = in_order(queries.line_deduplicated_texts(spark, data_dir), "text", "n_lines_removed", "n_lines_in_chunks")
+    assert [row[:2] for row in found] == one_after_the_other(rows)
+    _, removed, in_chunks = zip(*found)
+    assert all(part <= whole for part, whole in zip(in_chunks, removed)) and sum(in_chunks) > sum(removed) / 2
