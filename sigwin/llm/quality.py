@@ -116,7 +116,7 @@ def minimise_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, pr
             slope += unlabelled_slope - prior * positive_slope
         return slope
 
-    return descend(gradient, np.zeros(positives.shape[1]), 400, 0.3)
+    return descend(gradient, np.zeros(positives.shape[1]), 400, 1.0)
 
 
 def estimate_prior(scored: DataFrame) -> float:
