@@ -88,7 +88,8 @@ def _separation(grouped: DataFrame, moments: DataFrame) -> DataFrame:
         F.max_by("z_mean", "dim").alias("centre_y"),
         F.expr("sum(z_std * z_std) AS variance"),
     )
-    groups = silhouettes(grouped.selectExpr(*labels.GROUP_KEY, "pc1 AS x", "pc2 AS y"), centres)
+    # A label has only its main groups and the rest, so there is no search for the nearest to narrow.
+    groups = silhouettes(grouped.selectExpr(*labels.GROUP_KEY, "pc1 AS x", "pc2 AS y"), centres, float("inf"))
     mean_silhouette = F.sum(F.col("n_points") * F.col("silhouette")) / F.sum("n_points")
     return groups.groupBy("column_name").agg(
         F.count_if(F.col("group_label") != labels.OTHER_GROUP).cast("int").alias("n_groups_used"),

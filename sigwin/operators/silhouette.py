@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from sigwin.functions.arrow import AXIS, signal_udf
 from sigwin.operators.ordering import top_per_group
-from sigwin.runtime import broadcast_if_small, materialize
+from sigwin.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 
 SECTORS = 64
+SITES_PER_LANE = 100_000
 
 _GROUP = ["column_name", "group_label"]
 _TARGET = ["column_name", "target"]
@@ -58,15 +59,28 @@ def _mean_distances(*arrays: np.ndarray) -> np.ndarray:
     return np.concatenate(means)
 
 
-def _measure(visits: DataFrame, cells: DataFrame) -> DataFrame:
-    """A row for each of a visit's ``sites``, with its mean ``distance`` to the points of the visit's ``target``."""
+def _beside_targets(visits: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each visit with the ``cells`` of its target, dealt so that a group which all others visit overloads no task.
+
+    Few cells are broadcast. Otherwise a target is copied into a lane for every ``SITES_PER_LANE`` sites that visit it.
+    """
     members = F.collect_list(F.struct("x", "y", "blur", "n")).alias("cells")
     targets = cells.groupBy("column_name", F.col("group_label").alias("target")).agg(members)
-    dealt = visits.repartition(cells.sparkSession.sparkContext.defaultParallelism, *_TARGET)
+    cores, draw = cells.sparkSession.sparkContext.defaultParallelism, F.xxhash64("target", F.col("sites")[0])
+    if cells.count() <= MAX_BROADCAST_ROWS:
+        return visits.repartition(cores, draw).join(F.broadcast(targets), _TARGET)
+    loads = materialize(visits.groupBy(_TARGET).agg(F.ceil(F.sum(F.size("sites")) / SITES_PER_LANE).alias("lane")))
+    lanes = broadcast_if_small(loads)
+    dealt = visits.join(lanes, _TARGET).withColumn("lane", F.pmod(draw, "lane")).repartition(cores, *_TARGET, "lane")
+    copies = targets.join(lanes, _TARGET).withColumn("lane", F.expr("explode(sequence(0, lane - 1))"))
+    return dealt.join(copies.hint("merge"), [*_TARGET, "lane"])
+
+
+def _measure(visits: DataFrame, cells: DataFrame) -> DataFrame:
+    """A row for each of a visit's ``sites``, with its mean ``distance`` to the points of the visit's ``target``."""
     arguments = [f"{side}.{field}" for side in ("sites", "cells") for field in ("x", "y", "blur")]
-    measured = dealt.join(targets.hint("merge"), _TARGET).withColumn(
-        "distance", signal_udf(_mean_distances, AXIS)(*arguments, "cells.n")
-    )
+    distances = signal_udf(_mean_distances, AXIS)(*arguments, "cells.n")
+    measured = _beside_targets(visits, cells).withColumn("distance", distances)
     others = [name for name in visits.columns if name != "sites"]
     return measured.select(*others, F.inline(F.arrays_zip("sites", "distance"))).select(*others, "sites.*", "distance")
 
@@ -102,7 +116,7 @@ def _candidates(cells: DataFrame, centres: DataFrame, wanted: float) -> tuple[Da
     across, down = (F.expr(f"nvl(try_divide({a} - min_{a}, max_{a} - min_{a}), 0) * 0.999999D") for a in "xy")
     placed = cells.join(F.broadcast(cells.groupBy("column_name").agg(*bounds)), "column_name")
     placed, depth = placed.withColumns({"across": across, "down": down}), 0
-    while depth < _MAX_DEPTH:
+    while depth < _MAX_DEPTH and wanted < math.inf:
         per_tile = candidates.groupBy(*_TILE, "n_cells").count()
         if (per_tile.selectExpr("sum(count * n_cells) / sum(n_cells)").first()[0] or 0) <= wanted:
             break
@@ -116,7 +130,7 @@ def silhouettes(points: DataFrame, centres: DataFrame | None = None, candidates_
 
     ``points`` has those two columns, ``x`` and ``y``, for a few values of ``column_name``. The silhouette is null where
     a column has only one group. ``centres`` spares computing :func:`group_centres` again. ``candidates_per_cell``
-    says how far to narrow the search, and changes no result.
+    says how far to narrow the search, and changes no result; infinity skips it, for callers that have few groups.
     """
     centres = group_centres(points) if centres is None else centres
     cells = _grid_cells(points, centres)

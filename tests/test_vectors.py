@@ -243,3 +243,18 @@ def test_silhouettes_hold_for_awkward_shapes(spark, candidates):
         for no, group in enumerate(groups):
             assert found[name, str(no)]["n_points"] == len(group)
             assert found[name, str(no)]["silhouette"] == pytest.approx(exact[group_no == no].mean(), abs=0.01), name
+
+
+def test_the_visits_of_one_group_are_split_into_lanes_with_the_same_silhouettes(spark, monkeypatch):
+    places = np.random.default_rng(0).normal(size=(600, 2)) + np.arange(600)[:, None] % 12
+    rows = [("own", str(no % 12), x, y) for no, (x, y) in enumerate(places.tolist())]
+    points = small_table(spark, rows, "column_name string, group_label string, x double, y double")
+    broadcast = sorted(silhouettes(points).collect())
+    joined, join = [], silhouette._beside_targets
+    monkeypatch.setattr(silhouette, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(silhouette, "SITES_PER_LANE", 100)
+    monkeypatch.setattr(silhouette, "_beside_targets", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    in_lanes = sorted(silhouettes(points).collect())
+    assert [row.silhouette for row in in_lanes] == pytest.approx([row.silhouette for row in broadcast], abs=1e-12)
+    lanes = joined[-1].select("target", "lane").distinct().groupBy("target").count().collect()
+    assert len(lanes) == 12 and min(count for _, count in lanes) > 2
