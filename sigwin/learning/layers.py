@@ -81,6 +81,13 @@ class Layer:
         np.maximum(product, self.floor, out=output)
         return output if self.ceiling is None else np.minimum(output, self.ceiling, out=output)
 
+    def unnormalised(self, inputs: Sequence[np.ndarray], offset: np.ndarray | float = 0) -> np.ndarray:
+        """What reaches the normalisation, given the input of each map."""
+        taps = [_stack_reversed(own, [-shift for shift in shifts]) for own, shifts in zip(inputs, self.maps.values())]
+        product = self.weights[:, 1:].astype(self.folded.dtype) @ np.vstack(taps)
+        product += (self.weights[:, 0] + offset).astype(product.dtype)[:, None]
+        return np.maximum(product, 0, out=product)
+
     def backward(self, gradient: np.ndarray, tape: Tape) -> tuple[list[np.ndarray], np.ndarray | None]:
         """From the gradient at the output, those at the inputs and at the offset. The layer's own are added up."""
         inputs, offset, output = tape[self]

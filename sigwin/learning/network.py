@@ -128,11 +128,12 @@ class Autoencoder:
             for kind in ("weight", "bias")
         }
 
-    def _offsets(self, levels: Sequence[np.ndarray]) -> Tensors:
+    def offsets(self, levels: Sequence[np.ndarray]) -> Tensors:
+        """What the levels of a signal add to the first layer of the decoder blocks that they steer."""
         return {name: weight @ levels[level] + bias for name, (weight, bias, level) in self.projections.items()}
 
     def _decode(self, shown: np.ndarray, levels: Sequence[np.ndarray], tape: Tape | None = None) -> np.ndarray:
-        *_, (_, reconstruction) = self.decoder.run(shown, self._offsets(levels), tape)
+        *_, (_, reconstruction) = self.decoder.run(shown, self.offsets(levels), tape)
         return reconstruction
 
     @property
@@ -157,7 +158,7 @@ class Autoencoder:
             self.encoder.levels(signal, tape)
         else:
             decoding = block.startswith("dec")
-            offsets = self._offsets(self.encoder.levels(signal)) if decoding else {}
+            offsets = self.offsets(self.encoder.levels(signal)) if decoding else {}
             for name, _ in (self.decoder if decoding else self.encoder.chain).run(signal, offsets, tape):
                 if name == block:
                     break
