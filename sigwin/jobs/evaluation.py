@@ -96,7 +96,7 @@ def report_evaluation(evaluation: Evaluation, groups: Mapping[str, range], outpu
     write_reports(
         output_dir,
         convergence=small_table(scores.sparkSession, fits, "task_name string, n_fits int, n_failed int").coalesce(1),
-        scores=scores.coalesce(1),
+        scores=scores,
         class_counts=small_table(scores.sparkSession, counts, "task_name string, label string, n bigint").coalesce(1),
         held_out_accuracy=accuracy_by(evaluation.held_out_predictions(), "task_name", "c"),
         top_features=evaluation.top_features(groups),

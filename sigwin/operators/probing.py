@@ -121,7 +121,8 @@ def probe_labels(inliers: DataFrame) -> DataFrame:
     def categorical_findings() -> tuple[DataFrame, DataFrame, DataFrame]:
         counts = materialize(labels.value_counts(inliers, columns))
         grouped = grouped_points(inliers, counts, *MEASURES)
-        moments = group_moments(grouped.withColumn("z", _measures()))
+        # Three rows for each main group: in one partition, their aggregates need no shuffle.
+        moments = group_moments(grouped.withColumn("z", _measures())).coalesce(1)
         effects = eta_squared(moments).selectExpr("column_name", "dim", "eta_squared AS effect")
         return counts, effects, _separation(grouped, moments)
 
