@@ -13,11 +13,12 @@ So only those blocks are indexed:
 
 Documents are dealt into shards, and keys into as many buckets; the number follows the measured size of the corpus.
 A shard sends each key once, however often it holds it, so no passage can overload a bucket. Keys travel packed in
-arrays, at about four bytes for a probe as long as a shard has many more words than there are buckets.
+arrays, at about four bytes for a probe, and among very many shards in two hops (see :mod:`sigwin.llm.routing`).
 """
 
 import math
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwin.llm.batches import offsets_of, ranges, slices, whole_text
+from sigwin.llm.routing import MAX_DIRECT_PEERS, Route, received
 from sigwin.llm.words import RollingHash, Words, covered, scramble
 
 # The two lowest bits of a probe: the window is an indexed block; it stands in several documents of its shard.
@@ -36,8 +38,8 @@ _LAST_ID = np.iinfo(np.int64).max
 _QUOTE_WINDOWS = 128
 _COMPARED_BYTES = 4 << 20
 
-_PROBES = "receiver int, sender int, key array<int>"
-_EXTENSIONS = "receiver int, sender int, key array<long>, first_id array<long>"
+_PROBES = "key array<int>"
+_EXTENSIONS = "key array<long>, first_id array<long>"
 _QUOTES = "source_id long, text string, first_id long"
 _CORRECTIONS = "receiver int, key long, words string, first_id long"
 _CORRECTION_FIELDS = pa.schema({"receiver": "int32", "key": "int64", "words": "string", "first_id": "int64"})
@@ -47,23 +49,6 @@ _RESULT = (
 )
 
 
-def _messages(sender: pa.Scalar, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """One row for each receiver, with its share of the values in arrays."""
-    order = np.argsort(receivers, kind="stable")
-    addressed, counts = np.unique(receivers, return_counts=True)
-    offsets = offsets_of(counts).astype(np.int32)
-    arrays = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in fields.items()}
-    senders = np.full(len(addressed), sender.as_py(), np.int32)
-    return pa.table({"receiver": addressed.astype(np.int32), "sender": senders, **arrays})
-
-
-def _received(messages: pa.Table, *fields: str) -> list[np.ndarray]:
-    """The sender of each value, and the values of each field."""
-    arrays = [messages[name].combine_chunks() for name in fields]
-    senders = np.repeat(messages["sender"].to_numpy(), arrays[0].value_lengths().to_numpy())
-    return [senders, *(array.flatten().to_numpy() for array in arrays)]
-
-
 class _Groups:
     """Values grouped by equal keys, in the order of the keys."""
 
@@ -108,12 +93,14 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run on shards. Those that run on buckets need no settings."""
+    """The steps that run on shards and on buckets, and the routes between the two."""
 
     min_words: int
     buckets: int
     hash_key: int
     key_bits: int
+    probes: Route
+    extensions: Route
 
     @property
     def block_words(self) -> int:
@@ -137,7 +124,7 @@ class _Search:
     def _sources(self, shard: _Shard, matches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same, and the earliest document with that fingerprint; the last of all ids if it had no hit."""
         starts, keys = self._extensions(shard)
-        _, matched, first_ids = _received(matches, "key", "first_id")
+        _, matched, first_ids = received(matches, "key", "first_id")
         equal = _Groups(np.concatenate([keys, matched]))
         known = np.concatenate([np.full(len(starts), _LAST_ID), first_ids])
         return starts, keys, equal.spread(equal.reduce(np.minimum, known))[: len(starts)]
@@ -148,12 +135,20 @@ class _Search:
         equal, ids = _Groups(addresses), shard.ids[starts]
         is_shared = equal.reduce(np.minimum, ids) != equal.reduce(np.maximum, ids)
         probes = equal.keys | _BLOCK * equal.reduce(np.logical_or, is_block) | _SHARED * is_shared
-        return _messages(group[0], probes >> 32, key=probes.astype(np.int32))
+        return self.probes.send(group[0], probes >> 32, key=probes.astype(np.int32))
+
+    def hit(self, group: tuple, probes: pa.Table) -> pa.Table:
+        """Tell each shard which of its blocks a window of another document has hit."""
+        senders, keys = received(probes, "key")
+        addresses = keys & ~(_BLOCK | _SHARED)
+        equal = _Groups(addresses)
+        is_hit = (keys & _BLOCK > 0) & ((keys & _SHARED > 0) | equal.spread(equal.sizes > 1))
+        return self.probes.send(group[0], senders[is_hit], key=addresses[is_hit])
 
     def extend(self, group: tuple, docs: pa.Table, hits: pa.Table) -> pa.Table:
         shard = _Shard(docs, self.hash_key)
         starts, addresses, is_block = self._windows(shard)
-        buckets, keys = _received(hits, "key")
+        buckets, keys = received(hits, "key")
         anchors = starts[is_block][np.isin(addresses[is_block], buckets.astype(np.int64) << 32 | keys.view(np.uint32))]
 
         slack = self.min_words - self.block_words
@@ -164,7 +159,14 @@ class _Search:
         first_ids = equal.spread(equal.reduce(np.minimum, shard.ids[starts]))
         # In the order of the text, ids come in runs that the shuffle compresses.
         sent = np.sort(equal.reduce(np.minimum, np.arange(len(starts))))
-        return _messages(group[0], keys[sent] % self.buckets, key=keys[sent], first_id=first_ids[sent])
+        return self.extensions.send(group[0], keys[sent] % self.buckets, key=keys[sent], first_id=first_ids[sent])
+
+    def match(self, group: tuple, extensions: pa.Table) -> pa.Table:
+        """Tell each shard the earliest document that holds each of its extensions."""
+        senders, keys, first_ids = received(extensions, "key", "first_id")
+        equal = _Groups(keys)
+        earliest = equal.spread(equal.reduce(np.minimum, first_ids))
+        return self.extensions.send(group[0], senders, key=keys, first_id=earliest)
 
     def quote(self, docs: pa.Table, matches: pa.Table) -> pa.Table:
         """The words of each run of extensions that seem to stand in one earlier document."""
@@ -248,32 +250,20 @@ class _Search:
         )
 
 
-def _hit_blocks(group: tuple, probes: pa.Table) -> pa.Table:
-    """Tell each shard which of its blocks a window of another document has hit."""
-    senders, keys = _received(probes, "key")
-    addresses = keys & ~(_BLOCK | _SHARED)
-    equal = _Groups(addresses)
-    is_hit = (keys & _BLOCK > 0) & ((keys & _SHARED > 0) | equal.spread(equal.sizes > 1))
-    return _messages(group[0], senders[is_hit], key=addresses[is_hit])
-
-
-def _earliest_documents(group: tuple, extensions: pa.Table) -> pa.Table:
-    """Tell each shard the earliest document that holds each of its extensions."""
-    senders, keys, first_ids = _received(extensions, "key", "first_id")
-    equal = _Groups(keys)
-    return _messages(group[0], senders, key=keys, first_id=equal.spread(equal.reduce(np.minimum, first_ids)))
-
-
 def _pass_on(extensions: pa.Table, corrections: pa.Table) -> pa.Table:
     """Address each correction to the shards that hold its fingerprint."""
     if not len(corrections):
         return corrections
-    holders = pa.table(_received(extensions, "key"), names=["receiver", "key"])
+    holders = pa.table(received(extensions, "key"), names=["receiver", "key"])
     return holders.join(corrections.drop_columns("receiver"), "key", join_type="inner", use_threads=False)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, shard_bytes: int = 6 << 20, key_bits: int = 64
+    docs: DataFrame,
+    min_words: int = 13,
+    shard_bytes: int = 6 << 20,
+    key_bits: int = 64,
+    max_direct_shards: int = MAX_DIRECT_PEERS,
 ) -> DataFrame:
     """Remove each word that lies in ``min_words`` consecutive words which a smaller ``doc_id`` also has.
 
@@ -285,14 +275,15 @@ def remove_repeated_passages(
     An empty table gives no rows. The result is exact: words are compared before they go, so fingerprints of fewer
     ``key_bits`` only make more work. Every run hashes under a new random key, so no text can be made up to cause that
     work. A task needs about thirty times ``shard_bytes`` of memory, or that much for the texts of one id; a very long
-    text is taken whole.
+    text is taken whole. Beyond ``max_direct_shards``, keys pass through relays, which changes no result.
     """
     if min_words < 1 or not 1 <= key_bits <= 64:
         raise ValueError("min_words must be at least 1, and key_bits from 1 to 64.")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     corpus_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
     shards = max(math.ceil(corpus_bytes / shard_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(min_words, shards, secrets.randbits(63), key_bits)
+    short, long = (Route(fields, shards, max_direct_shards) for fields in (_PROBES, _EXTENSIONS))
+    search = _Search(min_words, shards, secrets.randbits(63), key_bits, probes=short, extensions=long)
 
     # All steps read this one shuffle of the texts. An id tells its shard; texts without one are never a source.
     home = F.pmod(F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))), F.lit(shards)).cast("int")
@@ -301,10 +292,14 @@ def remove_repeated_passages(
     def beside_texts(replies: DataFrame):
         return sharded.toDF(*sharded.columns).groupBy("shard").cogroup(replies.groupBy("receiver"))
 
-    probes = sharded.groupBy("shard").applyInArrow(lambda key, shard: search.probe(key, shard), _PROBES)
-    hits = probes.groupBy("receiver").applyInArrow(_hit_blocks, _PROBES)
-    extensions = beside_texts(hits).applyInArrow(lambda key, shard, sent: search.extend(key, shard, sent), _EXTENSIONS)
-    matches = extensions.groupBy("receiver").applyInArrow(_earliest_documents, _EXTENSIONS).repartition("receiver")
+    def answered(messages: DataFrame, step: Callable[[tuple, pa.Table], pa.Table], route: Route) -> DataFrame:
+        return route.deliver(messages.groupBy("receiver").applyInArrow(lambda key, sent: step(key, sent), route.schema))
+
+    probes = sharded.groupBy("shard").applyInArrow(lambda key, shard: search.probe(key, shard), short.schema)
+    hits = answered(short.deliver(probes), search.hit, short)
+    extended = beside_texts(hits).applyInArrow(lambda key, shard, sent: search.extend(key, shard, sent), long.schema)
+    extensions = long.deliver(extended)
+    matches = answered(extensions, search.match, long).repartition("receiver")
 
     quotes = beside_texts(matches).applyInArrow(lambda shard, sent: search.quote(shard, sent), _QUOTES)
     distinct = quotes.groupBy(F.col("source_id").alias("doc_id"), "text").agg(F.min("first_id").alias("first_id"))
