@@ -19,6 +19,21 @@ def test_findings_too_large_to_broadcast_are_joined_without_shuffling_unused_tex
     assert len(shuffled) == 2 and "text" not in "".join(shuffled)
 
 
+def test_the_rows_of_a_hot_key_are_split_among_tasks_when_a_side_is_too_large_to_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", 100)
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    scaled_down.conf.set("spark.sql.shuffle.partitions", "64")
+    numbers = scaled_down.range(60_000, numPartitions=8)
+    places = numbers.selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS place")
+    firsts = keyed.join_side(places.groupBy("key").agg(F.min("place").alias("first")))
+    later = places.join(firsts, "key").where("place != first")
+    assert len(later.collect()) == 55_000
+    later.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 def test_findings_are_exploded_without_the_text_and_computed_once(spark, capsys):
     docs = as_table(documents(spark, [(1, "a b"), (None, "c"), (2, None)]), "docs")
     found = keyed.keyed_findings(docs, F.split("text", " "), owner=F.col("score"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigwin.llm.language_id import fit_language_model, with_languages
-from sigwin.llm.personal_data import estimate_reliabilities
+from sigwin.llm.personal_data import _fit_classifier, estimate_reliabilities
 from sigwin.llm.quality import estimate_prior, minimise_non_negative_risk
 from sigwin.llm.secret_scan import with_secrets
 from sigwin.runtime import small_table
@@ -69,6 +69,24 @@ def test_reliabilities_from_counted_patterns_are_those_from_every_single_candida
     assert estimate_reliabilities(patterns, counts, trust) == pytest.approx(plain, abs=1e-5)
 
 
+def test_the_span_classifier_is_the_ridge_logistic_regression_that_newton_steps_find():
+    draw, log_odds = np.random.default_rng(0), np.array([2.5, 1.5, 0.8])
+    truth = draw.choice([-1, 1], (300, 1))
+    votes = truth * np.where(draw.random((300, 3)) < 0.85, 1, -1) * (draw.random((300, 3)) < 0.7)
+    features = np.column_stack([draw.integers(4, size=300) + 2 * (truth[:, 0] > 0), draw.integers(6, 10, 300)])
+    one_hot = np.eye(10)[features].sum(axis=1)
+    # Every candidate is shown with its votes, and at a quarter of the weight without them.
+    rows, shares = np.block([[one_hot, votes], [one_hot, 0 * votes]]), np.repeat([1, 0.25], 300)
+    targets = np.tile(1 / (1 + np.exp(-votes @ log_odds)), 2)
+    plain = centre = np.r_[np.zeros(10), log_odds]
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-rows @ plain))
+        curvature = rows.T * shares * chances * (1 - chances) @ rows + 2 * np.eye(13)
+        plain = plain - np.linalg.solve(curvature, shares * (chances - targets) @ rows + 2 * (plain - centre))
+    fitted = _fit_classifier(votes, features, log_odds)
+    assert np.r_[fitted[:10], fitted[-3:]] == pytest.approx(plain, abs=0.01) and not fitted[10:-3].any()
+
+
 def grams(word):
     padded = f" {word} "
     return [gram for at in range(len(word)) for gram in (word[at], padded[at : at + 2], padded[at : at + 3])]
