@@ -1,4 +1,8 @@
-"""Parquet rows that are only ever added, partitioned by subject and file so that an update reads just its own."""
+"""Parquet rows that are only ever added, partitioned by subject and file so that an update reads just its own.
+
+A file for each of very many recordings would cost far more than their rows. So those of a large update share a few
+folders, in which they are sorted by subject and file.
+"""
 
 from dataclasses import dataclass
 from typing import Self
@@ -12,23 +16,34 @@ from sigwin.schemas import FILE_KEY
 # An update that touches more recordings than this is large enough to pay for reading all.
 MAX_NAMED_RECORDINGS = 10_000
 
+# An update of more recordings than this is dealt into this many folders. Stored logs depend on the number.
+SHARED_FOLDERS = 64
+
 
 def _partition_keys() -> dict[str, Column]:
     """Hashes make folder names that every file system accepts. Recordings that share a folder do no harm."""
     return {f"{name}_key": F.xxhash64(name) for name in FILE_KEY}
 
 
+def _shared_keys() -> dict[str, Column]:
+    return dict(zip(_partition_keys(), (F.lit(0), F.pmod(F.xxhash64(*FILE_KEY), F.lit(SHARED_FOLDERS))), strict=True))
+
+
+def _folder(keys: dict[str, Column]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), key) for name, key in keys.items()))
+
+
 @dataclass(frozen=True)
 class Recordings:
-    """The recordings that an update touches, each with its folder in a log; None stands for too many to name."""
+    """The recordings that an update touches, each with its folders in a log; None stands for too many to name."""
 
     named: list[Row] | None
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
         """The recordings that some rows come from."""
-        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), key) for name, key in _partition_keys().items()))
-        named = rows.select(*FILE_KEY, folder.alias("folder")).distinct().take(MAX_NAMED_RECORDINGS + 1)
+        folders = F.array(_folder(_partition_keys()), _folder(_shared_keys())).alias("folders")
+        named = rows.select(*FILE_KEY).distinct().select("*", folders).take(MAX_NAMED_RECORDINGS + 1)
         return cls(named if len(named) <= MAX_NAMED_RECORDINGS else None)
 
     def narrow(self, table: DataFrame) -> DataFrame:
@@ -46,18 +61,21 @@ class RecordingLog:
     path: str
 
     def append(self, rows: DataFrame) -> None:
-        """Add one file to each recording that ``rows`` come from. Many small files take long, so all cores write."""
-        keys, cores = _partition_keys(), self.spark.sparkContext.defaultParallelism
-        rows.withColumns(keys).repartition(cores, *keys).write.mode("append").partitionBy(*keys).parquet(self.path)
+        """Add ``SHARED_FOLDERS`` files at most: one to each recording that ``rows`` come from, if they are so few."""
+        few = rows.select(*FILE_KEY).distinct().count() <= SHARED_FOLDERS
+        keys, cores = _partition_keys() if few else _shared_keys(), self.spark.sparkContext.defaultParallelism
+        dealt = rows.withColumns(keys).repartition(cores, *keys).sortWithinPartitions(*keys, *FILE_KEY)
+        dealt.write.mode("append").partitionBy(*keys).parquet(self.path)
 
     def read(self, recordings: Recordings, like: DataFrame) -> DataFrame:
         """At least the rows of ``recordings``, with the columns of ``like``. Other folders are not even listed."""
         if recordings.named == []:
             return like.limit(0)
-        folders = "{" + ",".join(row.folder for row in recordings.named) + "}" if recordings.named else ""
+        names = sorted({folder for row in recordings.named or () for folder in row.folders})
+        folders = "{" + ",".join(names) + "}" if names else ""
         reader = self.spark.read.schema(like.schema).option("recursiveFileLookup", True)
         try:
-            return reader.parquet(f"{self.path}/{folders}")
+            return recordings.narrow(reader.parquet(f"{self.path}/{folders}"))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
