@@ -40,7 +40,7 @@ def window_knots(samples: DataFrame, settings: WindowSettings, sizes: DataFrame
         packed = _pack_thinned(windows, settings) if windows.split else _pack_whole(windows.rows, settings)
         return packed.select("window_uid", "subject", "axis", *KNOT_COLUMNS)
 
-    return map_windows(samples, settings, pack, sizes)
+    return map_windows(samples, settings, pack, sizes, packs=True)
 
 
 def _pack_whole(rows: DataFrame, settings: WindowSettings) -> DataFrame:

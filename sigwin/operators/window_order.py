@@ -1,5 +1,6 @@
 """Put the samples of every window in file order, however large the window is."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,24 @@ from sigwin.schemas import WINDOW_KEY
 
 MAX_BROADCAST_WINDOWS = 100_000
 
+# Samples compress so well that partitions of the usual size in bytes would be far too large to sort in memory.
+SAMPLES_PER_SORT = 400_000
+
+
+def _dealt(rows: DataFrame, n_samples: int) -> DataFrame:
+    """Whole windows in partitions of about ``SAMPLES_PER_SORT`` samples at most."""
+    if n_samples <= SAMPLES_PER_SORT:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_samples / SAMPLES_PER_SORT), cores), "window_uid")
+
 
 def map_windows(
     samples: DataFrame,
     settings: WindowSettings,
     step: Callable[[OrderedGroups], DataFrame],
     sizes: DataFrame | None = None,
+    packs: bool = False,
 ) -> DataFrame:
     """Apply ``step`` to the samples of all windows, grouped by ``window_uid`` and ordered by ``row_no``.
 
@@ -26,6 +39,8 @@ def map_windows(
     one shuffle. Oversized ones, such as a recording whose window id got stuck, are set apart and cut into ranges; if
     there are too many of them to broadcast their names, all windows are. They are found by a count over the key
     columns, unless the caller already has ``sizes``: the key and ``orig_len`` of every window in ``samples``.
+
+    The shuffle has as many partitions as the samples need, unless the step ``packs`` them before a shuffle of its own.
     """
     if sizes is None:
         sizes = samples.groupBy(*WINDOW_KEY).agg(F.count("*").alias("orig_len"))
@@ -42,12 +57,13 @@ def map_windows(
         is_valid_sample().alias("valid"),
     )
     by, order = ["window_uid"], ["row_no"]
+    n_sorted = 0 if packs else samples.count()
     if not oversized:
-        return step(OrderedGroups(rows, by, order))
+        return step(OrderedGroups(_dealt(rows, n_sorted), by, order))
     if len(oversized) > MAX_BROADCAST_WINDOWS:
         return step(OrderedGroups.in_ranges(rows, by, order))
     names = F.broadcast(small_table(samples.sparkSession, oversized, "window_uid string"))
-    ordinary = step(OrderedGroups(rows.join(names, by, "left_anti"), by, order))
+    ordinary = step(OrderedGroups(_dealt(rows.join(names, by, "left_anti"), n_sorted), by, order))
     # Choosing ranges reads its input twice; stored, these rows cost one scan of the whole table instead.
     set_apart = materialize(rows.join(names, by, "left_semi"))
     return ordinary.unionByName(step(OrderedGroups.in_ranges(set_apart, by, order)))
