@@ -1,5 +1,7 @@
 """Turn a folder tree of recordings into the two tables that all window jobs read."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,16 @@ from sigwin.sinks.reports import read_report, write_reports
 from sigwin.sources.recording_tree import list_tree, read_samples
 from sigwin.sources.recordings import recordings, refused_files, require_readable
 
+# A task reads about this much, where opening a file counts as much as reading a small one.
+_BYTES_PER_TASK = 16 << 20
+_BYTES_PER_OPENING = 64 << 10
+
+
+def _task_count(listing: DataFrame) -> int:
+    """Spark counts megabytes for opening a file, and would start a task and write a file for every few recordings."""
+    (work,) = listing.agg(F.sum(F.col("size_bytes") + _BYTES_PER_OPENING)).first()
+    return max(math.ceil((work or 0) / _BYTES_PER_TASK), listing.sparkSession.sparkContext.defaultParallelism)
+
 
 def ingest_tree(spark: SparkSession, root: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Store ``gaze_samples``, ``recording_files`` and ``refused_files``, and describe every file that was read.
@@ -19,9 +31,8 @@ def ingest_tree(spark: SparkSession, root: str, output_dir: str, strict: bool =
     files = recordings(listing)
     if strict:
         require_readable(files)
-    write_reports(
-        output_dir, gaze_samples=read_samples(root, files), recording_files=listing, refused_files=refused_files(files)
-    )
+    samples = read_samples(root, files).coalesce(_task_count(listing))
+    write_reports(output_dir, gaze_samples=samples, recording_files=listing, refused_files=refused_files(files))
     contents = (
         read_report(spark, output_dir, "gaze_samples")
         .groupBy(*FILE_KEY)
