@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import cloudpickle
@@ -47,6 +49,21 @@ def test_a_vector_does_not_depend_on_earlier_signals_or_on_pickling(model):
     assert np.array_equal(cloudpickle.loads(cloudpickle.dumps(encoder))(signal), first)
 
 
+def test_signals_of_changing_lengths_need_no_new_buffers(model):
+    encoder, signals = Encoder(model), [velocities(steps) for steps in (3000, 1001, 1008, 17, 9000, 995, 2200)]
+    alone = [Encoder(model)(signal) for signal in signals]
+    for signal in signals:
+        encoder(np.full((2, signal.shape[1] + 1), np.nan))
+        encoder(signal)
+    tracemalloc.start()
+    try:
+        in_turn = [encoder(signal) for signal in signals]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(in_turn, alone) and peak < 300_000
+
+
 def test_a_signal_with_other_channels_is_refused(model):
     with pytest.raises(ValueError):
         Encoder(model)(np.ones((1, 50)))
